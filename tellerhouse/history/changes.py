@@ -24,7 +24,8 @@ def change_log(history: DataFrame, dimension: Dimension) -> DataFrame:
     """
     key, compared = dimension.key, [*dimension.tracked, "deleted_flg"]
     values = f"struct({', '.join(compared)})"
-    older = history.where("closed_run_ts IS NOT NULL").selectExpr(key, f"{_SUCCESSOR_START} AS changed_at", f"{values} AS old")
+    closed = history.where("closed_run_ts IS NOT NULL")
+    older = closed.selectExpr(key, f"{_SUCCESSOR_START} AS changed_at", f"{values} AS old")
     newer = history.selectExpr(key, "effective_from AS changed_at", f"{values} AS new")
     pairs = ", ".join(f"'{name}', string(old.{name}), string(new.{name})" for name in compared)
     return (
@@ -35,34 +36,13 @@ def change_log(history: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def churn(histories: Mapping[str, DataFrame]) -> DataFrame:
-    """New, changed, deleted and returning keys per dimension and day, with the live total at the day's end.
+    """New, changed, deleted and returning keys per dimension and day, with the live total at the day's end."""
+    return _tally(histories, "change_day", "date(effective_from)", f"date({_SUCCESSOR_START})")
 
-    A closed version already says on which day its successor starts and what that follows. All counts
-    come from those two facts, without a shuffle by key.
-    """
-    events = f"""
-        inline(array(
-            (date(effective_from) AS change_day, true AS starts),
-            (IF(closed_run_ts IS NULL, NULL, date({_SUCCESSOR_START})) AS change_day, false AS starts)
-        ))
-    """
-    parts = [
-        history.selectExpr(f"'{name}' AS dimension", "deleted_flg = 'Y' AS tombstone", events)
-        for name, history in histories.items()
-    ]
-    counts = (
-        "count_if(starts) - count_if(NOT starts) AS added",
-        "count_if(NOT starts) - count_if(tombstone) AS changed",
-        "count_if(starts AND tombstone) AS deleted",
-        "count_if(NOT starts AND tombstone) AS returned",
-    )
-    return (
-        reduce(DataFrame.union, parts)
-        .where("change_day IS NOT NULL")
-        .groupBy("dimension", "change_day")
-        .agg(*map(F.expr, counts))
-        .selectExpr("*", "sum(added + returned - deleted) OVER (PARTITION BY dimension ORDER BY change_day) AS live_keys")
-    )
+
+def merge_log(histories: Mapping[str, DataFrame]) -> DataFrame:
+    """The same counts by the run that wrote the versions: the control totals of each merge."""
+    return _tally(histories, "run_ts", "run_ts", "closed_run_ts")
 
 
 def ownership_timeline(chain: Chain) -> DataFrame:
@@ -86,3 +66,30 @@ def ownership_timeline(chain: Chain) -> DataFrame:
         "effective_from AS owned_from",
         "IF(closes, effective_to, closing.effective_to) AS owned_to",
     )
+
+
+def _tally(histories: Mapping[str, DataFrame], period: str, of_version: str, of_successor: str) -> DataFrame:
+    """Count versions by kind and period, without a shuffle by key.
+
+    A closed version already tells the period of its successor and what that follows. Every start
+    that no closing accounts for is a new key.
+    """
+    events = f"stack(2, {of_version}, true, {of_successor}, false) AS ({period}, starts)"
+    parts = [
+        history.selectExpr(f"'{name}' AS dimension", "deleted_flg = 'Y' AS tombstone", "closed_run_ts", events)
+        for name, history in histories.items()
+    ]
+    counts = (
+        "count_if(starts) - count_if(NOT starts) AS added",
+        "count_if(NOT starts) - count_if(tombstone) AS changed",
+        "count_if(starts AND tombstone) AS deleted",
+        "count_if(NOT starts AND tombstone) AS returned",
+    )
+    live_keys = f"sum(added + returned - deleted) OVER (PARTITION BY dimension ORDER BY {period}) AS live_keys"
+    return (
+        reduce(DataFrame.union, parts)
+        .where("starts OR closed_run_ts IS NOT NULL")
+        .groupBy("dimension", period)
+        .agg(*map(F.expr, counts))
+        .selectExpr("*", live_keys)
+    )

@@ -33,7 +33,9 @@ def current_rows(spark: SparkSession, folder: str) -> DataFrame:
 def as_of(spark: SparkSession, folder: str) -> DataFrame:
     """All accounts as they stood at the time of each run, by the finished history."""
     moments, history = run_together(
-        spark, lambda: runs_of(read_landed(spark, folder, ACCOUNTS.source)), lambda: Tables(spark, folder).history(ACCOUNTS)
+        spark,
+        lambda: runs_of(read_landed(spark, folder, ACCOUNTS.source)),
+        lambda: Tables(spark, folder).history(ACCOUNTS),
     )
     states = intervals.as_of_each(history, moments)
     return states.selectExpr("as_of_ts", ACCOUNTS.key, *ACCOUNTS.attributes, "effective_from")
@@ -41,12 +43,13 @@ def as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_changes(spark: SparkSession, folder: str) -> DataFrame:
     """A preview of what the newest account extract does to the history of the earlier ones."""
-    conformed = conform(read_landed(spark, folder, ACCOUNTS.source), ACCOUNTS)
-    profile = profile_extracts(conformed, ACCOUNTS)
+    extracts = read_landed(spark, folder, ACCOUNTS.source)
+    profile = profile_extracts(extracts, ACCOUNTS)
     *earlier, last = profile.runs or [NO_MARK]
     before = replace(profile, marks={run: profile.marks[run] for run in earlier})
-    history = scd2_apply(None, rows_of_runs(conformed, earlier), ACCOUNTS, before)
-    return reconcile.match_changes(history, sightings(rows_of_runs(conformed, [last]), ACCOUNTS, profile), ACCOUNTS, last)
+    history = scd2_apply(None, rows_of_runs(extracts, earlier), ACCOUNTS, before)
+    sighted = sightings(rows_of_runs(extracts, [last]), ACCOUNTS, profile)
+    return reconcile.match_changes(history, sighted, ACCOUNTS, last)
 
 
 def source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,14 +64,18 @@ def source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """An audit trail of clients' old and new values."""
-    (history,) = Tables(spark, folder).histories(CLIENTS)
-    return changes.change_log(history, CLIENTS)
+    tables = Tables(spark, folder)
+    return changes.change_log(tables.reusable(tables.history(CLIENTS)), CLIENTS)
 
 
 def dimension_churn(spark: SparkSession, folder: str) -> DataFrame:
     """How many keys each dimension gained, changed and lost per day."""
-    histories = Tables(spark, folder).histories(*DIMENSIONS)
-    return changes.churn({dimension.name: history for dimension, history in zip(DIMENSIONS, histories)})
+    return changes.churn(_all_histories(spark, folder))
+
+
+def history_merge_log(spark: SparkSession, folder: str) -> DataFrame:
+    """How many keys each run's merge inserted, changed, deleted and brought back, per dimension."""
+    return changes.merge_log(_all_histories(spark, folder))
 
 
 def card_ownership_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,3 +111,8 @@ def history_rebuild(spark: SparkSession, folder: str, warehouse: Warehouse | Non
     """Write the account history that all kept extracts give without marks."""
     rebuilt = repair.rebuild(conform(read_landed(spark, folder, ACCOUNTS.source), ACCOUNTS), ACCOUNTS)
     return for_export((warehouse or Warehouse.temporary(spark)).store(REBUILT_ACCOUNTS, rebuilt))
+
+
+def _all_histories(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    histories = Tables(spark, folder).histories(*DIMENSIONS)
+    return {dimension.name: history for dimension, history in zip(DIMENSIONS, histories)}

@@ -17,7 +17,11 @@ def audit(history: DataFrame, key: str) -> DataFrame:
     by_time = KeyOrder.measured(rows, key, ["effective_from", "effective_to"])
     distinct = by_time.clustered(rows).groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
     versions = distinct.selectExpr(
-        key, "effective_from", "effective_to", "copies", "IF(effective_to < effective_from, NULL, effective_to) AS sound_end"
+        key,
+        "effective_from",
+        "effective_to",
+        "copies",
+        "IF(effective_to < effective_from, NULL, effective_to) AS sound_end",
     )
     findings = (
         "sum(copies - 1) AS repeated_rows",

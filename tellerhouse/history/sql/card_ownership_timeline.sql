@@ -8,7 +8,8 @@ WITH pieces AS (
 ),
 breaks AS (
     SELECT *, starts IS DISTINCT FROM
-              lag(ends) OVER (PARTITION BY card_num, account_num, client_id ORDER BY starts) + INTERVAL 1 SECOND AS opens
+              lag(ends) OVER (PARTITION BY card_num, account_num, client_id ORDER BY starts)
+              + INTERVAL 1 SECOND AS opens
     FROM pieces
 )
 SELECT card_num, account_num, client_id, min(starts) AS owned_from, strftime(max(ends), '%Y-%m-%d %H:%M:%S') AS owned_to

@@ -2,7 +2,9 @@
 WITH winners AS (
     SELECT account_num, valid_to, client, date_trunc('second', effective_from) AS starts, deleted_flg
     FROM legacy_account_hist WHERE account_num IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY account_num, starts ORDER BY deleted_flg DESC, valid_to DESC, client DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY account_num, starts ORDER BY deleted_flg DESC, valid_to DESC, client DESC
+    ) = 1
 ),
 changes AS (
     SELECT * FROM winners

@@ -14,5 +14,6 @@ SELECT dimension, business_key, parent_key,
        CASE WHEN parent_key IS NULL THEN 'no_reference' WHEN p.deleted_flg = 'Y' THEN 'deleted'
             ELSE 'unknown' END AS cause
 FROM (FROM links WHERE (FROM report_time) BETWEEN effective_from AND effective_to AND deleted_flg = 'N')
-LEFT JOIN (FROM parents WHERE (FROM report_time) BETWEEN effective_from AND effective_to) p USING (dimension, parent_key)
+LEFT JOIN (FROM parents WHERE (FROM report_time) BETWEEN effective_from AND effective_to) p
+    USING (dimension, parent_key)
 WHERE p.deleted_flg IS DISTINCT FROM 'N'

@@ -60,7 +60,7 @@ def _close_names(names: DataFrame) -> DataFrame:
     pair = [*_SAME, "name_a", "name_b", "bearers_b"]
     different = (
         variants.selectExpr(*_SAME, "variant", "last_name AS name_a")
-        .join(variants.selectExpr(*_SAME, "variant", "last_name AS name_b", "bearers AS bearers_b"), [*_SAME, "variant"])
+        .join(variants.withColumnsRenamed({"last_name": "name_b", "bearers": "bearers_b"}), [*_SAME, "variant"])
         .where("name_a < name_b AND levenshtein(name_a, name_b) = 1")
         .select(*pair)
         .distinct()

@@ -6,11 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerhouse.identity import duplicates, rings, risk
+from tellerhouse.identity import compromise, duplicates, rings, risk
+from tellerhouse.models.fraud_score import latest_labels
 from tellerhouse.operators.intervals import current_rows
 from tellerhouse.plans.tables import DEFAULT_REPORT_TIME, Tables
 from tellerhouse.schemas import CLIENTS
 from tellerhouse.screening.report import flagged_cards
+from tellerhouse.sources.landed import read_landed
 
 
 def duplicate_clients(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,16 +22,24 @@ def duplicate_clients(spark: SparkSession, folder: str) -> DataFrame:
 
 def identity_rings(spark: SparkSession, folder: str) -> DataFrame:
     """Clients grouped into rings by shared passports and phones."""
-    return rings.identity_rings(*Tables(spark, folder).histories(CLIENTS))
+    tables = Tables(spark, folder)
+    return rings.identity_rings(tables.reusable(tables.history(CLIENTS)))
 
 
 def blacklist_distance(spark: SparkSession, folder: str) -> DataFrame:
     """How many identity links separate each client from a holder of a listed passport."""
     tables = Tables(spark, folder)
-    return rings.blacklist_distance(*tables.histories(CLIENTS), tables.blacklist())
+    return rings.blacklist_distance(tables.reusable(tables.history(CLIENTS)), tables.blacklist())
 
 
 def terminal_risk_rank(spark: SparkSession, folder: str, now: datetime = DEFAULT_REPORT_TIME) -> DataFrame:
     """Terminals scored by how close they are to flagged cards."""
     tables = Tables(spark, folder)
     return risk.terminal_risk(tables.transactions(), flagged_cards(tables.chain(), tables.blacklist(), now))
+
+
+def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Terminals that unusually many cards used before their first confirmed fraud."""
+    tables = Tables(spark, folder)
+    visits = tables.reusable(tables.transactions().select("trans_id", "trans_date", "card_num", "terminal"))
+    return compromise.common_purchase_points(visits, latest_labels(read_landed(spark, folder, "review_labels")))

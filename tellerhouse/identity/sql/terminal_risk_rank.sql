@@ -1,6 +1,7 @@
 -- Ten steps of PageRank over cards and terminals, restarting at flagged cards.
 WITH RECURSIVE visits AS (
-    SELECT DISTINCT 'c' || card_num AS card, 't' || terminal AS terminal FROM fact_transactions t WHERE t.terminal IS NOT NULL
+    SELECT DISTINCT 'c' || card_num AS card, 't' || terminal AS terminal
+    FROM fact_transactions t WHERE t.terminal IS NOT NULL
 ),
 edges AS (SELECT card AS node, terminal AS neighbour FROM visits UNION ALL SELECT terminal, card FROM visits),
 nodes AS MATERIALIZED (

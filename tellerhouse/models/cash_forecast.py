@@ -46,7 +46,11 @@ def cash_days(transactions: DataFrame, terminals: DataFrame, runs: list[datetime
     paid_out = (
         transactions.where(f"oper_type = 'WITHDRAWAL' AND oper_result = 'SUCCESS' AND amt > 0 AND trans_date <= {last}")
         .groupBy("terminal", F.expr(f"bigint({last} - trans_date) div 86400 AS age"))
-        .agg(F.expr("count(*) AS withdrawals"), F.expr("double(sum(amt)) AS paid"), F.expr("sum(pow(amt, 2)) AS squares"))
+        .agg(
+            F.expr("count(*) AS withdrawals"),
+            F.expr("double(sum(amt)) AS paid"),
+            F.expr("sum(pow(amt, 2)) AS squares"),
+        )
     )
     return lookup(in_service, paid_out, ["terminal", "age"], "left").fillna(0)
 
@@ -55,7 +59,8 @@ def forecast_cash(transactions: DataFrame, terminals: DataFrame, runs: list[date
     """For each cash machine in service at the last of ``runs``: the next cash day's payout, and what to stock."""
     days = materialize(cash_days(transactions, terminals, runs), "cash-days")
     weight = f"pow({DAILY_DECAY}, age)"
-    weighted = [f"sum({weight}) AS days", *(f"sum({weight} * {name}) AS {name}" for name in ("withdrawals", "paid", "squares"))]
+    weighted = [f"sum({weight} * {name}) AS {name}" for name in ("withdrawals", "paid", "squares")]
+    weighted.append(f"sum({weight}) AS days")
     fleet = days.selectExpr(
         *weighted,
         "count(DISTINCT IF(age % 7 = 6, age, NULL)) AS weeks",

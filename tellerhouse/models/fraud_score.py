@@ -62,7 +62,9 @@ def with_features(transactions: DataFrame) -> DataFrame:
         "oper_result <=> 'REJECT' AS declined",
         "struct(card_num, terminal, date(trans_date) AS day) AS visit",
     )
-    cards = rows.groupBy("card_num").agg(F.expr("count(*) AS card_transactions"), F.expr("avg(log_amt) AS card_log_amt"))
+    cards = rows.groupBy("card_num").agg(
+        F.expr("count(*) AS card_transactions"), F.expr("avg(log_amt) AS card_log_amt")
+    )
     visits = rows.groupBy("visit").agg(
         F.expr("count(*) AS visit_attempts"),
         F.expr("count_if(declined) AS visit_declines"),
@@ -83,7 +85,8 @@ def score_newest_run(transactions: DataFrame, verdicts: DataFrame, warehouse: Wa
     held_out = f"run_ts = {timestamp_sql(newest)}"
     labels = latest_labels(verdicts)
     described = with_features(transactions).join(labels, "trans_id", "left").where(f"label IS NOT NULL OR {held_out}")
-    rows = materialize(described.selectExpr("trans_id", "card_num", f"{held_out} AS held_out", "label", "features"), "features")
+    needed = described.selectExpr("trans_id", "card_num", f"{held_out} AS held_out", "label", "features")
+    rows = materialize(needed, "features")
 
     model_path = train(rows.where("NOT held_out"), f"{warehouse.root}/models/fraud_score-{uuid4().hex}")
     load = warehouse.begin()

@@ -32,5 +32,5 @@ def transaction_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def atm_cash_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each cash machine's expected payout for the 24 hours after the last run, and the stock to cover it."""
     tables = Tables(spark, folder)
-    runs, (terminals,) = run_together(spark, tables.transaction_runs, lambda: tables.histories(TERMINALS))
+    runs, terminals = run_together(spark, tables.transaction_runs, lambda: tables.history(TERMINALS))
     return cash_forecast.forecast_cash(tables.transactions(), terminals, runs)

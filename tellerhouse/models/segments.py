@@ -48,14 +48,16 @@ def learn_segments(cards: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     # Comparing extremes finds a constant feature exactly; its computed deviation may be slightly above 0.
     scales = [f"IF(min({column}) = max({column}), 0, 1 / stddev_pop({column}))" for column in columns]
     means = [f"avg({column})" for column in columns]
-    count, mean, scale = cards.selectExpr("count(*)", f"array({', '.join(means)})", f"array({', '.join(scales)})").first()
+    summary = cards.selectExpr("count(*)", f"array({', '.join(means)})", f"array({', '.join(scales)})")
+    count, mean, scale = summary.first()
     if count == 0:
         return spark.createDataFrame([], SEGMENT_MODEL.schema)
 
     points = cards.select(array_to_vector(F.expr(f"array({', '.join(_scaled(mean, scale))})")).alias("features"))
 
     def fitted(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+        # The default solver fails when there are fewer distinct points than segments.
+        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
 
     starts = run_together(spark, *[partial(fitted, seed) for seed in range(STARTS)])
     best = min(starts, key=lambda model: model.summary.trainingCost)
@@ -70,7 +72,10 @@ def assign_segments(cards: DataFrame, model: DataFrame) -> DataFrame:
     def distance(mean: list[float], scale: list[float], centre: list[float]) -> str:
         return " + ".join(f"pow({value} - {middle!r}D, 2)" for value, middle in zip(_scaled(mean, scale), centre))
 
-    choices = [f"({distance(row.mean, row.scale, row.centre)} AS distance, {row.segment} AS segment)" for row in model.collect()]
+    choices = [
+        f"({distance(row.mean, row.scale, row.centre)} AS distance, {row.segment} AS segment)"
+        for row in model.collect()
+    ]
     nearest = f"array_min(array({', '.join(choices)})).segment" if choices else "CAST(NULL AS int)"
     return cards.selectExpr("*", f"{nearest} AS segment")
 

@@ -23,10 +23,15 @@ _REJECT_REASON = """
 """
 
 
+def transaction_key() -> Column:
+    """The ``trans_id`` of a landed row."""
+    return bounded_string("transaction_id", 50).alias("trans_id")
+
+
 def check_transactions(feed: DataFrame) -> DataFrame:
     """Add ``clean``, the typed fields of a landed row, and ``reason``, which is null for a valid row."""
     clean = F.struct(
-        bounded_string("transaction_id", 50).alias("trans_id"),
+        transaction_key(),
         parse_timestamp("transaction_date").alias("trans_date"),
         parse_amount("amount").alias("amt"),
         bounded_string(strip_card_spaces("card_num"), 50).alias("card_num"),
@@ -51,11 +56,11 @@ def rejected_transactions(feed: DataFrame) -> DataFrame:
 def transaction_fact(feed: DataFrame) -> DataFrame:
     """One valid row per ``trans_id``: from the earliest run, and within it the least by content.
 
-    Spark keeps only the first row per id before the shuffle too, so a much repeated id is cheap.
+    Each task reduces its own rows before the shuffle, so a much repeated id is cheap.
     """
-    order = ", ".join(("run_ts", *TRANSACTION_CONTENT))
-    place = f"row_number() OVER (PARTITION BY trans_id ORDER BY {order}) AS place"
-    return valid_transactions(feed).selectExpr("*", place).where("place = 1").drop("place")
+    first = F.expr(f"min(struct(run_ts, {', '.join(TRANSACTION_CONTENT)})) AS first")
+    fact = valid_transactions(feed).groupBy("trans_id").agg(first)
+    return fact.selectExpr("trans_id", *[f"first.{column}" for column in (*TRANSACTION_CONTENT, "run_ts")])
 
 
 def listing_reject_reason() -> Column:

@@ -14,7 +14,7 @@ from tellerhouse.operators.joins import lookup, missing_keys
 from tellerhouse.storage.scratch import materialize
 
 # A component with up to this many memberships is searched inside one task.
-MAX_MEMBERSHIPS_PER_TASK = 50_000
+MAX_MEMBERSHIPS_PER_TASK = 10_000
 
 _DISTANCES = "node string, hops int, nearest string"
 
@@ -36,7 +36,9 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     return hub_nodes.union(edges.selectExpr("high", "low"))
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame, max_per_task: int = MAX_MEMBERSHIPS_PER_TASK) -> DataFrame:
+def nearest_sources(
+    memberships: DataFrame, sources: DataFrame, max_per_task: int = MAX_MEMBERSHIPS_PER_TASK
+) -> DataFrame:
     """For each node that reaches a source: the least number of ``hops``, and the ``nearest`` source.
 
     A hop leads to any node that shares a value. Among equally near sources the least wins.

@@ -67,19 +67,27 @@ def join_overlapping(periods: DataFrame, history: DataFrame, key: str) -> DataFr
     )
 
 
+def join_at(events: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
+    """Add to each event the columns of its key's version that contains ``time``, nulls if none does.
+
+    Each event is tested against all versions of its key. If those can be many, use :func:`lookup_at`.
+    """
+    joined = lookup(events, history, key, "left", f"{time} BETWEEN effective_from AND effective_to")
+    return joined.drop("effective_from", "effective_to")
+
+
 def lookup_at(
     events: DataFrame, history: DataFrame, key: str, time: str, max_versions: int = MAX_VERSIONS_TO_JOIN
 ) -> DataFrame:
-    """Add to each event the columns of its key's version that contains ``time``, nulls if none does.
+    """:func:`join_at` for any history. It is read twice, so it should be a stored table.
 
-    ``history`` is read twice, so it should be a stored table. If any key has too many versions for
-    a join, events and versions are sorted together instead, which is linear in both.
+    If a key has too many versions for a join, events and versions are sorted together instead,
+    which is linear in both.
     """
-    values = [column for column in history.columns if column not in (key, "effective_from", "effective_to")]
     if history.groupBy(key).count().where(f"count > {max_versions}").isEmpty():
-        joined = lookup(events, history, key, "left", f"{time} BETWEEN effective_from AND effective_to")
-        return joined.selectExpr(*events.columns, *values)
+        return join_at(events, history, key, time)
 
+    values = [column for column in history.columns if column not in (key, "effective_from", "effective_to")]
     version = f"struct(effective_from, effective_to, {', '.join(values)}) AS _version"
     starts = history.selectExpr(key, f"effective_from AS {time}", version, "false AS _is_event")
     # Events that tie on key and time may come in any order; the hash lets a flood of them be split.

@@ -1,4 +1,4 @@
-"""Joins from a large table, in which one key may dominate, to a table with few rows per key."""
+"""Joins that stay cheap when one key dominates, or when one side is years of stored rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerhouse.storage.scratch import materialize
+
+ID_DIGITS_PER_BLOCK = 4
+MAX_BLOCKS_TO_BROADCAST = 2_000_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", where: str = "true"
@@ -31,3 +36,20 @@ def lookup(
 def missing_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not in ``known``. Unlike with ``NOT IN``, a null there hides nothing."""
     return rows.join(known.select(key), key, "left_anti")
+
+
+def near_ids(stored: DataFrame, new: DataFrame, key: str, max_blocks: int = MAX_BLOCKS_TO_BROADCAST) -> DataFrame:
+    """Those ``stored`` rows whose text ``key`` could be among the ``new`` rows, found without shuffling them.
+
+    Ids are usually issued in sequence, so a delivery touches few blocks of them. Its range lets the
+    scan skip old files, and its blocks filter what is left. No stored row that matches is ever lost;
+    with scattered ids there is merely less gain.
+    """
+    block = f"left({key}, length({key}) - {ID_DIGITS_PER_BLOCK})"
+    bounds = F.expr(f"min({key}) AS low"), F.expr(f"max({key}) AS high")
+    blocks = materialize(new.groupBy(F.expr(f"{block} AS block")).agg(*bounds), "id-blocks")
+    count, low, high = blocks.selectExpr("count(*)", "min(low)", "max(high)").first()
+    in_range = stored.where(F.col(key).between(low, high))
+    if count > max_blocks:
+        return in_range
+    return in_range.join(F.broadcast(blocks.select("block")), F.expr(f"{block} = block"), "left_semi")

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerhouse.functions.times import EMPTY_MARK, NO_MARK, instant, timestamp_sql
-from tellerhouse.operators.staging import change_time
+from tellerhouse.functions.times import EMPTY_MARK, NO_MARK, timestamp_sql
 from tellerhouse.schemas import MarkKey
 
 
@@ -27,10 +26,12 @@ def lookup_watermarks(control: DataFrame) -> defaultdict[MarkKey, datetime]:
 
 
 def changed_since(extract: DataFrame, mark: datetime) -> DataFrame:
-    """The source rows whose change time, in whole seconds, is strictly after the mark."""
-    after = timestamp_sql(mark)
-    pushable = f"update_dt > {after} OR (update_dt IS NULL AND create_dt > {after})"
-    return extract.where(pushable).where(change_time() > instant(mark))
+    """The source rows whose change time, in whole seconds, is strictly after the mark.
+
+    The condition is on the bare columns, so that it is pushed down to the source.
+    """
+    first_second = timestamp_sql(mark.replace(microsecond=0) + timedelta(seconds=1))
+    return extract.where(f"update_dt >= {first_second} OR (update_dt IS NULL AND create_dt >= {first_second})")
 
 
 def high_water_mark(rows: DataFrame, time: str, key: MarkKey) -> DataFrame:

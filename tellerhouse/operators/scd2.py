@@ -18,9 +18,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerhouse.functions.times import NO_MARK, OPEN_END, instant, second_before, timestamp_text, timestamps_sql
+from tellerhouse.functions.times import OPEN_END, instant, second_before, timestamp_text, timestamps_sql
 from tellerhouse.operators.sequences import KeyOrder
-from tellerhouse.operators.staging import ExtractProfile, conform, profile_extracts, sightings
+from tellerhouse.operators.staging import ExtractProfile, profile_extracts, sightings
 from tellerhouse.schemas import Dimension
 
 # Replays a key's runs in order and lists those that delete it. ``since`` is when the latest version
@@ -42,23 +42,22 @@ _DELETING_RUNS = """
 """
 
 
-def build_history(extracts: DataFrame, dimension: Dimension, *, keep_null_expiry: bool = False) -> DataFrame:
+def build_history(extracts: DataFrame, dimension: Dimension) -> DataFrame:
     """The history that raw extracts give, starting from nothing."""
-    conformed = conform(extracts, dimension, keep_null_expiry=keep_null_expiry)
-    return scd2_apply(None, conformed, dimension, profile_extracts(conformed, dimension, NO_MARK))
+    return scd2_apply(None, extracts, dimension, profile_extracts(extracts, dimension))
 
 
 def scd2_apply(
-    open_versions: DataFrame | None, conformed: DataFrame, dimension: Dimension, profile: ExtractProfile
+    open_versions: DataFrame | None, extracts: DataFrame, dimension: Dimension, profile: ExtractProfile
 ) -> DataFrame:
-    """Apply the runs of ``conformed`` to the open versions that earlier runs left.
+    """Apply raw extracts to the open versions that earlier runs left.
 
     Returns those versions, closed where they now have a successor, and all new ones. Versions that
     were closed before never change and are not needed. Without a hot key, this is one shuffle by key.
     """
     timeline = KeyOrder(dimension.key, ("run_ts", "change_ts"), split=profile.has_hot_key)
     common = [dimension.key, *dimension.attributes, "run_ts"]
-    rows = sightings(conformed, dimension, profile).selectExpr(*common, "change_ts", "update_dt", "'N' AS deleted_flg")
+    rows = sightings(extracts, dimension, profile).selectExpr(*common, "change_ts", "update_dt", "'N' AS deleted_flg")
     if open_versions is not None:
         stored = ["effective_from AS change_ts", "effective_from AS update_dt", "deleted_flg"]
         rows = rows.union(open_versions.selectExpr(*common, *stored))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,105 +33,101 @@ class ExtractProfile:
         return list(self.marks)
 
 
-def clean_text(field: Text) -> Column:
+def cleaned(field: Text | Time) -> Column:
     """A source column as the warehouse stores it."""
+    if isinstance(field, Time):
+        time = to_seconds(field.name)
+        return F.coalesce(time, instant(MISSING_DATE)) if field.defaulted else time
     raw = field.source_name
     return bounded_string(strip_card_spaces(raw) if field.strip_spaces else raw, field.width)
 
 
-def change_time() -> Column:
-    """When a source row last changed: its update time, or else its creation time."""
-    return to_seconds(F.expr("coalesce(update_dt, create_dt)"))
-
-
-def conform(extracts: DataFrame, dimension: Dimension, *, keep_null_expiry: bool = False) -> DataFrame:
-    """Give raw rows the columns of the dimension's staging table. No row is dropped.
-
-    Missing audit dates become 1900-01-01, and so do missing expiries unless ``keep_null_expiry``.
-    """
-    missing = instant(MISSING_DATE)
+def change_time(dimension: Dimension) -> Column:
+    """When a source row last changed: its update time, else its creation time, or for undated rows their run."""
+    time = F.expr(_raw_change_time(dimension))
+    return to_seconds(time) if dimension.dated else time
 
-    def cleaned(field: Text | Time) -> Column:
-        if isinstance(field, Text):
-            return clean_text(field)
-        time = to_seconds(field.name)
-        return F.coalesce(time, missing) if field.expiry and not keep_null_expiry else time
 
-    def audit(name: str) -> Column:
-        return F.coalesce(to_seconds(name), missing) if dimension.dated else F.col("run_ts")
-
-    return extracts.select(
-        "run_ts",
-        (change_time() if dimension.dated else F.col("run_ts")).alias("change_ts"),
-        *[cleaned(field).alias(field.name) for field in (dimension.key_field, *dimension.fields)],
-        *[audit(name).alias(name) for name in ("create_dt", "update_dt")],
-    )
+def conform(extracts: DataFrame, dimension: Dimension) -> DataFrame:
+    """Give raw rows the columns of the dimension's staging table. No row is dropped."""
+    key = cleaned(dimension.key_field).alias(dimension.key)
+    return extracts.select("run_ts", change_time(dimension).alias("change_ts"), key, *_content(dimension))
 
 
 def extract_rejects(extracts: DataFrame, dimension: Dimension) -> DataFrame:
     """The rows that can never be loaded, for the quarantine: those without key or change time."""
-    reason = F.when(clean_text(dimension.key_field).isNull(), "no_key")
+    reason = F.when(cleaned(dimension.key_field).isNull(), "no_key")
     if dimension.dated:
         reason = reason.when(F.expr("create_dt IS NULL AND update_dt IS NULL"), "no_change_time")
     return quarantined(extracts, dimension.source, dimension.key_field.source_name, reason)
 
 
-def profile_extracts(conformed: DataFrame, dimension: Dimension, mark: datetime = NO_MARK) -> ExtractProfile:
+def profile_extracts(extracts: DataFrame, dimension: Dimension, mark: datetime = NO_MARK) -> ExtractProfile:
     """Find the runs, their marks and any hot key in one narrow scan.
 
-    ``mark`` is the mark before the first run. The result has one row per run and per key bucket.
+    ``mark`` is the mark before the first run. The scan's result has one row per run and per key bucket.
     """
-    key = dimension.key
     summary = (
-        conformed.selectExpr("run_ts", "change_ts", key, f"{key_bucket_sql(key)} AS bucket")
+        extracts.withColumn("key", cleaned(dimension.key_field))
+        .selectExpr("run_ts", "key", f"{key_bucket_sql('key')} AS bucket", f"{_raw_change_time(dimension)} AS changed")
         .groupingSets([["run_ts"], ["bucket"]], "run_ts", "bucket")
-        .agg(F.expr(f"count({key}) AS size"), F.expr(f"max(IF({key} IS NULL, NULL, change_ts)) AS newest"))
+        .agg(F.expr("count(key) AS size"), F.expr("max(IF(key IS NULL, NULL, changed)) AS newest"))
         .collect()
     )
-    newest = dict(sorted((row.run_ts, row.newest) for row in summary if row.bucket is None))
+    per_run = [row for row in summary if row.bucket is None]
+    runs = sorted((row.run_ts, row.newest and row.newest.replace(microsecond=0)) for row in per_run)
     marks = {}
-    for run, change in newest.items():
+    for run, newest in runs:
         # An undated list with no valid row is a failed delivery, not the removal of every key.
-        if dimension.dated or change is not None:
+        if dimension.dated or newest is not None:
             marks[run] = mark
-            mark = max(mark, change or mark)
+            mark = max(mark, newest or mark)
     return ExtractProfile(
-        delivered_runs=list(newest),
+        delivered_runs=[run for run, _ in runs],
         marks=marks,
-        newest_change=max(filter(None, newest.values()), default=None),
-        has_hot_key=holds_hot_key(conformed.sparkSession, [row.size for row in summary if row.bucket is not None]),
+        newest_change=max((newest for _, newest in runs if newest and newest > NO_MARK), default=None),
+        has_hot_key=holds_hot_key(extracts.sparkSession, [row.size for row in summary if row.bucket is not None]),
     )
 
 
-def sightings(conformed: DataFrame, dimension: Dimension, profile: ExtractProfile) -> DataFrame:
-    """Reduce extracts to what they say about each key.
+def sightings(extracts: DataFrame, dimension: Dimension, profile: ExtractProfile) -> DataFrame:
+    """Reduce raw extracts to what they say about each key, in the columns of the staging table.
 
-    A row that changed after its run's mark is *staged*: it keeps its ``change_ts`` and values, and
-    among rows tied on key and time the greatest wins. Any other row only shows that its key still
-    exists, and shrinks to key and run before the shuffle.
+    A row that changed after its run's mark is *staged*: it is cleaned, and among rows tied on key
+    and time the greatest wins. Any other row only shows that its key still exists, and shrinks to
+    key and run before the shuffle.
     """
-    key, values = dimension.key, [*dimension.attributes, "create_dt", "update_dt"]
-    marks = f"map_from_arrays({timestamps_sql(profile.marks)}, {timestamps_sql(profile.marks.values())})"
-    rows = (
-        conformed.where(f"{key} IS NOT NULL")
-        .selectExpr("*", f"change_ts > try_element_at({marks}, run_ts) AS staged")
-        .selectExpr(
-            key,
-            "run_ts",
-            "IF(staged, change_ts, NULL) AS change_ts",
-            f"IF(staged, struct({', '.join(values)}), NULL) AS content",
-        )
-    )
+    first_seconds = [mark.replace(microsecond=0) + timedelta(seconds=1) for mark in profile.marks.values()]
+    after_mark = f"map_from_arrays({timestamps_sql(profile.runs)}, {timestamps_sql(first_seconds)})"
+    is_recent = F.expr(f"{_raw_change_time(dimension)} >= try_element_at({after_mark}, run_ts)")
+    staged = is_recent if dimension.dated else F.lit(True)
+    rows = extracts.select(
+        cleaned(dimension.key_field).alias(dimension.key),
+        "run_ts",
+        F.when(staged, change_time(dimension)).alias("change_ts"),
+        F.when(staged, F.struct(*_content(dimension))).alias("content"),
+    ).where(f"{dimension.key} IS NOT NULL")
     if not profile.has_hot_key:
         # The merge that follows scans by key and can then reuse this shuffle.
-        rows = rows.repartition(key)
-    winners = rows.groupBy(key, "run_ts", "change_ts").agg(F.expr("max(content) AS content"))
-    return winners.selectExpr("run_ts", "change_ts", key, "content.*")
+        rows = rows.repartition(dimension.key)
+    winners = rows.groupBy(dimension.key, "run_ts", "change_ts").agg(F.expr("max(content) AS content"))
+    return winners.selectExpr("run_ts", "change_ts", dimension.key, "content.*")
 
 
-def stage(conformed: DataFrame, dimension: Dimension, profile: ExtractProfile) -> DataFrame:
+def stage(extracts: DataFrame, dimension: Dimension, profile: ExtractProfile) -> DataFrame:
     """Each run's new and changed rows: one per run, key and change time.
 
     A change that shows up with a time at or before the mark is missed.
     """
-    return sightings(conformed, dimension, profile).where("change_ts IS NOT NULL")
+    return sightings(extracts, dimension, profile).where("change_ts IS NOT NULL")
+
+
+def _raw_change_time(dimension: Dimension) -> str:
+    return "coalesce(update_dt, create_dt)" if dimension.dated else "run_ts"
+
+
+def _content(dimension: Dimension) -> list[Column]:
+    values = {field.name: cleaned(field) for field in dimension.fields}
+    for name in ("create_dt", "update_dt"):
+        values[name] = cleaned(Time(name, defaulted=True)) if dimension.dated else F.col("run_ts")
+    return [value.alias(name) for name, value in values.items()]

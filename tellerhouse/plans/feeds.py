@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerhouse.operators.facts import check_transactions, listing_reject_reason
-from tellerhouse.operators.staging import clean_text
+from tellerhouse.operators.facts import check_transactions, listing_reject_reason, rejected_listings
+from tellerhouse.operators.staging import cleaned, extract_rejects
 from tellerhouse.plans.loader import Loader
 from tellerhouse.schemas import FILE_LOG, LANDING_BLACKLIST, LANDING_TERMINALS, QUARANTINE, TERMINALS
 from tellerhouse.session import run_together
@@ -19,6 +19,7 @@ from tellerhouse.sources.landed import rows_of_runs, runs_of
 from tellerhouse.sources.transaction_files import as_feed, malformed_lines, read_transaction_files
 from tellerhouse.sources.workbooks import (
     BLACKLIST_SHEET,
+    SHEETS,
     TERMINAL_SHEET,
     decode_workbooks,
     sheet_rows,
@@ -43,7 +44,7 @@ class Delivery:
         lines, workbooks = run_together(
             folder.spark,
             lambda: materialize(rows_of_runs(read_transaction_files(folder), runs), "lines"),
-            lambda: materialize(rows_of_runs(decode_workbooks(folder, TERMINAL_SHEET, BLACKLIST_SHEET), runs), "sheets"),
+            lambda: materialize(rows_of_runs(decode_workbooks(folder, *SHEETS), runs), "sheets"),
         )
         return cls(listing, lines, workbooks)
 
@@ -64,7 +65,7 @@ class Delivery:
         parts = [
             self.listing,
             counted(check_transactions(self.lines), F.expr("reason IS NOT NULL")),
-            counted(sheet_rows(self.workbooks, TERMINAL_SHEET), clean_text(TERMINALS.key_field).isNull()),
+            counted(sheet_rows(self.workbooks, TERMINAL_SHEET), cleaned(TERMINALS.key_field).isNull()),
             counted(sheet_rows(self.workbooks, BLACKLIST_SHEET), listing_reject_reason().isNotNull()),
             self.workbooks.where("problem IS NOT NULL").selectExpr("run_ts", "file_name", "problem"),
         ]
@@ -98,10 +99,12 @@ def load_feeds(folder: DropFolder, warehouse: Warehouse, archive: str | None = N
     if runs := loader.claim(FILE_LOG, folder.folders):
         delivery = Delivery.read(folder, runs)
         feeds = delivery.feeds()
+        rejects = extract_rejects(feeds["terminal_feed"], TERMINALS).union(rejected_listings(feeds["blacklist_feed"]))
         run_together(
             loader.spark,
             lambda: loader.load_transactions(feeds["transaction_feed"], runs),
             lambda: _land_newest_list(loader, feeds["terminal_feed"]),
+            lambda: loader.tables.append(QUARANTINE, rejects),
             lambda: record_delivery(loader, delivery),
         )
     loader.finish()
@@ -122,5 +125,5 @@ def archive_consumed(folder: DropFolder, warehouse: Warehouse, archive: str | No
 
 
 def _land_newest_list(loader: Loader, terminal_feed: DataFrame) -> None:
-    if runs := runs_of(terminal_feed.where(clean_text(TERMINALS.key_field).isNotNull())):
+    if runs := runs_of(terminal_feed.where(cleaned(TERMINALS.key_field).isNotNull())):
         loader.tables.replace(LANDING_TERMINALS, rows_of_runs(terminal_feed, runs[-1:]))

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from tellerhouse.functions.times import timestamp_sql
 from tellerhouse.operators import facts
-from tellerhouse.operators.joins import missing_keys
+from tellerhouse.operators.joins import missing_keys, near_ids
 from tellerhouse.operators.marks import advance_watermarks, high_water_mark, known_mark, lookup_watermarks
 from tellerhouse.operators.scd2 import scd2_apply
-from tellerhouse.operators.staging import ExtractProfile, conform, extract_rejects, profile_extracts, stage
+from tellerhouse.operators.staging import ExtractProfile, extract_rejects, profile_extracts, stage
 from tellerhouse.schemas import (
     ACCOUNTS,
     BLACKLIST_MARK,
@@ -38,6 +38,9 @@ from tellerhouse.session import run_together
 from tellerhouse.sources.landed import rows_of_runs
 from tellerhouse.storage.warehouse import Table, Warehouse
 
+# Once the fact holds more deliveries than this, its ids are narrowed down before they meet a new one.
+MAX_DELIVERIES_TO_SHUFFLE = 7
+
 
 class OutOfOrderExtract(ValueError):
     """An extract is older than one that the table already holds, so it has no place in the history."""
@@ -72,8 +75,12 @@ class Loader:
 
     def add_transactions(self, feed: DataFrame) -> DataFrame:
         """Quarantine the feed's bad rows, append its unseen transactions, and return those."""
-        unseen = missing_keys(facts.transaction_fact(feed), self.tables.read(FACT_TRANSACTIONS), "trans_id")
-        return self._append_with_rejects(FACT_TRANSACTIONS, unseen, TRANSACTION_REJECTS, facts.rejected_transactions(feed))
+        stored = self.tables.read(FACT_TRANSACTIONS)
+        if self.tables.deliveries(FACT_TRANSACTIONS) > MAX_DELIVERIES_TO_SHUFFLE:
+            stored = near_ids(stored, feed.select(facts.transaction_key()), "trans_id")
+        unseen = missing_keys(facts.transaction_fact(feed), stored, "trans_id")
+        rejects = facts.rejected_transactions(feed)
+        return self._append_with_rejects(FACT_TRANSACTIONS, unseen, TRANSACTION_REJECTS, rejects)
 
     def load_blacklist(self, feed: DataFrame, runs: list[datetime]) -> None:
         if pending := self.claim(FACT_BLACKLIST, runs):
@@ -85,17 +92,16 @@ class Loader:
         self.propose_marks(high_water_mark(facts.valid_listings(feed), "entry_dt", BLACKLIST_MARK))
         return self._append_with_rejects(FACT_BLACKLIST, unseen, QUARANTINE, facts.rejected_listings(feed))
 
-    def load_dimension(self, dimension: Dimension, extracts: DataFrame, *, keep_null_expiry: bool = False) -> None:
+    def load_dimension(self, dimension: Dimension, extracts: DataFrame) -> None:
         """Merge whole extracts, oldest first, into the stored history."""
         table = dimension.table
         extracts = self._unseen_runs(table, extracts)
-        conformed = conform(extracts, dimension, keep_null_expiry=keep_null_expiry)
-        profile = self._take_in(table, conformed, dimension, dimension.mark)
+        profile = self._take_in(table, extracts, dimension, dimension.mark)
         if not profile.delivered_runs:
             return
         stored = self.tables.read_newest(table).where("is_open") if self.tables.has(table) else None
         writes = [
-            lambda: self.tables.append(table, scd2_apply(stored, conformed, dimension, profile)),
+            lambda: self.tables.append(table, scd2_apply(stored, extracts, dimension, profile)),
             lambda: self.tables.append(QUARANTINE, extract_rejects(extracts, dimension)),
         ]
         if dimension is TERMINALS and profile.runs:
@@ -109,10 +115,9 @@ class Loader:
         """
         table = dimension.staging_table
         extracts = self._unseen_runs(table, extracts)
-        conformed = conform(extracts, dimension)
-        profile = self._take_in(table, conformed, dimension, MarkKey("STAGE", dimension.mark.table_name))
+        profile = self._take_in(table, extracts, dimension, MarkKey("STAGE", dimension.mark.table_name))
         if profile.delivered_runs:
-            staged = stage(conformed, dimension, profile)
+            staged = stage(extracts, dimension, profile)
             self._append_with_rejects(table, staged, QUARANTINE, extract_rejects(extracts, dimension))
 
     def load_report(self, runs: list[datetime]) -> None:
@@ -156,8 +161,8 @@ class Loader:
         applied = self.tables.runs(table)
         return extracts.where(f"run_ts NOT IN ({', '.join(map(timestamp_sql, applied))})") if applied else extracts
 
-    def _take_in(self, table: Table, conformed: DataFrame, dimension: Dimension, mark: MarkKey) -> ExtractProfile:
-        profile = profile_extracts(conformed, dimension, self.marks[mark])
+    def _take_in(self, table: Table, extracts: DataFrame, dimension: Dimension, mark: MarkKey) -> ExtractProfile:
+        profile = profile_extracts(extracts, dimension, self.marks[mark])
         if profile.delivered_runs:
             oldest, applied = profile.delivered_runs[0], self.tables.runs(table)
             if applied and oldest < applied[-1]:

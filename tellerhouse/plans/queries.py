@@ -6,7 +6,7 @@ warehouse it starts from an empty one in scratch space.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial, reduce
 
@@ -44,17 +44,15 @@ from tellerhouse.schemas import (
 )
 from tellerhouse.screening import report
 from tellerhouse.session import run_together
-from tellerhouse.sources.landed import latest_extract, read_landed, rows_of_runs, runs_of
+from tellerhouse.sources.landed import DAILY_INPUTS, latest_extract, read_inputs, read_landed, rows_of_runs, runs_of
 from tellerhouse.sources.replay import restore_drop_files
 from tellerhouse.storage.warehouse import Table, Warehouse
 
-DAILY_INPUTS = ("transaction_feed", "terminal_feed", "blacklist_feed", *SOURCE_SCHEMAS)
-
 
 def daily_run(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run the daily job for each kept day of files and extracts in turn; gives the fraud report."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    extracts = _landed(spark, folder, SOURCE_SCHEMAS)
+    extracts = read_inputs(spark, folder, SOURCE_SCHEMAS)
     drop, extract_runs = run_together(
         spark, lambda: restore_drop_files(read_landed(spark, folder, "drop_files")), lambda: runs_of(*extracts.values())
     )
@@ -67,14 +65,14 @@ def daily_run(spark: SparkSession, folder: str, warehouse: Warehouse | None = No
 def daily_run_backfill(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Catch up on all landed days in one load; gives the report that the days would have given one by one."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    daily.backfill(_landed(spark, folder, DAILY_INPUTS), warehouse)
+    daily.backfill(read_inputs(spark, folder, DAILY_INPUTS), warehouse)
     return warehouse.read(FRAUD_REPORT)
 
 
 def daily_run_restart(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stop the last run between its writes, restart it and repeat it; gives each table's size after each run."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    inputs = _landed(spark, folder, DAILY_INPUTS)
+    inputs = read_inputs(spark, folder, DAILY_INPUTS)
     runs = runs_of(*inputs.values())
     rehearse_restart(inputs, warehouse, runs)
     return row_counts_by_run(warehouse.snapshot(), runs)
@@ -156,7 +154,7 @@ def extract_incremental(spark: SparkSession, folder: str) -> DataFrame:
         return changed_since(latest_extract(read_landed(spark, folder, dimension.source)), mark).select(
             F.lit(dimension.mark.table_name).alias("source"),
             F.col(dimension.key_field.source_name).alias("raw_key"),
-            change_time().alias("change_ts"),
+            change_time(dimension).alias("change_ts"),
             instant(mark).alias("mark"),
         )
 
@@ -168,7 +166,7 @@ def advance_watermark(
 ) -> DataFrame:
     """Take over the marks in ``load_marks`` and raise them to what the landed inputs justify."""
     tables = Tables(spark, folder)
-    inputs = _landed(spark, folder, (*DAILY_INPUTS, "load_marks"))
+    inputs = read_inputs(spark, folder, (*DAILY_INPUTS, "load_marks"))
 
     def propose(loader: Loader) -> None:
         loader.propose_marks(inputs["load_marks"])
@@ -222,7 +220,8 @@ def fraud_report_since_mark(
 
 def _history(spark: SparkSession, folder: str, warehouse: Warehouse | None, dimension: Dimension) -> DataFrame:
     extracts = read_landed(spark, folder, dimension.source)
-    return for_export(_load(spark, warehouse, dimension.table, lambda loader: loader.load_dimension(dimension, extracts)))
+    history = _load(spark, warehouse, dimension.table, lambda loader: loader.load_dimension(dimension, extracts))
+    return for_export(history)
 
 
 def _staged(spark: SparkSession, folder: str, warehouse: Warehouse | None, dimension: Dimension) -> DataFrame:
@@ -235,7 +234,3 @@ def _load(spark: SparkSession, warehouse: Warehouse | None, table: Table, step:
     step(loader)
     loader.finish()
     return loader.tables.read(table)
-
-
-def _landed(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: read_landed(spark, folder, name) for name in names}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import reduce
 
@@ -13,7 +13,7 @@ from tellerhouse.functions.times import timestamps_sql
 from tellerhouse.plans.daily import backfill
 from tellerhouse.plans.loader import Loader
 from tellerhouse.schemas import DIMENSIONS, FACT_BLACKLIST, FACT_TRANSACTIONS, FRAUD_REPORT
-from tellerhouse.storage.warehouse import Snapshot, Warehouse
+from tellerhouse.storage.warehouse import Snapshot, Table, Warehouse
 
 
 def rehearse_restart(
@@ -35,23 +35,34 @@ def rehearse_restart(
 
 def row_counts_by_run(tables: Snapshot, runs: list[datetime]) -> DataFrame:
     """How many rows, and for histories how many open versions, each table held once each run was complete."""
-    logs = ((FACT_TRANSACTIONS, "run_ts"), (FACT_BLACKLIST, "run_ts"), (FRAUD_REPORT, "report_dt"))
-    # What a stored row adds to the two counts, and in which run.
-    effects = {table: f"array(({run}, 1L, CAST(NULL AS bigint)))" for table, run in logs}
-    effects |= {dimension.table: "array((run_ts, 1L, 1L), (closed_run_ts AS run_ts, 0L, -1L))" for dimension in DIMENSIONS}
-    parts = [
-        tables.read(table).selectExpr(f"'{table.name}' AS table_name", f"inline({effect}) AS (run_ts, added, opened)")
-        for table, effect in effects.items()
+    logs = {FACT_TRANSACTIONS: "run_ts", FACT_BLACKLIST: "run_ts", FRAUD_REPORT: "report_dt"}
+    histories = [dimension.table for dimension in DIMENSIONS]
+
+    def effect(table: Table, run: str, rows: int, open_rows: int) -> DataFrame:
+        """What each stored row adds to the two counts, and in which run."""
+        counts = f"{rows} AS row_count", f"{open_rows} AS open_rows"
+        return tables.read(table).selectExpr(f"{run} AS run_ts", f"'{table.name}' AS table_name", *counts)
+
+    def names(of: Iterable[Table]) -> str:
+        return ", ".join(f"'{table.name}'" for table in of)
+
+    idle = f"SELECT explode({timestamps_sql(runs)}), col, 0, 0 FROM explode(array({names([*logs, *histories])}))"
+    effects = [
+        *(effect(table, run, 1, 0) for table, run in logs.items()),
+        *(effect(table, "run_ts", 1, 1) for table in histories),
+        *(effect(table, "closed_run_ts", 0, -1) for table in histories),
+        tables.warehouse.spark.sql(idle),
     ]
-    names = ", ".join(f"'{table.name}'" for table in effects)
-    idle_runs = tables.warehouse.spark.sql(
-        f"SELECT col AS table_name, explode({timestamps_sql(runs)}), 0L, NULL FROM explode(array({names}))"
-    )
     so_far = "OVER (PARTITION BY table_name ORDER BY run_ts)"
     return (
-        reduce(DataFrame.union, [*parts, idle_runs])
+        reduce(DataFrame.union, effects)
         .where("run_ts IS NOT NULL")
-        .groupBy("table_name", "run_ts")
-        .agg(F.expr("sum(added) AS added"), F.expr("sum(opened) AS opened"))
-        .selectExpr("run_ts", "table_name", f"sum(added) {so_far} AS row_count", f"sum(opened) {so_far} AS open_rows")
+        .groupBy("run_ts", "table_name")
+        .agg(F.expr("sum(row_count) AS row_count"), F.expr("sum(open_rows) AS open_rows"))
+        .selectExpr(
+            "run_ts",
+            "table_name",
+            f"sum(row_count) {so_far} AS row_count",
+            f"IF(table_name IN ({names(histories)}), sum(open_rows) {so_far}, NULL) AS open_rows",
+        )
     )

@@ -31,7 +31,9 @@ steps AS MATERIALIZED (
 ),
 replay AS (
     SELECT DISTINCT history, key, 0::BIGINT AS step,
-           NULL::STRUCT(starts TIMESTAMP, flag VARCHAR, tracked VARCHAR, values_from TIMESTAMP, run_ts TIMESTAMP) AS latest
+           NULL::STRUCT(
+               starts TIMESTAMP, flag VARCHAR, tracked VARCHAR, values_from TIMESTAMP, run_ts TIMESTAMP
+           ) AS latest
     FROM changes
     UNION ALL
     SELECT e.history, e.key, e.step,

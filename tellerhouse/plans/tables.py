@@ -16,7 +16,6 @@ from tellerhouse.session import run_together
 from tellerhouse.sources.landed import read_landed, runs_of
 from tellerhouse.storage.scratch import materialize
 from tellerhouse.storage.warehouse import Warehouse
-import os
 
 # The time at which reports judge expiries and ownership unless the caller names another.
 DEFAULT_REPORT_TIME = datetime(2024, 1, 31, 15, 33)
@@ -55,23 +54,24 @@ class Tables:
     def history(self, dimension: Dimension) -> DataFrame:
         if self._stored:
             return self._stored.read(dimension.table)
-        return build_history(self._landed(dimension.source), dimension, keep_null_expiry=self._keep_null_expiry)
+        if self._keep_null_expiry:
+            dimension = dimension.keeping_null_expiry()
+        return build_history(self._landed(dimension.source), dimension)
 
-    def histories(self, *dimensions: Dimension) -> list[DataFrame]:
-        """Several histories, built side by side and :meth:`reusable`."""
+    def histories(self, *dimensions: Dimension, reusable: bool = False) -> list[DataFrame]:
+        """Several histories, prepared side by side."""
 
-        def built(dimension: Dimension) -> DataFrame:
-            if os.environ.get("LAZY"): return self.history(dimension)
-            return self.reusable(self.history(dimension))
+        def prepared(dimension: Dimension) -> DataFrame:
+            return self.reusable(self.history(dimension)) if reusable else self.history(dimension)
 
-        return run_together(self.spark, *[partial(built, dimension) for dimension in dimensions])
+        return run_together(self.spark, *[partial(prepared, dimension) for dimension in dimensions])
 
-    def chain(self) -> Chain:
-        return Chain(*self.histories(CARDS, ACCOUNTS, CLIENTS))
+    def chain(self, *, reusable: bool = False) -> Chain:
+        return Chain(*self.histories(CARDS, ACCOUNTS, CLIENTS, reusable=reusable))
 
     def located_transactions(self) -> DataFrame:
         """The transactions with their terminal's type, city and status at the time."""
-        return locate_transactions(self.transactions(), *self.histories(TERMINALS))
+        return locate_transactions(self.transactions(), self.history(TERMINALS))
 
     def reusable(self, table: DataFrame) -> DataFrame:
         """One of these tables, or some of its columns, in a form that is cheap to read many times."""

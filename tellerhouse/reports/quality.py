@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tellerhouse.functions.amounts import total
 from tellerhouse.functions.text import bounded_string, compact_card_groups
 from tellerhouse.operators.facts import TRANSACTION_CONTENT, check_transactions, transaction_fact, valid_transactions
-from tellerhouse.operators.staging import clean_text
+from tellerhouse.operators.staging import cleaned
 from tellerhouse.schemas import CARDS
 
 
@@ -65,6 +65,6 @@ def card_key_comparison(card_extracts: DataFrame) -> DataFrame:
     keys = numbers.select(
         F.expr("card_num AS raw_card_num"),
         bounded_string(compact_card_groups("card_num"), CARDS.key_field.width).alias("grouped_key"),
-        clean_text(CARDS.key_field).alias("stripped_key"),
+        cleaned(CARDS.key_field).alias("stripped_key"),
     )
     return keys.selectExpr("*", "coalesce(grouped_key = stripped_key, false) AS agree")

@@ -39,7 +39,7 @@ def turnover_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def account_daily_statement(spark: SparkSession, folder: str) -> DataFrame:
     """Daily inflow, outflow and running net per account."""
     tables = Tables(spark, folder)
-    return turnover.account_statements(tables.transactions(), *tables.histories(CARDS))
+    return turnover.account_statements(tables.transactions(), tables.reusable(tables.history(CARDS)))
 
 
 def approx_terminal_cards(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -11,7 +11,9 @@ from tellerhouse.plans.loader import Loader
 from tellerhouse.sources.landed import rows_of_runs
 from tellerhouse.storage.warehouse import Table, Warehouse
 
-TERMINAL_SUMMARIES = Table("terminal_summaries", "terminal string, run_ts timestamp_ntz, transactions bigint, cards binary")
+TERMINAL_SUMMARIES = Table(
+    "terminal_summaries", "terminal string, run_ts timestamp_ntz, transactions bigint, cards binary"
+)
 
 # 2^14 registers give a standard error of 0.8%. A terminal with few cards takes far less room than that.
 CARD_SKETCH_BITS = 14
@@ -80,7 +82,8 @@ def heavy_hitters(transactions: DataFrame, one_in: int = 1000) -> DataFrame:
         .agg(F.expr("count(*) AS total"), F.expr(f"approx_top_k_accumulate(entity_id, {tracked}) AS sketch"))
         .groupBy("kind")
         .agg(F.expr("sum(total) AS total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
-        .selectExpr("kind", "total", f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (entity_id, approx_count)")
+        .selectExpr("kind", "total", f"approx_top_k_estimate(sketch, {2 * one_in}) AS leaders")
+        .selectExpr("kind", "total", "inline(leaders) AS (entity_id, approx_count)")
         .where(f"entity_id IS NOT NULL AND approx_count * {one_in} >= total")
         .drop("total")
     )

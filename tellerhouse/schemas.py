@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
-from tellerhouse.storage.warehouse import HistoryTable, Table
+from tellerhouse.storage.warehouse import HistoryTable, SparseTable, Table
 
 # The fields of the three file feeds, in the order in which the files hold them.
 TRANSACTION_FIELDS = (
@@ -66,10 +66,10 @@ FRAUD_REPORT = Table(
     "event_dt timestamp_ntz, passport string, fio string, phone string, event_type int, report_dt timestamp_ntz",
 )
 LOAD_MARKS = Table("load_marks", LANDED_SCHEMAS["load_marks"])
-LANDING_TERMINALS = Table("landing_terminals", LANDED_SCHEMAS["terminal_feed"])
-LANDING_BLACKLIST = Table("landing_blacklist", LANDED_SCHEMAS["blacklist_feed"])
-TRANSACTION_REJECTS = Table("transaction_rejects", f"{LANDED_SCHEMAS['transaction_feed']}, reason string")
-QUARANTINE = Table("quarantine", f"source string, {_RUN}, raw_key string, reason string, record string")
+LANDING_TERMINALS = SparseTable("landing_terminals", LANDED_SCHEMAS["terminal_feed"])
+LANDING_BLACKLIST = SparseTable("landing_blacklist", LANDED_SCHEMAS["blacklist_feed"])
+TRANSACTION_REJECTS = SparseTable("transaction_rejects", f"{LANDED_SCHEMAS['transaction_feed']}, reason string")
+QUARANTINE = SparseTable("quarantine", f"source string, {_RUN}, raw_key string, reason string, record string")
 FILE_LOG = Table(
     "file_log",
     f"{_RUN}, file_name string, feed string, status string, rows_read bigint, rows_rejected bigint, size bigint",
@@ -110,10 +110,10 @@ class Text:
 
 @dataclass(frozen=True)
 class Time:
-    """A time column of a dimension. A missing ``expiry`` counts as long past unless the load says otherwise."""
+    """A time column of a dimension. If it is ``defaulted``, a missing value becomes 1900-01-01."""
 
     name: str
-    expiry: bool = False
+    defaulted: bool = False
     tracked: bool = True
 
     sql_type = "timestamp_ntz"
@@ -146,6 +146,11 @@ class Dimension:
     def tracked(self) -> list[str]:
         return [field.name for field in self.fields if field.tracked]
 
+    def keeping_null_expiry(self) -> Dimension:
+        """The same dimension for a bank where a missing expiry means "never" and must not become a past date."""
+        fields = [replace(field, defaulted=False) if isinstance(field, Time) else field for field in self.fields]
+        return replace(self, fields=tuple(fields))
+
     @cached_property
     def table(self) -> HistoryTable:
         """The history. ``run_ts`` and ``closed_run_ts`` are the runs that wrote a version and its successor."""
@@ -174,7 +179,7 @@ CLIENTS = Dimension(
         Text("patronymic", 100),
         Time("date_of_birth", tracked=False),
         Text("passport_num", 15),
-        Time("passport_valid_to", expiry=True),
+        Time("passport_valid_to", defaulted=True),
         Text("phone", 20),
     ),
 )
@@ -183,7 +188,7 @@ ACCOUNTS = Dimension(
     source="bank_accounts",
     mark=ACCOUNTS_MARK,
     key_field=Text("account_num", 20, source="account"),
-    fields=(Time("valid_to", expiry=True), Text("client", 20)),
+    fields=(Time("valid_to", defaulted=True), Text("client", 20)),
 )
 CARDS = Dimension(
     name="cards",

@@ -60,7 +60,11 @@ def exposure(transactions: DataFrame, flagged_cards: DataFrame) -> DataFrame:
 
 
 def rule_overlap(
-    transactions: DataFrame, owners: DataFrame, blacklist: DataFrame, now: datetime, rules: Sequence[Rule] = REPORT_RULES
+    transactions: DataFrame,
+    owners: DataFrame,
+    blacklist: DataFrame,
+    now: datetime,
+    rules: Sequence[Rule] = REPORT_RULES,
 ) -> DataFrame:
     """How often each combination of rules fires, including those that an earlier rule hides in the report."""
     verdicts = [F.coalesce(rule.applies(instant(now)), F.lit(False)).alias(rule.name) for rule in rules]
@@ -68,7 +72,11 @@ def rule_overlap(
         mark_blacklisted(owners, blacklist)
         .join(card_activity(transactions), "card_num")
         .groupBy(*verdicts)
-        .agg(F.expr("sum(transactions) AS transactions"), F.expr("count(*) AS cards"), total("total_amt").alias("total_amt"))
+        .agg(
+            F.expr("sum(transactions) AS transactions"),
+            F.expr("count(*) AS cards"),
+            total("total_amt").alias("total_amt"),
+        )
     )
 
 
@@ -103,7 +111,7 @@ def top_terminals(located: DataFrame, flagged_cards: DataFrame, per_city: int =
 
     Every task keeps only its own leaders per city before the ranking shuffle.
     """
-    visits = located.where("terminal_city IS NOT NULL").select(folded("terminal_city").alias("city"), "terminal", "card_num")
+    visits = located.select(folded("terminal_city").alias("city"), "terminal", "card_num").where("city IS NOT NULL")
     place = "row_number() OVER (PARTITION BY city ORDER BY flagged DESC, terminal) AS place"
     return (
         lookup(visits, flagged_cards.selectExpr("card_num", "event_type"), "card_num", "left")

@@ -77,7 +77,9 @@ def orphan_links(chain: Chain, now: datetime) -> DataFrame:
     """Live cards without a live account, and live accounts without a live client."""
 
     def orphans(name: str, children: DataFrame, key: str, link: str, parents: DataFrame, parent_key: str) -> DataFrame:
-        links = as_of(children, now).selectExpr(f"'{name}' AS dimension", f"{key} AS business_key", f"{link} AS parent_key")
+        links = as_of(children, now).selectExpr(
+            f"'{name}' AS dimension", f"{key} AS business_key", f"{link} AS parent_key"
+        )
         states = versions_at(parents, now).selectExpr(f"{parent_key} AS parent_key", "deleted_flg")
         linked = lookup(links, states, "parent_key", "left")
         return linked.selectExpr(*links.columns, f"{_break_cause('parent_key', 'deleted_flg')} AS cause")

@@ -61,7 +61,8 @@ def amount_guessing(
         f"bigint(trans_date - {first}.trans_date) <= {within_seconds}",
     ]
     columns = ["trans_id", "card_num", "trans_date", "amt"]
-    attempts = transactions.selectExpr(*columns, "oper_result = 'SUCCESS' AS succeeded", "oper_result = 'REJECT' AS declined")
+    outcome = "oper_result = 'SUCCESS' AS succeeded", "oper_result = 'REJECT' AS declined"
+    attempts = transactions.selectExpr(*columns, *outcome)
     hits = _CARD_SEQUENCE.with_neighbours(
         attempts, ["trans_id", "trans_date", "amt", "declined"], tries, keep=" AND ".join(conditions)
     )

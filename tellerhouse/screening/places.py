@@ -7,13 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tellerhouse.functions.times import timestamp_sql
-from tellerhouse.operators.intervals import lookup_at
+from tellerhouse.operators.intervals import join_at
 
 
 def terminal_periods(terminals: DataFrame) -> DataFrame:
     """The terminal history with each first version stretched back, since terminals existed before the first list.
 
-    A terminal has at most one version per list, which keeps the window small.
+    A terminal has at most one version per list, which bounds this window and joins to the result.
     """
     first = "effective_from = min(effective_from) OVER (PARTITION BY terminal_id)"
     return terminals.selectExpr(
@@ -29,5 +29,5 @@ def terminal_periods(terminals: DataFrame) -> DataFrame:
 def locate_transactions(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """Add the terminal's type and city at the time, and whether it was ``live``, ``retired`` or ``unknown``."""
     status = "CASE deleted_flg WHEN 'N' THEN 'live' WHEN 'Y' THEN 'retired' ELSE 'unknown' END AS terminal_status"
-    located = lookup_at(transactions, terminal_periods(terminals), "terminal", "trans_date")
+    located = join_at(transactions, terminal_periods(terminals), "terminal", "trans_date")
     return located.selectExpr(*transactions.columns, "terminal_type", "terminal_city", status)

@@ -22,7 +22,8 @@ def card_owners(spark: SparkSession, folder: str, now: datetime = DEFAULT_REPORT
 def enrich_transactions(spark: SparkSession, folder: str, now: datetime = DEFAULT_REPORT_TIME) -> DataFrame:
     """Every transaction with its card's owner and a blacklist flag."""
     tables = Tables(spark, folder)
-    return owners.enrich_transactions(tables.transactions(), owners.card_owners(tables.chain(), now), tables.blacklist())
+    card_holders = owners.card_owners(tables.chain(), now)
+    return owners.enrich_transactions(tables.transactions(), card_holders, tables.blacklist())
 
 
 def locate_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +41,23 @@ def fraud_report_event_time(spark: SparkSession, folder: str, now: datetime = DE
 def fraud_report_null_expiry_valid(spark: SparkSession, folder: str, now: datetime = DEFAULT_REPORT_TIME) -> DataFrame:
     """The fraud report for banks where a missing expiry means "never". Needs landed inputs."""
     tables = Tables(spark, folder, keep_null_expiry=True)
-    return report.fraud_report(tables.transactions(), tables.chain(), tables.blacklist(), now)
+    return report.fraud_report(tables.transactions(), tables.chain(), tables.blacklist(), now).drop("trans_id")
+
+
+def fraud_report_all_types(spark: SparkSession, folder: str, now: datetime = DEFAULT_REPORT_TIME) -> DataFrame:
+    """The fraud report with city hops (type 3) and amount guessing (type 4) added."""
+    tables = Tables(spark, folder)
+    located, chain = run_together(spark, lambda: tables.reusable(tables.located_transactions()), tables.chain)
+    return report.fraud_report_with_patterns(located, chain, tables.blacklist(), now)
+
+
+def fraud_report_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions that their daily run judged otherwise than the facts at their own time, as now known, would."""
+    tables = Tables(spark, folder)
+    runs, chain = run_together(spark, tables.transaction_runs, lambda: tables.chain(reusable=True))
+    inputs = tables.transactions(), chain, tables.blacklist()
+    hindsight = report.fraud_report_at_event_time(*inputs, DEFAULT_REPORT_TIME)
+    return report.corrections(report.fraud_report_by_run(*inputs, runs), hindsight)
 
 
 def fraud_rule_overlap(spark: SparkSession, folder: str, now: datetime = DEFAULT_REPORT_TIME) -> DataFrame:

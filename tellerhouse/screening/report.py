@@ -1,6 +1,7 @@
 """The fraud report, judged at a fixed time, at each transaction's run, or when it happened.
 
-Owners are resolved among the dimensions first, so the fact takes part in a single join.
+Owners are resolved among the dimensions first, so the fact takes part in a single join. Events
+carry their ``trans_id``; the stored report does not, so equal rows there are different transactions.
 """
 
 from __future__ import annotations
@@ -15,10 +16,19 @@ from tellerhouse.functions.times import instant
 from tellerhouse.operators.intervals import lookup_at
 from tellerhouse.operators.joins import lookup
 from tellerhouse.screening.owners import Chain, card_owners, card_owners_by_run, ownership_periods, with_listing
+from tellerhouse.screening.patterns import amount_guessing, city_hops
 from tellerhouse.screening.rules import REPORT_RULES, Rule, classify
 from tellerhouse.storage.scratch import materialize
 
-_REPORT_COLUMNS = ("trans_date AS event_dt", "passport_num AS passport", "fio", "phone", "event_type", "report_dt")
+_REPORT_COLUMNS = (
+    "trans_id",
+    "trans_date AS event_dt",
+    "passport_num AS passport",
+    "fio",
+    "phone",
+    "event_type",
+    "report_dt",
+)
 
 
 def mark_blacklisted(owners: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -35,7 +45,7 @@ def flagged_cards(chain: Chain, blacklist: DataFrame, now: datetime, rules: Sequ
 def fraud_report(
     transactions: DataFrame, chain: Chain, blacklist: DataFrame, now: datetime, rules: Sequence[Rule] = REPORT_RULES
 ) -> DataFrame:
-    """One row per transaction whose owner breaks a rule at ``now``. Equal rows are different transactions."""
+    """One row per transaction whose owner breaks a rule at ``now``."""
     flagged = flagged_cards(chain, blacklist, now, rules)
     return lookup(transactions, flagged, "card_num").selectExpr(*_REPORT_COLUMNS)
 
@@ -61,7 +71,46 @@ def fraud_report_at_event_time(
     events = transactions.selectExpr("trans_id", "trans_date", "card_num")
     owned = lookup_at(events, periods, "card_num", "trans_date").where("client_id IS NOT NULL")
     flagged = _classified(owned.selectExpr("*", "entry_dt <= trans_date AS listed"), F.col("trans_date"), rules)
-    return flagged.withColumn("report_dt", instant(now)).selectExpr("trans_id", *_REPORT_COLUMNS)
+    return flagged.withColumn("report_dt", instant(now)).selectExpr(*_REPORT_COLUMNS)
+
+
+def fraud_report_with_patterns(located: DataFrame, chain: Chain, blacklist: DataFrame, now: datetime) -> DataFrame:
+    """The report with city hops and amount guessing as well. A transaction gets the lowest type that applies.
+
+    ``located`` is read three times, so it should be stored.
+    """
+    hits = [rule(located).select("trans_id", "event_type") for rule in (city_hops, amount_guessing)]
+    patterns = hits[0].union(hits[1]).groupBy("trans_id").agg(F.expr("min(event_type) AS pattern_type"))
+    owners = mark_blacklisted(card_owners(chain, now), blacklist).withColumn("report_dt", instant(now))
+    judged = owners.withColumn("owner_type", classify(REPORT_RULES, instant(now)))
+    return (
+        lookup(located.join(patterns, "trans_id", "left"), judged, "card_num")
+        .selectExpr("*", "least(owner_type, pattern_type) AS event_type")
+        .where("event_type IS NOT NULL")
+        .selectExpr(*_REPORT_COLUMNS)
+    )
+
+
+def corrections(reported: DataFrame, actual: DataFrame) -> DataFrame:
+    """Where one screening departs from another: events that were ``missed``, or are ``withdrawn`` or ``retyped``."""
+
+    def verdicts(events: DataFrame, name: str) -> DataFrame:
+        return events.selectExpr("trans_id", "event_dt", f"event_type AS {name}_type", f"passport AS {name}_passport")
+
+    kind = "CASE WHEN reported_type IS NULL THEN 'missed' WHEN actual_type IS NULL THEN 'withdrawn' ELSE 'retyped' END"
+    return (
+        verdicts(reported, "reported")
+        .join(verdicts(actual, "actual"), ["trans_id", "event_dt"], "full")
+        .where("reported_type IS DISTINCT FROM actual_type")
+        .selectExpr(
+            "trans_id",
+            "event_dt",
+            "reported_type",
+            "actual_type",
+            f"{kind} AS correction",
+            "coalesce(actual_passport, reported_passport) AS passport",
+        )
+    )
 
 
 def _classified(rows: DataFrame, time: Column, rules: Sequence[Rule]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import cached_property
 from typing import NamedTuple
@@ -10,8 +10,9 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tellerhouse.functions.times import timestamp_sql
 from tellerhouse.storage.files import FileSystem
@@ -43,7 +44,8 @@ def feed_of(file_name: str) -> Column:
 def route_files(files: DataFrame) -> DataFrame:
     """Count a listing's files and bytes per run and feed, and flag the feeds that sent nothing."""
     totals = [
-        f"struct('{feed}' AS feed, count_if(feed = '{feed}') AS files, sum(IF(feed = '{feed}', size, 0)) AS total_bytes)"
+        f"struct('{feed}' AS feed, count_if(feed = '{feed}') AS files, "
+        f"sum(IF(feed = '{feed}', size, 0)) AS total_bytes)"
         for feed in (*FEED_PREFIXES, NO_FEED)
     ]
     return (
@@ -63,7 +65,8 @@ def run_folder_name(run_ts: datetime) -> str:
 def run_folders(files: FileSystem, folder: str) -> dict[datetime, str]:
     """The names of the run sub-folders of ``folder`` by run, oldest first."""
     names = [entry.name for entry in files.entries(folder) if entry.name.startswith(_RUN_FOLDER_PREFIX)]
-    return dict(sorted((datetime.fromisoformat(unquote(name.removeprefix(_RUN_FOLDER_PREFIX))), name) for name in names))
+    runs = [datetime.fromisoformat(unquote(name.removeprefix(_RUN_FOLDER_PREFIX))) for name in names]
+    return dict(sorted(zip(runs, names)))
 
 
 class DropFolder:
@@ -111,17 +114,25 @@ class DropFolder:
         names = pa.Table.from_pylist([file._asdict() for file in self.files], schema)
         return self.spark.createDataFrame(names, "run_ts timestamp_ntz, file_name string, size bigint")
 
-    def scan_schema(self, columns: str) -> str:
-        """The schema to declare for a file source that gives ``columns``."""
-        return columns if self.run_ts is not None else f"{columns}, run_ts timestamp_ntz"
-
-    def origin_columns(self) -> list[str]:
-        """``run_ts`` and ``file_name`` of a row that a file source has read from this folder."""
+    def files_of(self, *feeds: str) -> list[DroppedFile]:
+        """The files that belong to the given feeds."""
+        return [file for file in self.files if file.file_name.startswith(tuple(map(FEED_PREFIXES.get, feeds)))]
+
+    def scan(
+        self, reader: DataFrameReader | DataStreamReader, schema: str, feeds: Sequence[str], *columns: str
+    ) -> DataFrame:
+        """Read the feeds' files with a file source; gives ``run_ts``, ``file_name`` and ``columns``."""
+        # Spark finds the runs of a backlog as partitions, but only if there is a file to read.
+        from_path = self.run_ts is None and bool(self.files_of(*feeds))
+        run = "run_ts" if from_path else timestamp_sql(self.run_ts or datetime.min)
         name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-        return [
-            "run_ts" if self.run_ts is None else f"{timestamp_sql(self.run_ts)} AS run_ts",
-            f"url_decode({name}) AS file_name" if self.encoded_names else f"{name} AS file_name",
-        ]
+        name = f"url_decode({name})" if self.encoded_names else name
+        return (
+            reader.schema(f"{schema}, run_ts timestamp_ntz" if from_path else schema)
+            .option("pathGlobFilter", "{" + ",".join(FEED_PREFIXES[feed] for feed in feeds) + "}*")
+            .load(self.path)
+            .selectExpr(f"{run} AS run_ts", f"{name} AS file_name", *columns)
+        )
 
     def archive(self, files: Iterable[DroppedFile], archive: str) -> None:
         """Move files to their run's sub-folder of ``archive``, which must be on the same file system."""

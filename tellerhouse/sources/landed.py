@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerhouse.functions.times import timestamp_sql
-from tellerhouse.schemas import LANDED_SCHEMAS
+from tellerhouse.schemas import LANDED_SCHEMAS, SOURCE_SCHEMAS
+
+DAILY_INPUTS = ("transaction_feed", "terminal_feed", "blacklist_feed", *SOURCE_SCHEMAS)
 
 
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,6 +19,11 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_inputs(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Several landed inputs by name."""
+    return {name: read_landed(spark, folder, name) for name in names}
+
+
 def runs_of(*inputs: DataFrame) -> list[datetime]:
     """The runs that occur in any of the inputs, oldest first. There is about one a day."""
     stamps = reduce(DataFrame.union, [rows.select("run_ts") for rows in inputs])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tellerhouse.operators.quarantine import quarantined
 from tellerhouse.schemas import TRANSACTION_FIELDS
-from tellerhouse.sources.drop_folder import FEED_PREFIXES, NEVER_TOO_OLD, DropFolder
+from tellerhouse.sources.drop_folder import NEVER_TOO_OLD, DropFolder
 
 # The header positions take eight bytes per file.
 MAX_HEADERS_TO_BROADCAST = 1_000_000
@@ -28,14 +28,10 @@ def read_transaction_files(folder: DropFolder) -> DataFrame:
 
 def scan_lines(folder: DropFolder, *, streaming: bool = False) -> DataFrame:
     """All lines of the transaction files, headers included, as a batch or as they arrive."""
-    reader = folder.spark.readStream if streaming else folder.spark.read
-    lines = (
-        reader.format("text")
-        .schema(folder.scan_schema("value string"))
-        .options(lineSep="\n", pathGlobFilter=f"{FEED_PREFIXES['transactions']}*", maxFileAge=NEVER_TOO_OLD)
-        .load(folder.path)
-    )
-    return lines.selectExpr(*folder.origin_columns(), "_metadata.file_block_start = 0 AS in_first_block", "value")
+    reader = folder.spark.readStream.option("maxFileAge", NEVER_TOO_OLD) if streaming else folder.spark.read
+    text = reader.format("text").option("lineSep", "\n")
+    in_first_block = "_metadata.file_block_start = 0 AS in_first_block"
+    return folder.scan(text, "value string", ["transactions"], in_first_block, "value")
 
 
 def parse_lines(lines: DataFrame, *, few_files: bool = False) -> DataFrame:
@@ -59,7 +55,7 @@ def parse_lines(lines: DataFrame, *, few_files: bool = False) -> DataFrame:
         .selectExpr(
             "run_ts",
             "file_name",
-            *[f"IF(well_formed, {_unquoted(f'fields[{at}]')}, NULL) AS {name}" for at, name in enumerate(TRANSACTION_FIELDS)],
+            *[f"IF(well_formed, {_field_text(at)}, NULL) AS {name}" for at, name in enumerate(TRANSACTION_FIELDS)],
             "well_formed",
             "IF(well_formed, NULL, line) AS line",
         )
@@ -77,6 +73,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return quarantined(malformed, "drop_files", "file_name", F.lit("malformed_line"))
 
 
-def _unquoted(field: str) -> str:
+def _field_text(at: int) -> str:
+    field = f"fields[{at}]"
     inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
     return f"""nullif(IF({field} LIKE '"%"', {inner}, {field}), '')"""

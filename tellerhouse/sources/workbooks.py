@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
 from decimal import Decimal
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tellerhouse.operators.quarantine import quarantined
 from tellerhouse.schemas import BLACKLIST_FIELDS, TERMINAL_FIELDS
 from tellerhouse.sources import xlsx
-from tellerhouse.sources.drop_folder import FEED_PREFIXES, DropFolder, feed_of
+from tellerhouse.sources.drop_folder import DropFolder, feed_of
 
 # The decoder travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -40,6 +41,7 @@ class Sheet:
 
 TERMINAL_SHEET = Sheet("terminals", "terminals", TERMINAL_FIELDS)
 BLACKLIST_SHEET = Sheet("blacklist", "blacklist", BLACKLIST_FIELDS, days=("entry_dt",))
+SHEETS = (TERMINAL_SHEET, BLACKLIST_SHEET)
 
 
 def decode_workbooks(folder: DropFolder, *sheets: Sheet) -> DataFrame:
@@ -47,27 +49,21 @@ def decode_workbooks(folder: DropFolder, *sheets: Sheet) -> DataFrame:
 
     Pass the result to :func:`sheet_rows` and :func:`unreadable_workbooks`; store it first to use both.
     """
-    prefixes = ",".join(FEED_PREFIXES[sheet.feed] for sheet in sheets)
-    files = (
-        folder.spark.read.format("binaryFile")
-        .schema(folder.scan_schema(_FILE_COLUMNS))
-        .load(folder.path, pathGlobFilter=f"{{{prefixes}}}*")
-        .selectExpr(*folder.origin_columns(), "content")
-        .withColumn("feed", feed_of("file_name"))
-    )
+    feeds = [sheet.feed for sheet in sheets]
+    files = folder.scan(folder.spark.read.format("binaryFile"), _FILE_COLUMNS, feeds, "content")
+    decoded = files.withColumn("feed", feed_of("file_name")).mapInArrow(_decoder(sheets), _ROW_COLUMNS)
+    if all(file.size for file in folder.files_of(*feeds)):
+        return decoded
     # Spark's file sources pass over empty files.
-    empty = (
-        folder.listing()
-        .where((F.col("size") == 0) & feed_of("file_name").isin([sheet.feed for sheet in sheets]))
-        .select("run_ts", "file_name", feed_of("file_name").alias("feed"), F.expr("'empty file' AS problem"))
-    )
-    return files.mapInArrow(_decoder(sheets), _ROW_COLUMNS).unionByName(empty, allowMissingColumns=True)
+    listed = folder.listing().withColumn("feed", feed_of("file_name")).where(F.col("feed").isin(feeds))
+    empty = listed.where("size = 0").selectExpr("run_ts", "file_name", "feed", "'empty file' AS problem")
+    return decoded.unionByName(empty, allowMissingColumns=True)
 
 
 def sheet_rows(decoded: DataFrame, sheet: Sheet) -> DataFrame:
     """One feed's rows: ``run_ts``, ``file_name`` and its fields as text."""
     fields = [
-        f"coalesce(cells[{at}].text, {(_day_text if name in sheet.days else _number_text)(f'cells[{at}].number')}) AS {name}"
+        f"{_cell_text(f'cells[{at}]', is_day=name in sheet.days)} AS {name}"
         for at, name in enumerate(sheet.fields)
     ]
     return decoded.where(f"feed = '{sheet.feed}' AND problem IS NULL").selectExpr("run_ts", "file_name", *fields)
@@ -79,10 +75,16 @@ def unreadable_workbooks(decoded: DataFrame) -> DataFrame:
     return quarantined(problems, "drop_files", "file_name", F.lit("unreadable_file"))
 
 
+def _cell_text(cell: str, *, is_day: bool) -> str:
+    number = f"{cell}.number"
+    return f"coalesce({cell}.text, {_day_text(number) if is_day else _number_text(number)})"
+
+
 def _day_text(number: str) -> str:
     """A day number as ``yyyy-MM-dd``. One outside the calendar stays as it is and fails validation later."""
     days = f"floor(try_cast({number} AS double))"
-    in_calendar = f"{days} BETWEEN datediff(DATE '0001-01-01', {_DAY_ZERO}) AND datediff(DATE '9999-12-31', {_DAY_ZERO})"
+    first, last = (f"datediff(DATE '{day}', {_DAY_ZERO})" for day in (date.min, date.max))
+    in_calendar = f"{days} BETWEEN {first} AND {last}"
     return f"IF({in_calendar}, string(date_add({_DAY_ZERO}, int({days}))), {number})"
 
 

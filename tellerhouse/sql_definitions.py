@@ -20,10 +20,15 @@ def statements() -> dict[str, str]:
     return {path.stem: path.read_text("utf-8") for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
 
-def definition(name: str) -> str:
-    """The named definition as one statement that needs only the landed inputs."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{statements()[step]})" for step in _with_prerequisites(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+def definition(name: str, **inputs: str) -> str:
+    """The named definition as one statement that needs only the landed inputs.
+
+    ``inputs`` puts other definitions in the place of landed inputs.
+    """
+    steps = {table: definition(replacement) for table, replacement in inputs.items()}
+    steps |= {step: statements()[step] for step in _with_prerequisites(name)}
+    tables = ",\n".join(f"{step} AS MATERIALIZED (\n{sql})" for step, sql in steps.items())
+    return f"WITH {tables}\nSELECT * FROM {name}"
 
 
 def _with_prerequisites(name: str) -> list[str]:

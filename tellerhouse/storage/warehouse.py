@@ -48,6 +48,14 @@ class Table:
         return stored
 
 
+@dataclass(frozen=True)
+class SparseTable(Table):
+    """A table that gets a few rows from each of many tasks. They are gathered so as not to write tiny files."""
+
+    def to_stored(self, rows: DataFrame) -> DataFrame:
+        return super().to_stored(rows).hint("rebalance")
+
+
 @dataclass(frozen=True)
 class HistoryTable(Table):
     """A type-2 history. A load rewrites the open versions; closed ones are written once."""
@@ -105,7 +113,7 @@ class Folders:
     def read(self) -> DataFrame:
         """The table that these folders make up."""
         if not self.loads:
-            return self.warehouse.spark.sql(f"SELECT empty.* FROM (SELECT CAST(NULL AS struct<{self.table.schema}>) AS empty) LIMIT 0")
+            return self.warehouse.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{self.table.schema}>>)) LIMIT 0")
         return self.table.visible(self.read_stored(), self.loads).selectExpr(*self.table.columns)
 
     def read_stored(self) -> DataFrame:
@@ -142,6 +150,10 @@ class Snapshot:
         """The rows of the table's last write, as stored."""
         return Folders(self.warehouse, table, self.manifest.folders[table.name][-1:]).read_stored()
 
+    def deliveries(self, table: Table) -> int:
+        """A measure of the table's size that costs nothing: how many runs or writes it holds."""
+        return max(len(self.manifest.runs.get(table.name, [])), len(self.manifest.folders.get(table.name, [])))
+
     def runs(self, table: Table) -> list[datetime]:
         """The runs that the table has taken in, oldest first."""
         return sorted(map(datetime.fromisoformat, self.manifest.runs.get(table.name, [])))
@@ -162,7 +174,7 @@ class Load(Snapshot):
         return Folders(self.warehouse, table, [load])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make these rows the whole table. Replacing a table with its own rows compacts it."""
+        """Make these rows the whole table."""
         self.manifest.folders[table.name] = [self._write(table, rows)]
 
     def upsert(self, table: KeyedTable, rows: DataFrame, removing: DataFrame | None = None) -> None:
@@ -222,6 +234,25 @@ class Warehouse:
         load.commit()
         return load.read(table)
 
+    def compact(self, tables: Iterable[Table]) -> None:
+        """Rewrite those of the tables that have several folders into one each. Readers see no change."""
+        load = self.begin()
+        for table in tables:
+            if len(load.manifest.folders.get(table.name, [])) > 1:
+                load.replace(table, load.read(table))
+        if load.has_writes:
+            load.commit()
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced tables and abandoned loads, which may go once no older snapshot is being read."""
+        manifest = self._newest_manifest()
+        unused = []
+        for table, loads in sorted(manifest.folders.items()):
+            stored = [entry.name.removeprefix("load=") for entry in self._files.entries(f"{self.root}/{table}")]
+            settled = [load for load in stored if load < f"{manifest.sequence + 1:08d}"]
+            unused += [f"{self.root}/{table}/load={load}" for load in sorted(set(settled) - set(loads))]
+        return unused
+
     def publish(self, manifest: Manifest) -> None:
         text = json.dumps(asdict(manifest), indent=1, sort_keys=True)
         self._files.publish_text(f"{self._manifests}/{manifest.sequence:08d}.json", text)

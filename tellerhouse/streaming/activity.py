@@ -44,7 +44,8 @@ def start_terminal_hours(feed: DataFrame, warehouse: Warehouse, every: str | Non
         )
         so_far = loader.tables.read_keys(TERMINAL_HOURS, additions.select(*key))
         hours = so_far.union(additions).groupBy(*key)
-        loader.tables.upsert(TERMINAL_HOURS, hours.agg(*map(F.expr, _ADDED_UP), total("success_amt").alias("success_amt")))
+        updated = hours.agg(*map(F.expr, _ADDED_UP), total("success_amt").alias("success_amt"))
+        loader.tables.upsert(TERMINAL_HOURS, updated)
 
     return start_loading(TERMINAL_HOURS.name, feed, warehouse, upsert, every)
 

@@ -29,7 +29,11 @@ GUESSING_ALERTS = KeyedTable(
 
 
 def start_blacklist_hits(
-    transaction_feed: DataFrame, blacklist_feed: DataFrame, warehouse: Warehouse, owners: DataFrame, every: str | None = None
+    transaction_feed: DataFrame,
+    blacklist_feed: DataFrame,
+    warehouse: Warehouse,
+    owners: DataFrame,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append a row to :data:`BLACKLIST_HITS` as soon as a transaction and its owner's listing have both arrived.
 
@@ -67,7 +71,8 @@ def start_guessing_alerts(feed: DataFrame, warehouse: Warehouse, every: str | No
         touched = _in_periods(loader.add_transactions(batch))
 
         def near_new_rows(rows: DataFrame, first_offset: int) -> DataFrame:
-            periods = touched.selectExpr("card_num", f"explode(sequence(period + {first_offset}, period + 1)) AS period")
+            around = f"sequence(period + {first_offset}, period + 1)"
+            periods = touched.selectExpr("card_num", f"explode({around}) AS period")
             return lookup(_in_periods(rows), periods.distinct(), ["card_num", "period"], "left_semi").drop("period")
 
         context = near_new_rows(loader.tables.read(FACT_TRANSACTIONS), -1)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tellerhouse.plans.loader import Loader
 from tellerhouse.schemas import QUARANTINE, Dimension
 from tellerhouse.session import run_together
-from tellerhouse.sources.drop_folder import FEED_PREFIXES, DropFolder
+from tellerhouse.sources.drop_folder import DropFolder
 from tellerhouse.sources.landed import runs_of
 from tellerhouse.sources.transaction_files import as_feed, malformed_lines, parse_lines, scan_lines
 from tellerhouse.storage.scratch import materialize
@@ -33,12 +33,14 @@ def consume_transaction_files(folder: DropFolder, warehouse: Warehouse, archive:
             lambda: loader.tables.append(QUARANTINE, malformed_lines(lines)),
         )
 
-    arrived = [file for file in folder.files if file.file_name.startswith(FEED_PREFIXES["transactions"])]
-    start_loading("transaction_files", scan_lines(folder, streaming=True), warehouse, append).awaitTermination()
-    folder.archive(arrived, archive or f"{warehouse.root}/archive")
+    if arrived := folder.files_of("transactions"):
+        start_loading("transaction_files", scan_lines(folder, streaming=True), warehouse, append).awaitTermination()
+        folder.archive(arrived, archive or f"{warehouse.root}/archive")
 
 
-def start_history(extracts: DataFrame, warehouse: Warehouse, dimension: Dimension, every: str | None = None) -> StreamingQuery:
+def start_history(
+    extracts: DataFrame, warehouse: Warehouse, dimension: Dimension, every: str | None = None
+) -> StreamingQuery:
     """Merge a stream of whole extracts into the dimension's history. Several in one batch count one by one."""
 
     def merge(loader: Loader, batch: DataFrame) -> None:
