@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
@@ -47,22 +47,26 @@ def _daily_run(options: Namespace) -> None:
     spark = build_session()
     run_ts = options.run_ts or datetime.now().replace(microsecond=0)
     warehouse = Warehouse(spark, options.warehouse)
-    daily_run(options.drop_folder, _extracts(spark, options), warehouse, run_ts, options.archive)
+    sources = _extracts(spark, options)
+    daily_run(options.drop_folder, sources, warehouse, run_ts, options.archive, keep_null_expiry=options.never_expires)
 
 
 def _backfill(options: Namespace) -> None:
     """Catch up on all days in a folder of landed inputs."""
     spark = build_session()
-    backfill(read_inputs(spark, options.landed, DAILY_INPUTS), Warehouse(spark, options.warehouse))
+    inputs = read_inputs(spark, options.landed, DAILY_INPUTS)
+    backfill(inputs, Warehouse(spark, options.warehouse), keep_null_expiry=options.never_expires)
 
 
 def _query(options: Namespace) -> None:
     """Run a query, and write its result as Parquet or show the first rows."""
     query = all_queries()[options.name]
-    given = {name: value for name in ("now", "warehouse") if (value := getattr(options, name))}
-    if unknown := given.keys() - inspect.signature(query).parameters.keys():
-        raise SystemExit(f"{options.name} takes no --{min(unknown)}")
+    accepted = inspect.signature(query).parameters
+    for name in ("now", "warehouse"):
+        if getattr(options, name) and name not in accepted:
+            raise SystemExit(f"{options.name} takes no --{name}")
     spark = build_session()
+    given = {"now": options.now or datetime.now().replace(microsecond=0)} if "now" in accepted else {}
     if options.warehouse:
         given["warehouse"] = Warehouse(spark, options.warehouse)
     result = query(spark, options.data, **given)
@@ -120,45 +124,54 @@ def _database(options: Namespace) -> Database:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tellerhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
+    stored, loading, connecting = _shared_options()
 
-    def command(name: str, run: Callable[[Namespace], None], *, warehouse: bool = True) -> ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable[[Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         added.set_defaults(command=run)
-        if warehouse:
-            added.add_argument("--warehouse", required=True, help="the warehouse's folder")
         return added
 
-    def add_connection_options(to: ArgumentParser) -> None:
-        to.add_argument("--jdbc-properties", type=Path, help="JSON file with user, password and the like")
-        to.add_argument("--connections", type=int, default=Database.connections, help="most connections at once")
-
-    day = command("daily-run", _daily_run)
+    day = command("daily-run", _daily_run, stored, loading, connecting)
     day.add_argument("--drop-folder", required=True, help="the folder with the day's files")
-    day.add_argument("--run-ts", type=datetime.fromisoformat, help="the run's time (default: now)")
+    day.add_argument("--run-ts", type=_wall_clock, help="the run's time (default: now)")
     day.add_argument("--archive", help="where consumed files go (default: 'archive' in the warehouse)")
+    day.add_argument("--jdbc-schema", default="bank", help="the schema of the source tables (default: bank)")
     sources = day.add_mutually_exclusive_group(required=True)
     sources.add_argument("--sources", help="folder with Parquet extracts bank_clients, bank_accounts and bank_cards")
     sources.add_argument("--jdbc-url", help="database with the tables clients, accounts and cards")
-    day.add_argument("--jdbc-schema", default="bank", help="the schema of those tables (default: bank)")
-    add_connection_options(day)
 
-    command("backfill", _backfill).add_argument("--landed", required=True, help="the folder of landed inputs")
+    catch_up = command("backfill", _backfill, stored, loading)
+    catch_up.add_argument("--landed", required=True, help="the folder of landed inputs")
 
-    query = command("query", _query, warehouse=False)
+    query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of those that 'list' names")
     query.add_argument("--data", required=True, help="a folder of landed inputs, or a warehouse")
     query.add_argument("--output", help="a new folder for the result")
-    query.add_argument("--now", type=datetime.fromisoformat, help="the time at which a report judges")
+    query.add_argument("--now", type=_wall_clock, help="the time at which a report judges (default: now)")
     query.add_argument("--warehouse", help="where a job keeps its tables (default: scratch space)")
 
-    command("list", _list, warehouse=False)
-
-    export = command("export", _export)
+    export = command("export", _export, stored, connecting)
     export.add_argument("--jdbc-url", required=True)
     export.add_argument("--table", required=True)
-    export.add_argument("--run-ts", type=datetime.fromisoformat, help="export only this run")
+    export.add_argument("--run-ts", type=_wall_clock, help="export only this run")
     export.add_argument("--create", action="store_true", help="create the table first")
-    add_connection_options(export)
 
-    command("compact", _compact)
+    command("list", _list)
+    command("compact", _compact, stored)
     return parser
+
+
+def _shared_options() -> tuple[ArgumentParser, ArgumentParser, ArgumentParser]:
+    stored, loading, connecting = (ArgumentParser(add_help=False) for _ in range(3))
+    stored.add_argument("--warehouse", required=True, help="the warehouse's folder")
+    loading.add_argument("--never-expires", action="store_true", help="a missing expiry means 'never', not 'expired'")
+    connecting.add_argument("--jdbc-properties", type=Path, help="JSON file with user, password and the like")
+    connecting.add_argument("--connections", type=int, default=Database.connections, help="most connections per table")
+    return stored, loading, connecting
+
+
+def _wall_clock(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    if time.tzinfo is not None:
+        raise ArgumentTypeError("give the bank's local time, without a zone")
+    return time.replace(microsecond=0)

@@ -8,10 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerhouse.operators.sequences import KeyOrder
+from tellerhouse.operators.intervals import join_overlapping, live, merge_adjacent
 from tellerhouse.schemas import Dimension
-from tellerhouse.screening.owners import Chain, ownership_periods
-from tellerhouse.storage.scratch import materialize
+from tellerhouse.screening.owners import Chain
 
 _SUCCESSOR_START = "effective_to + INTERVAL 1 SECOND"
 
@@ -46,25 +45,17 @@ def merge_log(histories: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def ownership_timeline(chain: Chain) -> DataFrame:
-    """The longest stretches in which each card belonged to one account and client."""
-    columns = ["account_num", "client_id", "effective_from", "effective_to"]
-    periods = materialize(ownership_periods(chain).selectExpr("card_num", *columns), "ownership")
-    by_time = KeyOrder.measured(periods, "card_num", ["effective_from"])
-
-    def breaks(neighbour: str, touching: str) -> str:
-        same_owner = f"account_num = {neighbour}.account_num AND client_id = {neighbour}.client_id"
-        return f"({same_owner} AND {touching}) IS NOT TRUE"
-
-    opens = breaks("previous", "previous.effective_to + INTERVAL 1 SECOND = effective_from")
-    closes = breaks("following", f"{_SUCCESSOR_START} = following.effective_from")
-    ends = by_time.with_neighbours(periods, columns, {"previous": -1, "following": 1}, keep=f"{opens} OR {closes}")
-    ends = ends.selectExpr("card_num", *columns, f"{opens} AS opens", f"{closes} AS closes")
-    return by_time.with_neighbours(ends, ["effective_to"], {"closing": 1}, keep="opens").selectExpr(
-        "card_num",
-        "account_num",
-        "client_id",
-        "effective_from AS owned_from",
-        "IF(closes, effective_to, closing.effective_to) AS owned_to",
+    """The longest stretches in which each card belonged to one account and client. The chain should be stored.
+
+    Versions that differ in nothing that matters here, such as a phone, are merged before the joins.
+    Every cut that the joins then make is a real change of ownership.
+    """
+    cards, accounts, clients = chain.links(live, "effective_from", "effective_to")
+    holders = join_overlapping(
+        merge_adjacent(accounts, "account_num", "client_id"), merge_adjacent(clients, "client_id"), "client_id"
+    )
+    return join_overlapping(cards, holders, "account_num").selectExpr(
+        "card_num", "account_num", "client_id", "effective_from AS owned_from", "effective_to AS owned_to"
     )
 
 

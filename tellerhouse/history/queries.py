@@ -80,7 +80,8 @@ def history_merge_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def card_ownership_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """The periods in which each card belonged to one account and client."""
-    return changes.ownership_timeline(Tables(spark, folder).chain()).withColumn("owned_to", timestamp_text("owned_to"))
+    timeline = changes.ownership_timeline(Tables(spark, folder).chain(reusable=True))
+    return timeline.withColumn("owned_to", timestamp_text("owned_to"))
 
 
 def orphan_links(spark: SparkSession, folder: str, now: datetime = DEFAULT_REPORT_TIME) -> DataFrame:

@@ -56,6 +56,27 @@ def as_known_at_each(history: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     return _at_each(history, runs).where(f"{arrived_and_begun} AND ({not_superseded})")
 
 
+def merge_adjacent(periods: DataFrame, key: str, *same: str) -> DataFrame:
+    """Join a key's periods that follow each other without a gap and agree in the columns ``same``.
+
+    ``periods`` is read twice, so it should be a stored table.
+    """
+    columns = [*same, "effective_from", "effective_to"]
+    by_time = KeyOrder.measured(periods, key, ["effective_from"])
+
+    def breaks(neighbour: str, end: str, start: str) -> str:
+        continues = [f"{end} + INTERVAL 1 SECOND = {start}", *(f"{name} <=> {neighbour}.{name}" for name in same)]
+        return f"({' AND '.join(continues)}) IS NOT TRUE"
+
+    opens = breaks("previous", "previous.effective_to", "effective_from")
+    closes = breaks("following", "effective_to", "following.effective_from")
+    ends = by_time.with_neighbours(periods, columns, {"previous": -1, "following": 1}, keep=f"{opens} OR {closes}")
+    ends = ends.selectExpr(key, *columns, f"{opens} AS opens", f"{closes} AS closes")
+    return by_time.with_neighbours(ends, ["effective_to"], {"closing": 1}, keep="opens").selectExpr(
+        key, *same, "effective_from", "IF(closes, effective_to, closing.effective_to) AS effective_to"
+    )
+
+
 def join_overlapping(periods: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """Cut each period at the versions of its ``key`` and add their columns; uncovered time is dropped."""
     versions = history.withColumnsRenamed({"effective_from": "_from", "effective_to": "_to"})
@@ -76,17 +97,18 @@ def join_at(events: DataFrame, history: DataFrame, key: str, time: str) -> DataF
     return joined.drop("effective_from", "effective_to")
 
 
-def lookup_at(
-    events: DataFrame, history: DataFrame, key: str, time: str, max_versions: int = MAX_VERSIONS_TO_JOIN
-) -> DataFrame:
-    """:func:`join_at` for any history. It is read twice, so it should be a stored table.
+def lookup_at(events: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
+    """:func:`join_at` for any history. It is read twice, so it should be a stored table."""
+    return (join_at if has_few_versions(history, key) else merge_at)(events, history, key, time)
+
+
+def has_few_versions(history: DataFrame, key: str) -> bool:
+    """Whether every key has few enough versions for a join to test them all."""
+    return history.groupBy(key).count().where(f"count > {MAX_VERSIONS_TO_JOIN}").isEmpty()
 
-    If a key has too many versions for a join, events and versions are sorted together instead,
-    which is linear in both.
-    """
-    if history.groupBy(key).count().where(f"count > {max_versions}").isEmpty():
-        return join_at(events, history, key, time)
 
+def merge_at(events: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
+    """What :func:`join_at` gives, found by sorting events and versions together: more shuffles, but linear in both."""
     values = [column for column in history.columns if column not in (key, "effective_from", "effective_to")]
     version = f"struct(effective_from, effective_to, {', '.join(values)}) AS _version"
     starts = history.selectExpr(key, f"effective_from AS {time}", version, "false AS _is_event")

@@ -13,7 +13,6 @@ from tellerhouse.plans.loader import Loader
 from tellerhouse.schemas import FILE_LOG
 from tellerhouse.session import run_together
 from tellerhouse.sources.drop_folder import DropFolder
-from tellerhouse.sources.landed import runs_of
 from tellerhouse.storage.warehouse import Warehouse
 
 
@@ -23,6 +22,8 @@ def daily_run(
     warehouse: Warehouse,
     run_ts: datetime,
     archive: str | None = None,
+    *,
+    keep_null_expiry: bool = False,
 ) -> None:
     """Load one day's files and extracts, and screen the transactions that they add.
 
@@ -33,30 +34,27 @@ def daily_run(
     spark = warehouse.spark
     folder = DropFolder(spark, drop_folder, run_ts) if isinstance(drop_folder, str) else drop_folder
     extracts = {name: rows.withColumn("run_ts", instant(run_ts)) for name, rows in sources.items()}
-    loader = Loader(warehouse)
+    loader = Loader(warehouse, keep_null_expiry=keep_null_expiry)
 
     def load_files() -> None:
         if folder is not None and loader.claim(FILE_LOG, [run_ts]):
             delivery = Delivery.read(folder, [run_ts])
-            run_together(
-                spark, lambda: loader.load_inputs(delivery.feeds(), [run_ts]), lambda: record_delivery(loader, delivery)
-            )
+            run_together(spark, lambda: loader.load_inputs(delivery.feeds()), lambda: record_delivery(loader, delivery))
 
-    run_together(spark, load_files, lambda: loader.load_inputs(extracts, [run_ts]))
-    loader.load_report([run_ts])
+    run_together(spark, load_files, lambda: loader.load_inputs(extracts))
+    loader.load_report()
     loader.finish()
     if folder is not None:
         archive_consumed(folder, warehouse, archive)
 
 
-def backfill(inputs: Mapping[str, DataFrame], warehouse: Warehouse, runs: list[datetime] | None = None) -> None:
-    """Catch up on landed feeds and extracts: on ``runs``, or on all that they hold.
+def backfill(inputs: Mapping[str, DataFrame], warehouse: Warehouse, *, keep_null_expiry: bool = False) -> None:
+    """Catch up on those runs of the landed feeds and extracts that the warehouse lacks.
 
     All days go through each table in one pass, so the number of Spark jobs does not grow with the
     backlog. The tables end up as if each day had been loaded and screened on its own.
     """
-    runs = runs_of(*inputs.values()) if runs is None else runs
-    loader = Loader(warehouse)
-    loader.load_inputs(inputs, runs)
-    loader.load_report(runs)
+    loader = Loader(warehouse, keep_null_expiry=keep_null_expiry)
+    loader.load_inputs(inputs)
+    loader.load_report()
     loader.finish()

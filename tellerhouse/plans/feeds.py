@@ -83,13 +83,12 @@ class Delivery:
 
 def record_delivery(loader: Loader, delivery: Delivery) -> None:
     """Log the files, land the blacklist rows, and quarantine malformed lines and unreadable files."""
-    run_together(
-        loader.spark,
-        lambda: loader.tables.append(FILE_LOG, delivery.file_log()),
-        lambda: loader.tables.append(LANDING_BLACKLIST, sheet_rows(delivery.workbooks, BLACKLIST_SHEET)),
-        lambda: loader.tables.append(
-            QUARANTINE, malformed_lines(delivery.lines).union(unreadable_workbooks(delivery.workbooks))
-        ),
+    loader.append_together(
+        {
+            FILE_LOG: delivery.file_log(),
+            LANDING_BLACKLIST: sheet_rows(delivery.workbooks, BLACKLIST_SHEET),
+            QUARANTINE: malformed_lines(delivery.lines).union(unreadable_workbooks(delivery.workbooks)),
+        }
     )
 
 
@@ -102,7 +101,7 @@ def load_feeds(folder: DropFolder, warehouse: Warehouse, archive: str | None = N
         rejects = extract_rejects(feeds["terminal_feed"], TERMINALS).union(rejected_listings(feeds["blacklist_feed"]))
         run_together(
             loader.spark,
-            lambda: loader.load_transactions(feeds["transaction_feed"], runs),
+            lambda: loader.load_transactions(feeds["transaction_feed"]),
             lambda: _land_newest_list(loader, feeds["terminal_feed"]),
             lambda: loader.tables.append(QUARANTINE, rejects),
             lambda: record_delivery(loader, delivery),

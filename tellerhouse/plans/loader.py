@@ -33,9 +33,9 @@ from tellerhouse.schemas import (
     MarkKey,
 )
 from tellerhouse.screening.owners import Chain
-from tellerhouse.screening.report import fraud_report_by_run
+from tellerhouse.screening.report import fraud_report, fraud_report_by_run
 from tellerhouse.session import run_together
-from tellerhouse.sources.landed import rows_of_runs
+from tellerhouse.sources.landed import rows_of_runs, runs_of
 from tellerhouse.storage.warehouse import Table, Warehouse
 
 # Once the fact holds more deliveries than this, its ids are narrowed down before they meet a new one.
@@ -52,45 +52,51 @@ class Loader:
     Each table remembers the runs that it has taken in, and the ``load_`` steps pass over those.
     Repeating a finished load therefore writes nothing, and repeating an unfinished one starts afresh.
     Steps for different tables may run at the same time.
+
+    With ``keep_null_expiry``, a missing passport or account expiry means "never" instead of long ago.
+    Load a warehouse the same way every time.
     """
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, *, keep_null_expiry: bool = False) -> None:
         self.spark = warehouse.spark
+        self.dimensions = [each.keeping_null_expiry() if keep_null_expiry else each for each in DIMENSIONS]
         self.tables = warehouse.begin()
         self.marks = lookup_watermarks(self.tables.read(LOAD_MARKS))
         self._proposed_marks: list[DataFrame] = []
 
-    def load_inputs(self, inputs: Mapping[str, DataFrame], runs: list[datetime]) -> None:
+    def load_inputs(self, inputs: Mapping[str, DataFrame]) -> None:
         """Load landed feeds and extracts, by their names, side by side. An absent input changes nothing."""
         steps = {
-            "transaction_feed": partial(self.load_transactions, runs=runs),
-            "blacklist_feed": partial(self.load_blacklist, runs=runs),
-            **{dimension.source: partial(self.load_dimension, dimension) for dimension in DIMENSIONS},
+            "transaction_feed": self.load_transactions,
+            "blacklist_feed": self.load_blacklist,
+            **{dimension.source: partial(self.load_dimension, dimension) for dimension in self.dimensions},
         }
-        run_together(self.spark, *[partial(steps[name], rows_of_runs(rows, runs)) for name, rows in inputs.items()])
+        run_together(self.spark, *[partial(steps[name], rows) for name, rows in inputs.items()])
 
-    def load_transactions(self, feed: DataFrame, runs: list[datetime]) -> None:
-        if pending := self.claim(FACT_TRANSACTIONS, runs):
+    def load_transactions(self, feed: DataFrame) -> None:
+        """Add those runs of the feed that the fact has not taken in yet."""
+        if pending := self.claim(FACT_TRANSACTIONS, runs_of(feed)):
             self.add_transactions(rows_of_runs(feed, pending))
 
-    def add_transactions(self, feed: DataFrame) -> DataFrame:
-        """Quarantine the feed's bad rows, append its unseen transactions, and return those."""
-        stored = self.tables.read(FACT_TRANSACTIONS)
-        if self.tables.deliveries(FACT_TRANSACTIONS) > MAX_DELIVERIES_TO_SHUFFLE:
+    def add_transactions(self, feed: DataFrame) -> None:
+        """Quarantine the feed's bad rows and append its unseen transactions."""
+        folders = self.tables.folders(FACT_TRANSACTIONS)
+        stored = folders.read()
+        if folders and max(len(folders), len(self.tables.runs(FACT_TRANSACTIONS))) > MAX_DELIVERIES_TO_SHUFFLE:
             stored = near_ids(stored, feed.select(facts.transaction_key()), "trans_id")
         unseen = missing_keys(facts.transaction_fact(feed), stored, "trans_id")
-        rejects = facts.rejected_transactions(feed)
-        return self._append_with_rejects(FACT_TRANSACTIONS, unseen, TRANSACTION_REJECTS, rejects)
+        self.append_together({FACT_TRANSACTIONS: unseen, TRANSACTION_REJECTS: facts.rejected_transactions(feed)})
 
-    def load_blacklist(self, feed: DataFrame, runs: list[datetime]) -> None:
-        if pending := self.claim(FACT_BLACKLIST, runs):
+    def load_blacklist(self, feed: DataFrame) -> None:
+        """Add those runs of the feed that the blacklist has not taken in yet."""
+        if pending := self.claim(FACT_BLACKLIST, runs_of(feed)):
             self.add_listings(rows_of_runs(feed, pending))
 
-    def add_listings(self, feed: DataFrame) -> DataFrame:
-        """Quarantine the feed's bad rows, append its unseen passports, and return those."""
+    def add_listings(self, feed: DataFrame) -> None:
+        """Quarantine the feed's bad rows and append its unseen passports."""
         unseen = missing_keys(facts.blacklist_fact(feed), self.tables.read(FACT_BLACKLIST), "passport_num")
+        self.append_together({FACT_BLACKLIST: unseen, QUARANTINE: facts.rejected_listings(feed)})
         self.propose_marks(high_water_mark(facts.valid_listings(feed), "entry_dt", BLACKLIST_MARK))
-        return self._append_with_rejects(FACT_BLACKLIST, unseen, QUARANTINE, facts.rejected_listings(feed))
 
     def load_dimension(self, dimension: Dimension, extracts: DataFrame) -> None:
         """Merge whole extracts, oldest first, into the stored history."""
@@ -99,12 +105,13 @@ class Loader:
         profile = self._take_in(table, extracts, dimension, dimension.mark)
         if not profile.delivered_runs:
             return
-        stored = self.tables.read_newest(table).where("is_open") if self.tables.has(table) else None
+        newest = self.tables.folders(table)[-1:]
+        stored = newest.read(lambda versions: versions.where("is_open")) if newest else None
         writes = [
             lambda: self.tables.append(table, scd2_apply(stored, extracts, dimension, profile)),
             lambda: self.tables.append(QUARANTINE, extract_rejects(extracts, dimension)),
         ]
-        if dimension is TERMINALS and profile.runs:
+        if dimension == TERMINALS and profile.runs:
             writes.append(lambda: self.tables.replace(LANDING_TERMINALS, rows_of_runs(extracts, profile.runs[-1:])))
         run_together(self.spark, *writes)
 
@@ -118,17 +125,22 @@ class Loader:
         profile = self._take_in(table, extracts, dimension, MarkKey("STAGE", dimension.mark.table_name))
         if profile.delivered_runs:
             staged = stage(extracts, dimension, profile)
-            self._append_with_rejects(table, staged, QUARANTINE, extract_rejects(extracts, dimension))
+            self.append_together({table: staged, QUARANTINE: extract_rejects(extracts, dimension)})
 
-    def load_report(self, runs: list[datetime]) -> None:
-        """Screen the transactions that these runs added to the fact."""
-        if pending := self.claim(FRAUD_REPORT, runs):
-            self.screen(rows_of_runs(self.tables.read(FACT_TRANSACTIONS), pending), pending)
+    def load_report(self, now: datetime | None = None) -> None:
+        """Screen the stored transactions that have not been screened yet.
 
-    def screen(self, transactions: DataFrame, runs: list[datetime]) -> None:
-        """Report on transactions of ``runs`` by the histories and blacklist as each run knew them."""
+        Each is judged at its own run, by what was known then, or else all of them at ``now``.
+        """
+        _, unscreened = self.tables.consume(FACT_TRANSACTIONS, into=FRAUD_REPORT)
+        if not unscreened:
+            return
+        transactions, blacklist = unscreened.read(), self.tables.read(FACT_BLACKLIST)
         chain = Chain(*[self.tables.read(dimension.table) for dimension in (CARDS, ACCOUNTS, CLIENTS)])
-        self.add_to_report(fraud_report_by_run(transactions, chain, self.tables.read(FACT_BLACKLIST), runs))
+        if now is None:
+            self.add_to_report(fraud_report_by_run(transactions, chain, blacklist, runs_of(transactions)))
+        else:
+            self.add_to_report(fraud_report(transactions, chain, blacklist, now))
 
     def add_to_report(self, events: DataFrame) -> DataFrame:
         """Append rows to the fraud report, move its mark with them, and return them."""
@@ -136,6 +148,10 @@ class Loader:
         self.propose_marks(high_water_mark(added, "event_dt", REPORT_MARK))
         return added
 
+    def append_together(self, additions: Mapping[Table, DataFrame]) -> None:
+        """Append to several tables side by side."""
+        run_together(self.spark, *[partial(self.tables.append, table, rows) for table, rows in additions.items()])
+
     def propose_marks(self, marks: DataFrame) -> None:
         """Offer rows for the control table. They are stored last, and only ever raise a mark."""
         self._proposed_marks.append(marks)
@@ -153,10 +169,6 @@ class Loader:
         if self.tables.has_writes:
             self.tables.commit()
 
-    def _append_with_rejects(self, table: Table, rows: DataFrame, quarantine: Table, rejects: DataFrame) -> DataFrame:
-        writes = partial(self.tables.append, table, rows), partial(self.tables.append, quarantine, rejects)
-        return run_together(self.spark, *writes)[0].read()
-
     def _unseen_runs(self, table: Table, extracts: DataFrame) -> DataFrame:
         applied = self.tables.runs(table)
         return extracts.where(f"run_ts NOT IN ({', '.join(map(timestamp_sql, applied))})") if applied else extracts

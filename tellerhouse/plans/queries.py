@@ -88,13 +88,13 @@ def load_feeds(spark: SparkSession, folder: str, warehouse: Warehouse | None = N
 def fact_transactions(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The transaction fact: each valid transaction once, from the first run that delivered it."""
     feed = read_landed(spark, folder, "transaction_feed")
-    return _load(spark, warehouse, FACT_TRANSACTIONS, lambda loader: loader.load_transactions(feed, runs_of(feed)))
+    return _load(spark, warehouse, FACT_TRANSACTIONS, lambda loader: loader.load_transactions(feed))
 
 
 def fact_blacklist(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The blacklist fact: each passport once, from the first run that listed it."""
     feed = read_landed(spark, folder, "blacklist_feed")
-    return _load(spark, warehouse, FACT_BLACKLIST, lambda loader: loader.load_blacklist(feed, runs_of(feed)))
+    return _load(spark, warehouse, FACT_BLACKLIST, lambda loader: loader.load_blacklist(feed))
 
 
 def dim_clients(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -186,18 +186,16 @@ def fraud_report(
 ) -> DataFrame:
     """Report transactions made with an expired or blacklisted passport (type 1) or an expired account (type 2).
 
-    Screens at ``now`` all runs of the fact that the stored report does not cover yet. ``folder`` may
-    itself be a warehouse.
+    Brings the warehouse's facts and histories up to date, and screens at ``now`` all its transactions
+    that have not been screened before.
     """
-    tables = Tables(spark, folder)
-    runs, chain = run_together(spark, tables.transaction_runs, tables.chain)
+    inputs = read_inputs(spark, folder, ("transaction_feed", "blacklist_feed", *SOURCE_SCHEMAS))
 
-    def screen(loader: Loader) -> None:
-        if pending := loader.claim(FRAUD_REPORT, runs):
-            transactions = rows_of_runs(tables.transactions(), pending)
-            loader.add_to_report(report.fraud_report(transactions, chain, tables.blacklist(), now))
+    def load_and_screen(loader: Loader) -> None:
+        loader.load_inputs(inputs)
+        loader.load_report(now)
 
-    return _load(spark, warehouse, FRAUD_REPORT, screen)
+    return _load(spark, warehouse, FRAUD_REPORT, load_and_screen)
 
 
 def fraud_report_since_mark(

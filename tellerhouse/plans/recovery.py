@@ -13,6 +13,7 @@ from tellerhouse.functions.times import timestamps_sql
 from tellerhouse.plans.daily import backfill
 from tellerhouse.plans.loader import Loader
 from tellerhouse.schemas import DIMENSIONS, FACT_BLACKLIST, FACT_TRANSACTIONS, FRAUD_REPORT
+from tellerhouse.sources.landed import landed_by
 from tellerhouse.storage.warehouse import Snapshot, Table, Warehouse
 
 
@@ -22,15 +23,16 @@ def rehearse_restart(
     runs: list[datetime],
     stop_after: tuple[str, ...] = ("transaction_feed", "bank_clients"),
 ) -> None:
-    """Load ``runs``, but abandon the last one once it has written the tables of the inputs ``stop_after``.
+    """Load the inputs' ``runs``, but abandon the last once it has written the tables of the inputs ``stop_after``.
 
     The run is then started again from what is stored, and after it has finished, once more.
     """
-    earlier, last = runs[:-1], runs[-1:]
-    backfill(inputs, warehouse, earlier)
-    Loader(warehouse).load_inputs({name: inputs[name] for name in stop_after}, last)
-    backfill(inputs, warehouse, last)
-    backfill(inputs, warehouse, last)
+    if len(runs) > 1:
+        backfill(landed_by(inputs, runs[-2]), warehouse)
+    abandoned = Loader(warehouse)
+    abandoned.load_inputs({name: inputs[name] for name in stop_after})
+    for _attempt in ("restart", "repeat"):
+        backfill(inputs, warehouse)
 
 
 def row_counts_by_run(tables: Snapshot, runs: list[datetime]) -> DataFrame:

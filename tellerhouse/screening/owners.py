@@ -4,14 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.functions.text import full_name
-from tellerhouse.operators.intervals import as_known_at_each, as_of, join_overlapping, live, versions_at
+from tellerhouse.operators.intervals import (
+    as_known_at_each,
+    as_of,
+    has_few_versions,
+    join_at,
+    join_overlapping,
+    live,
+    lookup_at,
+    versions_at,
+)
 from tellerhouse.operators.joins import lookup
+from tellerhouse.session import run_together
 
 OWNER_COLUMNS = (
     "card_num",
@@ -53,12 +64,23 @@ def card_owners_by_run(chain: Chain, runs: Sequence[datetime]) -> DataFrame:
     return _joined(chain.links(lambda history: as_known_at_each(history, runs), "as_of_ts AS run_ts"), "run_ts")
 
 
-def ownership_periods(chain: Chain) -> DataFrame:
-    """The card owners over all time: one row per stretch in which no version of the chain changes."""
-    links = chain.links(live, "effective_from", "effective_to")
-    holders = join_overlapping(links.accounts, links.clients, "client_id")
-    periods = join_overlapping(links.cards, holders, "account_num")
-    return periods.selectExpr(*OWNER_COLUMNS, "effective_from", "effective_to")
+def with_owner_at(events: DataFrame, chain: Chain, blacklist: DataFrame, time: str) -> DataFrame:
+    """The events whose card had an owner at their ``time``, with that owner and the passport's listing.
+
+    Normally the three histories, which should be stored, are first cut into the periods of each card,
+    so that the events take part in one join. Very long histories would multiply each other there;
+    the events then pass through them one by one.
+    """
+    cards, accounts, clients = chain.links(live, "effective_from", "effective_to")
+    links = {"card_num": cards, "account_num": accounts, "client_id": with_listing(clients, blacklist)}
+    checks = [partial(has_few_versions, history, key) for key, history in zip(links, (cards, accounts, clients))]
+    if all(run_together(events.sparkSession, *checks)):
+        holders = join_overlapping(accounts, links["client_id"], "client_id")
+        events = join_at(events, join_overlapping(cards, holders, "account_num"), "card_num", time)
+    else:
+        for key, history in links.items():
+            events = lookup_at(events, history, key, time)
+    return events.where("fio IS NOT NULL")
 
 
 def with_listing(owners: DataFrame, blacklist: DataFrame) -> DataFrame:

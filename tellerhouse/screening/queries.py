@@ -35,7 +35,8 @@ def locate_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_report_event_time(spark: SparkSession, folder: str, now: datetime = DEFAULT_REPORT_TIME) -> DataFrame:
     """The fraud report by the owner, expiries and listings in force at each transaction."""
     tables = Tables(spark, folder)
-    return report.fraud_report_at_event_time(tables.transactions(), tables.chain(), tables.blacklist(), now)
+    chain = tables.chain(reusable=True)
+    return report.fraud_report_at_event_time(tables.transactions(), chain, tables.blacklist(), now)
 
 
 def fraud_report_null_expiry_valid(spark: SparkSession, folder: str, now: datetime = DEFAULT_REPORT_TIME) -> DataFrame:

@@ -13,12 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.functions.times import instant
-from tellerhouse.operators.intervals import lookup_at
 from tellerhouse.operators.joins import lookup
-from tellerhouse.screening.owners import Chain, card_owners, card_owners_by_run, ownership_periods, with_listing
+from tellerhouse.screening.owners import Chain, card_owners, card_owners_by_run, with_listing, with_owner_at
 from tellerhouse.screening.patterns import amount_guessing, city_hops
 from tellerhouse.screening.rules import REPORT_RULES, Rule, classify
-from tellerhouse.storage.scratch import materialize
 
 _REPORT_COLUMNS = (
     "trans_id",
@@ -67,9 +65,8 @@ def fraud_report_at_event_time(
     transactions: DataFrame, chain: Chain, blacklist: DataFrame, now: datetime, rules: Sequence[Rule] = REPORT_RULES
 ) -> DataFrame:
     """Screen each transaction by the owner, expiries and listings in force when it happened."""
-    periods = materialize(with_listing(ownership_periods(chain), blacklist), "ownership")
     events = transactions.selectExpr("trans_id", "trans_date", "card_num")
-    owned = lookup_at(events, periods, "card_num", "trans_date").where("client_id IS NOT NULL")
+    owned = with_owner_at(events, chain, blacklist, "trans_date")
     flagged = _classified(owned.selectExpr("*", "entry_dt <= trans_date AS listed"), F.col("trans_date"), rules)
     return flagged.withColumn("report_dt", instant(now)).selectExpr(*_REPORT_COLUMNS)
 

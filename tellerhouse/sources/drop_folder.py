@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import cached_property
 from typing import NamedTuple
@@ -24,6 +25,8 @@ NO_FEED = "other"
 NEVER_TOO_OLD = "36500d"
 
 _RUN_FOLDER_PREFIX = "run_ts="
+# A move only waits for the file system; no content passes through this process.
+_PARALLEL_MOVES = 16
 
 
 class DroppedFile(NamedTuple):
@@ -134,16 +137,18 @@ class DropFolder:
             .selectExpr(f"{run} AS run_ts", f"{name} AS file_name", *columns)
         )
 
-    def archive(self, files: Iterable[DroppedFile], archive: str) -> None:
+    def archive(self, files: Sequence[DroppedFile], archive: str) -> None:
         """Move files to their run's sub-folder of ``archive``, which must be on the same file system."""
-        prepared = set()
-        for file in files:
-            folder = f"{archive}/{run_folder_name(file.run_ts)}"
-            if folder not in prepared:
-                self._files.make_folder(folder)
-                prepared.add(folder)
-            target = f"{folder}/{file.path.rpartition('/')[2]}"
+        targets = {run: f"{archive}/{run_folder_name(run)}" for run in {file.run_ts for file in files}}
+        for folder in targets.values():
+            self._files.make_folder(folder)
+
+        def move(file: DroppedFile) -> None:
+            target = f"{targets[file.run_ts]}/{file.path.rpartition('/')[2]}"
             try:
                 self._files.move(file.path, target)
             except FileExistsError:
                 self._files.move(file.path, f"{target}.{uuid4().hex[:8]}")
+
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(move, files))

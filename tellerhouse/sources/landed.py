@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import reduce
 
@@ -35,6 +35,11 @@ def rows_of_runs(rows: DataFrame, runs: list[datetime]) -> DataFrame:
     return rows.where(f"run_ts IN ({', '.join(map(timestamp_sql, runs))})" if runs else "false")
 
 
+def landed_by(inputs: Mapping[str, DataFrame], last_run: datetime) -> dict[str, DataFrame]:
+    """The inputs as they stood once ``last_run`` had received its rows."""
+    return {name: rows.where(f"run_ts <= {timestamp_sql(last_run)}") for name, rows in inputs.items()}
+
+
 def latest_extract(extracts: DataFrame) -> DataFrame:
     """The rows of the newest run: the present state of the source table."""
     return rows_of_runs(extracts, runs_of(extracts)[-1:])

@@ -63,7 +63,7 @@ def decode_workbooks(folder: DropFolder, *sheets: Sheet) -> DataFrame:
 def sheet_rows(decoded: DataFrame, sheet: Sheet) -> DataFrame:
     """One feed's rows: ``run_ts``, ``file_name`` and its fields as text."""
     fields = [
-        f"{_cell_text(f'cells[{at}]', is_day=name in sheet.days)} AS {name}"
+        f"{_cell_text(f'get(cells, {at})', is_day=name in sheet.days)} AS {name}"
         for at, name in enumerate(sheet.fields)
     ]
     return decoded.where(f"feed = '{sheet.feed}' AND problem IS NULL").selectExpr("run_ts", "file_name", *fields)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -41,13 +43,26 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, parent: str, label: str) -> str:
-        """Make a folder with a new name under ``parent``; it is removed when the application ends."""
+    def make_new_folder(self, parent: str, label: str) -> str:
         folder = self.qualified(f"{parent}/{label}-{uuid4().hex}")
         self.make_folder(folder)
+        return folder
+
+    def make_temporary_folder(self, parent: str, label: str) -> str:
+        """Make a folder with a new name under ``parent``; it is removed when the application ends."""
+        folder = self.make_new_folder(parent, label)
         self._hadoop.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
+        """Make a folder with a new name under ``parent``; it is removed when the block ends."""
+        folder = self.make_new_folder(parent, label)
+        try:
+            yield folder
+        finally:
+            self._hadoop.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Move a file or folder to a name that is still free. Nothing is ever overwritten."""
         destination = self._path(target)

@@ -3,18 +3,38 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerhouse.storage.files import FileSystem
 
+# A property of the thread, like the job group, so that steps which run side by side inherit it.
+_SCOPE_PROPERTY = "tellerhouse.scratchScope"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """A new, empty folder under ``spark.checkpoint.dir``. It lasts until the application, or its scope, ends."""
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY):
+        return FileSystem(spark, scope).make_new_folder(scope, label)
     shared = _shared_folder(spark)
     return FileSystem(spark, shared).make_temporary_folder(shared, f"tellerhouse-{label}")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that the block takes when it ends, as a stream that runs for months must."""
+    context, shared = spark.sparkContext, _shared_folder(spark)
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with FileSystem(spark, shared).temporary_folder(shared, "tellerhouse-scope") as scope:
+        context.setLocalProperty(_SCOPE_PROPERTY, scope)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
+
+
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Write the rows to scratch space and return a scan of them.
 

@@ -9,7 +9,7 @@ overwritten or deleted. There must be one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import cached_property
@@ -94,11 +94,17 @@ class KeyedTable(Table):
 
 @dataclass
 class Manifest:
-    """What a complete load leaves behind: by table its folders and the runs it holds, by stream its last batch."""
+    """What a complete load leaves behind.
+
+    ``folders`` and ``runs`` say by table which folders it consists of and which runs it has taken in.
+    ``consumed`` says how many of a table's folders each table derived from it has processed, and
+    ``batches`` gives each stream's last micro-batch.
+    """
 
     sequence: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     runs: dict[str, list[str]] = field(default_factory=dict)
+    consumed: dict[str, dict[str, int]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
 
@@ -110,17 +116,27 @@ class Folders:
     table: Table
     loads: Sequence[str]
 
-    def read(self) -> DataFrame:
-        """The table that these folders make up."""
-        if not self.loads:
-            return self.warehouse.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{self.table.schema}>>)) LIMIT 0")
-        return self.table.visible(self.read_stored(), self.loads).selectExpr(*self.table.columns)
+    def __len__(self) -> int:
+        return len(self.loads)
+
+    def __getitem__(self, part: slice) -> Folders:
+        return Folders(self.warehouse, self.table, self.loads[part])
 
-    def read_stored(self) -> DataFrame:
-        """All rows as they were written."""
-        root = f"{self.warehouse.root}/{self.table.name}"
-        reader = self.warehouse.spark.read.schema(f"{self.table.stored_schema}, load string").option("basePath", root)
-        return reader.parquet(*[f"{root}/load={load}" for load in self.loads])
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table that these folders make up.
+
+        ``narrow`` picks among the rows as they are stored, before upserts are resolved. If it keeps
+        a row of a keyed table, it must also keep that key's later rows.
+        """
+        spark, schema = self.warehouse.spark, f"{self.table.stored_schema}, load string"
+        if self.loads:
+            root = f"{self.warehouse.root}/{self.table.name}"
+            paths = [f"{root}/load={load}" for load in self.loads]
+            stored = spark.read.schema(schema).option("basePath", root).parquet(*paths)
+            rows = self.table.visible(narrow(stored), self.loads)
+        else:
+            rows = spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+        return rows.selectExpr(*self.table.columns)
 
 
 class Snapshot:
@@ -130,29 +146,12 @@ class Snapshot:
         self.warehouse = warehouse
         self.manifest = manifest
 
-    def has(self, table: Table) -> bool:
-        """Whether the table has ever been written."""
-        return table.name in self.manifest.folders
+    def folders(self, table: Table) -> Folders:
+        """The table's folders, oldest first; none if it has never been written."""
+        return Folders(self.warehouse, table, tuple(self.manifest.folders.get(table.name, ())))
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it has never been written."""
-        return Folders(self.warehouse, table, self.manifest.folders.get(table.name, [])).read()
-
-    def read_keys(self, table: KeyedTable, keys: DataFrame) -> DataFrame:
-        """The table's rows that match ``keys`` in all of its columns. Only their upserts are resolved."""
-        if not self.has(table):
-            return self.read(table)
-        loads = self.manifest.folders[table.name]
-        wanted = Folders(self.warehouse, table, loads).read_stored().join(keys, keys.columns, "left_semi")
-        return table.visible(wanted, loads).selectExpr(*table.columns)
-
-    def read_newest(self, table: Table) -> DataFrame:
-        """The rows of the table's last write, as stored."""
-        return Folders(self.warehouse, table, self.manifest.folders[table.name][-1:]).read_stored()
-
-    def deliveries(self, table: Table) -> int:
-        """A measure of the table's size that costs nothing: how many runs or writes it holds."""
-        return max(len(self.manifest.runs.get(table.name, [])), len(self.manifest.folders.get(table.name, [])))
+        return self.folders(table).read()
 
     def runs(self, table: Table) -> list[datetime]:
         """The runs that the table has taken in, oldest first."""
@@ -178,13 +177,21 @@ class Load(Snapshot):
         self.manifest.folders[table.name] = [self._write(table, rows)]
 
     def upsert(self, table: KeyedTable, rows: DataFrame, removing: DataFrame | None = None) -> None:
-        """Insert or update ``rows`` by key, and remove those keys of ``removing`` that are not among them."""
+        """Insert or update ``rows`` by key, and remove those rows of ``removing`` whose key is not among them."""
         changes = rows.selectExpr(*table.columns, "true AS present")
         if removing is not None:
-            removals = removing.selectExpr(*table.key, "false AS present")
-            changes = changes.unionByName(removals, allowMissingColumns=True)
+            changes = changes.union(removing.selectExpr(*table.columns, "false AS present"))
         self.append(table, changes)
 
+    def consume(self, table: Table, into: Table) -> tuple[Folders, Folders]:
+        """Split an append-only table into what ``into`` has processed and what is new to it, and move past the latter.
+
+        Each derived table thus sees every row exactly once, whichever job appended it.
+        """
+        folders, cursors = self.folders(table), self.manifest.consumed.setdefault(table.name, {})
+        processed, cursors[into.name] = cursors.get(into.name, 0), len(folders)
+        return folders[:processed], folders[processed:]
+
     def note_runs(self, table: Table, runs: Iterable[datetime]) -> None:
         self.manifest.runs[table.name] = [run.isoformat() for run in sorted({*self.runs(table), *runs})]
 
@@ -235,10 +242,10 @@ class Warehouse:
         return load.read(table)
 
     def compact(self, tables: Iterable[Table]) -> None:
-        """Rewrite those of the tables that have several folders into one each. Readers see no change."""
+        """Rewrite each table into one folder; readers see no change. Tables consumed by folder are left alone."""
         load = self.begin()
         for table in tables:
-            if len(load.manifest.folders.get(table.name, [])) > 1:
+            if len(load.folders(table)) > 1 and table.name not in load.manifest.consumed:
                 load.replace(table, load.read(table))
         if load.has_writes:
             load.commit()

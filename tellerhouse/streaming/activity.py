@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerhouse.functions.amounts import TOTAL_TYPE, total
-from tellerhouse.functions.times import clock_seconds, hour_start
+from tellerhouse.functions.times import clock_seconds, hour_start, instant, timestamp_sql
 from tellerhouse.operators.joins import lookup
-from tellerhouse.plans.loader import Loader
-from tellerhouse.storage.warehouse import KeyedTable, Warehouse
-from tellerhouse.streaming.runner import start_loading
+from tellerhouse.storage.warehouse import KeyedTable, Load, Warehouse
+from tellerhouse.streaming.runner import start_deriving
 
 TERMINAL_HOURS = KeyedTable(
     "terminal_hours",
@@ -33,37 +34,12 @@ _GAP = f"INTERVAL {SESSION_GAP_SECONDS} SECONDS"
 
 def start_terminal_hours(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep :data:`TERMINAL_HOURS` up to date. A late transaction counts in its own hour."""
-
-    def upsert(loader: Loader, batch: DataFrame) -> None:
-        key = list(TERMINAL_HOURS.key)
-        additions = (
-            loader.add_transactions(batch)
-            .where("terminal IS NOT NULL")
-            .groupBy("terminal", hour_start("trans_date").alias("hour_start"))
-            .agg(*map(F.expr, _COUNTED), total("amt", where="oper_result = 'SUCCESS'").alias("success_amt"))
-        )
-        so_far = loader.tables.read_keys(TERMINAL_HOURS, additions.select(*key))
-        hours = so_far.union(additions).groupBy(*key)
-        updated = hours.agg(*map(F.expr, _ADDED_UP), total("success_amt").alias("success_amt"))
-        loader.tables.upsert(TERMINAL_HOURS, updated)
-
-    return start_loading(TERMINAL_HOURS.name, feed, warehouse, upsert, every)
+    return start_deriving(TERMINAL_HOURS, feed, warehouse, _update_hours, every)
 
 
 def start_card_sessions(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep :data:`CARD_SESSIONS` up to date. A late transaction can extend a session or join two."""
-
-    def upsert(loader: Loader, batch: DataFrame) -> None:
-        pieces = session_pieces(loader.add_transactions(batch))
-        reach = pieces.groupBy("card_num").agg(
-            F.expr(f"min(session_start) - {_GAP} AS reach_start"), F.expr(f"max(session_end) + {_GAP} AS reach_end")
-        )
-        of_these_cards = loader.tables.read_keys(CARD_SESSIONS, reach.select("card_num"))
-        in_reach = "session_end >= reach_start AND session_start <= reach_end"
-        affected = lookup(of_these_cards, reach, "card_num", "left_semi", where=in_reach)
-        loader.tables.upsert(CARD_SESSIONS, merge_sessions(affected.unionByName(pieces)), removing=affected)
-
-    return start_loading(CARD_SESSIONS.name, feed, warehouse, upsert, every)
+    return start_deriving(CARD_SESSIONS, feed, warehouse, _update_sessions, every)
 
 
 def session_pieces(transactions: DataFrame) -> DataFrame:
@@ -87,3 +63,34 @@ def merge_sessions(pieces: DataFrame) -> DataFrame:
         .groupBy("card_num", "session_start")
         .agg(*map(F.expr, ("max(session_end) AS session_end", *_ADDED_UP)), total("total_amt").alias("total_amt"))
     )
+
+
+def _update_hours(tables: Load, transactions: DataFrame, earliest: datetime) -> None:
+    key = list(TERMINAL_HOURS.key)
+    additions = (
+        transactions.where("terminal IS NOT NULL")
+        .groupBy("terminal", hour_start("trans_date").alias("hour_start"))
+        .agg(*map(F.expr, _COUNTED), total("amt", where="oper_result = 'SUCCESS'").alias("success_amt"))
+    )
+
+    def touched(hours: DataFrame) -> DataFrame:
+        return hours.where(F.col("hour_start") >= hour_start(instant(earliest))).join(additions, key, "left_semi")
+
+    hours = tables.folders(TERMINAL_HOURS).read(touched).union(additions).groupBy(*key)
+    tables.upsert(TERMINAL_HOURS, hours.agg(*map(F.expr, _ADDED_UP), total("success_amt").alias("success_amt")))
+
+
+def _update_sessions(tables: Load, transactions: DataFrame, earliest: datetime) -> None:
+    pieces = session_pieces(transactions)
+    reach = pieces.groupBy("card_num").agg(
+        F.expr(f"min(session_start) - {_GAP} AS reach_start"), F.expr(f"max(session_end) + {_GAP} AS reach_end")
+    )
+
+    def in_reach(sessions: DataFrame) -> DataFrame:
+        # A session's end only ever moves on, so its later rows are in reach whenever an earlier one is.
+        recent = sessions.where(f"session_end >= {timestamp_sql(earliest)} - {_GAP}")
+        overlapping = "session_end >= reach_start AND session_start <= reach_end"
+        return lookup(recent, reach, "card_num", "left_semi", where=overlapping)
+
+    affected = tables.folders(CARD_SESSIONS).read(in_reach)
+    tables.upsert(CARD_SESSIONS, merge_sessions(affected.unionByName(pieces)), removing=affected)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerhouse.functions.times import clock_seconds
+from tellerhouse.functions.times import clock_seconds, timestamp_sql
 from tellerhouse.operators.joins import lookup
 from tellerhouse.plans.loader import Loader
 from tellerhouse.schemas import FACT_BLACKLIST, FACT_TRANSACTIONS
 from tellerhouse.screening.owners import with_listing
 from tellerhouse.screening.patterns import GUESSING_SECONDS, amount_guessing
 from tellerhouse.session import run_together
-from tellerhouse.storage.warehouse import KeyedTable, Table, Warehouse
-from tellerhouse.streaming.runner import start_loading
+from tellerhouse.storage.scratch import materialize
+from tellerhouse.storage.warehouse import Folders, KeyedTable, Load, Table, Warehouse
+from tellerhouse.streaming.runner import start_deriving, start_loading
 
 BLACKLIST_HITS = Table(
     "blacklist_hits",
@@ -40,19 +43,23 @@ def start_blacklist_hits(
     New transactions meet all listings, and earlier transactions only the new ones, so each pair meets once.
     """
 
-    def hits(transactions: DataFrame, listings: DataFrame) -> DataFrame:
-        listed = with_listing(owners.select("card_num", "passport_num"), listings).where("listed_ts IS NOT NULL")
-        return lookup(transactions, listed, "card_num").selectExpr("*", "greatest(run_ts, listed_ts) AS alert_ts")
+    def hits(transactions: Folders, listings: Folders) -> DataFrame:
+        # Stored first, so that Spark knows how few cards are listed and need not shuffle the fact.
+        cards = with_listing(owners.select("card_num", "passport_num"), listings.read())
+        found = lookup(transactions.read(), materialize(cards.where("listed_ts IS NOT NULL"), "listed"), "card_num")
+        return found.selectExpr("*", "greatest(run_ts, listed_ts) AS alert_ts")
 
     def append(loader: Loader, batch: DataFrame) -> None:
-        earlier = loader.tables.read(FACT_TRANSACTIONS)
-        transactions, listings = run_together(
+        run_together(
             loader.spark,
             lambda: loader.add_transactions(batch.where("payment IS NOT NULL").select("payment.*")),
             lambda: loader.add_listings(batch.where("listing IS NOT NULL").select("listing.*")),
         )
-        found = hits(transactions, loader.tables.read(FACT_BLACKLIST)).union(hits(earlier, listings))
-        loader.tables.append(BLACKLIST_HITS, found)
+        tables = loader.tables
+        earlier, new_transactions = tables.consume(FACT_TRANSACTIONS, into=BLACKLIST_HITS)
+        _, new_listings = tables.consume(FACT_BLACKLIST, into=BLACKLIST_HITS)
+        found = hits(new_transactions, tables.folders(FACT_BLACKLIST))
+        tables.append(BLACKLIST_HITS, found.union(hits(earlier, new_listings)) if earlier else found)
 
     both = transaction_feed.selectExpr("struct(*) AS payment").unionByName(
         blacklist_feed.selectExpr("struct(*) AS listing"), allowMissingColumns=True
@@ -66,20 +73,19 @@ def start_guessing_alerts(feed: DataFrame, warehouse: Warehouse, every: str | No
     Time is cut into periods as long as a sequence may last. A new transaction can only affect its
     card's alerts in its own period and the next, and those depend on no more than the period before.
     """
+    return start_deriving(GUESSING_ALERTS, feed, warehouse, _update_guessing_alerts, every)
 
-    def upsert(loader: Loader, batch: DataFrame) -> None:
-        touched = _in_periods(loader.add_transactions(batch))
-
-        def near_new_rows(rows: DataFrame, first_offset: int) -> DataFrame:
-            around = f"sequence(period + {first_offset}, period + 1)"
-            periods = touched.selectExpr("card_num", f"explode({around}) AS period")
-            return lookup(_in_periods(rows), periods.distinct(), ["card_num", "period"], "left_semi").drop("period")
 
-        context = near_new_rows(loader.tables.read(FACT_TRANSACTIONS), -1)
-        outdated = near_new_rows(loader.tables.read(GUESSING_ALERTS), 0)
-        loader.tables.upsert(GUESSING_ALERTS, near_new_rows(amount_guessing(context), 0), removing=outdated)
+def _update_guessing_alerts(tables: Load, transactions: DataFrame, earliest: datetime) -> None:
+    def near_new_rows(rows: DataFrame, periods_back: int = 0) -> DataFrame:
+        around = f"explode(sequence(period - {periods_back}, period + 1)) AS period"
+        periods = _in_periods(transactions).selectExpr("card_num", around).distinct()
+        recent = rows.where(f"trans_date >= {timestamp_sql(earliest)} - INTERVAL {2 * GUESSING_SECONDS} SECONDS")
+        return lookup(_in_periods(recent), periods, ["card_num", "period"], "left_semi").drop("period")
 
-    return start_loading(GUESSING_ALERTS.name, feed, warehouse, upsert, every)
+    context = near_new_rows(tables.read(FACT_TRANSACTIONS), periods_back=1)
+    outdated = tables.folders(GUESSING_ALERTS).read(near_new_rows)
+    tables.upsert(GUESSING_ALERTS, near_new_rows(amount_guessing(context)), removing=outdated)
 
 
 def _in_periods(rows: DataFrame) -> DataFrame:

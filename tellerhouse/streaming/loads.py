@@ -11,7 +11,6 @@ from tellerhouse.plans.loader import Loader
 from tellerhouse.schemas import QUARANTINE, Dimension
 from tellerhouse.session import run_together
 from tellerhouse.sources.drop_folder import DropFolder
-from tellerhouse.sources.landed import runs_of
 from tellerhouse.sources.transaction_files import as_feed, malformed_lines, parse_lines, scan_lines
 from tellerhouse.storage.scratch import materialize
 from tellerhouse.storage.warehouse import Warehouse
@@ -54,19 +53,12 @@ def start_fraud_report(
 ) -> StreamingQuery:
     """Screen each new transaction of the stream once, by the warehouse as it stood at its run.
 
-    ``landed`` gives the blacklist feed and the three extracts by name, and is asked anew for each batch.
+    ``landed`` gives by name the blacklist feed and the three extracts so far, and is asked anew for each batch.
     The batch's load first catches up on these, so the stream can never get ahead of the histories.
     """
 
     def screen(loader: Loader, batch: DataFrame) -> None:
-        inputs = landed()
-        runs, landed_runs = run_together(loader.spark, lambda: runs_of(batch), lambda: runs_of(*inputs.values()))
-        if runs:
-            added, _ = run_together(
-                loader.spark,
-                lambda: loader.add_transactions(batch),
-                lambda: loader.load_inputs(inputs, [run for run in landed_runs if run <= runs[-1]]),
-            )
-            loader.screen(added, runs)
+        run_together(loader.spark, lambda: loader.add_transactions(batch), lambda: loader.load_inputs(landed()))
+        loader.load_report()
 
     return start_loading("fraud_report", feed, warehouse, screen, every)

@@ -19,7 +19,7 @@ from tellerhouse.schemas import CLIENTS, FACT_TRANSACTIONS, FRAUD_REPORT, SOURCE
 from tellerhouse.screening.owners import card_owners
 from tellerhouse.session import run_together
 from tellerhouse.sources.drop_folder import DropFolder
-from tellerhouse.sources.landed import read_inputs, read_landed
+from tellerhouse.sources.landed import landed_by, read_inputs, read_landed
 from tellerhouse.sources.replay import Backlog, deliveries, restore_drop_files
 from tellerhouse.storage.scratch import materialize
 from tellerhouse.storage.warehouse import Warehouse
@@ -50,9 +50,13 @@ def stream_terminal_snapshots(spark: SparkSession, folder: str, *, run_by_run: b
 
 def stream_fraud_report(spark: SparkSession, folder: str, *, run_by_run: bool = False) -> DataFrame:
     """The fraud report, with each transaction screened once on arrival."""
-    landed = partial(read_inputs, spark, folder, ("blacklist_feed", *SOURCE_SCHEMAS))
-    start = partial(loads.start_fraud_report, landed=landed)
-    return _replay(spark, folder, ["transaction_feed"], start, run_by_run).read(FRAUD_REPORT)
+    warehouse = Warehouse.temporary(spark)
+    backlog = Backlog.of_rows(read_landed(spark, folder, "transaction_feed"))
+    others = read_inputs(spark, folder, ("blacklist_feed", *SOURCE_SCHEMAS))
+    for last_run in deliveries([backlog], run_by_run=run_by_run):
+        feed = read_inbox(spark, backlog.inbox, "transaction_feed")
+        loads.start_fraud_report(feed, warehouse, partial(landed_by, others, last_run)).awaitTermination()
+    return warehouse.read(FRAUD_REPORT)
 
 
 def stream_blacklist_hits(

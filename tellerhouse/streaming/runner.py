@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerhouse.plans.loader import Loader
-from tellerhouse.schemas import LANDED_SCHEMAS
+from tellerhouse.schemas import FACT_TRANSACTIONS, LANDED_SCHEMAS
 from tellerhouse.sources.drop_folder import NEVER_TOO_OLD
-from tellerhouse.storage.warehouse import Warehouse
+from tellerhouse.storage.scratch import scratch_scope
+from tellerhouse.storage.warehouse import Load, Table, Warehouse
 
 
 def read_inbox(spark: SparkSession, inbox: str, name: str) -> DataFrame:
@@ -42,9 +44,33 @@ def start_loading(
         batches = loader.tables.manifest.batches
         if number > batches.get(query, -1):
             batches[query] = number
-            apply(loader, batch)
-            loader.finish()
+            with scratch_scope(warehouse.spark):
+                apply(loader, batch)
+                loader.finish()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(load_batch).trigger(**trigger)
     return writer.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}").start()
+
+
+def start_deriving(
+    table: Table,
+    feed: DataFrame,
+    warehouse: Warehouse,
+    update: Callable[[Load, DataFrame, datetime], None],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start a query that adds the transaction feed to the fact and keeps ``table`` in step with it.
+
+    ``update`` gets the transactions that are new to the table and the time of the earliest of them,
+    by which it can leave older stored rows out of its joins.
+    """
+
+    def apply(loader: Loader, batch: DataFrame) -> None:
+        loader.add_transactions(batch)
+        _, new = loader.tables.consume(FACT_TRANSACTIONS, into=table)
+        transactions = new.read()
+        if earliest := transactions.selectExpr("min(trans_date)").first()[0]:
+            update(loader.tables, transactions, earliest)
+
+    return start_loading(table.name, feed, warehouse, apply, every)

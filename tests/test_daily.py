@@ -9,6 +9,7 @@ from tellerhouse.operators.scd2 import for_export
 from tellerhouse.plans import daily, queries
 from tellerhouse.plans import loader as loader_module
 from tellerhouse.plans.loader import Loader
+from tellerhouse.plans.tables import DEFAULT_REPORT_TIME
 from tellerhouse.schemas import (
     DIMENSIONS,
     FACT_BLACKLIST,
@@ -20,7 +21,7 @@ from tellerhouse.schemas import (
     REPORT_MARK,
     TRANSACTION_REJECTS,
 )
-from tellerhouse.sources.landed import DAILY_INPUTS, read_inputs, read_landed
+from tellerhouse.sources.landed import DAILY_INPUTS, landed_by, read_inputs, read_landed, rows_of_runs
 from tellerhouse.storage.warehouse import Load
 from tests.support.awkward_bank import RUNS
 from tests.support.dropped import land_dropped_feeds
@@ -70,14 +71,14 @@ def test_daily_runs_fill_every_table_from_files_and_extracts(spark, awkward, war
 
 def test_an_interrupted_load_is_invisible_and_repeatable(spark, awkward, awkward_warehouse, warehouse, monkeypatch):
     inputs = read_inputs(spark, awkward, DAILY_INPUTS)
-    daily.backfill(inputs, warehouse, RUNS[:2])
+    daily.backfill(landed_by(inputs, RUNS[1]), warehouse)
     before = contents(warehouse)
     with monkeypatch.context() as patch, pytest.raises(Crash):
         patch.setattr(Load, "commit", crash)
-        daily.backfill(inputs, warehouse, RUNS[2:3])
+        daily.backfill(landed_by(inputs, RUNS[2]), warehouse)
     assert contents(warehouse) == before
 
-    daily.backfill(inputs, warehouse, RUNS[2:3])
+    daily.backfill(landed_by(inputs, RUNS[2]), warehouse)
     daily.backfill(inputs, warehouse)
     files = names_in(warehouse.root.removeprefix("file:"))
     daily.backfill(inputs, warehouse)
@@ -85,6 +86,21 @@ def test_an_interrupted_load_is_invisible_and_repeatable(spark, awkward, awkward
     assert contents(warehouse) == contents(awkward_warehouse)
 
 
+def test_a_feed_that_lands_after_its_runs_extracts_is_still_loaded_and_screened(spark, awkward, warehouse):
+    inputs = read_inputs(spark, awkward, DAILY_INPUTS)
+    daily.backfill(inputs | {"transaction_feed": rows_of_runs(inputs["transaction_feed"], RUNS[:1])}, warehouse)
+    daily.backfill(inputs, warehouse)
+    assert_matches_definition(warehouse.read(FRAUD_REPORT), awkward, "fraud_report_by_run")
+
+
+def test_a_warehouse_can_take_a_missing_expiry_for_never(spark, awkward, warehouse):
+    loader = Loader(warehouse, keep_null_expiry=True)
+    loader.load_inputs(read_inputs(spark, awkward, DAILY_INPUTS))
+    loader.load_report(DEFAULT_REPORT_TIME)
+    loader.finish()
+    assert_matches_definition(warehouse.read(FRAUD_REPORT), awkward, "fraud_report_null_expiry_valid")
+
+
 def test_files_are_archived_only_once_their_load_is_complete(warehouse, tmp_path, monkeypatch):
     drop, archive = tmp_path / "drop", tmp_path / "archive"
     drop.mkdir()
@@ -112,7 +128,7 @@ def test_the_fact_is_the_same_when_stored_ids_are_narrowed_first(spark, awkward,
     monkeypatch.setattr(loader_module, "MAX_DELIVERIES_TO_SHUFFLE", 0)
     for runs in (RUNS[:3], RUNS[3:]):
         loader = Loader(warehouse)
-        loader.load_transactions(read_landed(spark, awkward, "transaction_feed"), runs)
+        loader.load_transactions(rows_of_runs(read_landed(spark, awkward, "transaction_feed"), runs))
         loader.finish()
     assert_matches_definition(warehouse.read(FACT_TRANSACTIONS), awkward, "fact_transactions")
 

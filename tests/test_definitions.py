@@ -3,6 +3,7 @@
 import pytest
 
 from tellerhouse.catalog import all_queries
+from tellerhouse.operators import intervals
 from tellerhouse.sql_definitions import statements
 from tests.support.frames import assert_matches_definition, defined
 
@@ -44,7 +45,7 @@ def test_with_hot_keys_split(spark, awkward, every_key_is_hot, name):
 @pytest.mark.parametrize(
     "name",
     [
-        "fraud_report",
+        "fraud_exposure",
         "fraud_city_hop",
         "card_ownership_timeline",
         "client_change_log",
@@ -54,3 +55,9 @@ def test_with_hot_keys_split(spark, awkward, every_key_is_hot, name):
 )
 def test_on_a_stored_warehouse(spark, awkward, awkward_warehouse, every_key_is_hot, name):
     assert_matches_definition(QUERIES[name](spark, awkward_warehouse.root), awkward, name)
+
+
+@pytest.mark.parametrize("name", ["fraud_report_event_time", "account_daily_statement"])
+def test_with_histories_too_long_to_join(spark, awkward, awkward_warehouse, many_small_tasks, monkeypatch, name):
+    monkeypatch.setattr(intervals, "MAX_VERSIONS_TO_JOIN", 1)
+    assert_matches_definition(QUERIES[name](spark, awkward_warehouse.root), awkward, name)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellerhouse.operators.bloom import build_digest, possibly_in
-from tellerhouse.operators.intervals import lookup_at
+from tellerhouse.operators.intervals import join_at, merge_at
 from tellerhouse.operators.joins import lookup, missing_keys, near_ids
 from tellerhouse.operators.marks import advance_watermarks, changed_since, known_mark, lookup_watermarks
 from tellerhouse.operators.sequences import KeyOrder
@@ -83,8 +83,8 @@ def test_null_keys_match_nothing_and_hide_nothing(spark):
     assert bag(missing_keys(rows, table, "key")) == bag([("b",), (None,)])
 
 
-@pytest.mark.parametrize("max_versions", [1000, 0])
-def test_point_in_time_lookup_by_join_and_by_sorting(spark, many_small_tasks, max_versions):
+@pytest.mark.parametrize("look_up", [join_at, merge_at])
+def test_point_in_time_lookup_by_join_and_by_sorting(spark, many_small_tasks, look_up):
     def second(number):
         return at("2024-01-01") + timedelta(seconds=number)
 
@@ -95,7 +95,7 @@ def test_point_in_time_lookup_by_join_and_by_sorting(spark, many_small_tasks, ma
         for key, time in events
     ]
     history = frame(spark, "key string, effective_from timestamp_ntz, effective_to timestamp_ntz, name int", versions)
-    found = lookup_at(frame(spark, "key string, time timestamp_ntz", events), history, "key", "time", max_versions)
+    found = look_up(frame(spark, "key string, time timestamp_ntz", events), history, "key", "time")
     assert bag(found) == bag(expected)
 
 

@@ -1,11 +1,12 @@
 """The warehouse's all-or-nothing loads, and scratch space."""
 
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
 from tellerhouse.session import run_together
-from tellerhouse.storage.scratch import materialize
+from tellerhouse.storage.scratch import materialize, scratch_scope
 from tellerhouse.storage.warehouse import HistoryTable, KeyedTable, Table
 from tests.support.frames import at, bag, frame
 
@@ -59,11 +60,24 @@ def test_a_history_keeps_closed_versions_and_only_the_newest_open_ones(warehouse
 def test_upserts_update_insert_and_remove(spark, warehouse):
     append(warehouse, BALANCES, ("kept", 1), ("lowered", 9), ("removed", 1))
     load = warehouse.begin()
-    outdated = frame(spark, "name string", [("lowered",), ("removed",)])
+    outdated = frame(spark, BALANCES.schema, [("lowered", 9), ("removed", 1)])
     load.upsert(BALANCES, frame(spark, BALANCES.schema, [("lowered", 2), ("new", None)]), removing=outdated)
     load.commit()
     assert bag(warehouse.read(BALANCES)) == bag([("kept", 1), ("lowered", 2), ("new", None)])
-    assert bag(warehouse.snapshot().read_keys(BALANCES, outdated)) == bag([("lowered", 2)])
+    some = warehouse.snapshot().folders(BALANCES).read(lambda rows: rows.join(outdated, "name", "left_semi"))
+    assert bag(some) == bag([("lowered", 2)])
+
+
+def test_a_consumer_gets_each_row_once_unless_its_load_is_abandoned(warehouse):
+    append(warehouse, LOG, (1,))
+    finished = warehouse.begin()
+    finished.consume(LOG, into=OTHER)
+    finished.commit()
+    append(warehouse, LOG, (2,))
+    warehouse.begin().consume(LOG, into=OTHER)
+    warehouse.compact([LOG])
+    assert [bag(part.read()) for part in warehouse.begin().consume(LOG, into=OTHER)] == [bag([(1,)]), bag([(2,)])]
+    assert [len(part) for part in warehouse.begin().consume(LOG, into=BALANCES)] == [0, 2]
 
 
 def test_compaction_frees_folders_but_deletes_none(spark, warehouse):
@@ -84,6 +98,14 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir", "") in path for path in stored.inputFiles())
 
 
+def test_a_scope_frees_only_its_own_scratch_space(spark):
+    outside = materialize(spark.range(1)).inputFiles()
+    with scratch_scope(spark):
+        inside, _ = run_together(spark, lambda: materialize(spark.range(1)).inputFiles(), lambda: None)
+    assert {Path(urlsplit(file).path).exists() for file in inside} == {False}
+    assert {Path(urlsplit(file).path).exists() for file in outside} == {True}
+
+
 def test_a_failing_step_is_raised_after_the_others_have_ended(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):
