@@ -1,8 +1,9 @@
 """Transactions that do not fit their card's habits, found without labels.
 
-Each transaction is compared with its card's *other* transactions in three respects: amount, time of
-day and city. A card with little history borrows the habits of all cards. Every comparison gives a
-surprise in nats, so the three add up to one score.
+An *occasion* is all that a card did in one city during one part of one day. Each transaction is
+compared with its card's other occasions, so that a burst cannot vouch for itself, in three respects:
+amount, time of day and city. A card with little history borrows the habits of all cards. Every
+comparison gives a surprise in nats, and the three add up to one score.
 """
 
 from __future__ import annotations
@@ -16,42 +17,33 @@ from tellerhouse.storage.scratch import materialize
 
 # The habits of all cards weigh as much in a card's profile as this many of its own transactions.
 PRIOR_TRANSACTIONS = 3
-DAY_PARTS = 6
+DAY_PARTS = 4
 # Amounts within about 25% of each other are never told apart, however regular the card is.
 MIN_LOG_VARIANCE = 0.05
+# Log amounts are taken to follow Student's t with this many degrees of freedom: large ones do happen.
+TAIL_DEGREES = 4
 WORKLIST_LENGTH = 100
 
+_OCCASION = ["card_num", "day", "day_part", "city"]
+_SHOWN = ["run_ts", "trans_id", "card_num", "trans_date", "amt", "terminal_city"]
+
 
 def score_transactions(located: DataFrame) -> DataFrame:
     """Every transaction with its card's ``usual_amt``, three surprises, their sum ``score`` and the main ``reason``."""
-    shown = ["run_ts", "trans_id", "card_num", "trans_date", "amt", "terminal_city"]
-    described = located.select(
-        *shown,
-        F.coalesce(folded("terminal_city"), F.lit("")).alias("city"),
-        F.expr("ln(1 + abs(double(amt))) AS log_amt"),
-        F.expr(f"int(hour(trans_date) div {24 // DAY_PARTS}) AS day_part"),
+    described = located.withColumn("city", folded("terminal_city")).selectExpr(
+        *_SHOWN,
+        "coalesce(city, '') AS city",
+        "ln(1 + abs(double(amt))) AS log_amt",
+        "date(trans_date) AS day",
+        f"int(hour(trans_date) div {24 // DAY_PARTS}) AS day_part",
     )
     events = materialize(described, "events")
-    everyone = events.agg(*map(F.expr, _habits())).first()
-    size = max(everyone.seen, 1)
-    mean = (everyone.log_sum or 0) / size
-    variance = max((everyone.log_squares or 0) / size - mean**2, MIN_LOG_VARIANCE)
-    part_shares = f"array({', '.join(f'{count / size!r}D' for count in everyone.by_day_part)})"
-
-    prior, weight = PRIOR_TRANSACTIONS, f"(seen - 1 + {PRIOR_TRANSACTIONS})"
-    scatter = "log_squares - pow(log_amt, 2) - coalesce(try_divide(pow(log_sum - log_amt, 2), seen - 1), 0)"
-    compared = lookup(events, _profiles(events, size), ["card_num", "city"]).selectExpr(
-        "*",
-        f"(log_sum - log_amt + {prior * mean!r}D) / {weight} AS usual",
-        f"greatest(({scatter} + {prior * variance!r}D) / {weight}, {MIN_LOG_VARIANCE}D) AS spread",
-        f"(by_day_part[day_part] - 1 + {prior} * {part_shares}[day_part]) / {weight} AS time_chance",
-        f"(seen_in_city - 1 + {prior} * city_share) / {weight} AS city_chance",
-    )
+    excess = f"pow(greatest(log_amt - usual, 0), 2) / spread / {TAIL_DEGREES}"
     # A time is odd if the card favours it less than an even spread would, a city if it does so less than all cards.
-    surprises = compared.selectExpr(
-        *shown,
+    surprises = lookup(events, _expectations(events), _OCCASION).selectExpr(
+        *_SHOWN,
         "try_cast(expm1(usual) AS decimal(18,2)) AS usual_amt",
-        "round(pow(log_amt - usual, 2) / spread / 2, 4) AS amount_surprise",
+        f"round(({TAIL_DEGREES} + 1) / 2 * log1p({excess}), 4) AS amount_surprise",
         f"round(greatest(-ln(time_chance * {DAY_PARTS}), 0), 4) AS time_surprise",
         "round(IF(city = '', 0, greatest(ln(city_share / city_chance), 0)), 4) AS place_surprise",
     )
@@ -69,19 +61,41 @@ def worklist(scored: DataFrame, length: int = WORKLIST_LENGTH) -> DataFrame:
     return scored.selectExpr("run_ts", place, "* EXCEPT (run_ts)").where(f"place <= {length}")
 
 
-def _habits() -> list[str]:
-    parts = ", ".join(f"count_if(day_part = {part})" for part in range(DAY_PARTS))
-    return [
-        "count(*) AS seen",
-        "sum(log_amt) AS log_sum",
-        "sum(pow(log_amt, 2)) AS log_squares",
-        f"array({parts}) AS by_day_part",
-    ]
+def _expectations(events: DataFrame) -> DataFrame:
+    """Per occasion, what the card's other occasions lead one to expect."""
+    sums = {"seen": "1", "log_sum": "log_amt", "log_squares": "pow(log_amt, 2)"}
+    by_day_part = ", ".join(f"count_if(day_part = {part})" for part in range(DAY_PARTS))
+    habits = [F.expr(f"coalesce(sum({value}), 0) AS {name}") for name, value in sums.items()]
+    habits.append(F.expr(f"array({by_day_part}) AS by_day_part"))
 
+    everyone = events.agg(*habits).first()
+    size = max(everyone.seen, 1)
+    mean = everyone.log_sum / size
+    variance = everyone.log_squares / size - mean**2
+    day_part_share = f"array({', '.join(f'{count / size!r}D' for count in everyone.by_day_part)})[day_part]"
 
-def _profiles(events: DataFrame, size: int) -> DataFrame:
-    """One row per card and city, holding all that its transactions are compared with."""
-    cards = events.groupBy("card_num").agg(*map(F.expr, _habits()))
+    cards = events.groupBy("card_num").agg(*habits)
     cities = events.groupBy("city").agg(F.expr(f"count(*) / {size} AS city_share"))
     haunts = events.groupBy("card_num", "city").agg(F.expr("count(*) AS seen_in_city"))
-    return lookup(lookup(haunts, cities, "city"), cards, "card_num")
+    occasions = events.groupBy(*_OCCASION).agg(*[F.expr(f"sum({value}) AS own_{name}") for name, value in sums.items()])
+    profiles = lookup(lookup(haunts, cities, "city"), cards, "card_num")
+    others = lookup(occasions, profiles, ["card_num", "city"]).selectExpr(
+        *_OCCASION,
+        "city_share",
+        *[f"{name} - own_{name} AS {name}" for name in sums],
+        "by_day_part[day_part] - own_seen AS seen_at_time",
+        "seen_in_city - own_seen AS seen_in_city",
+    )
+
+    def blended(own: str, of_everyone: str) -> str:
+        return f"({own} + {PRIOR_TRANSACTIONS} * {of_everyone}) / (seen + {PRIOR_TRANSACTIONS})"
+
+    scatter = "log_squares - coalesce(try_divide(pow(log_sum, 2), seen), 0)"
+    return others.selectExpr(
+        *_OCCASION,
+        "city_share",
+        f"{blended('log_sum', f'{mean!r}D')} AS usual",
+        f"greatest({blended(scatter, f'{variance!r}D')}, {MIN_LOG_VARIANCE}D) AS spread",
+        f"{blended('seen_at_time', day_part_share)} AS time_chance",
+        f"{blended('seen_in_city', 'city_share')} AS city_chance",
+    )

@@ -26,6 +26,9 @@ def lookup(
     ``where`` is a further join condition. Null keys match nothing.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if any(row_types[key] != table_types[key] for key in keys):
+        raise TypeError(f"the keys {keys} must have the same types on both sides, or their hashes differ")
     partners = [f"_partner_{key}" for key in keys]
     conditions = [f"{key} = {partner}" for key, partner in zip(keys, partners)]
     conditions += [f"hash({', '.join(keys)}) = hash({', '.join(partners)})", f"({where})"]

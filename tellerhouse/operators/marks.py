@@ -39,10 +39,9 @@ def high_water_mark(rows: DataFrame, time: str, key: MarkKey) -> DataFrame:
     return rows.selectExpr(*_key_columns(key), f"max({time}) AS max_update_dt")
 
 
-def known_mark(spark: SparkSession, time: datetime | None, key: MarkKey) -> DataFrame:
+def known_mark(spark: SparkSession, time: datetime, key: MarkKey) -> DataFrame:
     """A control-table row that proposes a time which is already known."""
-    value = timestamp_sql(time) if time else "CAST(NULL AS timestamp_ntz)"
-    return spark.sql(f"SELECT {', '.join(_key_columns(key))}, {value} AS max_update_dt")
+    return spark.sql(f"SELECT {', '.join(_key_columns(key))}, {timestamp_sql(time)} AS max_update_dt")
 
 
 def advance_watermarks(control: DataFrame, proposals: Iterable[DataFrame]) -> DataFrame:

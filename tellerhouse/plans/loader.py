@@ -180,5 +180,6 @@ class Loader:
             if applied and oldest < applied[-1]:
                 raise OutOfOrderExtract(f"{table.name} is at {applied[-1]} and cannot take the extract of {oldest}")
             self.tables.note_runs(table, profile.delivered_runs)
+        if profile.newest_change is not None:
             self.propose_marks(known_mark(self.spark, profile.newest_change, mark))
         return profile

@@ -20,8 +20,8 @@ CARD_SKETCH_BITS = 14
 # A quantile sketch of this size misplaces a value by about 0.02% of its group.
 QUANTILE_SKETCH_SIZE = 16_384
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# Tasks' frequent-item sketches are merged in this many groups first, so that no task merges them all.
-MERGE_GROUPS = 256
+# Tasks' large sketches are merged in 256 groups first, so that no task has to merge them all.
+_MERGE_GROUP = "pmod(spark_partition_id(), 256) AS merge_group"
 
 
 def store_terminal_summaries(transactions: DataFrame, runs: list[datetime], warehouse: Warehouse) -> None:
@@ -57,11 +57,17 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
         for name, rank in QUANTILES.items()
     ]
     return (
-        transactions.groupBy(F.expr("date(trans_date) AS trans_day"), "oper_type")
+        transactions.selectExpr("date(trans_date) AS trans_day", "oper_type", "amt", _MERGE_GROUP)
+        .groupBy("trans_day", "oper_type", "merge_group")
         .agg(
             F.expr("count(*) AS transactions"),
             F.expr(f"kll_sketch_agg_bigint(bigint(amt * 100), {QUANTILE_SKETCH_SIZE}) AS cents"),
         )
+        .groupBy("trans_day", "oper_type")
+        .agg(
+            F.expr("sum(transactions) AS transactions"),
+            F.expr(f"kll_merge_agg_bigint(cents, {QUANTILE_SKETCH_SIZE}) AS cents"),
+        )
         .selectExpr("trans_day", "oper_type", "transactions", *estimates)
     )
 
@@ -73,12 +79,10 @@ def heavy_hitters(transactions: DataFrame, one_in: int = 1000) -> DataFrame:
     of that threshold, which lets a few slightly smaller ones in.
     """
     tracked = 10 * one_in
-    entities = transactions.selectExpr(
-        "stack(2, 'card', card_num, 'terminal', terminal) AS (kind, entity_id)",
-        f"pmod(spark_partition_id(), {MERGE_GROUPS}) AS merge_group",
-    )
+    entity = "stack(2, 'card', card_num, 'terminal', terminal) AS (kind, entity_id)"
     return (
-        entities.groupBy("kind", "merge_group")
+        transactions.selectExpr(entity, _MERGE_GROUP)
+        .groupBy("kind", "merge_group")
         .agg(F.expr("count(*) AS total"), F.expr(f"approx_top_k_accumulate(entity_id, {tracked}) AS sketch"))
         .groupBy("kind")
         .agg(F.expr("sum(total) AS total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))

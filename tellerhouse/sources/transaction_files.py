@@ -14,40 +14,35 @@ from tellerhouse.operators.quarantine import quarantined
 from tellerhouse.schemas import TRANSACTION_FIELDS
 from tellerhouse.sources.drop_folder import NEVER_TOO_OLD, DropFolder
 
-# The header positions take eight bytes per file.
-MAX_HEADERS_TO_BROADCAST = 1_000_000
-
 # A field and the semicolon after it: either wrapped in quotes, with inner ones doubled, or bare.
 _FIELD = '("(?:[^"]++|"")*+"|[^;]*+);'
 
 
 def read_transaction_files(folder: DropFolder) -> DataFrame:
     """One row per data line of the folder's transaction files; see :func:`parse_lines`."""
-    return parse_lines(scan_lines(folder), few_files=len(folder.files) <= MAX_HEADERS_TO_BROADCAST)
+    return parse_lines(scan_lines(folder))
 
 
 def scan_lines(folder: DropFolder, *, streaming: bool = False) -> DataFrame:
     """All lines of the transaction files, headers included, as a batch or as they arrive."""
     reader = folder.spark.readStream.option("maxFileAge", NEVER_TOO_OLD) if streaming else folder.spark.read
     text = reader.format("text").option("lineSep", "\n")
-    in_first_block = "_metadata.file_block_start = 0 AS in_first_block"
-    return folder.scan(text, "value string", ["transactions"], in_first_block, "value")
+    return folder.scan(text, "value string", ["transactions"], "_metadata.file_block_start AS block", "value")
 
 
-def parse_lines(lines: DataFrame, *, few_files: bool = False) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
     """Drop each file's first line and all empty ones, and split the rest into the seven fields.
 
     A line with another number of fields is not ``well_formed``; its fields are null. ``line`` keeps
     its text. ``lines`` must come straight from :func:`scan_lines`, so that they are in file order.
-    With ``few_files``, the header positions are broadcast and the lines need no shuffle.
     """
-    # A scan always numbers the same files alike, also when a task is retried.
-    numbered = lines.selectExpr("*", "monotonically_increasing_id() AS position")
-    headers = numbered.where("in_first_block").groupBy("run_ts", "file_name").agg(F.expr("min(position) AS position"))
-    headers = F.broadcast(headers.select("position")) if few_files else headers.select("position")
+    # Lines carry no number, so the header is found as the first that was read from a file's first block.
+    is_header = "block = 0 AND position = min(position) OVER (PARTITION BY run_ts, file_name, block)"
     split = f"IF(contains(line, '\"'), regexp_extract_all(line || ';', '{_FIELD}'), split(line, ';'))"
     return (
-        numbered.join(headers, "position", "left_anti")
+        lines.selectExpr("*", "monotonically_increasing_id() AS position")
+        .selectExpr("*", f"{is_header} AS is_header")
+        .where("NOT is_header")
         .selectExpr("run_ts", "file_name", r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")
         .where("line != ''")
         .selectExpr("*", f"explode(array({split})) AS fields")

@@ -8,7 +8,7 @@ from tellerhouse.plans.queries import load_feeds
 from tellerhouse.schemas import FACT_TRANSACTIONS, LANDING_BLACKLIST, LANDING_TERMINALS, QUARANTINE, TRANSACTION_FIELDS
 from tellerhouse.sources import queries
 from tellerhouse.sources.drop_folder import DropFolder, run_folder_name
-from tellerhouse.sources.transaction_files import malformed_lines, read_transaction_files
+from tellerhouse.sources.transaction_files import malformed_lines, read_transaction_files, scan_lines
 from tellerhouse.sources.workbooks import (
     BLACKLIST_SHEET,
     TERMINAL_SHEET,
@@ -51,9 +51,9 @@ def test_the_first_line_is_skipped_even_if_empty_and_bad_lines_are_kept(spark, t
 def test_a_large_file_is_read_in_blocks_and_loses_only_its_header(spark, tmp_path):
     text = "\n".join(f"{number};;;;;;" for number in range(3000))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"}):
-        lines = read_transaction_files(drop(spark, tmp_path, {"transact_1": text, "transact_2": text[:600]}))
-        assert lines.rdd.getNumPartitions() > 4
-        ids = bag(lines.where("file_name = 'transact_1'").selectExpr("int(transaction_id)"))
+        folder = drop(spark, tmp_path, {"transact_1": text, "transact_2": text[:600]})
+        assert scan_lines(folder).select("block").distinct().count() > 4
+        ids = bag(read_transaction_files(folder).where("file_name = 'transact_1'").selectExpr("int(transaction_id)"))
     assert ids == bag((number,) for number in range(1, 3000))
 
 

@@ -97,6 +97,13 @@ def test_planted_departures_lead_the_worklist_with_their_reason(spark):
     assert sorted(row.place for row in leaders) == [1, 2, 3]
 
 
+def test_the_worklist_finds_confirmed_fraud_without_seeing_any_verdict(spark, sample):
+    frauds = {key for (key,) in sql(sample, "SELECT transaction_id FROM review_labels WHERE is_fraud = 1").fetchall()}
+    listed = [row.trans_id in frauds for row in queries.transaction_anomalies(spark, sample).collect()]
+    by_chance = np.mean([row[0] in frauds for row in defined(sample, "fact_transactions")])
+    assert np.mean(listed) > 10 * by_chance
+
+
 def test_the_cash_forecast_beats_repeating_yesterday_on_a_held_out_day(spark, sample):
     tables = Tables(spark, sample)
     inputs = tables.reusable(tables.transactions()), tables.reusable(tables.history(TERMINALS))

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tellerhouse.operators.bloom import build_digest, possibly_in
 from tellerhouse.operators.intervals import join_at, merge_at
 from tellerhouse.operators.joins import lookup, missing_keys, near_ids
-from tellerhouse.operators.marks import advance_watermarks, changed_since, known_mark, lookup_watermarks
+from tellerhouse.operators.marks import (
+    advance_watermarks,
+    changed_since,
+    high_water_mark,
+    known_mark,
+    lookup_watermarks,
+)
 from tellerhouse.operators.sequences import KeyOrder
 from tellerhouse.schemas import CARDS_MARK, CLIENTS_MARK, REPORT_MARK
 from tests.support.frames import at, bag, executed_plan, frame, landed, settings
@@ -83,6 +89,11 @@ def test_null_keys_match_nothing_and_hide_nothing(spark):
     assert bag(missing_keys(rows, table, "key")) == bag([("b",), (None,)])
 
 
+def test_a_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError):
+        lookup(frame(spark, "key int", [(1,)]), frame(spark, "key bigint", [(1,)]), "key")
+
+
 @pytest.mark.parametrize("look_up", [join_at, merge_at])
 def test_point_in_time_lookup_by_join_and_by_sorting(spark, many_small_tasks, look_up):
     def second(number):
@@ -126,7 +137,8 @@ def test_a_digest_misses_no_key_and_lets_few_others_through(spark):
 def test_marks_never_fall_and_are_seeded_when_there_are_no_rows(spark):
     early, late = at("2024-01-01"), at("2024-02-01")
     control = landed(spark, "load_marks", [(*CARDS_MARK, late), (*CARDS_MARK, early), (*CARDS_MARK, None)])
-    advanced = advance_watermarks(control, [known_mark(spark, early, CARDS_MARK), known_mark(spark, None, REPORT_MARK)])
+    of_no_rows = high_water_mark(control.where("false"), "max_update_dt", REPORT_MARK)
+    advanced = advance_watermarks(control, [known_mark(spark, early, CARDS_MARK), of_no_rows])
     assert bag(advanced) == bag([(*CARDS_MARK, late), (*REPORT_MARK, at("1899-01-01"))])
     marks = lookup_watermarks(control)
     assert (marks[CARDS_MARK], marks[CLIENTS_MARK]) == (late, at("1800-01-01"))
