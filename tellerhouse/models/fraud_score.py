@@ -51,17 +51,17 @@ def latest_labels(verdicts: DataFrame) -> DataFrame:
     return decided.agg(F.expr("max(struct(reviewed_ts, is_fraud)).is_fraud AS label")).where("label IN (0, 1)")
 
 
-def with_features(transactions: DataFrame) -> DataFrame:
-    """``trans_id``, ``card_num``, ``run_ts`` and an array of ``features``, none of which uses a verdict.
+def with_features(chosen: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Add an array of ``features`` to ``chosen`` rows of the fact. They draw on all of it, but on no verdict.
 
-    ``transactions`` is read three times, so it should be stored.
+    ``transactions`` is read twice, so it should be stored.
     """
-    rows = transactions.selectExpr(
-        "*",
+    basics = (
         "ln(1 + abs(double(amt))) AS log_amt",
         "oper_result <=> 'REJECT' AS declined",
         "struct(card_num, terminal, date(trans_date) AS day) AS visit",
     )
+    rows = transactions.selectExpr("*", *basics)
     cards = rows.groupBy("card_num").agg(
         F.expr("count(*) AS card_transactions"), F.expr("avg(log_amt) AS card_log_amt")
     )
@@ -71,9 +71,8 @@ def with_features(transactions: DataFrame) -> DataFrame:
         F.expr("bigint(max(trans_date) - min(trans_date)) AS visit_seconds"),
     )
     features = ", ".join(f"double({sql})" for sql in FEATURES.values())
-    return lookup(lookup(rows, visits, "visit"), cards, "card_num").selectExpr(
-        *transactions.columns, f"array({features}) AS features"
-    )
+    in_context = lookup(lookup(chosen.selectExpr("*", *basics), visits, "visit"), cards, "card_num")
+    return in_context.selectExpr(*chosen.columns, f"array({features}) AS features")
 
 
 def score_newest_run(transactions: DataFrame, verdicts: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -84,7 +83,8 @@ def score_newest_run(transactions: DataFrame, verdicts: DataFrame, warehouse: Wa
     newest = transactions.selectExpr("max(run_ts)").first()[0] or datetime.min
     held_out = f"run_ts = {timestamp_sql(newest)}"
     labels = latest_labels(verdicts)
-    described = with_features(transactions).join(labels, "trans_id", "left").where(f"label IS NOT NULL OR {held_out}")
+    chosen = transactions.join(labels, "trans_id", "left").where(f"label IS NOT NULL OR {held_out}")
+    described = with_features(chosen, transactions)
     needed = described.selectExpr("trans_id", "card_num", f"{held_out} AS held_out", "label", "features")
     rows = materialize(needed, "features")
 

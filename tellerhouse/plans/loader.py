@@ -38,6 +38,7 @@ from tellerhouse.session import run_together
 from tellerhouse.sources.landed import rows_of_runs, runs_of
 from tellerhouse.storage.warehouse import Table, Warehouse
 
+KEEP_NULL_EXPIRY = "keep_null_expiry"
 # Once the fact holds more deliveries than this, its ids are narrowed down before they meet a new one.
 MAX_DELIVERIES_TO_SHUFFLE = 7
 
@@ -54,13 +55,15 @@ class Loader:
     Steps for different tables may run at the same time.
 
     With ``keep_null_expiry``, a missing passport or account expiry means "never" instead of long ago.
-    Load a warehouse the same way every time.
+    A warehouse's first load settles this, and later ones follow it.
     """
 
     def __init__(self, warehouse: Warehouse, *, keep_null_expiry: bool = False) -> None:
         self.spark = warehouse.spark
-        self.dimensions = [each.keeping_null_expiry() if keep_null_expiry else each for each in DIMENSIONS]
         self.tables = warehouse.begin()
+        self.keep_null_expiry = self.tables.manifest.policies.setdefault(KEEP_NULL_EXPIRY, keep_null_expiry)
+        if keep_null_expiry and not self.keep_null_expiry:
+            raise ValueError(f"{warehouse.root} already stores missing expiries as past dates")
         self.marks = lookup_watermarks(self.tables.read(LOAD_MARKS))
         self._proposed_marks: list[DataFrame] = []
 
@@ -69,7 +72,7 @@ class Loader:
         steps = {
             "transaction_feed": self.load_transactions,
             "blacklist_feed": self.load_blacklist,
-            **{dimension.source: partial(self.load_dimension, dimension) for dimension in self.dimensions},
+            **{dimension.source: partial(self.load_dimension, dimension) for dimension in DIMENSIONS},
         }
         run_together(self.spark, *[partial(steps[name], rows) for name, rows in inputs.items()])
 
@@ -100,6 +103,8 @@ class Loader:
 
     def load_dimension(self, dimension: Dimension, extracts: DataFrame) -> None:
         """Merge whole extracts, oldest first, into the stored history."""
+        if self.keep_null_expiry:
+            dimension = dimension.keeping_null_expiry()
         table = dimension.table
         extracts = self._unseen_runs(table, extracts)
         profile = self._take_in(table, extracts, dimension, dimension.mark)

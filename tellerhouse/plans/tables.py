@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerhouse.operators.facts import blacklist_fact, transaction_fact
 from tellerhouse.operators.scd2 import build_history
+from tellerhouse.plans.loader import KEEP_NULL_EXPIRY
 from tellerhouse.schemas import ACCOUNTS, CARDS, CLIENTS, FACT_BLACKLIST, FACT_TRANSACTIONS, TERMINALS, Dimension
 from tellerhouse.screening.owners import Chain
 from tellerhouse.screening.places import locate_transactions
@@ -34,8 +35,8 @@ class Tables:
         self._folder = folder
         self._stored = warehouse.snapshot() if warehouse.exists() else None
         self._keep_null_expiry = keep_null_expiry
-        if self._stored and keep_null_expiry:
-            raise ValueError("how a warehouse treats missing expiries was settled when it was loaded")
+        if self._stored and keep_null_expiry and not self._stored.manifest.policies.get(KEEP_NULL_EXPIRY):
+            raise ValueError(f"{folder} stores missing expiries as past dates; use landed inputs instead")
 
     def transactions(self) -> DataFrame:
         if self._stored:

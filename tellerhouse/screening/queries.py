@@ -40,7 +40,7 @@ def fraud_report_event_time(spark: SparkSession, folder: str, now: datetime = DE
 
 
 def fraud_report_null_expiry_valid(spark: SparkSession, folder: str, now: datetime = DEFAULT_REPORT_TIME) -> DataFrame:
-    """The fraud report for banks where a missing expiry means "never". Needs landed inputs."""
+    """The fraud report for banks where a missing expiry means "never". A warehouse must have been loaded so."""
     tables = Tables(spark, folder, keep_null_expiry=True)
     return report.fraud_report(tables.transactions(), tables.chain(), tables.blacklist(), now).drop("trans_id")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tellerhouse.functions.times import timestamp_sql
-from tellerhouse.storage.files import FileSystem
+from tellerhouse.storage.files import Entry, FileSystem
 
 # A file belongs to the feed with whose prefix its name starts. Case counts; the extension does not.
 FEED_PREFIXES = {"transactions": "transact", "terminals": "terminal", "blacklist": "passport"}
@@ -25,6 +26,7 @@ NO_FEED = "other"
 NEVER_TOO_OLD = "36500d"
 
 _RUN_FOLDER_PREFIX = "run_ts="
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 # A move only waits for the file system; no content passes through this process.
 _PARALLEL_MOVES = 16
 
@@ -103,10 +105,14 @@ class DropFolder:
         return [
             DroppedFile(run, name(entry.name), entry.size, f"{folder}/{entry.name}")
             for run, folder in self.folders.items()
-            for entry in self._files.entries(folder)
+            for entry in self._entries[run]
             if entry.is_file
         ]
 
+    @cached_property
+    def _entries(self) -> dict[datetime, list[Entry]]:
+        return {run: self._files.entries(folder) for run, folder in self.folders.items()}
+
     def of_run(self, run_ts: datetime) -> DropFolder:
         """One run of a backlog."""
         return DropFolder(self.spark, self.folders[run_ts], run_ts, encoded_names=self.encoded_names)
@@ -133,7 +139,7 @@ class DropFolder:
         return (
             reader.schema(f"{schema}, run_ts timestamp_ntz" if from_path else schema)
             .option("pathGlobFilter", "{" + ",".join(FEED_PREFIXES[feed] for feed in feeds) + "}*")
-            .load(self.path)
+            .load(self._locations(feeds))
             .selectExpr(f"{run} AS run_ts", f"{name} AS file_name", *columns)
         )
 
@@ -152,3 +158,9 @@ class DropFolder:
 
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
             list(pool.map(move, files))
+
+    def _locations(self, feeds: Sequence[str]) -> str | list[str]:
+        """The folder, or its files one by one if Spark could take a sub-folder, such as an archive, for data."""
+        if self.run_ts is None or all(entry.is_file for entry in self._entries[self.run_ts]):
+            return self.path
+        return [_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in self.files_of(*feeds)]

@@ -97,8 +97,8 @@ class Manifest:
     """What a complete load leaves behind.
 
     ``folders`` and ``runs`` say by table which folders it consists of and which runs it has taken in.
-    ``consumed`` says how many of a table's folders each table derived from it has processed, and
-    ``batches`` gives each stream's last micro-batch.
+    ``consumed`` says how many of a table's folders each table derived from it has processed.
+    ``batches`` gives each stream's last micro-batch, and ``policies`` the choices that all loads must share.
     """
 
     sequence: int = 0
@@ -106,6 +106,7 @@ class Manifest:
     runs: dict[str, list[str]] = field(default_factory=dict)
     consumed: dict[str, dict[str, int]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    policies: dict[str, bool] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)

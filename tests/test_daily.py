@@ -9,7 +9,6 @@ from tellerhouse.operators.scd2 import for_export
 from tellerhouse.plans import daily, queries
 from tellerhouse.plans import loader as loader_module
 from tellerhouse.plans.loader import Loader
-from tellerhouse.plans.tables import DEFAULT_REPORT_TIME
 from tellerhouse.schemas import (
     DIMENSIONS,
     FACT_BLACKLIST,
@@ -19,6 +18,7 @@ from tellerhouse.schemas import (
     LOAD_MARKS,
     QUARANTINE,
     REPORT_MARK,
+    SOURCE_SCHEMAS,
     TRANSACTION_REJECTS,
 )
 from tellerhouse.sources.landed import DAILY_INPUTS, landed_by, read_inputs, read_landed, rows_of_runs
@@ -94,11 +94,15 @@ def test_a_feed_that_lands_after_its_runs_extracts_is_still_loaded_and_screened(
 
 
 def test_a_warehouse_can_take_a_missing_expiry_for_never(spark, awkward, warehouse):
-    loader = Loader(warehouse, keep_null_expiry=True)
-    loader.load_inputs(read_inputs(spark, awkward, DAILY_INPUTS))
-    loader.load_report(DEFAULT_REPORT_TIME)
-    loader.finish()
-    assert_matches_definition(warehouse.read(FRAUD_REPORT), awkward, "fraud_report_null_expiry_valid")
+    first_extracts = landed_by(read_inputs(spark, awkward, SOURCE_SCHEMAS), RUNS[0])
+    daily.backfill(first_extracts, warehouse, keep_null_expiry=True)
+    report = queries.fraud_report(spark, awkward, warehouse)
+    assert_matches_definition(report, awkward, "fraud_report_null_expiry_valid")
+
+
+def test_the_meaning_of_a_missing_expiry_cannot_change_later(awkward_warehouse):
+    with pytest.raises(ValueError, match="past dates"):
+        Loader(awkward_warehouse, keep_null_expiry=True)
 
 
 def test_files_are_archived_only_once_their_load_is_complete(warehouse, tmp_path, monkeypatch):

@@ -57,6 +57,17 @@ def test_a_large_file_is_read_in_blocks_and_loses_only_its_header(spark, tmp_pat
     assert ids == bag((number,) for number in range(1, 3000))
 
 
+@pytest.mark.parametrize("names", [[], ["transact[1]*.txt"]])
+def test_sub_folders_are_not_read(spark, tmp_path, names):
+    archived = tmp_path / "transactions archive" / run_folder_name(RUN)
+    archived.mkdir(parents=True)
+    drop(spark, archived, {"transact_old.txt": "header\nold;;;;;;"})
+    folder = drop(spark, tmp_path, dict.fromkeys(names, "header\nnew;;;;;;"))
+    lines = read_transaction_files(folder).select("file_name", "transaction_id")
+    assert bag(lines) == bag((name, "new") for name in names)
+    assert decode_workbooks(folder, TERMINAL_SHEET).isEmpty()
+
+
 def test_all_kinds_of_text_cell(spark, tmp_path):
     strings = (
         '<si><t xml:space="preserve"> Юг\n</t></si>'

@@ -1,12 +1,13 @@
 """The warehouse's all-or-nothing loads, and scratch space."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
 
 from tellerhouse.session import run_together
-from tellerhouse.storage.scratch import materialize, scratch_scope
+from tellerhouse.storage.scratch import materialize, scratch_folder, scratch_scope
 from tellerhouse.storage.warehouse import HistoryTable, KeyedTable, Table
 from tests.support.frames import at, bag, frame
 
@@ -98,6 +99,12 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir", "") in path for path in stored.inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty=lambda _name: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
+
+
 def test_a_scope_frees_only_its_own_scratch_space(spark):
     outside = materialize(spark.range(1)).inputFiles()
     with scratch_scope(spark):
