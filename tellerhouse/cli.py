@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerhouse.catalog import all_queries
 from tellerhouse.plans.daily import backfill, daily_run
 from tellerhouse.plans.export import create_fact_table, export_transactions
+from tellerhouse.plans.loader import OutOfOrderExtract
 from tellerhouse.schemas import DIMENSIONS, FACT_BLACKLIST, FACT_TRANSACTIONS, FILE_LOG, SOURCE_SCHEMAS
 from tellerhouse.session import build_session, run_together
 from tellerhouse.sources.database import Database, read_source_table
@@ -39,7 +40,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tellerhouse").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
-    options.command(options)
+    try:
+        options.command(options)
+    except (FileNotFoundError, OutOfOrderExtract) as error:
+        raise SystemExit(str(error)) from error
 
 
 def _daily_run(options: Namespace) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import partial
@@ -38,6 +39,8 @@ from tellerhouse.session import run_together
 from tellerhouse.sources.landed import rows_of_runs, runs_of
 from tellerhouse.storage.warehouse import Table, Warehouse
 
+log = logging.getLogger(__name__)
+
 KEEP_NULL_EXPIRY = "keep_null_expiry"
 # Once the fact holds more deliveries than this, its ids are narrowed down before they meet a new one.
 MAX_DELIVERIES_TO_SHUFFLE = 7
@@ -173,6 +176,9 @@ class Loader:
             self.tables.replace(LOAD_MARKS, advance_watermarks(self.tables.read(LOAD_MARKS), self._proposed_marks))
         if self.tables.has_writes:
             self.tables.commit()
+            log.info("Load %d of %s is complete", self.tables.manifest.sequence, self.tables.warehouse.root)
+        else:
+            log.info("%s is already up to date", self.tables.warehouse.root)
 
     def _unseen_runs(self, table: Table, extracts: DataFrame) -> DataFrame:
         applied = self.tables.runs(table)

@@ -90,6 +90,8 @@ class DropFolder:
         self.run_ts = run_ts
         self.encoded_names = encoded_names
         self._files = FileSystem(spark, path)
+        if not self._files.exists(path):
+            raise FileNotFoundError(f"there is no drop folder at {path}")
 
     @cached_property
     def folders(self) -> dict[datetime, str]:

@@ -6,7 +6,7 @@ from tellerhouse.catalog import all_queries
 from tellerhouse.cli import main
 from tellerhouse.schemas import FRAUD_REPORT, SOURCE_SCHEMAS
 from tests.support.derby import memory_database
-from tests.support.frames import at, bag, frame
+from tests.support.frames import at, bag, frame, write_landed
 from tests.support.workbooks import workbook
 
 LONG_AGO, FAR = at("2020-01-01"), at("2030-01-01")
@@ -52,3 +52,6 @@ def test_mistakes_are_explained(spark, tmp_path):
         main(["query", "feed_quality", "--data", str(tmp_path), "--now", "2024-01-01"])
     with pytest.raises(SystemExit, match="no warehouse"):
         main(["compact", "--warehouse", str(tmp_path)])
+    sources = write_landed(tmp_path)
+    with pytest.raises(SystemExit, match="no drop folder"):
+        main(["daily-run", "--warehouse", f"{tmp_path}/dwh", "--drop-folder", f"{tmp_path}/typo", "--sources", sources])
