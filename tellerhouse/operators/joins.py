@@ -18,7 +18,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on equally named keys so that Spark can split a hot key of ``rows``.
 
-    Spark broadcasts ``table`` if its measured size allows. Otherwise adaptive execution spreads an
+    Spark broadcasts ``table`` if it is small enough. Otherwise adaptive execution spreads an
     oversized partition over several tasks, but only when both sides come straight from a shuffle
     and the next step does not rely on their partitioning. A table that was just grouped by the key
     would rule that out. Joining on the keys' hash as well gives the join shuffles of its own.

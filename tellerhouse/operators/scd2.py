@@ -8,6 +8,10 @@ The result is what applying the runs one by one gives:
 * After a run's rows, a key that the extract lacks gets a tombstone at the run's time, if its latest
   version is live and began before the run.
 * A version ends one second before the next starts. Both ends belong to it.
+
+Marks only rise, so a key's staged rows are in order of run and of change time at once. That makes
+them one timeline, which the merge passes four times: it compares each row with the one before, works
+out which runs delete the key, keeps the rows that start a version, and adds ends and tombstones.
 """
 
 from __future__ import annotations
@@ -82,7 +86,11 @@ def for_export(history: DataFrame) -> DataFrame:
 
 
 def _candidates(rows: DataFrame, dimension: Dimension, timeline: KeyOrder) -> DataFrame:
-    """Each key's opening version and the changes dated after it, compared with the row before."""
+    """Each key's opening version and the changes dated after it, compared with the row before.
+
+    The opening version is the stored open one, or else the first staged row. ``seen_in`` keeps the
+    runs whose extracts held the key, so the rows that only show that can go.
+    """
     totals = {
         "seen_in": "collect_set(run_ts)",
         "opening": "min(IF(change_ts IS NULL, NULL, struct(run_ts, change_ts, update_dt)))",

@@ -93,7 +93,11 @@ def record_delivery(loader: Loader, delivery: Delivery) -> None:
 
 
 def load_feeds(folder: DropFolder, warehouse: Warehouse, archive: str | None = None) -> None:
-    """Land both workbook feeds and append the folder's new transactions to the fact."""
+    """Land both workbook feeds and append the folder's new transactions to the fact.
+
+    This is the first half of the daily run on its own. To finish the day later, pass the two landing
+    tables and the extracts to :func:`tellerhouse.plans.daily.backfill`.
+    """
     loader = Loader(warehouse)
     if runs := loader.claim(FILE_LOG, folder.folders):
         delivery = Delivery.read(folder, runs)

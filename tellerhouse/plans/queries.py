@@ -203,7 +203,8 @@ def fraud_report_since_mark(
 ) -> DataFrame:
     """Append only events after the report mark, and give those. Late transactions are missed this way.
 
-    The mark is the later of the warehouse's own and the one in ``load_marks``.
+    The mark is the later of the warehouse's own and the one in ``load_marks``. This replaces the
+    screening of the daily run; on one warehouse, the two would report the same events twice.
     """
     tables = Tables(spark, folder)
     inherited = read_landed(spark, folder, "load_marks")

@@ -80,7 +80,7 @@ def _extracts(random, keys, attributes, runs):
 def _transactions(random):
     pick, rows = random.choice, []
     for burst in range(250):
-        card = pick([*_CARDS, *_CARDS[:1] * 25, "0000 0000", "  ", None])
+        card = pick([*_CARDS, *_CARDS[:1] * 25, "0000\u00a00000", "  ", None])
         time = pick([*RUNS * 6, datetime(2024, 1, 2), _IN_DAYLIGHT_SAVING_GAP])
         time -= timedelta(hours=pick([0, 1, 9, 16, 24]))
         for step in range(6):
@@ -130,7 +130,7 @@ def _drop_files(transactions, terminals, listings):
     for run in RUNS[1:4]:
         lines = [line([field or "" for field in row[:-1]]) for row in transactions if row[-1] == run]
         files += [
-            ("transactions_1.txt", run, "\r\n".join(["﻿header", *lines[::2], "", "too;short"]).encode()),
+            ("transactions_1.txt", run, "\r\n".join(["\ufeffheader", *lines[::2], "", "too;short"]).encode()),
             ("transactions 2+ж%41.xlsx", run, "\n".join(["", *lines[1::2], ""]).encode()),
             ("terminals.xlsx", run, workbook("terminals", [row[:-1] for row in terminals if row[-1] == run])),
             ("passports.xlsx", run, workbook("blacklist", [row[:-1] for row in listings if row[-1] == run])),

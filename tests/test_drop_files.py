@@ -30,7 +30,7 @@ def drop(spark, folder, files):
 
 
 def test_lines_are_split_by_position_and_left_untouched(spark, tmp_path):
-    text = '﻿a;b;c;d;e;f;g\r\n007; x ;1,50;;nan;"p;""q""";""\r\n\r\na;b;c;d;e;f;g\nб\rв;2;3;4;5;6;7'
+    text = '\ufeffa;b;c;d;e;f;g\r\n007; x ;1,50;;nan;"p;""q""";""\r\n\r\na;b;c;d;e;f;g\nб\rв;2;3;4;5;6;7'
     lines = read_transaction_files(drop(spark, tmp_path, {"transact ж+%20.xlsx": text, "Transact.txt": text}))
     assert bag(lines.select(*TRANSACTION_FIELDS)) == bag(
         [("007", " x ", "1,50", None, "nan", 'p;"q"', None), tuple("abcdefg"), ("б\rв", *"234567")]

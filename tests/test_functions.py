@@ -29,7 +29,7 @@ def test_text_is_cut_by_code_point_and_empty_text_is_null(spark):
 
 
 def test_only_plain_spaces_leave_a_card_number(spark):
-    assert_maps(spark, strip_card_spaces, {" 0000 0001  42": "0000000142", "00 01": "00 01", "  ": ""})
+    assert_maps(spark, strip_card_spaces, {" 0000 0001  42": "0000000142", "00\u00a001": "00\u00a001", "  ": ""})
 
 
 def test_card_groups_need_a_space_after_the_first(spark):

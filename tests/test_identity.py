@@ -37,8 +37,8 @@ def test_components_of_a_long_chain_and_a_crowd(spark):
 def test_nearest_sources_inside_tasks_and_across_the_cluster(spark, max_per_task):
     random = Random(8)
     tangle = {(f"n{random.randrange(60):02}", f"v{random.randrange(45)}") for _ in range(110)}
-    memberships = [*tangle, *chain_of(["z", "y", "x", "😀", "￿"])]
-    sources = ["n01", "n02", "n03", "n04", "z", "￿", "unlinked"]
+    memberships = [*tangle, *chain_of(["z", "y", "x", "😀", "\uffff"])]
+    sources = ["n01", "n02", "n03", "n04", "z", "\uffff", "unlinked"]
     best = {}
     for source in sources:
         for node, hops in distances_from(source, memberships).items():

@@ -68,6 +68,22 @@ def test_a_hot_key_is_noticed_and_spread_over_tasks(spark, many_small_tasks):
     assert max(loads) < 10_000
 
 
+def test_a_split_scan_survives_the_loss_of_shuffle_output(spark, many_small_tasks, sequences):
+    context = spark.sparkContext._jsc.sc()
+    first_shuffle = context.newShuffleId()
+    order = KeyOrder("key", ["step"], split=True)
+    scanned = order.with_neighbours(frame(spark, SEQUENCE_SCHEMA, sequences), ["step"], {"previous": -1})
+    undisturbed = bag(scanned)
+
+    # Forget one task's output of every shuffle, as if its executor had been lost.
+    tracker, executor = context.env().mapOutputTracker(), context.env().blockManager().blockManagerId()
+    shuffles = [shuffle for shuffle in range(first_shuffle, context.newShuffleId()) if tracker.containsShuffle(shuffle)]
+    for shuffle in shuffles:
+        tracker.unregisterMapOutput(shuffle, 0, executor)
+    assert len(shuffles) == 3
+    assert bag(scanned) == undisturbed
+
+
 def test_a_lookup_in_a_freshly_grouped_table_can_split_a_hot_key(spark):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS payload")
     table = spark.range(60_000).groupBy(F.expr("id div 2 * 2 AS key")).count()
