@@ -119,7 +119,8 @@ def _occurrences(patterns: DataFrame, texts: DataFrame) -> DataFrame:
             for width in range(1, PATTERN_TOKENS + 1):
                 phrases = window_hashes(hashes, width)[tokens.window_starts(width)]
                 wanted = phrases[flagged[(phrases >> (64 - _FILTER_BITS)).view(np.int64)]]
-                yield pa.record_batch(np.unique(wanted.view(np.int64), return_counts=True), ["pattern", "count"])
+                distinct, counts = np.unique(wanted.view(np.int64), return_counts=True)
+                yield pa.record_batch({"pattern": distinct, "count": counts})
 
     counts = texts.select("text").mapInArrow(count, "pattern bigint, count bigint")
     return counts.groupBy("pattern").agg(F.sum("count").alias("occurrences"))
