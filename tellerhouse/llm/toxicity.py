@@ -11,9 +11,11 @@ therefore not be diluted by harmless text around it.
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,13 +34,16 @@ MAX_UNLABELLED_DOCS = 12_000
 MAX_TRAINING_BYTES = 48 << 20
 MAX_CUES = 20_000
 # A cue must be this significantly more common in toxic texts, as a G statistic.
-MIN_EVIDENCE = 12.0
+MIN_EVIDENCE = 9.0
 TRAINING_STEPS = 300
+# A unit of weight on the weakest cue costs as much as missing this many confirmed texts. Evidence lowers the price.
+WEIGHT_PRICE = 0.2
+# A floor for texts without a cue keeps a single cue able to decide.
+LOWEST_LOGIT = -4.0
 
 # A cue is the first so many characters of a word and a space, so the longest are whole words.
 CUE_LENGTHS = (4, 5, 6, 7, 40)
 
-_DECAY = 2e-6
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _TYPOGRAPHIC_MARKS = "«»‘’‚“”„–—…¡¿"
 
@@ -89,33 +94,45 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def train(positives: pa.Array, unlabelled: pa.Array, prior: float, steps: int = TRAINING_STEPS) -> ToxicityModel:
-    """Minimise the non-negative positive-unlabelled risk under the logistic loss."""
-    prior = min(max(prior, 1e-6), 1 - 1e-6)
-    bias = np.array([np.log(prior / (1 - prior))])
-    if not (len(positives) and len(unlabelled)):
-        return ToxicityModel(pa.array([], pa.string()), np.zeros(0), bias.item())
-    cues = _choose_cues(positives, unlabelled, prior)
+    """Minimise the non-negative positive-unlabelled risk, plus a price on each weight. Copies of a text count once."""
+    positives, unlabelled = positives.unique(), unlabelled.unique()
+    cues, evidence = _choose_cues(positives, unlabelled, prior)
+    if not len(cues):
+        share = min(max(prior, 1e-6), 1 - 1e-6)
+        return ToxicityModel(cues, np.zeros(0), math.log(share / (1 - share)))
+
     toxic, mixed = _Examples.of(positives, cues), _Examples.of(unlabelled, cues)
-    weights = np.zeros(len(cues))
-    optimiser = Adam([weights, bias], rate=0.2, steps=steps)
+    # At the start any one cue decides. Training weakens those that raise false alarms or add nothing.
+    weights, bias = np.full(len(cues), -1.5 * LOWEST_LOGIT), np.array([LOWEST_LOGIT])
+    price = WEIGHT_PRICE * prior / len(positives) * np.exp((MIN_EVIDENCE - evidence) / 4)
+    # Chance alone can take the estimate of false alarms about this far below zero.
+    tolerance = 2 * math.sqrt(prior / len(unlabelled) + prior**2 / len(positives))
+    optimiser = Adam([weights, bias], rate=0.1, steps=steps)
     for _ in range(steps):
-        _, toxic_slopes, mixed_slopes = non_negative_risk(toxic.logits(weights, bias), mixed.logits(weights, bias), prior)
-        per_cue = toxic.per_cue(toxic_slopes, len(cues)) + mixed.per_cue(mixed_slopes, len(cues))
-        optimiser.descend([per_cue + _DECAY * weights, toxic_slopes.sum() + mixed_slopes.sum()])
+        risk = non_negative_risk(toxic.logits(weights, bias), mixed.logits(weights, bias), prior, tolerance)
+        per_cue = toxic.per_cue(risk.toxic_slopes) + mixed.per_cue(risk.mixed_slopes)
+        optimiser.descend([per_cue + price, risk.toxic_slopes.sum() + risk.mixed_slopes.sum()])
         np.maximum(weights, 0, out=weights)
+        np.maximum(bias, LOWEST_LOGIT, out=bias)
     return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], bias.item())
 
 
-def non_negative_risk(toxic: np.ndarray, mixed: np.ndarray, prior: float) -> tuple[float, np.ndarray, np.ndarray]:
-    """The risk of the logits of toxic and of unlabelled examples, and the slopes along which to move them.
+class Risk(NamedTuple):
+    """An estimate of the error rate, and the slope along which to move the logit of each example."""
 
-    While the estimated risk on clean text is negative, the slopes only raise it again.
-    """
-    toxic_risk = prior * np.logaddexp(0, -toxic).mean()
-    clean_risk = np.logaddexp(0, mixed).mean() - prior * np.logaddexp(0, toxic).mean()
-    if clean_risk < 0:
-        return toxic_risk, prior * sigmoid(toxic) / len(toxic), -sigmoid(mixed) / len(mixed)
-    return toxic_risk + clean_risk, np.full(len(toxic), -prior / len(toxic)), sigmoid(mixed) / len(mixed)
+    value: float
+    toxic_slopes: np.ndarray
+    mixed_slopes: np.ndarray
+
+
+def non_negative_risk(toxic_logits: np.ndarray, mixed_logits: np.ndarray, prior: float, tolerance: float = 0) -> Risk:
+    """The risk under the sigmoid loss. While false alarms are estimated below ``-tolerance``, the slopes raise them."""
+    toxic, mixed = sigmoid(toxic_logits), sigmoid(mixed_logits)
+    misses, false_alarms = prior * (1 - toxic.mean()), mixed.mean() - prior * toxic.mean()
+    toxic_slopes, mixed_slopes = prior * toxic * (1 - toxic) / len(toxic), mixed * (1 - mixed) / len(mixed)
+    if false_alarms < -tolerance:
+        return Risk(misses, toxic_slopes, -mixed_slopes)
+    return Risk(misses + max(false_alarms, 0), -2 * toxic_slopes, mixed_slopes)
 
 
 @dataclass(frozen=True)
@@ -125,18 +142,19 @@ class _Examples:
     text: np.ndarray
     cue: np.ndarray
     texts: int
+    cues: int
 
     @classmethod
     def of(cls, texts: pa.Array, cues: pa.Array) -> _Examples:
         found = [(part.offset - texts.offset, *_find_cues(_words(part), cues)) for part in slices(texts)]
         text = np.concatenate([first + text for first, text, _ in found])
-        return cls(text, np.concatenate([cue for _, _, cue in found]), len(texts))
+        return cls(text, np.concatenate([cue for _, _, cue in found]), len(texts), len(cues))
 
     def logits(self, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
         return bias + np.bincount(self.text, weights[self.cue], self.texts)
 
-    def per_cue(self, per_text: np.ndarray, cues: int) -> np.ndarray:
-        return np.bincount(self.cue, per_text[self.text], cues)
+    def per_cue(self, per_text: np.ndarray) -> np.ndarray:
+        return np.bincount(self.cue, per_text[self.text], self.cues)
 
 
 def _words(texts: pa.Array) -> Words:
@@ -161,19 +179,24 @@ def _find_cues(words: Words, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _choose_cues(positives: pa.Array, unlabelled: pa.Array, prior: float) -> pa.Array:
-    """The word beginnings with the best evidence that most texts containing them are toxic."""
+def _choose_cues(positives: pa.Array, unlabelled: pa.Array, prior: float) -> tuple[pa.Array, np.ndarray]:
+    """The word beginnings with the best evidence that most texts containing them are toxic, and that evidence."""
+    if not (len(positives) and len(unlabelled)):
+        return positives[:0], np.zeros(0)
     beginnings = [part.unique() for texts in slices(positives) for part in _beginnings(_words(texts).vocabulary)]
     candidates = pa.concat_arrays(beginnings).unique()
     in_toxic = np.bincount(_Examples.of(positives, candidates).cue, minlength=len(candidates))
     candidates, in_toxic = candidates.filter(in_toxic > 2), in_toxic[in_toxic > 2]
-    in_mixed = sum(np.bincount(_find_cues(_words(part), candidates)[1], None, len(in_toxic)) for part in slices(unlabelled))
+    found = (_find_cues(_words(texts), candidates)[1] for texts in slices(unlabelled))
+    in_mixed = sum(np.bincount(cue, minlength=len(candidates)) for cue in found)
 
     toxic_rate, mixed_rate = in_toxic / len(positives), in_mixed / len(unlabelled)
     pooled_rate = (in_toxic + in_mixed) / (len(positives) + len(unlabelled))
-    evidence = 2 * (len(positives) * _divergence(toxic_rate, pooled_rate) + len(unlabelled) * _divergence(mixed_rate, pooled_rate))
+    evidence = 2 * len(positives) * _divergence(toxic_rate, pooled_rate)
+    evidence += 2 * len(unlabelled) * _divergence(mixed_rate, pooled_rate)
     telling = np.flatnonzero((evidence >= MIN_EVIDENCE) & (prior * toxic_rate > (1 + prior) / 2 * mixed_rate))
-    return candidates.take(telling[np.argsort(-evidence[telling], kind="stable")[:MAX_CUES]])
+    best = telling[np.argsort(-evidence[telling], kind="stable")[:MAX_CUES]]
+    return candidates.take(best), evidence[best]
 
 
 def _divergence(rate: np.ndarray, expected: np.ndarray) -> np.ndarray:
