@@ -28,7 +28,7 @@ WINDOW_BYTES = 128
 EMBEDDING_SIZE = 8
 FILTER_WIDTHS = (2, 3, 4)
 FILTERS_PER_WIDTH = 16
-TRAINING_STEPS = 400
+TRAINING_STEPS = 1000
 # So many windows at a time keep the activations in the processor's cache.
 BATCH_WINDOWS = 48
 

@@ -40,9 +40,9 @@ STARTING_WEIGHTS = {
     "is_repeated_line": -2.0,
     "symbol_share": -30.0,
     "capital_share": -6.0,
-    "digit_share": -4.0,
+    "digit_share": -2.0,
     "exclamation_share": -10.0,
-    "letterless_word_share": -5.0,
+    "separator_word_share": -5.0,
     "stuttered_word_share": -10.0,
 }
 STARTING_MODEL = ChainCrf(np.array(list(STARTING_WEIGHTS.values())), np.array([[0.5, -0.5], [-0.5, 0.5]]))
@@ -54,6 +54,14 @@ _SEQUENCE_LINES, _RUN_LINES = 16, 8
 # Roughly the number of lines' worth of evidence that it takes to move a starting weight.
 _INERTIA = 2.0
 
+_SYMBOLS = byte_set(SYMBOLS.encode())
+_CAPITALS = byte_set(string.ascii_uppercase.encode())
+_DIGITS = byte_set(string.digits.encode())
+_EXCLAMATION = byte_set(b"!")
+_SENTENCE_ENDS = byte_set(b'.?"')
+# Beyond ASCII, a character counts by its first byte. C2 and E2 begin mostly punctuation and signs.
+_ALPHANUMERIC = byte_set((string.ascii_letters + string.digits).encode() + bytes({*range(0xC3, 0x100)} - {0xE2}))
+
 
 def fit_line_model(
     docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS, max_bytes: int = MAX_TRAINING_BYTES
@@ -147,19 +155,18 @@ class _Lines:
             return np.add.reduceat(per_word.astype(np.int32)[words.ids], bounds[:-1], dtype=np.int32)
 
         characters = in_line(pc.utf8_length(words.vocabulary).to_numpy())
-        symbols = in_line(in_word(byte_set(SYMBOLS.encode())))
-        letters = in_word(byte_set(string.ascii_letters.encode() + bytes(range(0xC3, 0x100))))
+        symbols = in_line(in_word(_SYMBOLS))
         is_repeated = pd.Series(owners(offsets) << 32 | lines.dictionary_encode().indices.to_numpy()).duplicated()
         features = {
             "constant": np.ones(len(lines)),
             "log_characters": np.log(np.minimum(characters, 200)),
-            "ends_sentence": byte_set(b".?\"")[spelling[spans[words.ids[bounds[1:] - 1] + 1] - 1]],
+            "ends_sentence": _SENTENCE_ENDS[spelling[spans[words.ids[bounds[1:] - 1] + 1] - 1]],
             "is_repeated_line": is_repeated,
             "symbol_share": symbols / characters,
-            "capital_share": in_line(np.maximum(in_word(byte_set(string.ascii_uppercase.encode())) - 1, 0)) / characters,
-            "digit_share": in_line(in_word(byte_set(string.digits.encode()))) / characters,
-            "exclamation_share": in_line(in_word(byte_set(b"!"))) / characters,
-            "letterless_word_share": in_line(letters == 0) / n_words,
+            "capital_share": in_line(np.maximum(in_word(_CAPITALS) - 1, 0)) / characters,
+            "digit_share": in_line(in_word(_DIGITS)) / characters,
+            "exclamation_share": in_line(in_word(_EXCLAMATION)) / characters,
+            "separator_word_share": in_line(in_word(_ALPHANUMERIC) == 0) / n_words,
             "stuttered_word_share": _stutters(words.ids, bounds) / n_words,
         }
         counts = {
