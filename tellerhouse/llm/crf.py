@@ -55,10 +55,9 @@ class ChainCrf:
         seen_pairs = np.bincount((2 * labels[:, :-1] + labels[:, 1:]).ravel(), minlength=4).reshape(2, 2)
         for _ in range(steps):
             singles, pairs = model.marginals(features)
-            optimiser.descend(
-                [
-                    np.einsum("st,stf->f", singles[..., 1] - labels, features) + inertia * (model.weights - self.weights),
-                    pairs.sum(axis=(0, 1)) - seen_pairs + inertia * (model.transitions - self.transitions),
-                ]
-            )
+            weights = np.einsum("st,stf->f", singles[..., 1] - labels, features)
+            transitions = pairs.sum(axis=(0, 1)) - seen_pairs
+            weights += inertia * (model.weights - self.weights)
+            transitions += inertia * (model.transitions - self.transitions)
+            optimiser.descend([weights, transitions])
         return model

@@ -15,7 +15,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tellerhouse.llm.arrays import byte_set, offsets_of, owners, row_sums, scramble, unpack
 from tellerhouse.llm.batches import derive, slices, spare_name, whole_text

@@ -38,11 +38,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
     found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
     base = F.filter("spans", lambda span: span.is_base)
-    counts = [F.expr(f"bigint(size(filter(spans, s -> s.is_base AND s.kind = '{kind}'))) n_{kind}") for kind in BASE_KINDS]
     digest = F.sha2(listed(base), 256).alias("base_sha256")
-    return found.select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(counted, BASE_KINDS), digest, listed(F.col("spans")).alias("spans"))
 
 
 def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +66,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of BPE tokens, and digests of their ids and of the text that they decode to."""
     coded = bpe.round_trip(read_table(spark, folder, "documents"), tokenizer_path(WORD_TOKENIZER))
-    return coded.selectExpr("doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+    digests = [F.sha2(column, 256).alias(f"{column}_sha256") for column in ("ids", "decoded")]
+    return coded.select("doc_id", "n_tokens", *digests)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

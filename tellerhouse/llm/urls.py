@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -69,7 +70,7 @@ def filter_urls(
     urls = materialize(parts.withColumn("serial", F.monotonically_increasing_id()), "urls")
 
     tokens = materialize(_tokens(urls, _unigrams(urls, [*unwanted, *HARMLESS_WORDS])), "tokens")
-    weights, prior = _naive_bayes(tokens, unwanted, judged_hosts)
+    weights, prior = _naive_bayes(materialize(_token_counts(tokens, unwanted, judged_hosts), "token-counts"))
     # Decimals add up to the same sum in any order.
     evidence = lookup(tokens, weights, "token").groupBy("serial").agg(F.expr("sum(weight::decimal(18, 9)) AS evidence"))
     score = F.coalesce(0.5 + 0.5 * F.tanh((prior + F.col("evidence")) / 2), F.lit(0.0))
@@ -119,27 +120,35 @@ def _tokens(urls: DataFrame, unigrams: DataFrame) -> DataFrame:
     return segmented.selectExpr("serial", "host", "in_host", "explode(words) AS token")
 
 
-def _naive_bayes(tokens: DataFrame, unwanted: Sequence[str], judged_hosts: DataFrame | None) -> tuple[DataFrame, Column]:
-    """Each ``token`` with its ``weight``, the log ratio of its probabilities in the two classes, and the prior log odds."""
+def _token_counts(tokens: DataFrame, unwanted: Sequence[str], judged_hosts: DataFrame | None) -> DataFrame:
+    """Per token, the ``bad`` and the ``good`` examples that have it. The empty token counts all examples.
+
+    Each host is an example, and so is each unwanted word on its own.
+    """
     announced = F.col("in_host") & F.col("token").isin(list(unwanted))
     uses = tokens.groupBy("host", "token").agg(F.bool_or(announced).alias("announced"))
     hosts = uses.groupBy("host").agg(F.bool_or("announced").alias("blocked"))
     if judged_hosts is not None:
         rulings = judged_hosts.groupBy("host").agg(F.bool_or(F.col("verdict") == BLOCK).alias("ruling"))
         hosts = hosts.join(rulings, "host", "left").selectExpr("host", "coalesce(ruling, blocked) AS blocked")
-
-    # Each unwanted word is also an example of its own. The empty token stands for an example as a whole.
-    listed = _word_rows(tokens, unwanted).selectExpr("explode(array(word, '')) AS token", "true AS blocked")
-    examples = listed.union(lookup(uses, hosts, "host").select("token", "blocked")).union(hosts.selectExpr("''", "blocked"))
-    by_token = examples.groupBy("token").agg(F.expr("count_if(blocked) AS bad"), F.expr("count_if(NOT blocked) AS good"))
-    counts = materialize(by_token, "token-counts")
+    return (
+        _word_rows(tokens, unwanted)
+        .selectExpr("explode(array(word, '')) AS token", "true AS blocked")
+        .union(lookup(uses, hosts, "host").select("token", "blocked"))
+        .union(hosts.selectExpr("'' AS token", "blocked"))
+        .groupBy("token")
+        .agg(F.expr("count_if(blocked) AS bad"), F.expr("count_if(NOT blocked) AS good"))
+    )
+
+
+def _naive_bayes(counts: DataFrame) -> tuple[DataFrame, float]:
+    """Each ``token`` with its ``weight``, the log ratio of its chances in the two classes; and the prior log odds."""
     sums = [f"coalesce(sum(IF(token {test} '', {side}, 0)), 0) + 1" for test in ("=", "!=") for side in ("bad", "good")]
-    bad_hosts, good_hosts, bad_tokens, good_tokens = counts.selectExpr(*sums).first()
-
+    bad_examples, good_examples, bad_tokens, good_tokens = counts.selectExpr(*sums).first()
     pooled = SMOOTHING * (F.col("bad") + F.col("good")) / (bad_tokens + good_tokens)
     if_bad = (1 - SMOOTHING) * F.col("bad") / bad_tokens + pooled
     if_good = (1 - SMOOTHING) * F.col("good") / good_tokens + pooled
-    return counts.select("token", F.log(if_bad / if_good).alias("weight")), F.log(F.lit(bad_hosts / good_hosts))
+    return counts.select("token", F.log(if_bad / if_good).alias("weight")), math.log(bad_examples / good_examples)
 
 
 def _word_rows(like: DataFrame, words: Sequence[str]) -> DataFrame:

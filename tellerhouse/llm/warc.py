@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tellerhouse.llm.batches import slice_bounds
 from tellerhouse.llm.warc_format import REVISIT_PROFILE, DamagedArchive, digest_field, read_chunks, write_record
 from tellerhouse.operators.joins import lookup
 from tellerhouse.storage.files import FileSystem
@@ -41,6 +42,7 @@ CHUNK_SCHEMA = (
 
 _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 1024
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -138,7 +140,8 @@ def _page_chunks(pages: DataFrame, chunk_bytes: int, min_revisit_bytes: int) ->
 
 
 def _write_archive(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for start in range(0, len(batch), 64) for row in batch[start : start + 64].to_pylist())
+    parts = (batch[rows] for batch in batches for rows in slice_bounds(batch["data"]))
+    rows = (row for part in parts for row in part.to_pylist())
     if (first := next(rows, None)) is None:
         return
     system, base = _locate(folder)
@@ -165,7 +168,7 @@ def _write_page(stream: pa.NativeFile, date: str, chunks: Iterator[dict]) -> Non
         "Page-ID": page["page_id"],
         "Content-Type": "application/http; msgtype=response",
     }
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page['size']}\r\n\r\n".encode()
+    head = _HTTP_HEAD % page["size"]
     block = chain([head, page["data"]], map(itemgetter("data"), chunks))
     write_record(stream, fields, block, len(head) + (0 if is_revisit else page["size"]))
 

@@ -41,8 +41,9 @@ def write_record(stream: BinaryIO, fields: Mapping[str, object], block: Iterable
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     if any("\r" in line or "\n" in line for line in lines):
         raise ValueError("a WARC field cannot hold a line break")
+    header = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {block_bytes}", "", ""])
     compressor = zlib.compressobj(_FASTEST, wbits=_GZIP)
-    stream.write(compressor.compress("\r\n".join(["WARC/1.1", *lines, f"Content-Length: {block_bytes}\r\n\r\n"]).encode()))
+    stream.write(compressor.compress(header.encode()))
     for part in block:
         block_bytes -= len(part)
         stream.write(compressor.compress(part))
@@ -63,7 +64,8 @@ def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
 def _record_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
     header = _read_head(stream, MAX_HEADER_BYTES).decode(errors="replace")
     lines = header.replace("\r\n ", " ").replace("\r\n\t", " ").split("\n")
-    fields = {name.lower(): value.strip(" \t\r") for name, colon, value in (line.partition(":") for line in lines) if colon}
+    pairs = (line.split(":", 1) for line in lines if ":" in line)
+    fields = {name.lower(): value.strip(" \t\r") for name, value in pairs}
     if not fields.get("content-length", "").isdecimal():
         raise DamagedArchive(f"record {fields.get('warc-record-id')} has no length")
     block_bytes = int(fields["content-length"])

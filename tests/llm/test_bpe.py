@@ -104,7 +104,8 @@ def test_decoding_null_unknown_and_incomplete_ids(spark, name):
 
 
 def test_repeated_rows_missing_ids_and_empty_tables(spark):
-    docs, path = frame(spark, "doc_id int, text string", [(1, "a"), (1, "a"), (None, "a")]), tokenizer_path(TOKENIZERS[0])
+    docs = frame(spark, "doc_id int, text string", [(1, "a"), (1, "a"), (None, "a")])
+    path = tokenizer_path(TOKENIZERS[0])
     assert bag(bpe.encode(docs, path).select("doc_id", "n_tokens")) == {(1, 1): 2, (None, 1): 1}
     assert bpe.round_trip(documents(spark, []), path).collect() == []
 
@@ -122,4 +123,5 @@ def test_the_query_equals_the_library(spark, small_sample):
         ids, count, decoded = by_library(queries.WORD_TOKENIZER, row["text"])
         return row["doc_id"], count, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
 
-    assert bag(queries.token_round_trip(spark, small_sample)) == bag(map(expected, table_rows(small_sample, "documents")))
+    rows = table_rows(small_sample, "documents")
+    assert bag(queries.token_round_trip(spark, small_sample)) == bag(map(expected, rows))

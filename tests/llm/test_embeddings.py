@@ -86,4 +86,5 @@ def test_a_forest_for_a_billion_vectors_keeps_its_recall():
 def test_the_query_equals_brute_force(spark, small_sample):
     rows = sorted(table_rows(small_sample, "embeddings"), key=lambda row: row["vec_id"])
     found = by_id(queries.embedding_components(spark, small_sample), "vec_id")
-    assert [(row.component_id, row.n_links) for row in found] == brute_force(np.array([row["embedding"] for row in rows]))
+    vectors = np.array([row["embedding"] for row in rows])
+    assert [(row.component_id, row.n_links) for row in found] == brute_force(vectors)

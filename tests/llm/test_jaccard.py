@@ -99,7 +99,8 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_query_matches_its_sql(spark, small_sample):
     connection = duckdb.connect()
     connection.read_parquet(f"{small_sample}/documents.parquet").create_view("documents")
-    assert bag(queries.jaccard_components(spark, small_sample)) == bag(connection.sql(JACCARD_COMPONENTS_SQL).fetchall())
+    expected = connection.sql(JACCARD_COMPONENTS_SQL).fetchall()
+    assert bag(queries.jaccard_components(spark, small_sample)) == bag(expected)
 
 
 @settings(deadline=None)

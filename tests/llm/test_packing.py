@@ -101,7 +101,8 @@ def test_a_piece_that_fits_nowhere_is_refused():
 def test_the_query_packs_the_sample_nearly_without_waste(spark, small_sample, path):
     texts = [(row["doc_id"], row["text"]) for row in table_rows(small_sample, "documents")]
     rows = queries.packed_pieces(spark, small_sample).collect()
-    assert bag(row[:5] for row in rows) == bag((*row[:4], zlib.crc32(row[4])) for row in expected_pieces(path, texts, 2048))
+    expected = [(*place, zlib.crc32(ids)) for *place, ids in expected_pieces(path, texts, 2048)]
+    assert bag(row[:5] for row in rows) == bag(expected)
     loads = gapless_loads((row.sequence_id, row.offset, row.length) for row in rows)
     assert max(loads) <= 2048
     assert len(loads) <= math.ceil(sum(loads) / 2048) + 1

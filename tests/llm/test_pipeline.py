@@ -43,11 +43,17 @@ def test_every_decision_takes_effect(spark, tmp_path):
         assert kept.dtypes == original.dtypes
         dropped.append({names[row.doc_id] for row in docs.join(kept, "doc_id", "left_anti").collect()})
         docs = kept
-    assert dropped == [{"is null", "is too short", "is boilerplate"}, {"has no letter"}, {"is a copy", "is a near copy"}, set()]
+    assert dropped == [
+        {"is null", "is too short", "is boilerplate"},
+        {"has no letter"},
+        {"is a copy", "is a near copy"},
+        set(),
+    ]
     assert docs.where("n_chars = length(text)").count() == 3
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder).orderBy("doc_id", "piece").collect()
-    ids = [np.frombuffer(b"".join(row.ids for row in pieces if row.doc_id == doc), "<u4")[:-1].tolist() for doc in range(3)]
+    joined = [b"".join(row.ids for row in pieces if row.doc_id == doc) for doc in range(3)]
+    ids = [np.frombuffer(doc, "<u4")[:-1].tolist() for doc in joined]
     expected = [text.replace("someone@example.com", "[EMAIL]") for text in list(TEXTS.values())[:3]]
     assert Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER)).decode_batch(ids) == expected
 

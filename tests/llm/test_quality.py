@@ -75,7 +75,8 @@ def test_labels_teach_what_the_starting_model_does_not_know(spark):
     docs = documents(spark, articles + [price_list(seed) for seed in range(60)])
     labels = frame(spark, "doc_id bigint, quality int", [(doc, int(doc < 60)) for doc in range(0, 120, 2)])
     assert quality.keep_good(docs).count() == 120
-    assert [row.doc_id for row in by_id(quality.keep_good(docs, quality.fit_line_model(docs, labels)))] == list(range(60))
+    kept = quality.keep_good(docs, quality.fit_line_model(docs, labels))
+    assert [row.doc_id for row in by_id(kept)] == list(range(60))
 
 
 def test_held_out_documents_are_judged_as_their_labels_say(spark, sample):
@@ -103,4 +104,5 @@ def test_filtering_keeps_repeated_rows_and_their_columns(spark):
 
 def test_the_query_counts_the_whole_sample(spark, small_sample):
     rows = sorted(table_rows(small_sample, "documents"), key=lambda row: row["doc_id"])
-    assert counts_of(by_id(queries.quality_verdicts(spark, small_sample))) == [defined_counts(row["text"]) for row in rows]
+    judged = by_id(queries.quality_verdicts(spark, small_sample))
+    assert counts_of(judged) == [defined_counts(row["text"]) for row in rows]

@@ -44,8 +44,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 def test_tied_rules_repeated_rows_and_missing_ids(spark):
     rules = [Rule("allow", "a.org", "/"), Rule("block", "a.org", "/"), Rule("allow", "org", "/x/")]
-    rows = frame(spark, SCHEMA, [(1, "ftp://a.org/x/", None), (1, "ftp://a.org/x/", ""), (None, "ftp://b.org/x/", None)])
-    judged = filter_urls(rows, rules).select("page_id", "rule", "verdict")
+    rows = [(1, "ftp://a.org/x/", None), (1, "ftp://a.org/x/", ""), (None, "ftp://b.org/x/", None)]
+    judged = filter_urls(frame(spark, SCHEMA, rows), rules).select("page_id", "rule", "verdict")
     assert bag(judged) == {(1, "a.org/", "block"): 2, (None, "org/x/", "allow"): 1}
 
 
@@ -60,7 +60,8 @@ def test_run_together_names_are_split_and_their_company_is_learned(spark):
 
 
 def test_judged_hosts_override_the_word_list(spark):
-    rulings = frame(spark, "host string, verdict string", [("zorp.example", "block"), ("adult-learning.example", "allow")])
+    verdicts = {"zorp.example": "block", "adult-learning.example": "allow"}
+    rulings = frame(spark, "host string, verdict string", verdicts.items())
     urls = pages(spark, ["http://zorp.example/", "http://adult-learning.example/", "http://river.example/"])
     judged = by_id(filter_urls(urls, judged_hosts=rulings), "page_id")
     assert [row.verdict for row in judged] == ["block", "allow", "allow"]

@@ -43,7 +43,8 @@ def test_chunks_restore_every_payload_and_carry_running_digests(spark, tmp_path)
     for chunk in chunks:
         assert len(restored[chunk.page_id]) == 100 * chunk.chunk_no
         restored[chunk.page_id] += chunk.data
-        assert (chunk.running_bytes, chunk.running_sha1) == (len(restored[chunk.page_id]), sha1(restored[chunk.page_id]))
+        assert chunk.running_bytes == len(restored[chunk.page_id])
+        assert chunk.running_sha1 == sha1(restored[chunk.page_id])
         assert chunk.is_last == (restored[chunk.page_id] == (texts[chunk.page_id] or "").encode())
     assert [payload.decode() for payload in restored.values()] == [text or "" for text in texts]
     assert len({chunk.record_id for chunk in chunks}) == len(texts)
@@ -83,7 +84,7 @@ def test_foreign_archives_are_read_and_leftovers_of_lost_tasks_are_not(spark, tm
     assert bag(chunks) == bag([("<urn:a>", "resource", b"one"), ("<urn:a>", "resource", b"two")])
 
 
-@pytest.mark.parametrize("content", [b"junk\r\n", record(b"payload")[:-8], record(b"payload", b"other"), b"WARC/1.1\r\n"])
+@pytest.mark.parametrize("content", [b"junk\r\n", record(b"whole")[:-6], record(b"one", b"other"), b"WARC/1.1\r\n"])
 def test_damage_is_noticed(content):
     with pytest.raises(DamagedArchive):
         list(read_chunks(io.BytesIO(content), 4))
