@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from statistics import NormalDist
 
 import numpy as np
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tellerhouse.llm.arrays import offsets_of, scramble
 from tellerhouse.llm.batches import derive
-from tellerhouse.llm.linkage import collapse_copies, compare_in_tiles, with_components
+from tellerhouse.llm.linkage import collapse_copies, find_links, with_components
 from tellerhouse.operators.joins import lookup
 from tellerhouse.storage.scratch import materialize
 
@@ -40,6 +39,7 @@ SPILL = 0.25
 EXTRA_LEVELS, EXTRA_ROUNDS = 4, 2
 
 _PLANE_BITS = 10
+_ROUNDING = 1e-9
 # Tree t has the root FIRST_ROOT + t, which keeps the numbers of all trees' branches apart.
 _FIRST_ROOT = 1 << 12
 
@@ -100,7 +100,7 @@ def near_duplicate_vectors(
     Gives one row per input row: ``vec_id``, ``n_links`` (the other rows it links to), ``component_id`` (the
     least id reachable by links) and ``kept`` (whether that is its own). No link is false. A pair at the
     threshold is found with probability ``recall`` or more, a closer one more surely and an exact copy
-    always. A crowd that no plane splits is compared in full, in blocks of ``leaf_size``.
+    always. A crowd that no plane splits is settled exactly, in blocks of ``leaf_size``.
 
     Vectors that are null, empty or zero, or hold a null, NaN or infinity, link to nothing. Vectors of
     different lengths never link. A repeated row is a copy like any other. Rows without an id are left out,
@@ -115,9 +115,9 @@ def near_duplicate_vectors(
     forest = Forest.planned(rows.count(), threshold, leaf_size, recall, seed)
     routed = derive(collapse_copies(rows, "vector"), F.col("vector"), "paths array<bigint>", forest.route)
     nodes = materialize(routed, "paths")
-    members = nodes.join(_leaves(nodes, forest, leaf_size), "serial").selectExpr("*", "posexplode(leaves) (n, leaf)")
-    members = members.selectExpr("node", "copies", "vector", "leaf.*", "slice(leaves.group, 1, n) AS earlier")
-    findings = compare_in_tiles(members, partial(_compare, threshold))
+    members = materialize(_leaf_members(nodes, forest, leaf_size), "leaves")
+    leaves = members.groupBy("serial").agg(F.collect_list("group").alias("leaves"))
+    findings = find_links(members, nodes.drop("paths").join(leaves, "serial"), _Cosine(threshold), leaf_size)
 
     result = with_components(rows.select("id", "digest"), nodes, findings)
     return result.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
@@ -144,8 +144,8 @@ def _digests(vectors: pa.Array) -> dict:
     return {"digest": digests}
 
 
-def _leaves(nodes: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
-    """Per ``serial``, the sorted ``leaves`` in which it has company: where its paths first become small enough."""
+def _leaf_members(nodes: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
+    """Each node's leaves, as ``group``: the first branches on its paths that are small enough, unless it is alone."""
     stops = ", ".join(f"shiftright(path, {EXTRA_LEVELS * step})" for step in range(EXTRA_ROUNDS + 1))
     passed = f"array_distinct(flatten(transform(paths, path -> array({stops}))))"
     visits = nodes.selectExpr("serial", f"explode({passed}) AS branch")
@@ -158,25 +158,37 @@ def _leaves(nodes: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
     children = f"explode(sequence({first_child}, {first_child} + {2**EXTRA_LEVELS - 1})) AS branch"
     deeper = branches.join(branches.where("splits").selectExpr(children), "branch", "left_semi")
     leaves = branches.where(is_highest).unionByName(deeper).where("NOT splits")
+    return lookup(visits, leaves, "branch", "left_semi").selectExpr("branch AS group", "serial", "1 AS weight")
 
-    placed = lookup(visits, leaves.selectExpr("branch", f"ceil(count / {leaf_size}) AS blocks"), "branch")
-    return placed.groupBy("serial").agg(F.expr("sort_array(collect_list(struct(branch AS group, blocks))) AS leaves"))
-
-
-def _compare(threshold: float, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Verify the cosines of a leaf. A pair that shares an earlier leaf is reported there."""
-    linked = np.zeros((len(left), len(right)), bool)
-    right_sides = {units.shape[1]: (rows, units) for rows, units in _unit_vectors(tile["vector"].take(right))}
-    for rows, units in _unit_vectors(tile["vector"].take(left)):
-        if units.shape[1] in right_sides:
-            columns, others = right_sides[units.shape[1]]
-            linked[np.ix_(rows, columns)] = units @ others.T >= threshold
-    linked &= left[:, None] != right
-
-    rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-    earlier = tile["earlier"].take(np.concatenate([left[rows], right[columns]]))
-    leaves, places = np.unique(earlier.flatten().to_numpy(), return_inverse=True)
-    visited = np.zeros((len(earlier), len(leaves)), np.float32)
-    visited[earlier.value_parent_indices().to_numpy(), places] = 1
-    linked[np.ix_(rows, columns)] &= visited[: len(rows)] @ visited[len(rows) :].T == 0
-    return linked
+
+@dataclass(frozen=True)
+class _Cosine:
+    threshold: float
+
+    def links(self, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Verify the cosines within a leaf. A pair that shares a leaf with a lower number counts there."""
+        linked = np.zeros((len(left), len(right)), bool)
+        right_sides = {units.shape[1]: (rows, units) for rows, units in _unit_vectors(tile["vector"].take(right))}
+        for rows, units in _unit_vectors(tile["vector"].take(left)):
+            if units.shape[1] in right_sides:
+                columns, others = right_sides[units.shape[1]]
+                linked[np.ix_(rows, columns)] = units @ others.T >= self.threshold
+        linked &= left[:, None] != right
+
+        rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+        lists = tile["leaves"].take(np.concatenate([left[rows], right[columns]]))
+        leaves, places = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        visited = np.zeros((len(lists), len(leaves)), np.float32)
+        visited[lists.value_parent_indices().to_numpy(), places] = 1
+        earlier = visited[:, leaves < tile["group"][0].as_py()]
+        linked[np.ix_(rows, columns)] &= earlier[: len(rows)] @ earlier[len(rows) :].T == 0
+        return linked
+
+    def near_centre(self, block: pa.RecordBatch, sample: np.ndarray) -> np.ndarray:
+        """The centre is the median of those in the sample that are as long as its first. The distance is the angle."""
+        rows, units = next(part for part in _unit_vectors(block["vector"]) if sample[0] in part[0])
+        centre = np.median(units[np.isin(rows, sample)], axis=0)
+        half_angle = math.sqrt((1 + self.threshold) / 2) + _ROUNDING
+        near = np.zeros(len(block), bool)
+        near[rows] = units @ centre > half_angle * np.linalg.norm(centre)
+        return near

@@ -9,6 +9,7 @@ link counts only where its first common shingle belongs.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -19,10 +20,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerhouse.llm.arrays import offsets_of, owners, pack, ranges, unpack
+from tellerhouse.llm.arrays import offsets_of, owners, pack, ranges, row_sums, unpack
 from tellerhouse.llm.batches import derive, spare_name, whole_text
-from tellerhouse.llm.linkage import collapse_copies, compare_in_tiles, with_components
-from tellerhouse.llm.prefix_tree import BitSets, PrefixTree, bit_rows
+from tellerhouse.llm.linkage import collapse_copies, find_links, with_components
+from tellerhouse.llm.prefix_tree import BitSets, PrefixTree, bit_rows, is_similar
 from tellerhouse.llm.shingles import ShingleOrder
 from tellerhouse.operators.joins import lookup
 from tellerhouse.storage.scratch import materialize
@@ -30,6 +31,8 @@ from tellerhouse.storage.scratch import materialize
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BLOCK_SHINGLES = 1 << 18
+# Up to this many candidates are picked out of the corpus by a broadcast of their ids, and more by a shuffle.
+MAX_IDS_TO_BROADCAST = 4_000_000
 
 # A set counts as at least this many shingles, which bounds the number of sets in a block as well.
 _LEAST_WEIGHT = 256
@@ -65,10 +68,9 @@ def jaccard_join(
     nodes = collapse_copies(rows)
 
     meetings = materialize(_possible_meetings(collapse_copies(rows, "size", "prefix"), order, ratio), "meetings")
-    members = materialize(_neighbourhoods(meetings).join(nodes, "serial"), "neighbourhoods")
-    blocks = F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / block_shingles).alias("blocks")
-    dealt = lookup(members, members.groupBy("group").agg(blocks), "group").drop("serial", "size")
-    findings = compare_in_tiles(dealt.join(_sets_of(members, texts, order), "node"), partial(_compare, ratio))
+    members = materialize(_neighbourhoods(meetings), "neighbourhoods")
+    sets = materialize(_with_sets(nodes.join(members, "serial", "left_semi"), texts, order), "sets")
+    findings = find_links(members, sets, _Jaccard(ratio), block_shingles)
 
     result = with_components(rows.select("id", "digest", "size"), nodes, findings)
     return result.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
@@ -122,38 +124,53 @@ def _neighbourhoods(meetings: DataFrame) -> DataFrame:
     """One row per ``group`` and member, with the shingles that are ``owned`` by the group and brought it there."""
     anchors = meetings.groupBy("shingle").agg(F.min("serial").alias("group"), F.count("*").alias("holders"))
     placed = lookup(meetings, anchors.where("holders > 1"), "shingle")
-    return placed.groupBy("group", "serial", "size").agg(F.collect_list("shingle").alias("owned"))
+    weight = F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight")
+    return placed.groupBy("group", "serial", weight).agg(F.collect_list("shingle").alias("owned"))
 
 
-def _sets_of(members: DataFrame, texts: DataFrame, order: ShingleOrder) -> DataFrame:
-    """The whole set of each member. Making these few again is cheaper than storing the sets of all texts."""
+def _with_sets(nodes: DataFrame, texts: DataFrame, order: ShingleOrder) -> DataFrame:
+    """Add the whole set of each node. Making these few again is cheaper than storing the sets of all texts."""
 
     def whole_sets(values: pa.Array) -> dict:
         keys, offsets = order.sets(values)
         return {"digest": _digests(keys, offsets), "shingles": pack(keys, offsets)}
 
-    wanted = texts.join(members.select("node.id"), "id", "left_semi")
+    nodes = materialize(nodes, "candidates")
+    ids = nodes.select("node.id")
+    wanted = texts.join(F.broadcast(ids) if nodes.count() <= MAX_IDS_TO_BROADCAST else ids, "id", "left_semi")
     sets = derive(wanted, F.col("text"), "digest binary, shingles binary", whole_sets)
-    return sets.select(F.struct("id", "digest").alias("node"), "shingles").dropDuplicates(["node"])
-
-
-def _compare(threshold: Fraction, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Store the left sets in a prefix tree and probe it with the right ones."""
-    keys, offsets = unpack(tile["shingles"], np.int64)
-    shingles, places, holders = np.unique(keys, return_inverse=True, return_counts=True)
-    is_shared = holders > 1
-    shared, counted = shingles[is_shared], is_shared[places]
-    bits = bit_rows(owners(offsets)[counted], offsets_of(is_shared)[places[counted]], len(tile), len(shared))
-    sets = BitSets(bits, np.diff(offsets))
-
-    linked = np.zeros((len(left), len(right)), bool)
-    owned = np.flatnonzero(np.isin(shared, tile["owned"].flatten().to_numpy()))
-    if len(owned):
-        owned_bits = bit_rows(np.zeros_like(owned), owned, 1, owned[-1] + 1)[0]
-        heads = bits[:, : len(owned_bits)]
-        for stored, probes in PrefixTree(sets.take(left)).search(sets.take(right), threshold):
-            linked[stored, probes] = _starts_within(heads[right[probes]] & heads[left[stored]], owned_bits)
-    return linked
+    return sets.select(F.struct("id", "digest").alias("node"), "shingles").dropDuplicates(["node"]).join(nodes, "node")
+
+
+@dataclass(frozen=True)
+class _Jaccard:
+    threshold: Fraction
+
+    def links(self, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Store the left sets in a prefix tree and probe it with the right ones."""
+        keys, offsets = unpack(tile["shingles"], np.int64)
+        shingles, places, holders = np.unique(keys, return_inverse=True, return_counts=True)
+        is_shared = holders > 1
+        shared, counted = shingles[is_shared], is_shared[places]
+        bits = bit_rows(owners(offsets)[counted], offsets_of(is_shared)[places[counted]], len(tile), len(shared))
+        sets = BitSets(bits, np.diff(offsets))
+
+        linked = np.zeros((len(left), len(right)), bool)
+        owned = np.flatnonzero(np.isin(shared, tile["owned"].flatten().to_numpy()))
+        if len(owned):
+            owned_bits = bit_rows(np.zeros_like(owned), owned, 1, owned[-1] + 1)[0]
+            heads = bits[:, : len(owned_bits)]
+            for stored, probes in PrefixTree(sets.take(left)).search(sets.take(right), self.threshold):
+                linked[stored, probes] = _starts_within(heads[right[probes]] & heads[left[stored]], owned_bits)
+        return linked
+
+    def near_centre(self, block: pa.RecordBatch, sample: np.ndarray) -> np.ndarray:
+        """The centre is the set of shingles that most of the sample has."""
+        shingles, holders = np.unique(unpack(block["shingles"].take(sample), np.int64)[0], return_counts=True)
+        centre = shingles[2 * holders > len(sample)]
+        keys, offsets = unpack(block["shingles"], np.int64)
+        overlap = row_sums(np.isin(keys, centre), offsets)
+        return is_similar(overlap, np.diff(offsets) + len(centre), (1 + self.threshold) / 2)
 
 
 def _starts_within(bits: np.ndarray, allowed: np.ndarray) -> np.ndarray:

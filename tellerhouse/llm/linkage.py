@@ -3,13 +3,19 @@
 Exact copies first collapse into one *node*. A group of nodes that is too large for one task is dealt into
 blocks, and each pair of blocks, a *tile*, is compared on its own. A tile reports one row per linked node,
 however many links it found.
+
+That alone would be quadratic in a crowd of near copies. But the nodes within half the linking distance of a
+crowd's centre all link to each other, by the triangle inequality. Such a *clique* is counted instead of
+compared, and only its links to other nodes are left for the tiles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +26,22 @@ from tellerhouse.operators.graph import connected_components
 from tellerhouse.operators.joins import lookup
 from tellerhouse.storage.scratch import materialize
 
-# Given a tile and two arrays of its row numbers, says in a matrix which of those rows link.
-Comparison = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
+# The centre of a crowd is found from about this many members. It decides how much is saved, never the result.
+CENTRE_SAMPLE = 16
 
-_TILE = ("group", "low_block", "high_block")
 _NODE = "struct<id: bigint, digest: binary>"
 
 
+class Similarity(Protocol):
+    """Links that are defined by a distance. Rows of a batch are named by arrays of their numbers."""
+
+    def links(self, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """A matrix that says which left rows link to which right ones. A pair counts in just one of its groups."""
+
+    def near_centre(self, block: pa.RecordBatch, sample: np.ndarray) -> np.ndarray:
+        """Whether each row is within half the linking distance of a centre that depends only on the sample."""
+
+
 def collapse_copies(rows: DataFrame, *shared: str) -> DataFrame:
     """One row per non-null ``digest``: its ``node``, its number of ``copies`` and the columns that copies share.
 
@@ -39,25 +54,24 @@ def collapse_copies(rows: DataFrame, *shared: str) -> DataFrame:
     return grouped.select(F.struct("id", "digest").alias("node"), "serial", "copies", *shared)
 
 
-def compare_in_tiles(members: DataFrame, compare: Comparison) -> DataFrame:
-    """Compare the members of each ``group``, which are dealt into as many ``blocks`` as their rows say.
+def find_links(members: DataFrame, nodes: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+    """Find all links within each group. A task holds about two blocks of ``block_weight`` at a time.
 
-    ``members`` also has ``node``, ``copies`` and whatever ``compare`` reads. If two nodes meet in several
-    groups, ``compare`` must report their link in just one. The stored result has, per tile and linked
-    ``node``, the number of rows it ``links`` to and a ``root`` that the nodes connected to it there share.
+    ``members`` has ``group``, ``serial`` and ``weight``, and ``nodes`` the columns of :func:`collapse_copies`. Both
+    should be stored, and may have more columns for ``similarity``. The result has rows of a ``node``, a
+    number of rows that it ``links`` to, and a ``root`` that it shares with some nodes connected to it.
     """
-    dealt = members.selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) other")
-    tiled = dealt.selectExpr("*", "least(block, other) AS low_block", "greatest(block, other) AS high_block")
-    ordered = tiled.drop("blocks", "other").repartition(*_TILE).sortWithinPartitions(*_TILE, "node.id")
+    cliques = materialize(_cliques(members, nodes, similarity, block_weight), "cliques")
+    marked = members.join(cliques.select("serial", "clique"), "serial", "left")
+    paired = _dealt(marked, block_weight).join(nodes, "serial")
+    paired = paired.selectExpr("*", "explode(sequence(0, partners - 1)) AS other")
+    tiles = paired.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+    schema = f"node {_NODE}, links bigint, root {_NODE}"
+    compared = _map_groups(tiles, ["group", "low", "high"], partial(_compare, similarity), schema)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, runs in groupby(_tile_runs(batches), itemgetter(0)):
-            tile = pa.concat_batches([run for _, run in runs])
-            first, second = _links(tile, compare)
-            if len(first):
-                yield _summary(tile, first, second)
-
-    return materialize(ordered.mapInArrow(search, f"node {_NODE}, links bigint, root {_NODE}"), "links")
+    totals = cliques.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    counted = lookup(cliques, totals, "clique").selectExpr("node", "total - copies AS links", "root")
+    return materialize(compared.union(counted), "links")
 
 
 def with_components(rows: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFrame:
@@ -74,33 +88,82 @@ def with_components(rows: DataFrame, nodes: DataFrame, findings: DataFrame) -> D
     return joined.selectExpr(*rows.columns, "coalesce(links, 0) AS n_links", "coalesce(least, id) AS component_id")
 
 
-def _tile_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
-    """Cut sorted batches wherever the tile changes."""
-    for batch in filter(len, batches):
-        keys = np.column_stack([batch[name].to_numpy() for name in _TILE])
-        changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-        for start, stop in pairwise([0, *changes.tolist(), len(batch)]):
-            yield keys[start].tolist(), batch[start:stop]
+def _cliques(members: DataFrame, nodes: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+    """The nodes near the centre of a group of several blocks. The heaviest such group names a node's ``clique``."""
+    sizes = members.groupBy("group").agg(F.sum("weight").alias("load"), F.count("*").alias("count"))
+    crowds = materialize(sizes.where(F.col("load") > block_weight), "crowds")
+    if crowds.isEmpty():
+        return nodes.selectExpr("serial", "node", "copies", "0L AS clique").limit(0)
 
+    def test(block: pa.RecordBatch) -> pa.RecordBatch:
+        sample = np.flatnonzero(block["sampled"].to_numpy(zero_copy_only=False))
+        near = block.filter(similarity.near_centre(block, sample)) if len(sample) else block[:0]
+        return near.select(["serial", "node", "copies", "load", "group"])
 
-def _links(tile: pa.RecordBatch, compare: Comparison) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers at the two ends of each link between the tile's blocks, or within its only block."""
-    block, low, high = (tile[name].to_numpy() for name in ("block", "low_block", "high_block"))
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    if not (len(left) and len(right)):
-        return left[:0], right[:0]
-    linked = compare(tile, left, right)
-    rows, columns = np.nonzero(np.triu(linked, 1) if low[0] == high[0] else linked)
-    return left[rows], right[columns]
+    # The sample goes to every block, so that all of them find the same centre.
+    sampled = f"pmod(hash(serial), ceil(count / {CENTRE_SAMPLE})) = 0 AS sampled"
+    blocks = f"ceil(load / {block_weight})"
+    block = f"explode(IF(sampled, sequence(0, {blocks} - 1), array(pmod(xxhash64(serial), {blocks})))) AS block"
+    crowded = lookup(members, crowds, "group").selectExpr("group", "serial", "load", sampled)
+    schema = f"serial bigint, node {_NODE}, copies bigint, load bigint, group bigint"
+    near = _map_groups(crowded.join(nodes, "serial").selectExpr("*", block), ["group", "block"], test, schema)
+    return near.groupBy("serial", "node", "copies").agg(F.expr("max(struct(load, group)).group AS clique"))
+
+
+def _dealt(members: DataFrame, block_weight: int) -> DataFrame:
+    """Add each member's ``block``, which forms a tile with each of the group's first ``partners`` blocks.
+
+    A group's heaviest clique, its core, has blocks of its own. They meet the open blocks but not each other.
+    """
+    heaviest = F.expr("max(IF(clique IS NULL, NULL, struct(load, clique))) AS core")
+    by_clique = members.groupBy("group", "clique").agg(F.sum("weight").alias("load"))
+    layouts = by_clique.groupBy("group").agg(heaviest, F.sum("load").alias("load"))
+    layouts = layouts.selectExpr(
+        "group",
+        "core.clique AS core",
+        f"ceil(coalesce(core.load, 0) / {block_weight}) AS core_blocks",
+        f"ceil((load - coalesce(core.load, 0)) / {block_weight}) AS open_blocks",
+    )
+    return lookup(members, layouts.where("open_blocks > 0"), "group").selectExpr(
+        *members.columns,
+        "IF(clique = core, open_blocks + pmod(hash(serial), core_blocks), pmod(hash(serial), open_blocks)) AS block",
+        "open_blocks + IF(clique = core, 0, core_blocks) AS partners",
+    )
+
+
+def _map_groups(
+    rows: DataFrame, keys: Sequence[str], kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Like ``applyInArrow`` by integer keys, but many small groups cross into Python in one batch."""
 
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = np.column_stack([batch[key].to_numpy() for key in keys])
+            changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+            for start, stop in pairwise([0, *changes.tolist(), len(batch)]):
+                yield values[start].tolist(), batch[start:stop]
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = (pa.concat_batches([run for _, run in parts]) for _, parts in groupby(runs(batches), itemgetter(0)))
+        return filter(len, map(kernel, groups))
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, "node.id", "serial").mapInArrow(apply, schema)
+
+
+def _compare(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch:
+    """Sum up the links between the tile's two blocks, or within its only one, that no clique accounts for."""
+    block, low, high, copies = (tile[name].to_numpy() for name in ("block", "low", "high", "copies"))
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    matrix = similarity.links(tile, left, right) if len(left) and len(right) else np.zeros((0, 0), bool)
+    rows, columns = np.nonzero(np.triu(matrix, 1) if low[0] == high[0] else matrix)
+    clique = tile["clique"].fill_null(-1).to_numpy()
+    uncounted = (clique[left[rows]] < 0) | (clique[left[rows]] != clique[right[columns]])
+    first, second = left[rows[uncounted]], right[columns[uncounted]]
 
-def _summary(tile: pa.RecordBatch, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
-    copies = tile["copies"].to_numpy()
     links = np.zeros(len(tile), np.int64)
     np.add.at(links, first, copies[second])
     np.add.at(links, second, copies[first])
-    linked, nodes = np.flatnonzero(links), tile["node"]
-    roots = _union(len(tile), first, second)
+    linked, nodes, roots = np.flatnonzero(links), tile["node"], _union(len(tile), first, second)
     return pa.record_batch({"node": nodes.take(linked), "links": links[linked], "root": nodes.take(roots[linked])})
 
 

@@ -45,12 +45,13 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark, sha
 
 def test_crowds_copies_and_chains_are_counted_exactly(spark):
     random = np.random.default_rng(1)
-    crowd = partners(unit(random.standard_normal((1, 32))).repeat(300, axis=0), 0.999, random)
+    centre = unit(random.standard_normal((1, 32)))
+    core, rim = partners(centre.repeat(300, axis=0), 0.999, random), partners(centre.repeat(9, axis=0), 0.985, random)
     chain = [unit(random.standard_normal((1, 32)))]
     for _ in range(15):
         chain.append(partners(chain[-1], 0.965, random))
     copies = random.standard_normal((2, 32)).repeat(100, axis=0)
-    vectors = random.permutation(np.concatenate([crowd, crowd[:20], *chain, copies, random.standard_normal((50, 32))]))
+    vectors = random.permutation(np.concatenate([core, core[:20], rim, *chain, copies, random.normal(size=(50, 32))]))
     result = near_duplicate_vectors(with_clashing_columns(table(spark, vectors.tolist())), leaf_size=100)
     found = by_id(result, "vec_id")
     assert [(row.component_id, row.n_links) for row in found] == brute_force(vectors)

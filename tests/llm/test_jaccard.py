@@ -70,6 +70,13 @@ def test_a_crowd_of_near_copies_is_split_and_loses_no_link(spark):
     assert bag(joined.select("component_id", "n_links")) == {(0, 1199): 1200, (1200, 599): 600, (1800, 0): 1}
 
 
+def test_a_crowd_with_a_tight_core_and_a_loose_rim_equals_brute_force(spark):
+    chance = random.Random(2)
+    texts = [edited(prose(5, 200), chance.choice([0, 1, 1, 2, 3, 5]), chance) for _ in range(250)]
+    joined = jaccard_join(documents(spark, texts), block_shingles=10_000)
+    assert [tuple(row) for row in by_id(joined)] == brute_force(texts, 5, 80)
+
+
 def test_a_similarity_equal_to_the_threshold_links(spark):
     def words(prefix, count):
         return " ".join(f"{prefix}{number}" for number in range(count))
