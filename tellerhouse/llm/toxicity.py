@@ -15,6 +15,7 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tellerhouse.llm.arrays import owners, pack, unpack
 from tellerhouse.llm.batches import derive, slices, whole_text
+from tellerhouse.llm.shingles import hash_shingles
 from tellerhouse.llm.training import Adam, labelled_texts, sample_texts, sigmoid
 from tellerhouse.llm.words import Words, split_words
 
@@ -36,14 +38,15 @@ MAX_CUES = 20_000
 # A cue must be this significantly more common in toxic texts, as a G statistic.
 MIN_EVIDENCE = 9.0
 TRAINING_STEPS = 300
-# A unit of weight on the weakest cue costs as much as missing this many confirmed texts. Evidence lowers the price.
-WEIGHT_PRICE = 0.2
+# Moving a weight one unit from its start costs as much as missing this many confirmed texts.
+INERTIA = 0.01
 # A floor for texts without a cue keeps a single cue able to decide.
 LOWEST_LOGIT = -4.0
 
 # A cue is the first so many characters of a word and a space, so the longest are whole words.
 CUE_LENGTHS = (4, 5, 6, 7, 40)
 
+_COPY_SHINGLE_WORDS = 5
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _TYPOGRAPHIC_MARKS = "«»‘’‚“”„–—…¡¿"
 
@@ -94,24 +97,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def train(positives: pa.Array, unlabelled: pa.Array, prior: float, steps: int = TRAINING_STEPS) -> ToxicityModel:
-    """Minimise the non-negative positive-unlabelled risk, plus a price on each weight. Copies of a text count once."""
-    positives, unlabelled = positives.unique(), unlabelled.unique()
-    cues, evidence = _choose_cues(positives, unlabelled, prior)
+    """Minimise the non-negative positive-unlabelled risk, near weights that start from each cue's evidence."""
+    positives, unlabelled = _without_copies(positives), _without_copies(unlabelled)
+    cues, start = _choose_cues(positives, unlabelled, prior)
     if not len(cues):
         share = min(max(prior, 1e-6), 1 - 1e-6)
         return ToxicityModel(cues, np.zeros(0), math.log(share / (1 - share)))
 
     toxic, mixed = _Examples.of(positives, cues), _Examples.of(unlabelled, cues)
-    # At the start any one cue decides. Training weakens those that raise false alarms or add nothing.
-    weights, bias = np.full(len(cues), -1.5 * LOWEST_LOGIT), np.array([LOWEST_LOGIT])
-    price = WEIGHT_PRICE * prior / len(positives) * np.exp((MIN_EVIDENCE - evidence) / 4)
+    weights, bias = start.copy(), np.array([LOWEST_LOGIT])
+    pull = 2 * INERTIA * prior / len(positives)
     # Chance alone can take the estimate of false alarms about this far below zero.
     tolerance = 2 * math.sqrt(prior / len(unlabelled) + prior**2 / len(positives))
     optimiser = Adam([weights, bias], rate=0.1, steps=steps)
     for _ in range(steps):
         risk = non_negative_risk(toxic.logits(weights, bias), mixed.logits(weights, bias), prior, tolerance)
         per_cue = toxic.per_cue(risk.toxic_slopes) + mixed.per_cue(risk.mixed_slopes)
-        optimiser.descend([per_cue + price, risk.toxic_slopes.sum() + risk.mixed_slopes.sum()])
+        optimiser.descend([per_cue + pull * (weights - start), risk.toxic_slopes.sum() + risk.mixed_slopes.sum()])
         np.maximum(weights, 0, out=weights)
         np.maximum(bias, LOWEST_LOGIT, out=bias)
     return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], bias.item())
@@ -126,13 +128,18 @@ class Risk(NamedTuple):
 
 
 def non_negative_risk(toxic_logits: np.ndarray, mixed_logits: np.ndarray, prior: float, tolerance: float = 0) -> Risk:
-    """The risk under the sigmoid loss. While false alarms are estimated below ``-tolerance``, the slopes raise them."""
+    """The risk under the sigmoid loss.
+
+    False alarms that are estimated below zero earn nothing, and below ``-tolerance`` the slopes only raise them.
+    """
     toxic, mixed = sigmoid(toxic_logits), sigmoid(mixed_logits)
     misses, false_alarms = prior * (1 - toxic.mean()), mixed.mean() - prior * toxic.mean()
     toxic_slopes, mixed_slopes = prior * toxic * (1 - toxic) / len(toxic), mixed * (1 - mixed) / len(mixed)
     if false_alarms < -tolerance:
         return Risk(misses, toxic_slopes, -mixed_slopes)
-    return Risk(misses + max(false_alarms, 0), -2 * toxic_slopes, mixed_slopes)
+    if false_alarms < 0:
+        return Risk(misses, -toxic_slopes, np.zeros(len(mixed)))
+    return Risk(misses + false_alarms, -2 * toxic_slopes, mixed_slopes)
 
 
 @dataclass(frozen=True)
@@ -157,6 +164,15 @@ class _Examples:
         return np.bincount(self.cue, per_text[self.text], self.cues)
 
 
+def _without_copies(texts: pa.Array) -> pa.Array:
+    """One text per least shingle hash. Near copies mostly share theirs, and would make their own words look toxic."""
+    least = []
+    for part in slices(texts):
+        hashes, offsets = hash_shingles(part, _COPY_SHINGLE_WORDS)
+        least += [hashes[start:stop].min() if stop > start else 0 for start, stop in pairwise(offsets)]
+    return texts.take(np.unique(np.array(least, np.uint64), return_index=True)[1])
+
+
 def _words(texts: pa.Array) -> Words:
     """Words without punctuation, in lower case and with a space after each."""
     data, offsets = unpack(texts)
@@ -180,7 +196,10 @@ def _find_cues(words: Words, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _choose_cues(positives: pa.Array, unlabelled: pa.Array, prior: float) -> tuple[pa.Array, np.ndarray]:
-    """The word beginnings with the best evidence that most texts containing them are toxic, and that evidence."""
+    """The word beginnings with the best evidence that most texts containing them are toxic, and starting weights.
+
+    A cue starts out able to decide a text alone if chance would give no candidate as much evidence.
+    """
     if not (len(positives) and len(unlabelled)):
         return positives[:0], np.zeros(0)
     beginnings = [part.unique() for texts in slices(positives) for part in _beginnings(_words(texts).vocabulary)]
@@ -195,8 +214,13 @@ def _choose_cues(positives: pa.Array, unlabelled: pa.Array, prior: float) -> tup
     evidence = 2 * len(positives) * _divergence(toxic_rate, pooled_rate)
     evidence += 2 * len(unlabelled) * _divergence(mixed_rate, pooled_rate)
     telling = np.flatnonzero((evidence >= MIN_EVIDENCE) & (prior * toxic_rate > (1 + prior) / 2 * mixed_rate))
+    # A beginning that is only ever seen within a longer cue would count the same word twice.
+    found = list(zip(candidates.take(telling).to_pylist(), evidence[telling]))
+    shadowed = {(cue[:length], strength) for cue, strength in found for length in CUE_LENGTHS if length < len(cue)}
+    telling = telling[np.array([cue not in shadowed for cue in found], bool)]
     best = telling[np.argsort(-evidence[telling], kind="stable")[:MAX_CUES]]
-    return candidates.take(best), evidence[best]
+    surplus = evidence[best] / 2 - math.log1p(len(candidates))
+    return candidates.take(best), np.clip(surplus - LOWEST_LOGIT, 0, -2 * LOWEST_LOGIT)
 
 
 def _divergence(rate: np.ndarray, expected: np.ndarray) -> np.ndarray:
