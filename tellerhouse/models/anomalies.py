@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tellerhouse.functions.text import folded
 from tellerhouse.operators.joins import lookup
+from tellerhouse.operators.sequences import ranked
 from tellerhouse.storage.scratch import materialize
 
 # The habits of all cards weigh as much in a card's profile as this many of its own transactions.
@@ -22,7 +23,6 @@ DAY_PARTS = 4
 MIN_LOG_VARIANCE = 0.05
 # Log amounts are taken to follow Student's t with this many degrees of freedom: large ones do happen.
 TAIL_DEGREES = 4
-WORKLIST_LENGTH = 100
 
 _OCCASION = ["card_num", "day", "day_part", "city"]
 _SHOWN = ["run_ts", "trans_id", "card_num", "trans_date", "amt", "terminal_city"]
@@ -55,10 +55,10 @@ def score_transactions(located: DataFrame) -> DataFrame:
     )
 
 
-def worklist(scored: DataFrame, length: int = WORKLIST_LENGTH) -> DataFrame:
-    """Each run's most unusual transactions in order. Every task keeps only its own leaders before the shuffle."""
-    place = "row_number() OVER (PARTITION BY run_ts ORDER BY score DESC, trans_id) AS place"
-    return scored.selectExpr("run_ts", place, "* EXCEPT (run_ts)").where(f"place <= {length}")
+def worklist(scored: DataFrame) -> DataFrame:
+    """All scored transactions with their ``place`` within their run, the most unusual first and ties by id."""
+    placed = ranked(scored, "run_ts", [F.desc("score"), F.asc("trans_id")], "place")
+    return placed.selectExpr("run_ts", "place", "* EXCEPT (run_ts, place)")
 
 
 def _expectations(events: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 A *cash day* is the 24 hours up to a run. Calendar days would not do: the feed cuts the first and
 the last one short. A day's payout is modelled as a number of withdrawals times their size. The
-number follows the machine's own recent days. Sizes scatter widely, so they lean on the whole fleet
-until a machine has shown many.
+number follows the machine's own recent days and its weekly rhythm. Every estimate starts from the
+whole fleet's and moves towards the machine's own as evidence grows; the fleet's rhythm starts from
+none in the same way. So one model serves five days of history and five years.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ DAILY_DECAY = 0.9
 # How many days, and how many withdrawals, the fleet's averages are worth for a single machine.
 PRIOR_DAYS = 1
 PRIOR_WITHDRAWALS = 50
-# The fleet's weekly pattern is used once the day to forecast has been seen on this many earlier weeks.
-MIN_WEEKS = 2
+# How many weeks it is worth to assume that the fleet has no weekly rhythm.
+PRIOR_WEEKS = 0.25
+# How many of a machine's withdrawals on the weekday it is worth to assume that it shares the fleet's rhythm.
+PRIOR_RHYTHM = 15
 # Standard deviations of reserve; enough on about 19 days in 20.
 SAFETY_FACTOR = 1.645
 
@@ -61,12 +64,15 @@ def forecast_cash(transactions: DataFrame, terminals: DataFrame, runs: list[date
     weight = f"pow({DAILY_DECAY}, age)"
     weighted = [f"sum({weight} * {name}) AS {name}" for name in ("withdrawals", "paid", "squares")]
     weighted.append(f"sum({weight}) AS days")
+    on_weekday = "FILTER (WHERE age % 7 = 6)"
     fleet = days.selectExpr(
         *weighted,
-        "count(DISTINCT IF(age % 7 = 6, age, NULL)) AS weeks",
-        "try_divide(avg(IF(age % 7 = 6, withdrawals, NULL)), avg(withdrawals)) AS weekday_factor",
+        f"count(DISTINCT age) {on_weekday} AS weeks",
+        f"coalesce(try_divide(avg(withdrawals) {on_weekday}, avg(withdrawals)), 1) AS rhythm",
     ).first()
-    weekday_factor = fleet.weekday_factor if fleet.weeks >= MIN_WEEKS and fleet.withdrawals else 1
+    fleet_rhythm = (fleet.weeks * fleet.rhythm + PRIOR_WEEKS) / (fleet.weeks + PRIOR_WEEKS)
+    seen, if_even = f"coalesce(sum(withdrawals) {on_weekday}, 0)", f"avg(withdrawals) * count(*) {on_weekday}"
+    rhythm = f"({seen} + {PRIOR_RHYTHM * fleet_rhythm!r}D) / ({if_even} + {PRIOR_RHYTHM}) AS rhythm"
 
     def blended(figure: str, per: str, prior: int) -> str:
         fleet_average = fleet[figure] / fleet[per] if fleet[per] else 0.0
@@ -76,11 +82,11 @@ def forecast_cash(transactions: DataFrame, terminals: DataFrame, runs: list[date
     current_city = "max(IF(age = 0, terminal_city, NULL)) AS terminal_city"
     return (
         days.groupBy("terminal")
-        .agg(*map(F.expr, [*weighted, current_city, "count(*) AS days_observed", "min(age) AS last_seen"]))
+        .agg(*map(F.expr, [*weighted, rhythm, current_city, "count(*) AS days_observed", "min(age) AS last_seen"]))
         .where("last_seen = 0")
         .selectExpr(
             "*",
-            f"{weekday_factor!r}D * {blended('withdrawals', 'days', PRIOR_DAYS)} AS expected",
+            f"rhythm * {blended('withdrawals', 'days', PRIOR_DAYS)} AS expected",
             f"{blended('paid', 'withdrawals', PRIOR_WITHDRAWALS)} AS size",
             f"{blended('squares', 'withdrawals', PRIOR_WITHDRAWALS)} AS size_squared",
         )

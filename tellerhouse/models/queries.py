@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerhouse.models import anomalies, cash_forecast, fraud_score, segments
+from tellerhouse.operators.facts import transaction_fact
 from tellerhouse.plans.tables import Tables
 from tellerhouse.schemas import TERMINALS
 from tellerhouse.session import run_together
-from tellerhouse.sources.landed import read_landed
+from tellerhouse.sources.landed import read_landed, runs_of
 from tellerhouse.storage.warehouse import Warehouse
 
 
@@ -25,7 +26,7 @@ def card_segments(spark: SparkSession, folder: str, warehouse: Warehouse | None
 
 
 def transaction_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Each run's hundred transactions that depart most from their card's amounts, hours and places."""
+    """Every transaction, ranked within its run by how far it departs from its card's amounts, hours and places."""
     return anomalies.worklist(anomalies.score_transactions(Tables(spark, folder).located_transactions()))
 
 
@@ -34,3 +35,10 @@ def atm_cash_forecast(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     runs, terminals = run_together(spark, tables.transaction_runs, lambda: tables.history(TERMINALS))
     return cash_forecast.forecast_cash(tables.transactions(), terminals, runs)
+
+
+def atm_journal_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The same forecast from the machines' own journal, whose weeks of history show each one's weekly rhythm."""
+    journal = read_landed(spark, folder, "atm_feed")
+    runs, terminals = run_together(spark, lambda: runs_of(journal), lambda: Tables(spark, folder).history(TERMINALS))
+    return cash_forecast.forecast_cash(transaction_fact(journal), terminals, runs)

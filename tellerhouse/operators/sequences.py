@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerhouse.operators.joins import lookup
@@ -33,6 +33,20 @@ def holds_hot_key(spark: SparkSession, bucket_sizes: Sequence[int]) -> bool:
     return max(bucket_sizes, default=0) - average > max(allowed, average / 10)
 
 
+def ranked(rows: DataFrame, key: str, order: Sequence[Column], name: str) -> DataFrame:
+    """Number the rows of each non-null ``key`` from 1, with one shuffle and no task that holds a whole key.
+
+    The rows are sorted into ranges and stored with their position. Only the ranges' sizes are added up.
+    """
+    in_ranges = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    positioned = in_ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _at")
+    stored = materialize(positioned, "ranges")
+    ranges = stored.groupBy(key, "_range").agg(F.expr("count(*) AS size"), F.expr("min(_at) AS first"))
+    shift = f"sum(size) OVER (PARTITION BY {key} ORDER BY _range) - size - first + 1 AS _shift"
+    shifted = lookup(stored, materialize(ranges.selectExpr(key, "_range", shift), "shifts"), [key, "_range"])
+    return shifted.selectExpr(*rows.columns, f"_at + _shift AS {name}")
+
+
 @dataclass(frozen=True)
 class KeyOrder:
     """Scans over the rows of each non-null ``key``, sorted by the columns ``order``.

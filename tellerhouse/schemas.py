@@ -43,6 +43,7 @@ SOURCE_SCHEMAS = {
 LANDED_SCHEMAS = {
     **{name: f"{schema}, {_RUN}" for name, schema in SOURCE_SCHEMAS.items()},
     "transaction_feed": f"{text_schema(TRANSACTION_FIELDS)}, {_RUN}",
+    "atm_feed": f"{text_schema(TRANSACTION_FIELDS)}, {_RUN}",
     "terminal_feed": f"{text_schema(TERMINAL_FIELDS)}, {_RUN}",
     "blacklist_feed": f"{text_schema(BLACKLIST_FIELDS)}, {_RUN}",
     "drop_files": f"file_name string, {_RUN}, file_bytes binary",

@@ -39,9 +39,11 @@ def write_awkward_bank(folder, seed=1):
         return *name, pick([datetime(1900, 1, 1), datetime(1980, 5, 5), None]), pick(_PASSPORTS), pick(_EXPIRIES), phone
 
     transactions, terminals, listings = _transactions(random), _terminal_lists(random), _listings(random)
+    skimmed, confirmations = _skimming()
     return write_landed(
         folder,
-        transaction_feed=transactions,
+        transaction_feed=transactions + skimmed,
+        atm_feed=transactions,
         terminal_feed=terminals,
         blacklist_feed=listings,
         drop_files=_drop_files(transactions, terminals, listings),
@@ -51,7 +53,8 @@ def write_awkward_bank(folder, seed=1):
             random, [*_CARDS, "0000000000000001", " 12 3"], lambda: (pick([*_ACCOUNTS, ""]),), RUNS[:2] + RUNS[3:]
         ),
         legacy_account_hist=_legacy_history(random),
-        review_labels=[(str(random.randrange(1500)), pick([0, 0, 0, 1, 2, None]), pick(RUNS[:2])) for _ in range(300)],
+        review_labels=confirmations
+        + [(str(random.randrange(1500)), pick([0, 0, 0, 1, 2, None]), pick(RUNS[:2])) for _ in range(300)],
         load_marks=[
             ("BANK", "CLIENT", RUNS[2]),
             ("BANK", "ACCOUNTS", RUNS[1]),
@@ -99,6 +102,16 @@ def _transactions(random):
     return rows
 
 
+def _skimming():
+    """Ten cards that visit one terminal and are defrauded a day later, and the verdicts that say so."""
+    rows = [
+        (f"{terminal} {card}", f"2024-01-{day} 10:00:00", "1", f"9{card}", "PURCHASE", "SUCCESS", terminal, RUNS[0])
+        for card in range(10)
+        for day, terminal in ((24, "skimmer"), (25, "abroad"))
+    ]
+    return rows, [(f"abroad {card}", 1, RUNS[0]) for card in range(10)]
+
+
 def _terminal_lists(random):
     pick = random.choice
     rows = [

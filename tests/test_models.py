@@ -14,9 +14,10 @@ from tellerhouse.models.anomalies import score_transactions, worklist
 from tellerhouse.models.cash_forecast import cash_days, forecast_cash
 from tellerhouse.models.fraud_score import MODEL_QUALITY, score_newest_run
 from tellerhouse.models.segments import SEGMENT_MODEL, segment_cards
+from tellerhouse.operators.facts import transaction_fact
 from tellerhouse.plans.tables import Tables
 from tellerhouse.schemas import FACT_TRANSACTIONS, TERMINALS
-from tellerhouse.sources.landed import read_landed
+from tellerhouse.sources.landed import read_landed, runs_of
 from tests.support.frames import at, bag, defined, frame, landed, sql
 
 RUN = at("2024-01-31 15:33")
@@ -92,14 +93,15 @@ def test_planted_departures_lead_the_worklist_with_their_reason(spark):
     located = frame(spark, FACT_TRANSACTIONS.schema, rows).withColumnRenamed("terminal", "terminal_city")
     scored = score_transactions(located)
     assert scored.where("score >= 0").count() == len(rows)
-    leaders = worklist(scored, 3).collect()
+    leaders = worklist(scored).where("place <= 3").collect()
     assert {(row.trans_id, row.reason) for row in leaders} == {(name, name) for name in ("amount", "time", "place")}
     assert sorted(row.place for row in leaders) == [1, 2, 3]
 
 
 def test_the_worklist_finds_confirmed_fraud_without_seeing_any_verdict(spark, sample):
     frauds = {key for (key,) in sql(sample, "SELECT transaction_id FROM review_labels WHERE is_fraud = 1").fetchall()}
-    listed = [row.trans_id in frauds for row in queries.transaction_anomalies(spark, sample).collect()]
+    leaders = queries.transaction_anomalies(spark, sample).where("place <= 100")
+    listed = [row.trans_id in frauds for row in leaders.collect()]
     by_chance = np.mean([row[0] in frauds for row in defined(sample, "fact_transactions")])
     assert np.mean(listed) > 10 * by_chance
 
@@ -134,9 +136,45 @@ def test_the_cash_forecast_learns_the_weekday_and_skips_days_without_a_run(spark
     assert float(forecast.forecast_amt) == pytest.approx(3000, rel=0.1)
 
 
-def test_the_unsupervised_models_cope_with_awkward_rows(spark, awkward):
-    anomalies = queries.transaction_anomalies(spark, awkward).collect()
-    assert len(anomalies) == len({(row.run_ts, row.place) for row in anomalies}) == 500
-    forecasts = queries.atm_cash_forecast(spark, awkward).collect()
+def test_the_weekday_gains_weight_gradually(spark):
+    terminals = frame(spark, TERMINALS.table.schema, [("T", "ATM", "Юг", None, RUN, OPEN_END, "N", RUN, None)])
+    rows = [
+        withdrawal(f"{age}-{number}", RUN - timedelta(days=age, hours=1), 100)
+        for age in range(21)
+        for number in range(6 if age % 7 == 6 else 2)
+    ]
+    fact = frame(spark, FACT_TRANSACTIONS.schema, rows)
+    histories = [[RUN - timedelta(days=age) for age in range(days)] for days in (6, 7, 14, 21)]
+    none, one, two, three = (forecast_cash(fact, terminals, runs).first().forecast_withdrawals for runs in histories)
+    assert 2 == none < one < two < three < 6
+
+
+def test_weeks_of_journal_beat_the_plain_mean_over_a_held_out_week(spark, sample):
+    tables, journal = Tables(spark, sample), read_landed(spark, sample, "atm_feed")
+    fact, terminals = tables.reusable(transaction_fact(journal)), tables.reusable(tables.history(TERMINALS))
+    runs = runs_of(journal)
+    days = cash_days(fact, terminals, runs).toPandas().set_index(["age", "terminal"])[["withdrawals", "paid"]]
+    model_errors = mean_errors = 0
+    for age in range(7):
+        known = fact.where(f"run_ts < TIMESTAMP_NTZ '{runs[-1 - age]}'")
+        forecast = forecast_cash(known, terminals, runs[: -1 - age]).toPandas().set_index("terminal")
+        forecast = forecast[["forecast_withdrawals", "forecast_amt"]].astype(float).set_axis(days.columns, axis=1)
+        plain_mean = days.query("age > @age").groupby("terminal").mean().loc[forecast.index]
+        model_errors += ((forecast - days.loc[age]) ** 2).sum()
+        mean_errors += ((plain_mean - days.loc[age]) ** 2).sum()
+    assert (model_errors < mean_errors).all()
+
+
+def test_every_transaction_is_ranked_within_its_run(spark, awkward, many_small_tasks):
+    rows = queries.transaction_anomalies(spark, awkward).collect()
+    assert sorted(row.trans_id for row in rows) == sorted(row[0] for row in defined(awkward, "fact_transactions"))
+    for run in {row.run_ts for row in rows}:
+        in_order = sorted((-row.score, row.trans_id, row.place) for row in rows if row.run_ts == run)
+        assert [place for *_, place in in_order] == list(range(1, len(in_order) + 1))
+
+
+@pytest.mark.parametrize("query", [queries.atm_cash_forecast, queries.atm_journal_forecast])
+def test_the_forecasts_cope_with_awkward_rows(spark, awkward, query):
+    forecasts = query(spark, awkward).collect()
     assert forecasts
     assert all(0 <= row.forecast_amt <= row.stock_amt for row in forecasts)
