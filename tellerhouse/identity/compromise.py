@@ -2,35 +2,48 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.operators.joins import lookup
+from tellerhouse.storage.scratch import materialize
 
 MIN_DEFRAUDED_CARDS = 3
+SIGNIFICANCE = 0.001
 
 
 def common_purchase_points(
-    transactions: DataFrame, labels: DataFrame, min_cards: int = MIN_DEFRAUDED_CARDS
+    transactions: DataFrame, labels: DataFrame, significance: float = SIGNIFICANCE, min_cards: int = MIN_DEFRAUDED_CARDS
 ) -> DataFrame:
-    """The terminals that at least ``min_cards`` cards used before their first confirmed fraud.
+    """The terminals whose visitors were later defrauded significantly more often than those of all terminals.
 
-    ``cards`` counts the cards that used the terminal before any fraud of theirs, and ``defrauded_cards``
-    those that had one later. ``z_score`` says by how many standard deviations that exceeds what the
-    share of defrauded cards in the whole bank would explain. ``transactions`` should be stored.
+    ``cards`` counts the cards that used the terminal before any fraud of theirs, and ``defrauded_cards``,
+    at least ``min_cards``, those that had one later. ``expected_cards`` applies the rate over all such
+    pairs of a card and a terminal. ``z_score`` is the root of the likelihood-ratio statistic, which stays
+    reliable for small counts. About the share ``significance`` of harmless terminals is listed by chance.
+    ``transactions`` should be stored.
     """
     frauds = transactions.join(labels.where("label = 1"), "trans_id", "left_semi")
     first_frauds = frauds.groupBy("card_num").agg(F.expr("min(trans_date) AS first_fraud"))
-    all_cards = transactions.select("card_num").distinct().join(first_frauds, "card_num", "left")
-    share = all_cards.selectExpr("try_divide(count(first_fraud), count(*))").first()[0] or 0.0
     visits = transactions.where("terminal IS NOT NULL").groupBy("card_num", "terminal")
-    return (
+    counted = (
         lookup(visits.agg(F.expr("min(trans_date) AS first_visit")), first_frauds, "card_num", "left")
         .where("first_fraud IS NULL OR first_visit < first_fraud")
         .groupBy("terminal")
         .agg(F.expr("count(*) AS cards"), F.expr("count(first_fraud) AS defrauded_cards"))
-        .where(f"defrauded_cards >= {min_cards}")
-        .selectExpr(
-            "*", f"try_divide(defrauded_cards - cards * {share!r}D, sqrt(cards * {share * (1 - share)!r}D)) AS z_score"
-        )
+    )
+    terminals = materialize(counted, "terminals")
+    rate = terminals.selectExpr("sum(defrauded_cards) / sum(cards)").first()[0] or 0.0
+
+    def term(seen: str, expected: str) -> str:
+        return f"coalesce(({seen}) * ln(try_divide({seen}, {expected})), 0)"
+
+    ratio = f"{term('defrauded_cards', 'expected_cards')} + {term('cards - defrauded_cards', 'cards - expected_cards')}"
+    return (
+        terminals.selectExpr("*", f"cards * {rate!r}D AS expected_cards")
+        .where(f"defrauded_cards >= {min_cards} AND defrauded_cards > expected_cards")
+        .selectExpr("*", f"sqrt(greatest(2 * ({ratio}), 0)) AS z_score")
+        .where(F.col("z_score") >= NormalDist().inv_cdf(1 - significance))
     )

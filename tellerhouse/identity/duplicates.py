@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.functions.text import folded
+from tellerhouse.operators.graph import connected_components
 from tellerhouse.operators.joins import lookup
 from tellerhouse.storage.scratch import materialize
 
@@ -13,6 +14,9 @@ from tellerhouse.storage.scratch import materialize
 NAMESAKES_PER_BLOCK = 500
 
 _SAME = ["date_of_birth", "first_name"]
+_NAME = [*_SAME, "last_name"]
+# The last name without each of its characters in turn, and then whole.
+_SHORTENED = "transform(sequence(1, length(last_name) + 1), at -> overlay(last_name, '', at, 1))"
 
 
 def duplicate_clients(clients: DataFrame, block_size: int = NAMESAKES_PER_BLOCK) -> DataFrame:
@@ -21,15 +25,8 @@ def duplicate_clients(clients: DataFrame, block_size: int = NAMESAKES_PER_BLOCK)
     Names are matched before clients are, and only names that can be close are ever compared. Many
     clients on a placeholder birth date therefore cost no more than the pairs that they really form.
     """
-    named = clients.select(
-        "client_id",
-        "passport_num",
-        "date_of_birth",
-        folded("first_name").alias("first_name"),
-        folded("last_name").alias("last_name"),
-    )
-    people = materialize(named.dropna(subset=[*_SAME, "last_name"]), "people")
-    names = people.groupBy(*_SAME, "last_name").agg(F.expr("count(*) AS bearers"))
+    people = materialize(_named(clients).dropna(subset=_NAME), "people")
+    names = people.groupBy(*_NAME).agg(F.expr("count(*) AS bearers"))
     pairs = _close_names(names).selectExpr("*", f"explode(sequence(0, bearers_b div {block_size})) AS block")
 
     def side(suffix: str) -> DataFrame:
@@ -50,13 +47,40 @@ def duplicate_clients(clients: DataFrame, block_size: int = NAMESAKES_PER_BLOCK)
     )
 
 
+def duplicate_groups(clients: DataFrame) -> DataFrame:
+    """Every client with the least client, and the number of clients, that chains of duplicate pairs connect it to.
+
+    No pair is formed. Namesakes become one node, and names meet at what they have in common: those that
+    differ in one place at the rest of the name, and a name with those one longer at itself.
+    """
+    people = materialize(_named(clients).drop("passport_num"), "people")
+    namesakes = people.dropna(subset=_NAME).groupBy(*_NAME)
+    names = materialize(namesakes.agg(F.expr("min(client_id) AS node"), F.expr("count(*) AS bearers")), "names")
+
+    variants = names.selectExpr(*_SAME, "node", f"posexplode({_SHORTENED}) AS (gap, last_name)", "last_name AS whole")
+    replaced = variants.where("last_name != whole")
+    lengthened = lookup(variants, names.select(*_NAME), _NAME, "left_semi").withColumn("gap", F.lit(-1))
+    meetings = replaced.union(lengthened).select("node", F.struct(*_NAME, "gap").alias("value"))
+    linked = connected_components(materialize(meetings, "meetings"))
+
+    grouped = names.join(linked, "node", "left").selectExpr(*_NAME, "bearers", "coalesce(component, node) AS group_id")
+    sizes = grouped.groupBy("group_id").agg(F.expr("sum(bearers) AS group_size")).where("group_size > 1")
+    return lookup(people, lookup(grouped, sizes, "group_id"), _NAME, "left").selectExpr(
+        "client_id", "coalesce(group_id, client_id) AS group_id", "coalesce(group_size, 1) AS group_size"
+    )
+
+
+def _named(clients: DataFrame) -> DataFrame:
+    names = [folded(name).alias(name) for name in ("first_name", "last_name")]
+    return clients.select("client_id", "passport_num", "date_of_birth", *names)
+
+
 def _close_names(names: DataFrame) -> DataFrame:
     """Each pair of last names one edit apart, once, and each name with several bearers paired with itself.
 
     Two names are one edit apart only if they become equal when each loses at most one character.
     """
-    shortened = "transform(sequence(1, length(last_name) + 1), at -> overlay(last_name, '', at, 1))"
-    variants = names.selectExpr("*", f"explode(array_distinct({shortened})) AS variant")
+    variants = names.selectExpr("*", f"explode(array_distinct({_SHORTENED})) AS variant")
     pair = [*_SAME, "name_a", "name_b", "bearers_b"]
     different = (
         variants.selectExpr(*_SAME, "variant", "last_name AS name_a")

@@ -20,6 +20,11 @@ def duplicate_clients(spark: SparkSession, folder: str) -> DataFrame:
     return duplicates.duplicate_clients(current_rows(Tables(spark, folder).history(CLIENTS)))
 
 
+def duplicate_client_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current client with one group id for all records that probably are the same person."""
+    return duplicates.duplicate_groups(current_rows(Tables(spark, folder).history(CLIENTS)))
+
+
 def identity_rings(spark: SparkSession, folder: str) -> DataFrame:
     """Clients grouped into rings by shared passports and phones."""
     tables = Tables(spark, folder)
@@ -38,8 +43,10 @@ def terminal_risk_rank(spark: SparkSession, folder: str, now: datetime = DEFAULT
     return risk.terminal_risk(tables.transactions(), flagged_cards(tables.chain(), tables.blacklist(), now))
 
 
-def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
+def common_purchase_points(
+    spark: SparkSession, folder: str, significance: float = compromise.SIGNIFICANCE
+) -> DataFrame:
     """Terminals that unusually many cards used before their first confirmed fraud."""
-    tables = Tables(spark, folder)
+    tables, labels = Tables(spark, folder), latest_labels(read_landed(spark, folder, "review_labels"))
     visits = tables.reusable(tables.transactions().select("trans_id", "trans_date", "card_num", "terminal"))
-    return compromise.common_purchase_points(visits, latest_labels(read_landed(spark, folder, "review_labels")))
+    return compromise.common_purchase_points(visits, labels, significance)

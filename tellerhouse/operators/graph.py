@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable
 from functools import reduce
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.operators.joins import lookup, missing_keys
 from tellerhouse.storage.scratch import materialize
 
-# A component with up to this many memberships is searched inside one task.
-MAX_MEMBERSHIPS_PER_TASK = 10_000
-
-_DISTANCES = "node string, hops int, nearest string"
+HOPS_PER_WRITE = 4
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -36,29 +31,35 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     return hub_nodes.union(edges.selectExpr("high", "low"))
 
 
-def nearest_sources(
-    memberships: DataFrame, sources: DataFrame, max_per_task: int = MAX_MEMBERSHIPS_PER_TASK
-) -> DataFrame:
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """For each node that reaches a source: the least number of ``hops``, and the ``nearest`` source.
 
     A hop leads to any node that shares a value. Among equally near sources the least wins.
     ``sources`` has one row per source ``node``. Both inputs should be stored.
 
-    A search across the cluster takes one pass per hop. So components of checked, small size are
-    searched inside tasks, however long their chains, and only larger ones hop by hop.
+    The search is breadth-first and passes through the values, so a crowd costs no more than its size.
+    It advances several hops per write, and then drops the links of the nodes that it has left behind.
     """
-    marked = lookup(memberships, sources.selectExpr("node", "true AS is_source"), "node", "left")
-    placed = materialize(lookup(marked, connected_components(memberships), "node"), "components")
-    sizes = placed.groupBy("component").agg(F.expr("count(*) AS size"), F.expr("bool_or(is_source) AS has_source"))
-    reachable = lookup(placed, sizes.where("has_source"), "component")
-    small = reachable.where(f"size <= {max_per_task}").selectExpr("component", "node", "value", "is_source")
-    found = [
-        sources.selectExpr("node", "0 AS hops", "node AS nearest"),
-        small.groupBy("component").applyInArrow(_search_in_task(), _DISTANCES),
-    ]
-    if not sizes.where(f"has_source AND size > {max_per_task}").isEmpty():
-        found += _search_across_cluster(materialize(reachable.where(f"size > {max_per_task}"), "components"))
-    return reduce(DataFrame.union, found)
+    # Through a value of its own, at no distance, a node keeps what it knows without a second use of the plan.
+    own = memberships.selectExpr("node", "NULL AS value", "0 AS step").distinct()
+    steps = memberships.selectExpr("node", "value", "1 AS step").union(own)
+    links = steps.selectExpr("node", "struct(value, IF(step = 0, node, NULL) AS owner) AS value", "step")
+    frontier = sources.selectExpr("node", "struct(0 AS hops, node AS nearest) AS best")
+    found = [frontier]
+    for depth in count(HOPS_PER_WRITE, HOPS_PER_WRITE):
+        links = materialize(links, "links")
+        reached = materialize(reduce(_hop, [links] * HOPS_PER_WRITE, frontier), "reached")
+        found.append(reached.where(f"best.hops > {depth - HOPS_PER_WRITE}"))
+        frontier = reached.where(f"best.hops = {depth}")
+        if frontier.isEmpty():
+            return reduce(DataFrame.union, found).select("node", "best.*")
+        links = missing_keys(links, reached.where(f"best.hops < {depth}"), "node")
+
+
+def _hop(reached: DataFrame, links: DataFrame) -> DataFrame:
+    values = lookup(links, reached, "node").groupBy("value").agg(F.expr("min(best) AS best"))
+    further = F.expr("min(struct(best.hops + step AS hops, best.nearest)) AS best")
+    return lookup(links, values, "value").groupBy("node").agg(further)
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
@@ -81,41 +82,3 @@ def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that hangs on a lower one has no other edge."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, hangs)")
     return ends.groupBy("node").agg(F.expr("bool_or(hangs) AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
-
-
-def _search_across_cluster(memberships: DataFrame) -> list[DataFrame]:
-    """Breadth-first search; gives the nodes of each distance from 1 on."""
-    levels = [memberships.where("is_source").selectExpr("node", "0 AS hops", "node AS nearest").distinct()]
-    links = memberships.selectExpr("node", "value")
-    least = F.expr("min(nearest) AS nearest")
-    while not levels[-1].isEmpty():
-        values = lookup(links, levels[-1], "node").groupBy("value").agg(least)
-        neighbours = lookup(links, values, "value").groupBy("node").agg(least)
-        # Links go both ways, so a neighbour is either new or in one of the last two levels.
-        new = missing_keys(neighbours, reduce(DataFrame.union, levels[-2:]), "node")
-        levels.append(materialize(new.selectExpr("node", f"{len(levels)} AS hops", "nearest"), "level"))
-    return levels[1:]
-
-
-def _search_in_task() -> Callable[[pa.Table], pa.Table]:
-    """The same search for one small component, as a closure so that it travels with its tasks."""
-    schema = pa.schema({"node": pa.string(), "hops": pa.int32(), "nearest": pa.string()})
-
-    def search(component: pa.Table) -> pa.Table:
-        values_of, members_of, sources = defaultdict(list), defaultdict(list), set()
-        for row in component.to_pylist():
-            values_of[row["node"]].append(row["value"])
-            members_of[row["value"]].append(row["node"])
-            if row["is_source"]:
-                sources.add(row["node"])
-        # Visiting in the order of the sources makes the first to reach a node the least of the nearest.
-        queue = [{"node": source, "hops": 0, "nearest": source} for source in sorted(sources)]
-        seen = set(sources)
-        for visit in queue:
-            for value in values_of[visit["node"]]:
-                for node in set(members_of.pop(value, ())) - seen:
-                    seen.add(node)
-                    queue.append({"node": node, "hops": visit["hops"] + 1, "nearest": visit["nearest"]})
-        return pa.Table.from_pylist(queue[len(sources) :], schema)
-
-    return search

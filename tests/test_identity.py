@@ -5,11 +5,12 @@ from random import Random
 
 import pytest
 
-from tellerhouse.identity.duplicates import duplicate_clients
+from tellerhouse.identity.duplicates import duplicate_clients, duplicate_groups
 from tellerhouse.operators.graph import connected_components, nearest_sources
 from tests.support.frames import at, bag, frame
 
 MEMBERSHIPS = "node string, value string"
+PEOPLE = "client_id string, last_name string, passport_num string, first_name string, date_of_birth timestamp_ntz"
 
 
 def chain_of(nodes):
@@ -33,8 +34,7 @@ def test_components_of_a_long_chain_and_a_crowd(spark):
     assert bag(connected_components(frame(spark, MEMBERSHIPS, memberships))) == bag(expected)
 
 
-@pytest.mark.parametrize("max_per_task", [10_000, 12])
-def test_nearest_sources_inside_tasks_and_across_the_cluster(spark, max_per_task):
+def test_nearest_sources_equal_a_search_from_each(spark):
     random = Random(8)
     tangle = {(f"n{random.randrange(60):02}", f"v{random.randrange(45)}") for _ in range(110)}
     memberships = [*tangle, *chain_of(["z", "y", "x", "😀", "\uffff"])]
@@ -44,10 +44,17 @@ def test_nearest_sources_inside_tasks_and_across_the_cluster(spark, max_per_task
         for node, hops in distances_from(source, memberships).items():
             best[node] = min(best.get(node, (hops, source)), (hops, source))
     source_rows = frame(spark, "node string", zip(sources))
-    found = nearest_sources(frame(spark, MEMBERSHIPS, memberships), source_rows, max_per_task)
+    found = nearest_sources(frame(spark, MEMBERSHIPS, memberships), source_rows)
     assert bag(found) == bag((node, *nearest) for node, nearest in best.items())
 
 
+def test_distances_along_a_long_chain_into_a_crowd(spark):
+    chain, crowd = [f"n{number:02}" for number in range(21)], [f"x{number:05}" for number in range(12_000)]
+    memberships = chain_of(chain) + [(node, "placeholder") for node in (chain[-1], *crowd)]
+    found = nearest_sources(frame(spark, MEMBERSHIPS, memberships), frame(spark, "node string", [("n00",)]))
+    assert bag(found) == bag([(node, hops, "n00") for hops, node in [*enumerate(chain), *product([21], crowd)]])
+
+
 def edits_between(one, other):
     if not one or not other:
         return len(one + other)
@@ -67,5 +74,13 @@ def test_every_pair_one_edit_apart_is_found_once(spark, block_size):
     ]
     rows = [(key, f" {name.upper()}", passport, "Ян", at("1900-01-01")) for key, name, passport in people]
     rows += [("other day", "aж", None, "Ян", at("1980-01-01")), ("no name", None, None, "Ян", at("1900-01-01"))]
-    schema = "client_id string, last_name string, passport_num string, first_name string, date_of_birth timestamp_ntz"
-    assert bag(duplicate_clients(frame(spark, schema, rows), block_size)) == bag(expected)
+    assert bag(duplicate_clients(frame(spark, PEOPLE, rows), block_size)) == bag(expected)
+
+
+def test_groups_follow_chains_of_single_edits_and_nothing_else(spark):
+    # Swapped letters are two edits, although both names can lose a letter and become the same.
+    groups = {"a": ["lee", "LEA ", "le", "l", " "], "b": ["moss", "mos😀", "amos😀"], "c": ["brian"], "d": ["brain"]}
+    groups |= {"e": ["doe"] * 3000, "f": [None], "g": [None]}
+    members = [(f"{group}{place:04}", name) for group, names in groups.items() for place, name in enumerate(names)]
+    found = duplicate_groups(frame(spark, PEOPLE, [(*member, None, "Ян", at("1900-01-01")) for member in members]))
+    assert bag(found) == bag((key, f"{key[0]}0000", len(groups[key[0]])) for key, _ in members)
