@@ -41,6 +41,11 @@ def instant(moment: datetime) -> Column:
     return F.expr(timestamp_sql(moment))
 
 
+def end_of_second(moment: datetime) -> datetime:
+    """The last instant of the moment's second. Unlike the next second, it exists for every time."""
+    return moment.replace(microsecond=999_999)
+
+
 def parse_timestamp(text: Column | str, pattern: str = TIMESTAMP_PATTERN) -> Column:
     """Parse a real time spelled exactly as ``pattern``; anything else gives null.
 

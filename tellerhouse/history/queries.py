@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerhouse.functions.times import NO_MARK, timestamp_text
 from tellerhouse.history import changes, reconcile, repair
 from tellerhouse.operators import intervals
+from tellerhouse.operators.marks import changes_and_keys, lookup_watermarks
 from tellerhouse.operators.scd2 import for_export, scd2_apply
 from tellerhouse.operators.staging import conform, profile_extracts, sightings
+from tellerhouse.plans.loader import Loader
 from tellerhouse.plans.tables import DEFAULT_REPORT_TIME, Tables
 from tellerhouse.schemas import ACCOUNTS, CLIENTS, DIMENSIONS, LANDED_SCHEMAS
 from tellerhouse.screening import owners
@@ -108,6 +110,21 @@ def history_repair(spark: SparkSession, folder: str, warehouse: Warehouse | None
     return for_export(load.read(REPAIRED_ACCOUNTS))
 
 
+def history_continue(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Take over the inherited account history and its mark, and continue it from the changed rows and the keys.
+
+    The repaired history becomes the warehouse's own, so daily runs carry it on. The inherited tables stay as they are.
+    """
+    repaired = repair.repair(read_landed(spark, folder, "legacy_account_hist"), ACCOUNTS)
+    inherited_mark = lookup_watermarks(read_landed(spark, folder, "load_marks"))[ACCOUNTS.mark]
+    loader = Loader(warehouse or Warehouse.temporary(spark))
+    loader.adopt_history(ACCOUNTS, repaired, inherited_mark)
+    source = read_landed(spark, folder, ACCOUNTS.source)
+    loader.load_dimension(ACCOUNTS, changes_and_keys(source, ACCOUNTS, loader.marks[ACCOUNTS.mark]))
+    loader.finish()
+    return for_export(loader.tables.read(ACCOUNTS.table))
+
+
 def history_rebuild(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write the account history that all kept extracts give without marks."""
     rebuilt = repair.rebuild(conform(read_landed(spark, folder, ACCOUNTS.source), ACCOUNTS), ACCOUNTS)

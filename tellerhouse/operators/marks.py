@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerhouse.functions.times import EMPTY_MARK, NO_MARK, timestamp_sql
-from tellerhouse.schemas import MarkKey
+from tellerhouse.functions.times import EMPTY_MARK, NO_MARK, end_of_second, instant, timestamp_sql
+from tellerhouse.schemas import Dimension, MarkKey
 
 
 def lookup_watermarks(control: DataFrame) -> defaultdict[MarkKey, datetime]:
@@ -30,8 +30,20 @@ def changed_since(extract: DataFrame, mark: datetime) -> DataFrame:
 
     The condition is on the bare columns, so that it is pushed down to the source.
     """
-    first_second = timestamp_sql(mark.replace(microsecond=0) + timedelta(seconds=1))
-    return extract.where(f"update_dt >= {first_second} OR (update_dt IS NULL AND create_dt >= {first_second})")
+    return extract.where(_changed_after(mark))
+
+
+def changes_and_keys(source: DataFrame, dimension: Dimension, mark: datetime) -> DataFrame:
+    """An extract that loads like the whole ``source`` at this mark or a later one, but fetches far less.
+
+    One scan takes the changed and the invalid rows in full, by conditions that reach the source. Another
+    takes only the keys, to show what still exists. They come as empty rows that last changed at the mark.
+    """
+    key = dimension.key_field.source_name
+    suspect = f"{key} IS NULL OR {key} = '' OR startswith({key}, ' ')"
+    whole = source.where(f"{_changed_after(mark)} OR (update_dt IS NULL AND create_dt IS NULL) OR {suspect}")
+    blanks = {column.name: F.lit(None).cast(column.dataType) for column in source.drop(key, "run_ts").schema}
+    return whole.union(source.where(f"NOT ({suspect})").withColumns(blanks | {"create_dt": instant(mark)}))
 
 
 def high_water_mark(rows: DataFrame, time: str, key: MarkKey) -> DataFrame:
@@ -50,5 +62,10 @@ def advance_watermarks(control: DataFrame, proposals: Iterable[DataFrame]) -> Da
     return reduce(DataFrame.unionByName, proposals, control).groupBy(*MarkKey._fields).agg(greatest)
 
 
+def _changed_after(mark: datetime) -> str:
+    limit = timestamp_sql(end_of_second(mark))
+    return f"update_dt > {limit} OR (update_dt IS NULL AND create_dt > {limit})"
+
+
 def _key_columns(key: MarkKey) -> list[str]:
     return [f"'{value}' AS {column}" for column, value in key._asdict().items()]

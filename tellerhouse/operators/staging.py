@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.functions.text import bounded_string, strip_card_spaces
-from tellerhouse.functions.times import MISSING_DATE, NO_MARK, instant, timestamps_sql, to_seconds
+from tellerhouse.functions.times import MISSING_DATE, NO_MARK, end_of_second, instant, timestamps_sql, to_seconds
 from tellerhouse.operators.quarantine import quarantined
 from tellerhouse.operators.sequences import holds_hot_key, key_bucket_sql
 from tellerhouse.schemas import Dimension, Text, Time
@@ -97,9 +97,9 @@ def sightings(extracts: DataFrame, dimension: Dimension, profile: ExtractProfile
     and time the greatest wins. Any other row only shows that its key still exists, and shrinks to
     key and run before the shuffle.
     """
-    first_seconds = [mark.replace(microsecond=0) + timedelta(seconds=1) for mark in profile.marks.values()]
-    after_mark = f"map_from_arrays({timestamps_sql(profile.runs)}, {timestamps_sql(first_seconds)})"
-    is_recent = F.expr(f"{_raw_change_time(dimension)} >= try_element_at({after_mark}, run_ts)")
+    limits = timestamps_sql(map(end_of_second, profile.marks.values()))
+    limit = f"try_element_at(map_from_arrays({timestamps_sql(profile.runs)}, {limits}), run_ts)"
+    is_recent = F.expr(f"{_raw_change_time(dimension)} > {limit}")
     staged = is_recent if dimension.dated else F.lit(True)
     rows = extracts.select(
         cleaned(dimension.key_field).alias(dimension.key),

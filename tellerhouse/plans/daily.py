@@ -8,9 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tellerhouse.functions.times import instant
-from tellerhouse.plans.feeds import Delivery, archive_consumed, record_delivery
+from tellerhouse.plans.feeds import archive_consumed, load_files
 from tellerhouse.plans.loader import Loader
-from tellerhouse.schemas import FILE_LOG
 from tellerhouse.session import run_together
 from tellerhouse.sources.drop_folder import DropFolder
 from tellerhouse.storage.warehouse import Warehouse
@@ -35,14 +34,9 @@ def daily_run(
     folder = DropFolder(spark, drop_folder, run_ts) if isinstance(drop_folder, str) else drop_folder
     extracts = {name: rows.withColumn("run_ts", instant(run_ts)) for name, rows in sources.items()}
     loader = Loader(warehouse, keep_null_expiry=keep_null_expiry)
-
-    def load_files() -> None:
-        if folder is not None and loader.claim(FILE_LOG, [run_ts]):
-            delivery = Delivery.read(folder, [run_ts])
-            run_together(spark, lambda: loader.load_inputs(delivery.feeds()), lambda: record_delivery(loader, delivery))
-
-    run_together(spark, load_files, lambda: loader.load_inputs(extracts))
-    loader.load_report()
+    steps = [] if folder is None else [lambda: load_files(loader, folder, [run_ts])]
+    run_together(spark, *steps, lambda: loader.load_inputs(extracts))
+    loader.load_report(last_run=run_ts)
     loader.finish()
     if folder is not None:
         archive_consumed(folder, warehouse, archive)

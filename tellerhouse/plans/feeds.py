@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -9,14 +10,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerhouse.operators.facts import check_transactions, listing_reject_reason, rejected_listings
-from tellerhouse.operators.staging import cleaned, extract_rejects
+from tellerhouse.operators.facts import check_transactions, listing_reject_reason
+from tellerhouse.operators.staging import cleaned
 from tellerhouse.plans.loader import Loader
-from tellerhouse.schemas import FILE_LOG, LANDING_BLACKLIST, LANDING_TERMINALS, QUARANTINE, TERMINALS
+from tellerhouse.schemas import FILE_LOG, LANDING_BLACKLIST, QUARANTINE, TERMINALS
 from tellerhouse.session import run_together
 from tellerhouse.sources.drop_folder import NO_FEED, DropFolder, feed_of
-from tellerhouse.sources.landed import rows_of_runs, runs_of
-from tellerhouse.sources.transaction_files import as_feed, malformed_lines, read_transaction_files
+from tellerhouse.sources.landed import rows_of_runs
+from tellerhouse.sources.transaction_files import as_feed, malformed_lines, parse_lines, scan_lines
 from tellerhouse.sources.workbooks import (
     BLACKLIST_SHEET,
     SHEETS,
@@ -43,7 +44,7 @@ class Delivery:
         listing = rows_of_runs(folder.listing(), runs)
         lines, workbooks = run_together(
             folder.spark,
-            lambda: materialize(rows_of_runs(read_transaction_files(folder), runs), "lines"),
+            lambda: parse_lines(rows_of_runs(scan_lines(folder), runs)),
             lambda: materialize(rows_of_runs(decode_workbooks(folder, *SHEETS), runs), "sheets"),
         )
         return cls(listing, lines, workbooks)
@@ -81,35 +82,21 @@ class Delivery:
         )
 
 
-def record_delivery(loader: Loader, delivery: Delivery) -> None:
-    """Log the files, land the blacklist rows, and quarantine malformed lines and unreadable files."""
-    loader.append_together(
-        {
-            FILE_LOG: delivery.file_log(),
-            LANDING_BLACKLIST: sheet_rows(delivery.workbooks, BLACKLIST_SHEET),
-            QUARANTINE: malformed_lines(delivery.lines).union(unreadable_workbooks(delivery.workbooks)),
-        }
-    )
+def load_files(loader: Loader, folder: DropFolder, runs: Iterable[datetime]) -> None:
+    """Load the three feeds of those runs whose files have not been loaded, and account for every file."""
+    if pending := loader.claim(FILE_LOG, runs):
+        delivery = Delivery.read(folder, pending)
+        run_together(loader.spark, lambda: loader.load_inputs(delivery.feeds()), lambda: _record(loader, delivery))
 
 
 def load_feeds(folder: DropFolder, warehouse: Warehouse, archive: str | None = None) -> None:
-    """Land both workbook feeds and append the folder's new transactions to the fact.
+    """Land both workbook feeds, carry them on to the blacklist and terminal history, and add new transactions.
 
-    This is the first half of the daily run on its own. To finish the day later, pass the two landing
-    tables and the extracts to :func:`tellerhouse.plans.daily.backfill`.
+    This is the first half of the daily run on its own. The daily run of the same time, or a backfill of
+    the extracts, finishes the day later.
     """
     loader = Loader(warehouse)
-    if runs := loader.claim(FILE_LOG, folder.folders):
-        delivery = Delivery.read(folder, runs)
-        feeds = delivery.feeds()
-        rejects = extract_rejects(feeds["terminal_feed"], TERMINALS).union(rejected_listings(feeds["blacklist_feed"]))
-        run_together(
-            loader.spark,
-            lambda: loader.load_transactions(feeds["transaction_feed"]),
-            lambda: _land_newest_list(loader, feeds["terminal_feed"]),
-            lambda: loader.tables.append(QUARANTINE, rejects),
-            lambda: record_delivery(loader, delivery),
-        )
+    load_files(loader, folder, folder.folders)
     loader.finish()
     archive_consumed(folder, warehouse, archive)
 
@@ -124,9 +111,15 @@ def archive_consumed(folder: DropFolder, warehouse: Warehouse, archive: str | No
     staying = folder.listing().join(logged, ["run_ts", "file_name", "size"], "left_anti")
     names = {(file.run_ts, file.file_name) for file in staying.collect()}
     consumed = [file for file in folder.files if (file.run_ts, file.file_name) not in names]
-    folder.archive(consumed, archive or f"{warehouse.root}/archive")
+    folder.move(consumed, archive or f"{warehouse.root}/archive")
 
 
-def _land_newest_list(loader: Loader, terminal_feed: DataFrame) -> None:
-    if runs := runs_of(terminal_feed.where(cleaned(TERMINALS.key_field).isNotNull())):
-        loader.tables.replace(LANDING_TERMINALS, rows_of_runs(terminal_feed, runs[-1:]))
+def _record(loader: Loader, delivery: Delivery) -> None:
+    """Log the files, land the blacklist rows, and quarantine malformed lines and unreadable files."""
+    loader.append_together(
+        {
+            FILE_LOG: delivery.file_log(),
+            LANDING_BLACKLIST: sheet_rows(delivery.workbooks, BLACKLIST_SHEET),
+            QUARANTINE: malformed_lines(delivery.lines).union(unreadable_workbooks(delivery.workbooks)),
+        }
+    )

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tellerhouse.functions.times import timestamp_sql
+from tellerhouse.functions.times import NO_MARK, OPEN_END, timestamp_sql
 from tellerhouse.operators import facts
 from tellerhouse.operators.joins import missing_keys, near_ids
 from tellerhouse.operators.marks import advance_watermarks, high_water_mark, known_mark, lookup_watermarks
@@ -44,10 +44,12 @@ log = logging.getLogger(__name__)
 KEEP_NULL_EXPIRY = "keep_null_expiry"
 # Once the fact holds more deliveries than this, its ids are narrowed down before they meet a new one.
 MAX_DELIVERIES_TO_SHUFFLE = 7
+# The run to which the versions of an inherited history are credited.
+ADOPTION_RUN = NO_MARK
 
 
 class OutOfOrderExtract(ValueError):
-    """An extract is older than one that the table already holds, so it has no place in the history."""
+    """An extract is older than one that the history holds, or than transactions that it would have to judge."""
 
 
 class Loader:
@@ -80,30 +82,50 @@ class Loader:
         run_together(self.spark, *[partial(steps[name], rows) for name, rows in inputs.items()])
 
     def load_transactions(self, feed: DataFrame) -> None:
-        """Add those runs of the feed that the fact has not taken in yet."""
-        if pending := self.claim(FACT_TRANSACTIONS, runs_of(feed)):
-            self.add_transactions(rows_of_runs(feed, pending))
+        """Add those runs of the feed that the fact has not taken in yet, or that have grown since."""
+        pending, again = self.claim_rows(FACT_TRANSACTIONS, feed)
+        if pending:
+            self.add_transactions(rows_of_runs(feed, pending), again)
 
-    def add_transactions(self, feed: DataFrame) -> None:
-        """Quarantine the feed's bad rows and append its unseen transactions."""
+    def add_transactions(self, feed: DataFrame, again: Sequence[datetime] = ()) -> None:
+        """Quarantine the feed's bad rows and append its unseen transactions. It holds the runs ``again`` anew."""
         folders = self.tables.folders(FACT_TRANSACTIONS)
         stored = folders.read()
         if folders and max(len(folders), len(self.tables.runs(FACT_TRANSACTIONS))) > MAX_DELIVERIES_TO_SHUFFLE:
             stored = near_ids(stored, feed.select(facts.transaction_key()), "trans_id")
         unseen = missing_keys(facts.transaction_fact(feed), stored, "trans_id")
-        self.append_together({FACT_TRANSACTIONS: unseen, TRANSACTION_REJECTS: facts.rejected_transactions(feed)})
+        rejects = self._new_rejects(TRANSACTION_REJECTS, facts.rejected_transactions(feed), again)
+        self.append_together({FACT_TRANSACTIONS: unseen, TRANSACTION_REJECTS: rejects})
 
     def load_blacklist(self, feed: DataFrame) -> None:
-        """Add those runs of the feed that the blacklist has not taken in yet."""
-        if pending := self.claim(FACT_BLACKLIST, runs_of(feed)):
-            self.add_listings(rows_of_runs(feed, pending))
+        """Add those runs of the feed that the blacklist has not taken in yet, or that have grown since."""
+        pending, again = self.claim_rows(FACT_BLACKLIST, feed)
+        if pending:
+            self.add_listings(rows_of_runs(feed, pending), again)
 
-    def add_listings(self, feed: DataFrame) -> None:
-        """Quarantine the feed's bad rows and append its unseen passports."""
+    def add_listings(self, feed: DataFrame, again: Sequence[datetime] = ()) -> None:
+        """Quarantine the feed's bad rows and append its unseen passports. It holds the runs ``again`` anew."""
         unseen = missing_keys(facts.blacklist_fact(feed), self.tables.read(FACT_BLACKLIST), "passport_num")
-        self.append_together({FACT_BLACKLIST: unseen, QUARANTINE: facts.rejected_listings(feed)})
+        rejects = self._new_rejects(QUARANTINE, facts.rejected_listings(feed), again)
+        self.append_together({FACT_BLACKLIST: unseen, QUARANTINE: rejects})
         self.propose_marks(high_water_mark(facts.valid_listings(feed), "entry_dt", BLACKLIST_MARK))
 
+    def adopt_history(self, dimension: Dimension, history: DataFrame, mark: datetime) -> None:
+        """Start the dimension from the sound history and the mark that another loader left. Only the first time counts.
+
+        The versions are stamped with a run before all others, so every run knows them.
+        """
+        if self.tables.folders(dimension.table):
+            if ADOPTION_RUN not in self.tables.runs(dimension.table):
+                raise ValueError(f"{dimension.table.name} already has a history of its own")
+            return
+        run = timestamp_sql(ADOPTION_RUN)
+        closed = f"IF(effective_to = {timestamp_sql(OPEN_END)}, NULL, {run}) AS closed_run_ts"
+        self.tables.append(dimension.table, history.selectExpr("*", f"{run} AS run_ts", closed))
+        self.tables.note_runs(dimension.table, [ADOPTION_RUN])
+        self.marks[dimension.mark] = mark
+        self.propose_marks(known_mark(self.spark, mark, dimension.mark))
+
     def load_dimension(self, dimension: Dimension, extracts: DataFrame) -> None:
         """Merge whole extracts, oldest first, into the stored history."""
         if self.keep_null_expiry:
@@ -135,20 +157,24 @@ class Loader:
             staged = stage(extracts, dimension, profile)
             self.append_together({table: staged, QUARANTINE: extract_rejects(extracts, dimension)})
 
-    def load_report(self, now: datetime | None = None) -> None:
+    def load_report(self, now: datetime | None = None, *, last_run: datetime = datetime.max) -> None:
         """Screen the stored transactions that have not been screened yet.
 
-        Each is judged at its own run, by what was known then, or else all of them at ``now``.
+        Each is judged at its own run, by what was known then, or else all of them at ``now``. Transactions
+        of a run after ``last_run`` are refused, since the histories do not know their day yet.
         """
         _, unscreened = self.tables.consume(FACT_TRANSACTIONS, into=FRAUD_REPORT)
         if not unscreened:
             return
         transactions, blacklist = unscreened.read(), self.tables.read(FACT_BLACKLIST)
         chain = Chain(*[self.tables.read(dimension.table) for dimension in (CARDS, ACCOUNTS, CLIENTS)])
-        if now is None:
-            self.add_to_report(fraud_report_by_run(transactions, chain, blacklist, runs_of(transactions)))
-        else:
+        if now is not None:
             self.add_to_report(fraud_report(transactions, chain, blacklist, now))
+            return
+        runs = runs_of(transactions)
+        if runs and runs[-1] > last_run:
+            raise OutOfOrderExtract(f"transactions up to {runs[-1]} wait to be screened; backfill their extracts")
+        self.add_to_report(fraud_report_by_run(transactions, chain, blacklist, runs))
 
     def add_to_report(self, events: DataFrame) -> DataFrame:
         """Append rows to the fraud report, move its mark with them, and return them."""
@@ -170,6 +196,17 @@ class Loader:
         self.tables.note_runs(table, pending)
         return pending
 
+    def claim_rows(self, table: Table, rows: DataFrame) -> tuple[list[datetime], list[datetime]]:
+        """Note the rows as taken in by the table. Gives the runs that are new or have another size, and the latter.
+
+        A load that starts while a run is still landing sees only part of it. The next one takes the rest.
+        """
+        sizes = self.tables.manifest.sizes.setdefault(table.name, {})
+        delivered = dict(rows.groupBy("run_ts").count().collect())
+        pending = sorted(run for run, size in delivered.items() if size != sizes.get(run.isoformat()))
+        sizes.update({run.isoformat(): delivered[run] for run in pending})
+        return pending, sorted(set(pending) - set(self.claim(table, pending)))
+
     def finish(self) -> None:
         """Store the marks and make the whole load visible. Does nothing if no step had work."""
         if self._proposed_marks:
@@ -180,6 +217,9 @@ class Loader:
         else:
             log.info("%s is already up to date", self.tables.warehouse.root)
 
+    def _new_rejects(self, table: Table, rejects: DataFrame, again: Sequence[datetime]) -> DataFrame:
+        return rejects.exceptAll(rows_of_runs(self.tables.read(table), again)) if again else rejects
+
     def _unseen_runs(self, table: Table, extracts: DataFrame) -> DataFrame:
         applied = self.tables.runs(table)
         return extracts.where(f"run_ts NOT IN ({', '.join(map(timestamp_sql, applied))})") if applied else extracts

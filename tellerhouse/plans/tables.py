@@ -43,9 +43,13 @@ class Tables:
             return self._stored.read(FACT_TRANSACTIONS)
         return transaction_fact(self._landed("transaction_feed"))
 
+    def delivered_transactions(self) -> DataFrame:
+        """The rows behind the fact, in the form in which their ``run_ts`` is cheapest to read."""
+        return self.transactions() if self._stored else self._landed("transaction_feed")
+
     def transaction_runs(self) -> list[datetime]:
         """The runs that delivered transactions, oldest first."""
-        return runs_of(self.transactions() if self._stored else self._landed("transaction_feed"))
+        return runs_of(self.delivered_transactions())
 
     def blacklist(self) -> DataFrame:
         if self._stored:

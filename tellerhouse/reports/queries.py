@@ -45,7 +45,7 @@ def account_daily_statement(spark: SparkSession, folder: str) -> DataFrame:
 def approx_terminal_cards(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Distinct cards per terminal, estimated from stored summaries of each run."""
     tables, warehouse = Tables(spark, folder), warehouse or Warehouse.temporary(spark)
-    sketches.store_terminal_summaries(tables.transactions(), tables.transaction_runs(), warehouse)
+    sketches.store_terminal_summaries(tables.transactions(), tables.delivered_transactions(), warehouse)
     return sketches.terminal_cards(warehouse.read(sketches.TERMINAL_SUMMARIES))
 
 

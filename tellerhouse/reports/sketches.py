@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerhouse.functions.times import instant
 from tellerhouse.plans.loader import Loader
 from tellerhouse.sources.landed import rows_of_runs
 from tellerhouse.storage.warehouse import Table, Warehouse
@@ -24,16 +23,22 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _MERGE_GROUP = "pmod(spark_partition_id(), 256) AS merge_group"
 
 
-def store_terminal_summaries(transactions: DataFrame, runs: list[datetime], warehouse: Warehouse) -> None:
-    """Add a count and a sketch of cards per terminal for each of the runs that has none yet."""
+def store_terminal_summaries(transactions: DataFrame, delivered: DataFrame, warehouse: Warehouse) -> None:
+    """Keep a count and a sketch of cards per terminal and run, for each run of ``delivered`` that is new or grew."""
     loader = Loader(warehouse)
-    if pending := loader.claim(TERMINAL_SUMMARIES, runs):
-        summaries = (
-            rows_of_runs(transactions, pending)
-            .where("terminal IS NOT NULL")
-            .groupBy("terminal", "run_ts")
-            .agg(F.expr("count(*) AS transactions"), F.hll_sketch_agg("card_num", CARD_SKETCH_BITS).alias("cards"))
-        )
+    pending, again = loader.claim_rows(TERMINAL_SUMMARIES, delivered)
+    # Rows that an old run gains may take the place of their repeats in later runs.
+    outdated = [run for run in loader.tables.runs(TERMINAL_SUMMARIES) if again and run >= again[0]]
+    summaries = (
+        rows_of_runs(transactions, pending + outdated)
+        .where("terminal IS NOT NULL")
+        .groupBy("terminal", "run_ts")
+        .agg(F.expr("count(*) AS transactions"), F.hll_sketch_agg("card_num", CARD_SKETCH_BITS).alias("cards"))
+    )
+    if outdated:
+        intact = loader.tables.read(TERMINAL_SUMMARIES).where(F.col("run_ts") < instant(outdated[0]))
+        loader.tables.replace(TERMINAL_SUMMARIES, intact.union(summaries))
+    elif pending:
         loader.tables.append(TERMINAL_SUMMARIES, summaries)
     loader.finish()
 

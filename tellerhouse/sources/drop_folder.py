@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import cached_property
@@ -24,6 +24,7 @@ FEED_PREFIXES = {"transactions": "transact", "terminals": "terminal", "blacklist
 NO_FEED = "other"
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 NEVER_TOO_OLD = "36500d"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _RUN_FOLDER_PREFIX = "run_ts="
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
@@ -145,14 +146,15 @@ class DropFolder:
             .selectExpr(f"{run} AS run_ts", f"{name} AS file_name", *columns)
         )
 
-    def archive(self, files: Sequence[DroppedFile], archive: str) -> None:
-        """Move files to their run's sub-folder of ``archive``, which must be on the same file system."""
-        targets = {run: f"{archive}/{run_folder_name(run)}" for run in {file.run_ts for file in files}}
+    def move(self, files: Sequence[DroppedFile], to: str, rename: Callable[[str], str] = str) -> None:
+        """Move files to their run's sub-folder of ``to``, which must be on the same file system."""
+        targets = {run: f"{to}/{run_folder_name(run)}" for run in {file.run_ts for file in files}}
+        self._files.make_folder(to)
         for folder in targets.values():
             self._files.make_folder(folder)
 
         def move(file: DroppedFile) -> None:
-            target = f"{targets[file.run_ts]}/{file.path.rpartition('/')[2]}"
+            target = f"{targets[file.run_ts]}/{rename(file.path.rpartition('/')[2])}"
             try:
                 self._files.move(file.path, target)
             except FileExistsError:

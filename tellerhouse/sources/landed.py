@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -30,7 +30,7 @@ def runs_of(*inputs: DataFrame) -> list[datetime]:
     return sorted(row.run_ts for row in stamps.distinct().collect())
 
 
-def rows_of_runs(rows: DataFrame, runs: list[datetime]) -> DataFrame:
+def rows_of_runs(rows: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     """The rows that the given runs received."""
     return rows.where(f"run_ts IN ({', '.join(map(timestamp_sql, runs))})" if runs else "false")
 

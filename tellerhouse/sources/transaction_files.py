@@ -7,27 +7,46 @@ lines and split with built-in expressions. Large files are still read in paralle
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerhouse.operators.joins import missing_keys
 from tellerhouse.operators.quarantine import quarantined
 from tellerhouse.schemas import TRANSACTION_FIELDS
-from tellerhouse.sources.drop_folder import NEVER_TOO_OLD, DropFolder
+from tellerhouse.sources.drop_folder import BINARY_FILE_SCHEMA, NEVER_TOO_OLD, DropFolder
+from tellerhouse.storage.scratch import materialize
 
 # A field and the semicolon after it: either wrapped in quotes, with inner ones doubled, or bare.
 _FIELD = '("(?:[^"]++|"")*+"|[^;]*+);'
+# The endings by which Hadoop and Spark choose a decompressor.
+_COMPRESSED_NAME = "(?i)[.](br|bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|zst|zstd)$"
 
 
 def read_transaction_files(folder: DropFolder) -> DataFrame:
-    """One row per data line of the folder's transaction files; see :func:`parse_lines`."""
+    """One stored row per data line of the folder's transaction files; see :func:`parse_lines`."""
     return parse_lines(scan_lines(folder))
 
 
 def scan_lines(folder: DropFolder, *, streaming: bool = False) -> DataFrame:
-    """All lines of the transaction files, headers included, as a batch or as they arrive."""
-    reader = folder.spark.readStream.option("maxFileAge", NEVER_TOO_OLD) if streaming else folder.spark.read
-    text = reader.format("text").option("lineSep", "\n")
-    return folder.scan(text, "value string", ["transactions"], "_metadata.file_block_start AS block", "value")
+    """All lines of the transaction files, headers included, as a batch or as they arrive.
+
+    The files are plain text whatever their names say. Spark's text source would try to decompress
+    some by their name, so those few are read as bytes, each by one task.
+    """
+
+    def scan(source: str, schema: str, *columns: str) -> DataFrame:
+        reader = folder.spark.readStream.option("maxFileAge", NEVER_TOO_OLD) if streaming else folder.spark.read
+        return folder.scan(reader.format(source).option("lineSep", "\n"), schema, ["transactions"], *columns)
+
+    misnamed = f"regexp_like(_metadata.file_name, '{_COMPRESSED_NAME}') AS misnamed"
+    lines = scan("text", "value string", misnamed, "_metadata.file_block_start AS block", "value")
+    if any(re.search(_COMPRESSED_NAME, file.path) for file in folder.files_of("transactions")):
+        files = scan("binaryFile", BINARY_FILE_SCHEMA, misnamed, "0L AS block", "content").where("misnamed")
+        split = files.selectExpr("* EXCEPT (content)", r"explode(split(string(content), '\n'))")
+        lines = lines.where("NOT misnamed").union(split)
+    return lines.drop("misnamed")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -35,19 +54,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A line with another number of fields is not ``well_formed``; its fields are null. ``line`` keeps
     its text. ``lines`` must come straight from :func:`scan_lines`, so that they are in file order.
+
+    Lines carry no number. They are stored with their position, and the header is found there as the
+    first of a file's first block. Only one row per file is shuffled for that.
     """
-    # Lines carry no number, so the header is found as the first that was read from a file's first block.
-    is_header = "block = 0 AND position = min(position) OVER (PARTITION BY run_ts, file_name, block)"
     split = f"IF(contains(line, '\"'), regexp_extract_all(line || ';', '{_FIELD}'), split(line, ';'))"
-    return (
+    parsed = (
         lines.selectExpr("*", "monotonically_increasing_id() AS position")
-        .selectExpr("*", f"{is_header} AS is_header")
-        .where("NOT is_header")
-        .selectExpr("run_ts", "file_name", r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")
-        .where("line != ''")
+        .selectExpr("*", r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")
         .selectExpr("*", f"explode(array({split})) AS fields")
         .selectExpr("*", f"size(fields) = {len(TRANSACTION_FIELDS)} AS well_formed")
         .selectExpr(
+            "position",
+            "block",
             "run_ts",
             "file_name",
             *[f"IF(well_formed, {_field_text(at)}, NULL) AS {name}" for at, name in enumerate(TRANSACTION_FIELDS)],
@@ -55,6 +74,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             "IF(well_formed, NULL, line) AS line",
         )
     )
+    stored = materialize(parsed, "lines")
+    first_lines = stored.where("block = 0").groupBy("run_ts", "file_name").agg(F.expr("min(position) AS position"))
+    headers = materialize(first_lines.select("position"), "headers")
+    return missing_keys(stored.where("well_formed OR line != ''"), headers, "position").drop("position", "block")
 
 
 def as_feed(lines: DataFrame) -> DataFrame:

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from tellerhouse.operators.quarantine import quarantined
 from tellerhouse.schemas import BLACKLIST_FIELDS, TERMINAL_FIELDS
 from tellerhouse.sources import xlsx
-from tellerhouse.sources.drop_folder import DropFolder, feed_of
+from tellerhouse.sources.drop_folder import BINARY_FILE_SCHEMA, DropFolder, feed_of
 
 # The decoder travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _ROW_COLUMNS = (
     "run_ts timestamp_ntz, file_name string, feed string, "
     "cells array<struct<text: string, number: string>>, problem string"
@@ -50,7 +49,7 @@ def decode_workbooks(folder: DropFolder, *sheets: Sheet) -> DataFrame:
     Pass the result to :func:`sheet_rows` and :func:`unreadable_workbooks`; store it first to use both.
     """
     feeds = [sheet.feed for sheet in sheets]
-    files = folder.scan(folder.spark.read.format("binaryFile"), _FILE_COLUMNS, feeds, "content")
+    files = folder.scan(folder.spark.read.format("binaryFile"), BINARY_FILE_SCHEMA, feeds, "content")
     decoded = files.withColumn("feed", feed_of("file_name")).mapInArrow(_decoder(sheets), _ROW_COLUMNS)
     if all(file.size for file in folder.files_of(*feeds)):
         return decoded

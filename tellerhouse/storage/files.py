@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 
@@ -18,11 +20,31 @@ class Entry(NamedTuple):
     is_file: bool
 
 
+@cache
+def _status_readers(jvm: JVMView) -> list[Callable[[JavaObject], list[str]]]:
+    """Functions that give the paths, sizes and kinds of a whole array of file statuses as text.
+
+    The loop runs in the JVM. Asking each status from Python would take several round trips per file.
+    """
+    handles, collections = jvm.java.lang.invoke, jvm.org.apache.commons.collections4
+    collect, join = collections.CollectionUtils.collect, jvm.org.apache.commons.lang3.StringUtils.join
+    each = collections.IteratorUtils.getIterator
+
+    def reader(getter: str) -> Callable[[JavaObject], list[str]]:
+        method = jvm.org.apache.hadoop.fs.FileStatus._java_lang_class.getMethod(getter, None)
+        handle = handles.MethodHandles.publicLookup().unreflect(method)
+        get = handles.MethodHandleProxies.asInterfaceInstance(collections.Transformer._java_lang_class, handle)
+        return lambda statuses: list(filter(None, join(collect(each(statuses), get), "\0").split("\0")))
+
+    return [reader(getter) for getter in ("getPath", "getLen", "isFile")]
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         context = spark.sparkContext
+        self._jvm = context._jvm
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
@@ -35,9 +57,11 @@ class FileSystem:
 
     def entries(self, folder: str) -> list[Entry]:
         """What the folder directly holds, including empty and hidden files that Spark's readers skip."""
+        statuses = self._hadoop.listStatus(self._path(folder))
+        paths, sizes, kinds = (read(statuses) for read in _status_readers(self._jvm))
         return sorted(
-            Entry(status.getPath().getName(), status.getLen(), status.isFile())
-            for status in self._hadoop.listStatus(self._path(folder))
+            Entry(path.rpartition("/")[2], int(size), is_file == "true")
+            for path, size, is_file in zip(paths, sizes, kinds, strict=True)
         )
 
     def make_folder(self, folder: str) -> None:

@@ -97,6 +97,7 @@ class Manifest:
     """What a complete load leaves behind.
 
     ``folders`` and ``runs`` say by table which folders it consists of and which runs it has taken in.
+    ``sizes`` says by table and run how many rows had been delivered when the run was last taken in.
     ``consumed`` says how many of a table's folders each table derived from it has processed.
     ``batches`` gives each stream's last micro-batch, and ``policies`` the choices that all loads must share.
     """
@@ -104,6 +105,7 @@ class Manifest:
     sequence: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     runs: dict[str, list[str]] = field(default_factory=dict)
+    sizes: dict[str, dict[str, int]] = field(default_factory=dict)
     consumed: dict[str, dict[str, int]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
     policies: dict[str, bool] = field(default_factory=dict)

@@ -3,38 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerhouse.plans.loader import Loader
-from tellerhouse.schemas import QUARANTINE, Dimension
+from tellerhouse.schemas import BANK_DIMENSIONS, FACT_BLACKLIST, QUARANTINE, Dimension
 from tellerhouse.session import run_together
 from tellerhouse.sources.drop_folder import DropFolder
+from tellerhouse.sources.landed import runs_of
 from tellerhouse.sources.transaction_files import as_feed, malformed_lines, parse_lines, scan_lines
-from tellerhouse.storage.scratch import materialize
 from tellerhouse.storage.warehouse import Warehouse
 from tellerhouse.streaming.runner import start_loading
 
 
 def consume_transaction_files(folder: DropFolder, warehouse: Warehouse, archive: str | None = None) -> None:
-    """Append the transaction files that have arrived in the folder's run sub-folders to the fact.
+    """Append the transaction files that have arrived in the folder to the fact, and archive them.
 
-    The files are archived once the checkpoint covers them. Spark's own archiving would leave each
-    batch's files in place until the next batch.
+    Spark never reads a path twice, but branches reuse names. So arrivals first move, under names of
+    their own, to an intake folder beside the archive, and the stream reads that. They go on to the
+    archive once the checkpoint covers them. Files that a stopped call left there go with the next one.
     """
+    archive = (archive or f"{warehouse.root}/archive").rstrip("/")
+    folder.move(folder.files_of("transactions"), f"{archive}-intake", lambda name: f"{name}.{uuid4().hex}")
+    intake = DropFolder(folder.spark, f"{archive}-intake", encoded_names=folder.encoded_names)
 
     def append(loader: Loader, batch: DataFrame) -> None:
-        lines = materialize(parse_lines(batch), "lines")
+        lines = parse_lines(batch).withColumn("file_name", F.regexp_replace("file_name", r"\.\w+$", ""))
         run_together(
             loader.spark,
             lambda: loader.add_transactions(as_feed(lines)),
             lambda: loader.tables.append(QUARANTINE, malformed_lines(lines)),
         )
 
-    if arrived := folder.files_of("transactions"):
-        start_loading("transaction_files", scan_lines(folder, streaming=True), warehouse, append).awaitTermination()
-        folder.archive(arrived, archive or f"{warehouse.root}/archive")
+    if waiting := intake.files_of("transactions"):
+        start_loading("transaction_files", scan_lines(intake, streaming=True), warehouse, append).awaitTermination()
+        intake.move(waiting, archive, lambda name: name.rpartition(".")[0])
 
 
 def start_history(
@@ -53,12 +59,18 @@ def start_fraud_report(
 ) -> StreamingQuery:
     """Screen each new transaction of the stream once, by the warehouse as it stood at its run.
 
-    ``landed`` gives by name the blacklist feed and the three extracts so far, and is asked anew for each batch.
-    The batch's load first catches up on these, so the stream can never get ahead of the histories.
+    ``landed`` gives by name the blacklist feed and the three extracts so far. A batch of a run that these
+    tables do not all have yet first catches up on them, so the stream can never get ahead of the histories.
     """
 
+    def catch_up(loader: Loader, batch: DataFrame) -> None:
+        tables = [FACT_BLACKLIST, *(dimension.table for dimension in BANK_DIMENSIONS)]
+        known = set.intersection(*[set(loader.tables.runs(table)) for table in tables])
+        if not (known and known.issuperset(runs_of(batch))):
+            loader.load_inputs(landed())
+
     def screen(loader: Loader, batch: DataFrame) -> None:
-        run_together(loader.spark, lambda: loader.add_transactions(batch), lambda: loader.load_inputs(landed()))
+        run_together(loader.spark, lambda: loader.add_transactions(batch), lambda: catch_up(loader, batch))
         loader.load_report()
 
     return start_loading("fraud_report", feed, warehouse, screen, every)

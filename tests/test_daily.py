@@ -8,11 +8,13 @@ from tellerhouse.operators.marks import lookup_watermarks
 from tellerhouse.operators.scd2 import for_export
 from tellerhouse.plans import daily, queries
 from tellerhouse.plans import loader as loader_module
-from tellerhouse.plans.loader import Loader
+from tellerhouse.plans.feeds import load_feeds
+from tellerhouse.plans.loader import Loader, OutOfOrderExtract
 from tellerhouse.schemas import (
     DIMENSIONS,
     FACT_BLACKLIST,
     FACT_TRANSACTIONS,
+    FILE_LOG,
     FRAUD_REPORT,
     LANDING_TERMINALS,
     LOAD_MARKS,
@@ -21,11 +23,13 @@ from tellerhouse.schemas import (
     SOURCE_SCHEMAS,
     TRANSACTION_REJECTS,
 )
+from tellerhouse.sources.drop_folder import DropFolder
 from tellerhouse.sources.landed import DAILY_INPUTS, landed_by, read_inputs, read_landed, rows_of_runs
-from tellerhouse.storage.warehouse import Load
+from tellerhouse.sources.replay import restore_drop_files
+from tellerhouse.storage.warehouse import Load, Warehouse
 from tests.support.awkward_bank import RUNS
 from tests.support.dropped import land_dropped_feeds
-from tests.support.frames import assert_matches_definition, bag, defined
+from tests.support.frames import assert_matches_definition, bag, defined, landed
 
 TABLES = (
     FACT_TRANSACTIONS,
@@ -93,6 +97,49 @@ def test_a_feed_that_lands_after_its_runs_extracts_is_still_loaded_and_screened(
     assert_matches_definition(warehouse.read(FRAUD_REPORT), awkward, "fraud_report_by_run")
 
 
+def test_rows_that_land_late_under_a_known_run_are_loaded_once(spark, warehouse):
+    good, bad = ("2024-01-26 10:00:00", "5", "card", None, None, "T", RUNS[0]), (*[None] * 7, RUNS[0])
+    transactions = [("1", *good), bad, ("2", *good), bad]
+    listings = [(day, passport, RUNS[0]) for passport in "PQ" for day in ("2024-01-01", "never")]
+    for size in (2, 4, 4):
+        feeds = {"transaction_feed": transactions[:size], "blacklist_feed": listings[:size]}
+        daily.backfill({name: landed(spark, name, rows) for name, rows in feeds.items()}, warehouse)
+    assert bag(warehouse.read(FACT_TRANSACTIONS).select("trans_id")) == bag(["1", "2"])
+    assert bag(warehouse.read(FACT_BLACKLIST).select("passport_num")) == bag(["P", "Q"])
+    assert (warehouse.read(TRANSACTION_REJECTS).count(), warehouse.read(QUARANTINE).count()) == (2, 2)
+    assert warehouse.snapshot().manifest.sequence == 2
+
+
+def test_loading_the_feeds_first_does_not_change_the_daily_run(spark, awkward, tmp_path):
+    alone, in_halves = (Warehouse(spark, str(tmp_path / name)) for name in ("alone", "halves"))
+    for warehouse in (alone, in_halves):
+        drop = restore_drop_files(read_landed(spark, awkward, "drop_files"))
+        run = min(drop.folders)
+        if warehouse is in_halves:
+            load_feeds(drop.of_run(run), warehouse)
+        daily.daily_run(drop.of_run(run), landed_by(read_inputs(spark, awkward, SOURCE_SCHEMAS), run), warehouse, run)
+    assert not alone.read(FACT_BLACKLIST).isEmpty()
+    assert contents(in_halves) == contents(alone)
+
+
+def test_a_run_refuses_to_screen_the_transactions_of_a_later_one(spark, warehouse, tmp_path):
+    (tmp_path / "transactions.txt").write_text(ONE_PAYMENT)
+    load_feeds(DropFolder(spark, str(tmp_path), RUNS[1]), warehouse)
+    with pytest.raises(OutOfOrderExtract, match="wait to be screened"):
+        daily.daily_run(None, {}, warehouse, RUNS[0])
+
+
+def test_plain_text_loads_under_any_extension(warehouse, tmp_path):
+    drop, endings = tmp_path / "drop", ["txt", "gz", "bz2", "GZ", "zst", "gzip", "snappy", "deflate", "lz4"]
+    drop.mkdir()
+    for ending in endings:
+        (drop / f"transactions.{ending}").write_text(ONE_PAYMENT.replace("\n1;", f"\r\n{ending};"))
+    daily.daily_run(str(drop), {}, warehouse, RUNS[0])
+    assert bag(warehouse.read(FACT_TRANSACTIONS).select("trans_id")) == bag(zip(endings))
+    assert bag(warehouse.read(FILE_LOG).select("status", "rows_read")) == {("loaded", 1): len(endings)}
+    assert names_in(drop) == []
+
+
 def test_a_warehouse_can_take_a_missing_expiry_for_never(spark, awkward, warehouse):
     first_extracts = landed_by(read_inputs(spark, awkward, SOURCE_SCHEMAS), RUNS[0])
     daily.backfill(first_extracts, warehouse, keep_null_expiry=True)

@@ -6,7 +6,7 @@ import pytest
 
 from tellerhouse.plans.queries import load_feeds
 from tellerhouse.schemas import FACT_TRANSACTIONS, LANDING_BLACKLIST, LANDING_TERMINALS, QUARANTINE, TRANSACTION_FIELDS
-from tellerhouse.sources import queries
+from tellerhouse.sources import queries, transaction_files
 from tellerhouse.sources.drop_folder import DropFolder, run_folder_name
 from tellerhouse.sources.transaction_files import malformed_lines, read_transaction_files, scan_lines
 from tellerhouse.sources.workbooks import (
@@ -16,8 +16,9 @@ from tellerhouse.sources.workbooks import (
     sheet_rows,
     unreadable_workbooks,
 )
+from tellerhouse.storage.scratch import materialize
 from tests.support.dropped import dropped_sheets, land_dropped_feeds
-from tests.support.frames import at, bag, defined, settings, sql, write_landed
+from tests.support.frames import at, bag, defined, executed_plan, settings, sql, write_landed
 from tests.support.workbooks import workbook, workbook_of_xml
 
 RUN = at("2024-01-27 15:33")
@@ -57,6 +58,21 @@ def test_a_large_file_is_read_in_blocks_and_loses_only_its_header(spark, tmp_pat
     assert ids == bag((number,) for number in range(1, 3000))
 
 
+def test_finding_the_headers_shuffles_no_line(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def store(rows, label):
+        plans.append(executed_plan(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(transaction_files, "materialize", store)
+    lines = read_transaction_files(drop(spark, tmp_path, {"transact": "header\n1;2;3;4;5;6;7"}))
+    of_lines, of_headers = plans
+    assert "Exchange" not in of_lines
+    assert of_headers.index("Exchange") < of_headers.index("partial_min(position")
+    assert "Exchange hashpartitioning" not in executed_plan(lines)
+
+
 @pytest.mark.parametrize("names", [[], ["transact[1]*.txt"]])
 def test_sub_folders_are_not_read(spark, tmp_path, names):
     archived = tmp_path / "transactions archive" / run_folder_name(RUN)

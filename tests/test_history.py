@@ -2,11 +2,18 @@
 
 import pytest
 
+from tellerhouse.history import queries
 from tellerhouse.history.repair import audit, repair
-from tellerhouse.schemas import ACCOUNTS, DIMENSIONS
-from tellerhouse.sources.landed import read_landed
+from tellerhouse.operators.marks import changes_and_keys, lookup_watermarks
+from tellerhouse.plans import queries as loads
+from tellerhouse.plans.loader import Loader
+from tellerhouse.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, LOAD_MARKS, QUARANTINE
+from tellerhouse.sources.landed import read_landed, rows_of_runs
 from tellerhouse.storage.scratch import materialize
-from tests.support.frames import bag
+from tests.support.awkward_bank import RUNS
+from tests.support.frames import assert_matches_definition, at, bag, sql, write_landed
+
+OPEN, FAR = "9999-12-31 00:00:00", at("2030-01-01")
 
 
 @pytest.mark.parametrize("dimension", DIMENSIONS, ids=lambda dimension: dimension.name)
@@ -18,3 +25,66 @@ def test_a_repaired_history_is_sound_and_stays_as_it_is(spark, awkward):
     repaired = materialize(repair(read_landed(spark, awkward, "legacy_account_hist"), ACCOUNTS))
     assert audit(repaired, ACCOUNTS.key).isEmpty()
     assert bag(repair(repaired, ACCOUNTS)) == bag(repaired)
+
+
+@pytest.mark.parametrize("dimension", [CLIENTS, CARDS], ids=lambda dimension: dimension.name)
+def test_changed_rows_and_keys_load_like_whole_extracts(spark, awkward, awkward_warehouse, warehouse, dimension):
+    for runs in (RUNS[:2], RUNS[2:4], RUNS[4:]):
+        loader, source = Loader(warehouse), rows_of_runs(read_landed(spark, awkward, dimension.source), runs)
+        loader.load_dimension(dimension, changes_and_keys(source, dimension, loader.marks[dimension.mark]))
+        loader.finish()
+
+    def outcome(loaded):
+        rejects = loaded.read(QUARANTINE).where(f"source = '{dimension.source}'")
+        return bag(loaded.read(dimension.table)), bag(rejects), Loader(loaded).marks[dimension.mark]
+
+    assert outcome(warehouse) == outcome(awkward_warehouse)
+
+
+def test_an_inherited_history_is_continued_from_its_mark(spark, warehouse, tmp_path):
+    start, mark, later = at("2022-01-01"), at("2024-01-10"), at("2024-01-20")
+    flags = {"kept": "N", "changed": "N", "gone": "N", "back": "D"}
+    changes = {"kept": mark, "changed": later, "back": later, "new": later, "missed": mark, None: mark}
+    folder = write_landed(
+        tmp_path,
+        legacy_account_hist=[(key, FAR, "old", start, start, flag) for key, flag in flags.items()],
+        load_marks=[("BANK", "ACCOUNTS", mark), ("BANK", "ACCOUNTS", None), ("TEST", "ACCOUNTS", FAR)],
+        bank_accounts=[(key, FAR, "new", start, time, RUNS[0]) for key, time in changes.items()],
+    )
+    expected = [
+        ("kept", FAR, "old", start, OPEN, "N"),
+        ("changed", FAR, "old", start, "2024-01-19 23:59:59", "N"),
+        ("back", FAR, "old", start, "2024-01-19 23:59:59", "D"),
+        ("gone", FAR, "old", start, "2024-01-26 15:32:59", "N"),
+        ("gone", FAR, "old", RUNS[0], OPEN, "Y"),
+        *[(key, FAR, "new", later, OPEN, "N") for key in ("changed", "back", "new")],
+    ]
+    for job in (queries.history_continue, queries.history_continue, loads.dim_accounts):
+        assert bag(job(spark, folder, warehouse)) == bag(expected)
+    assert warehouse.snapshot().manifest.sequence == 1
+    assert lookup_watermarks(warehouse.read(LOAD_MARKS))[ACCOUNTS.mark] == later
+    assert bag(warehouse.read(QUARANTINE).select("reason")) == bag([("no_key",)])
+
+
+def test_a_continued_history_is_sound_and_keeps_the_inherited_versions(spark, awkward, warehouse):
+    continued = queries.history_continue(spark, awkward, warehouse)
+    assert audit(warehouse.read(ACCOUNTS.table), ACCOUNTS.key).isEmpty()
+    inherited = queries.history_repair(spark, awkward)
+    assert bag(inherited.where(f"effective_to != '{OPEN}'")) <= bag(continued)
+    assert bag(inherited.drop("effective_to")) < bag(continued.drop("effective_to"))
+
+
+def test_with_nothing_to_inherit_continuing_is_an_ordinary_load(spark, awkward, awkward_warehouse, tmp_path):
+    folder = write_landed(tmp_path, bank_accounts=sql(awkward, "FROM bank_accounts").fetchall())
+    assert_matches_definition(queries.history_continue(spark, folder), awkward, "dim_accounts")
+    with pytest.raises(ValueError, match="history of its own"):
+        queries.history_continue(spark, awkward, awkward_warehouse)
+
+
+def test_the_greatest_time_can_become_the_mark(spark, tmp_path):
+    last = at("9999-12-31 23:59:59")
+    accounts = [("A", FAR, "C", last, last.replace(microsecond=999_999), run) for run in RUNS[:2]]
+    folder = write_landed(tmp_path, bank_accounts=accounts, load_marks=[("BANK", "ACCOUNTS", last)])
+    assert bag(loads.stage_accounts(spark, folder).select("run_ts", "change_ts")) == bag([(RUNS[0], last)])
+    assert bag(loads.dim_accounts(spark, folder)) == bag([("A", FAR, "C", last, OPEN, "N")])
+    assert loads.extract_incremental(spark, folder).isEmpty()

@@ -25,6 +25,8 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange"
         "account_daily_statement",
         "dimension_churn",
         "duplicate_clients",
+        "duplicate_client_groups",
+        "transaction_anomalies",
         "approx_heavy_hitters",
     ],
 )
@@ -37,7 +39,7 @@ def test_reports_force_no_broadcast_and_use_no_single_task_or_python(spark, awkw
 def test_the_mark_reaches_the_scan(spark, awkward):
     plan = executed_plan(QUERIES["extract_incremental"](spark, awkward))
     assert "PushedFilters: [IsNotNull(run_ts), EqualTo(run_ts" in plan
-    assert "Or(GreaterThanOrEqual(update_dt" in plan
+    assert "Or(GreaterThan(update_dt" in plan
 
 
 def test_a_report_reads_only_the_columns_it_needs(spark, awkward_warehouse):

@@ -7,7 +7,8 @@ import pytest
 
 from tellerhouse.reports import queries
 from tellerhouse.screening.queries import blacklist_prefilter
-from tests.support.frames import bag, defined
+from tests.support.awkward_bank import RUNS
+from tests.support.frames import bag, defined, write_landed
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -28,6 +29,14 @@ def test_distinct_cards_per_terminal(spark, folder, warehouse):
     assert bag(queries.approx_terminal_cards(spark, folder, warehouse)) == bag(estimates)
 
 
+def test_the_summaries_follow_a_run_that_grows(spark, warehouse, tmp_path):
+    deliveries = [("1", RUNS[0]), ("2", RUNS[1]), ("3", RUNS[2]), ("3", RUNS[1]), ("4", RUNS[1])]
+    rows = [(key, "2024-01-01 10:00:00", "5", f"card {key}", None, None, "T", run) for key, run in deliveries]
+    for landed_so_far, total in ((3, 3), (5, 4)):
+        folder = write_landed(tmp_path, transaction_feed=rows[:landed_so_far])
+        assert bag(queries.approx_terminal_cards(spark, folder, warehouse)) == bag([("T", total, total)])
+
+
 def test_quantiles_are_amounts_near_the_right_rank(spark, folder):
     groups = defaultdict(list)
     for _, time, amount, _, kind, *_ in defined(folder, "fact_transactions"):
