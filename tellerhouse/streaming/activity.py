@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerhouse.functions.amounts import TOTAL_TYPE, total
-from tellerhouse.functions.times import clock_seconds, hour_start, instant, timestamp_sql
+from tellerhouse.functions.times import clock_seconds, hour_start
 from tellerhouse.operators.joins import lookup
 from tellerhouse.storage.warehouse import KeyedTable, Load, Warehouse
 from tellerhouse.streaming.runner import start_deriving
+from tellerhouse.streaming.touched import Touched
 
 TERMINAL_HOURS = KeyedTable(
     "terminal_hours",
@@ -65,7 +64,7 @@ def merge_sessions(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _update_hours(tables: Load, transactions: DataFrame, earliest: datetime) -> None:
+def _update_hours(tables: Load, transactions: DataFrame) -> None:
     key = list(TERMINAL_HOURS.key)
     additions = (
         transactions.where("terminal IS NOT NULL")
@@ -74,13 +73,13 @@ def _update_hours(tables: Load, transactions: DataFrame, earliest: datetime) ->
     )
 
     def touched(hours: DataFrame) -> DataFrame:
-        return hours.where(F.col("hour_start") >= hour_start(instant(earliest))).join(additions, key, "left_semi")
+        return Touched(transactions, "terminal").narrow(hours, "hour_start").join(additions, key, "left_semi")
 
     hours = tables.folders(TERMINAL_HOURS).read(touched).union(additions).groupBy(*key)
     tables.upsert(TERMINAL_HOURS, hours.agg(*map(F.expr, _ADDED_UP), total("success_amt").alias("success_amt")))
 
 
-def _update_sessions(tables: Load, transactions: DataFrame, earliest: datetime) -> None:
+def _update_sessions(tables: Load, transactions: DataFrame) -> None:
     pieces = session_pieces(transactions)
     reach = pieces.groupBy("card_num").agg(
         F.expr(f"min(session_start) - {_GAP} AS reach_start"), F.expr(f"max(session_end) + {_GAP} AS reach_end")
@@ -88,9 +87,9 @@ def _update_sessions(tables: Load, transactions: DataFrame, earliest: datetime)
 
     def in_reach(sessions: DataFrame) -> DataFrame:
         # A session's end only ever moves on, so its later rows are in reach whenever an earlier one is.
-        recent = sessions.where(f"session_end >= {timestamp_sql(earliest)} - {_GAP}")
+        near = Touched(transactions, "card_num", SESSION_GAP_SECONDS).narrow(sessions, "session_start", "session_end")
         overlapping = "session_end >= reach_start AND session_start <= reach_end"
-        return lookup(recent, reach, "card_num", "left_semi", where=overlapping)
+        return lookup(near, reach, "card_num", "left_semi", where=overlapping)
 
     affected = tables.folders(CARD_SESSIONS).read(in_reach)
     tables.upsert(CARD_SESSIONS, merge_sessions(affected.unionByName(pieces)), removing=affected)

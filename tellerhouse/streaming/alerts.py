@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerhouse.functions.times import clock_seconds, timestamp_sql
+from tellerhouse.functions.times import clock_seconds
 from tellerhouse.operators.joins import lookup
 from tellerhouse.plans.loader import Loader
 from tellerhouse.schemas import FACT_BLACKLIST, FACT_TRANSACTIONS
@@ -17,6 +15,7 @@ from tellerhouse.session import run_together
 from tellerhouse.storage.scratch import materialize
 from tellerhouse.storage.warehouse import Folders, KeyedTable, Load, Table, Warehouse
 from tellerhouse.streaming.runner import start_deriving, start_loading
+from tellerhouse.streaming.touched import Touched
 
 BLACKLIST_HITS = Table(
     "blacklist_hits",
@@ -76,12 +75,14 @@ def start_guessing_alerts(feed: DataFrame, warehouse: Warehouse, every: str | No
     return start_deriving(GUESSING_ALERTS, feed, warehouse, _update_guessing_alerts, every)
 
 
-def _update_guessing_alerts(tables: Load, transactions: DataFrame, earliest: datetime) -> None:
+def _update_guessing_alerts(tables: Load, transactions: DataFrame) -> None:
+    touched = Touched(transactions, "card_num", 2 * GUESSING_SECONDS)
+
     def near_new_rows(rows: DataFrame, periods_back: int = 0) -> DataFrame:
         around = f"explode(sequence(period - {periods_back}, period + 1)) AS period"
         periods = _in_periods(transactions).selectExpr("card_num", around).distinct()
-        recent = rows.where(f"trans_date >= {timestamp_sql(earliest)} - INTERVAL {2 * GUESSING_SECONDS} SECONDS")
-        return lookup(_in_periods(recent), periods, ["card_num", "period"], "left_semi").drop("period")
+        near = _in_periods(touched.narrow(rows, "trans_date"))
+        return lookup(near, periods, ["card_num", "period"], "left_semi").drop("period")
 
     context = near_new_rows(tables.read(FACT_TRANSACTIONS), periods_back=1)
     outdated = tables.folders(GUESSING_ALERTS).read(near_new_rows)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -57,20 +56,18 @@ def start_deriving(
     table: Table,
     feed: DataFrame,
     warehouse: Warehouse,
-    update: Callable[[Load, DataFrame, datetime], None],
+    update: Callable[[Load, DataFrame], None],
     every: str | None = None,
 ) -> StreamingQuery:
     """Start a query that adds the transaction feed to the fact and keeps ``table`` in step with it.
 
-    ``update`` gets the transactions that are new to the table and the time of the earliest of them,
-    by which it can leave older stored rows out of its joins.
+    ``update`` gets the transactions that are new to the table, if there are any.
     """
 
     def apply(loader: Loader, batch: DataFrame) -> None:
         loader.add_transactions(batch)
         _, new = loader.tables.consume(FACT_TRANSACTIONS, into=table)
-        transactions = new.read()
-        if earliest := transactions.selectExpr("min(trans_date)").first()[0]:
-            update(loader.tables, transactions, earliest)
+        if not (transactions := new.read()).isEmpty():
+            update(loader.tables, transactions)
 
     return start_loading(table.name, feed, warehouse, apply, every)
