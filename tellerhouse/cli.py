@@ -14,13 +14,25 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerhouse.catalog import all_queries
+from tellerhouse.functions.times import instant
+from tellerhouse.operators.marks import lookup_watermarks
+from tellerhouse.plans import export
 from tellerhouse.plans.daily import backfill, daily_run
-from tellerhouse.plans.export import create_fact_table, export_transactions
 from tellerhouse.plans.loader import OutOfOrderExtract
-from tellerhouse.schemas import DIMENSIONS, FACT_BLACKLIST, FACT_TRANSACTIONS, FILE_LOG, SOURCE_SCHEMAS
+from tellerhouse.schemas import (
+    BANK_DIMENSIONS,
+    DIMENSIONS,
+    FACT_BLACKLIST,
+    FACT_TRANSACTIONS,
+    FILE_LOG,
+    FRAUD_REPORT,
+    LOAD_MARKS,
+    SOURCE_SCHEMAS,
+    Dimension,
+)
 from tellerhouse.session import build_session, run_together
-from tellerhouse.sources.database import Database, read_source_table
-from tellerhouse.sources.landed import DAILY_INPUTS, read_inputs, rows_of_runs
+from tellerhouse.sources.database import Database, read_source_changes
+from tellerhouse.sources.landed import DAILY_INPUTS, read_inputs
 from tellerhouse.storage.warehouse import Warehouse
 from tellerhouse.streaming.activity import CARD_SESSIONS, TERMINAL_HOURS
 from tellerhouse.streaming.alerts import GUESSING_ALERTS
@@ -34,6 +46,11 @@ COMPACTED_TABLES = (
     CARD_SESSIONS,
     GUESSING_ALERTS,
 )
+# What can be exported: the table, the column that names its run, and how to create and fill its copy.
+_EXPORTS = {
+    "fact": (FACT_TRANSACTIONS, "run_ts", export.create_fact_table, export.export_transactions),
+    "report": (FRAUD_REPORT, "report_dt", export.create_report_table, export.export_report),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -51,7 +68,7 @@ def _daily_run(options: Namespace) -> None:
     spark = build_session()
     run_ts = options.run_ts or datetime.now().replace(microsecond=0)
     warehouse = Warehouse(spark, options.warehouse)
-    sources = _extracts(spark, options)
+    sources = _extracts(spark, options, warehouse)
     daily_run(options.drop_folder, sources, warehouse, run_ts, options.archive, keep_null_expiry=options.never_expires)
 
 
@@ -87,12 +104,13 @@ def _list(_options: Namespace) -> None:
 
 
 def _export(options: Namespace) -> None:
-    """Append the transaction fact, or one run of it, to a database table."""
+    """Append the transaction fact or the fraud report, or one run of it, to a database table."""
     spark, database = build_session(), _database(options)
-    fact = _existing(spark, options.warehouse).read(FACT_TRANSACTIONS)
+    table, run, create, append = _EXPORTS["report" if options.report else "fact"]
+    rows = _existing(spark, options.warehouse).read(table)
     if options.create:
-        create_fact_table(spark, database, options.table)
-    export_transactions(rows_of_runs(fact, [options.run_ts]) if options.run_ts else fact, database, options.table)
+        create(spark, database, options.table)
+    append(rows.where(rows[run] == instant(options.run_ts)) if options.run_ts else rows, database, options.table)
 
 
 def _compact(options: Namespace) -> None:
@@ -109,15 +127,19 @@ def _existing(spark: SparkSession, root: str) -> Warehouse:
     return warehouse
 
 
-def _extracts(spark: SparkSession, options: Namespace) -> dict[str, DataFrame]:
+def _extracts(spark: SparkSession, options: Namespace, warehouse: Warehouse) -> dict[str, DataFrame]:
     if options.sources:
         return {
             name: spark.read.schema(schema).parquet(f"{options.sources}/{name}.parquet")
             for name, schema in SOURCE_SCHEMAS.items()
         }
-    tables = {name: f"{options.jdbc_schema}.{name.removeprefix('bank_')}" for name in SOURCE_SCHEMAS}
-    scans = [partial(read_source_table, spark, _database(options), name, table) for name, table in tables.items()]
-    return dict(zip(tables, run_together(spark, *scans)))
+    database, marks = _database(options), lookup_watermarks(warehouse.read(LOAD_MARKS))
+
+    def changes(dimension: Dimension) -> tuple[str, DataFrame]:
+        table = f"{options.jdbc_schema}.{dimension.name}"
+        return dimension.source, read_source_changes(spark, database, dimension, table, marks[dimension.mark])
+
+    return dict(run_together(spark, *[partial(changes, dimension) for dimension in BANK_DIMENSIONS]))
 
 
 def _database(options: Namespace) -> Database:
@@ -154,11 +176,12 @@ def _parser() -> ArgumentParser:
     query.add_argument("--now", type=_wall_clock, help="the time at which a report judges (default: now)")
     query.add_argument("--warehouse", help="where a job keeps its tables (default: scratch space)")
 
-    export = command("export", _export, stored, connecting)
-    export.add_argument("--jdbc-url", required=True)
-    export.add_argument("--table", required=True)
-    export.add_argument("--run-ts", type=_wall_clock, help="export only this run")
-    export.add_argument("--create", action="store_true", help="create the table first")
+    copy = command("export", _export, stored, connecting)
+    copy.add_argument("--jdbc-url", required=True)
+    copy.add_argument("--table", required=True)
+    copy.add_argument("--report", action="store_true", help="export the fraud report instead of the fact")
+    copy.add_argument("--run-ts", type=_wall_clock, help="export only this run")
+    copy.add_argument("--create", action="store_true", help="create the table first")
 
     command("list", _list)
     command("compact", _compact, stored)

@@ -21,7 +21,8 @@ BANK = {
 def test_a_day_from_end_to_end(spark, warehouse, tmp_path, capsys):
     url, drop, output = memory_database(spark).url, tmp_path / "drop", str(tmp_path / "cases")
     for name, row in BANK.items():
-        frame(spark, SOURCE_SCHEMAS[name], [row]).write.jdbc(url, name.replace("_", "."))
+        rows = frame(spark, SOURCE_SCHEMAS[name], [row])
+        rows.write.option("createTableColumnTypes", f"{rows.columns[0]} VARCHAR(30)").jdbc(url, name.replace("_", "."))
     drop.mkdir()
     (drop / "transactions.txt").write_text("header\n1;2024-01-26 10:00:00;5,00;00000001;PURCHASE;SUCCESS;T1")
     (drop / "passport_blacklist.xlsx").write_bytes(workbook("blacklist", [(45292, "0000 000001")]))
@@ -32,6 +33,7 @@ def test_a_day_from_end_to_end(spark, warehouse, tmp_path, capsys):
     main(["compact", *stored])
     main(["query", "fraud_exposure", "--data", warehouse.root, "--now", "2024-01-28", "--output", output])
     main(["export", *stored, "--jdbc-url", url, "--table", "dwh.fact", "--create"])
+    main(["export", *stored, "--jdbc-url", url, "--table", "dwh.report", "--create", "--report"])
 
     event = (at("2024-01-26 10:00"), "0000 000001", "Ann Lee B", "+0 1", 1, at("2024-01-26 15:33"))
     assert bag(warehouse.read(FRAUD_REPORT)) == bag([event])
@@ -39,6 +41,7 @@ def test_a_day_from_end_to_end(spark, warehouse, tmp_path, capsys):
     assert "dim_clients/load=" in capsys.readouterr().out
     assert bag(spark.read.parquet(output).select("client_id", "success_amt")) == bag([("C", 5)])
     assert spark.read.jdbc(url, "dwh.fact").count() == 1
+    assert bag(spark.read.jdbc(url, "dwh.report").select("fio")) == bag([("Ann Lee B",)])
 
 
 def test_every_query_is_listed_with_a_description(capsys):
