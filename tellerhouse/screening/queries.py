@@ -6,11 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tellerhouse.models.fraud_score import latest_labels
 from tellerhouse.operators.intervals import current_rows
 from tellerhouse.plans.tables import DEFAULT_REPORT_TIME, Tables
 from tellerhouse.schemas import CLIENTS
-from tellerhouse.screening import blacklist, cases, owners, patterns, report
+from tellerhouse.screening import backtest, blacklist, cases, owners, patterns, report
 from tellerhouse.session import run_together
+from tellerhouse.sources.landed import read_landed
 from tellerhouse.storage.warehouse import Warehouse
 
 
@@ -53,14 +55,25 @@ def fraud_report_all_types(spark: SparkSession, folder: str, now: datetime = DEF
 
 
 def fraud_report_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """Transactions that their daily run judged otherwise than the facts at their own time, as now known, would."""
+    """Transactions that their daily run judged otherwise, or laid on another person, than hindsight does.
+
+    The stored report names no transaction, so each run's verdicts are replayed from what that run knew.
+    """
     tables = Tables(spark, folder)
     runs, chain = run_together(spark, tables.transaction_runs, lambda: tables.chain(reusable=True))
     inputs = tables.transactions(), chain, tables.blacklist()
-    hindsight = report.fraud_report_at_event_time(*inputs, DEFAULT_REPORT_TIME)
+    hindsight = report.fraud_report_at_event_time(*inputs, max(runs, default=datetime.min))
     return report.corrections(report.fraud_report_by_run(*inputs, runs), hindsight)
 
 
+def fraud_rule_backtest(spark: SparkSession, folder: str, now: datetime = DEFAULT_REPORT_TIME) -> DataFrame:
+    """Per run and rule, how many alerts analysts confirmed or cleared, and how much confirmed fraud it missed."""
+    tables = Tables(spark, folder)
+    located, chain = run_together(spark, lambda: tables.reusable(tables.located_transactions()), tables.chain)
+    flags = backtest.flag_transactions(located, report.flagged_cards(chain, tables.blacklist(), now), now)
+    return backtest.backtest(flags, latest_labels(read_landed(spark, folder, "review_labels")))
+
+
 def fraud_rule_overlap(spark: SparkSession, folder: str, now: datetime = DEFAULT_REPORT_TIME) -> DataFrame:
     """How often the three rules fire, alone and together."""
     tables = Tables(spark, folder)

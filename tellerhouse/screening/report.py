@@ -89,25 +89,28 @@ def fraud_report_with_patterns(located: DataFrame, chain: Chain, blacklist: Data
 
 
 def corrections(reported: DataFrame, actual: DataFrame) -> DataFrame:
-    """Where one screening departs from another: events that were ``missed``, or are ``withdrawn`` or ``retyped``."""
+    """Where one screening departs from another, comparing each transaction's event type, passport and name.
 
-    def verdicts(events: DataFrame, name: str) -> DataFrame:
-        return events.selectExpr("trans_id", "event_dt", f"event_type AS {name}_type", f"passport AS {name}_passport")
-
-    kind = "CASE WHEN reported_type IS NULL THEN 'missed' WHEN actual_type IS NULL THEN 'withdrawn' ELSE 'retyped' END"
-    return (
-        verdicts(reported, "reported")
-        .join(verdicts(actual, "actual"), ["trans_id", "event_dt"], "full")
-        .where("reported_type IS DISTINCT FROM actual_type")
-        .selectExpr(
-            "trans_id",
-            "event_dt",
-            "reported_type",
-            "actual_type",
-            f"{kind} AS correction",
-            "coalesce(actual_passport, reported_passport) AS passport",
-        )
-    )
+    An event was ``missed``, or is ``withdrawn``, or is ``reassigned`` to another passport or name whatever its
+    type, or else is ``retyped``. Another phone alone is no correction.
+    """
+    compared = {"type": "event_type", "passport": "passport", "fio": "fio"}
+
+    def verdicts(events: DataFrame, side: str) -> DataFrame:
+        values = [f"{column} AS {side}_{name}" for name, column in compared.items()]
+        return events.selectExpr("trans_id", "event_dt", *values)
+
+    kind = """
+        CASE
+            WHEN reported_type IS NULL THEN 'missed'
+            WHEN actual_type IS NULL THEN 'withdrawn'
+            WHEN NOT (reported_passport <=> actual_passport AND reported_fio <=> actual_fio) THEN 'reassigned'
+            WHEN reported_type != actual_type THEN 'retyped'
+        END AS correction
+    """
+    both = verdicts(reported, "reported").join(verdicts(actual, "actual"), ["trans_id", "event_dt"], "full")
+    sides = [f"{side}_{name}" for name in compared for side in ("reported", "actual")]
+    return both.selectExpr("trans_id", "event_dt", kind, *sides).where("correction IS NOT NULL")
 
 
 def _classified(rows: DataFrame, time: Column, rules: Sequence[Rule]) -> DataFrame:
