@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +41,19 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     This cuts the lineage, lets several consumers share the work, and shows Spark the true size,
     so that it broadcasts the rows only when they really are small.
     """
-    spark = rows.sparkSession
+    return _stored(rows, scratch_folder(rows.sparkSession, label))
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Like :func:`materialize` for the rows that ``job`` gives. The scratch space it took on the way is freed."""
     folder = scratch_folder(spark, label)
+    with scratch_scope(spark):
+        return _stored(job(), folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:
