@@ -7,13 +7,15 @@ part of one stage.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerhouse.llm import jaccard, language, packing, personal_data, quality
 from tellerhouse.llm.queries import PACKING_TOKENIZER, read_table
 from tellerhouse.llm.tokens import tokenizer_path
-from tellerhouse.storage.scratch import materialize
+from tellerhouse.storage.scratch import materialize_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +57,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, writing each result as Parquet and reading it back."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
