@@ -1,17 +1,16 @@
 """An exact Jaccard self-join on word n-grams, by prefix trees.
 
-With all sets in one order, two similar sets must have their first common shingle within a short prefix of
-each (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). So only prefixes are
-shuffled for the whole corpus. The sets that could meet at a shingle join the *neighbourhood* of the least
-of them, where a prefix tree of the whole sets decides. Each shingle belongs to one neighbourhood, and a
-link counts only where its first common shingle belongs.
+With all sets in one order, two similar sets must have their first few common shingles within a short prefix of
+each (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008; Wang, Li and Feng, "Can We
+Beat the Prefix Filtering?", 2012). So only prefixes are shuffled for the whole corpus. The sets that could
+meet at a shingle join the *neighbourhood* of the least of them, where a prefix tree of the whole sets decides.
+Each shingle belongs to one neighbourhood, and a link counts only where its first common shingle belongs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -26,7 +25,7 @@ from tellerhouse.llm.linkage import collapse_copies, find_links, with_components
 from tellerhouse.llm.prefix_tree import BitSets, PrefixTree, bit_rows, is_similar
 from tellerhouse.llm.shingles import ShingleOrder
 from tellerhouse.operators.joins import lookup
-from tellerhouse.storage.scratch import materialize
+from tellerhouse.storage.scratch import materialize, materialize_result
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -36,6 +35,7 @@ MAX_IDS_TO_BROADCAST = 4_000_000
 
 # A set counts as at least this many shingles, which bounds the number of sets in a block as well.
 _LEAST_WEIGHT = 256
+_LEAST_EXTENSION, _SHINGLES_PER_EXTENSION = 3, 32
 
 
 def jaccard_join(
@@ -61,13 +61,13 @@ def jaccard_join(
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), whole_text("text").alias("text")).dropna()
     order = ShingleOrder.counted(texts, width)
+    prefixes = _Prefixes(order, ratio)
 
-    columns = "size bigint, digest binary, prefix array<bigint>"
-    described = derive(texts, F.col("text"), columns, partial(_prefixes, order, ratio)).drop("text")
-    rows = materialize(described.withColumn("serial", F.monotonically_increasing_id()), "prefixes")
+    described = derive(texts, F.col("text"), "size bigint, digest binary, prefix array<bigint>", prefixes.of)
+    rows = materialize(described.drop("text").withColumn("serial", F.monotonically_increasing_id()), "prefixes")
     nodes = collapse_copies(rows)
 
-    meetings = materialize(_possible_meetings(collapse_copies(rows, "size", "prefix"), order, ratio), "meetings")
+    meetings = materialize(prefixes.meetings(collapse_copies(rows, "size", "prefix")), "meetings")
     members = materialize(_neighbourhoods(meetings), "neighbourhoods")
     sets = materialize(_with_sets(nodes.join(members, "serial", "left_semi"), texts, order), "sets")
     findings = find_links(members, sets, _Jaccard(ratio), block_shingles)
@@ -81,9 +81,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold:
 
     Of rows that share a kept id, the one with the greatest text stays. Rows without an id go.
     """
-    leaders = jaccard_join(docs, width, threshold).where("doc_id = component_id").select("doc_id")
-    place = spare_name("place")
-    kept = docs.join(leaders, "doc_id", "left_semi")
+    leader, place = spare_name("leader"), spare_name("place")
+    joined = materialize_result(docs.sparkSession, lambda: jaccard_join(docs, width, threshold), "components")
+    leaders = joined.where("doc_id = component_id").select("doc_id").toDF(leader)
+    kept = docs.join(leaders, F.col("doc_id") == F.col(leader), "left_semi")
     ranked = kept.withColumn(place, F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY text DESC)"))
     return ranked.where(F.col(place) == 1).drop(place)
 
@@ -93,31 +94,54 @@ def _digests(keys: np.ndarray, offsets: np.ndarray) -> list[bytes | None]:
     return [xxhash.xxh3_128_digest(keys[start:stop]) if stop > start else None for start, stop in pairwise(offsets)]
 
 
-def _prefixes(order: ShingleOrder, threshold: Fraction, texts: pa.Array) -> dict:
-    """A prefix is one shingle longer than what a similar set can lack of the whole."""
-    keys, offsets = order.sets(texts)
-    sizes, spare = np.diff(offsets), 1 - threshold
-    lengths = np.minimum(sizes * spare.numerator // spare.denominator + 1, sizes)
-    prefixes = pa.ListArray.from_arrays(offsets_of(lengths), keys[ranges(offsets[:-1], lengths)])
-    return {"size": sizes, "digest": _digests(keys, offsets), "prefix": prefixes}
+@dataclass(frozen=True)
+class _Prefixes:
+    """A prefix has as many shingles as a similar set can lack of the whole, one more, and then an *extension*.
 
+    Two similar sets must meet once in their prefixes, and once more for each shingle of the shorter
+    extension. Chance meetings, which grow with the square of the corpus, rarely add up to that many.
+    """
 
-def _possible_meetings(nodes: DataFrame, order: ShingleOrder, threshold: Fraction) -> DataFrame:
-    """Each prefix shingle of a set that could be the first it has in common with a similar set.
+    order: ShingleOrder
+    threshold: Fraction
 
-    The later that shingle comes, the less is left to overlap; ``reach`` is the largest partner for which it
-    is enough. The holders of a crowded shingle are not brought together for this test. They all pass.
-    """
-    part, whole = threshold.numerator, threshold.denominator
-    postings = nodes.selectExpr("serial", "size", "posexplode(prefix) AS (position, shingle)").selectExpr(
-        "shingle", "serial", "size", f"(size - position) * {part + whole} DIV {part} - size AS reach"
-    )
-    crowded = f"shingle > {order.last_uncrowded}"
-    by_size = f"PARTITION BY shingle, IF({crowded}, serial, 0) ORDER BY size"
-    fits_smaller = f"max(reach) OVER ({by_size} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) >= size"
-    fits_larger = f"lead(size) OVER ({by_size}) <= reach"
-    judged = postings.selectExpr("shingle", "serial", "size", f"{crowded} OR {fits_smaller} OR {fits_larger} AS fits")
-    return judged.where("fits").drop("fits")
+    def of(self, texts: pa.Array) -> dict:
+        keys, offsets = self.order.sets(texts)
+        sizes, spare = np.diff(offsets), 1 - self.threshold
+        extensions = _LEAST_EXTENSION + sizes // _SHINGLES_PER_EXTENSION
+        lengths = np.minimum(sizes * spare.numerator // spare.denominator + 1 + extensions, sizes)
+        prefixes = pa.ListArray.from_arrays(offsets_of(lengths), keys[ranges(offsets[:-1], lengths)])
+        return {"size": sizes, "digest": _digests(keys, offsets), "prefix": prefixes}
+
+    def meetings(self, nodes: DataFrame) -> DataFrame:
+        """Each shingle of a set that could be the first it has in common with a similar set.
+
+        The later a common shingle comes, the less is left to overlap; its *reach* is the largest partner for
+        which that is enough. The holders of a crowded shingle are not brought together to test it. All pass.
+        """
+        part, whole = self.threshold.numerator, self.threshold.denominator
+
+        def extension(size: str) -> str:
+            return f"({_LEAST_EXTENSION} + {size} DIV {_SHINGLES_PER_EXTENSION})"
+
+        reach = f"least(size - position + {extension('size')}, size) * {part + whole} DIV {part} - size"
+        crowded = f"shingle > {self.order.last_uncrowded}"
+        by_size = f"PARTITION BY shingle, IF({crowded}, serial, 0) ORDER BY size"
+        fits_smaller = f"max({reach}) OVER ({by_size} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) >= size"
+        fits_larger = f"lead(size) OVER ({by_size}) <= {reach}"
+        smallest_partner = f"(size - size * {whole - part} DIV {whole})"
+        return (
+            nodes.selectExpr("serial", "size", "posexplode(prefix) AS (position, shingle)")
+            .selectExpr("*", f"{crowded} OR {fits_smaller} OR {fits_larger} AS fits")
+            .where("fits")
+            .groupBy("serial", "size")
+            .agg(
+                F.expr("count(*) AS met"),
+                F.expr(f"collect_list(shingle) FILTER (WHERE position <= size - {smallest_partner}) AS first"),
+            )
+            .where(f"met >= least(1 + {extension(smallest_partner)}, {smallest_partner})")
+            .selectExpr("serial", "size", "explode(first) AS shingle")
+        )
 
 
 def _neighbourhoods(meetings: DataFrame) -> DataFrame:

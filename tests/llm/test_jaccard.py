@@ -77,6 +77,19 @@ def test_a_crowd_with_a_tight_core_and_a_loose_rim_equals_brute_force(spark):
     assert [tuple(row) for row in by_id(joined)] == brute_force(texts, 5, 80)
 
 
+@pytest.mark.parametrize("percent", [85, 60])
+def test_pairs_that_barely_link_survive_the_prefix_filters(spark, percent):
+    """Each text's own words are the rarest and fill its prefix, so the common ones come as late as they can."""
+    texts = []
+    for common in range(1, 150):
+        own = common * 100 // percent - common
+        for pair, split in enumerate((0, own // 2)):
+            words = [f"{common}/{pair}/{word}" for word in range(common + own)]
+            texts += [" ".join(words[: common + split]), " ".join(words[:common] + words[common + split :])]
+    joined = jaccard_join(documents(spark, texts), 1, percent / 100)
+    assert bag(joined.select("n_links")) == {(1,): len(texts)}
+
+
 def test_a_similarity_equal_to_the_threshold_links(spark):
     def words(prefix, count):
         return " ".join(f"{prefix}{number}" for number in range(count))
