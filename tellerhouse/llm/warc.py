@@ -9,7 +9,8 @@ from __future__ import annotations
 import gzip
 import io
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, groupby
@@ -35,11 +36,14 @@ CHUNK_BYTES = 32 << 10
 MIN_REVISIT_BYTES = 1000
 
 CHUNK_SCHEMA = (
-    "archive string, record_id string, chunk_no int, is_last boolean, data binary, running_bytes bigint, "
-    "running_sha1 string, record_type string, page_id bigint, refers_to_record string, url string, date string, "
-    "http_head binary"
+    "archive string, record_no bigint, record_id string, chunk_no int, is_last boolean, data binary, "
+    "running_bytes bigint, running_sha1 string, record_type string, page_id bigint, refers_to_record string, "
+    "fields map<string, string>, http_head binary"
 )
 
+# The WARC fields of a record, its HTTP head, and the length of that head and the payload together.
+_Header = tuple[dict, bytes, int]
+
 _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 1024
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -63,24 +67,27 @@ def write_archives(
     is a response that nothing refers to. A repeated row is written again under the same record id. Other
     columns are ignored, and an empty table gives no archive.
     """
-    files = FileSystem(pages.sparkSession, folder)
-    files.make_folder(folder)
-    if files.entries(folder):
-        raise FileExistsError(f"{folder} is not empty")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    chunks = _page_chunks(pages, chunk_bytes, min_revisit_bytes)
-    written = chunks.mapInArrow(partial(_write_archive, files.qualified(folder), date), "records bigint")
-    records = written.agg(F.sum("records")).first()[0] or 0
-    files.publish_text(f"{folder}/_SUCCESS", "")
-    return records
+    return _write(_page_chunks(pages, chunk_bytes, min_revisit_bytes), folder, partial(_page_header, date))
+
+
+def write_chunks(chunks: DataFrame, folder: str) -> int:
+    """Write whole records of a chunk table, such as a selection from :func:`read_archives`, to new archives.
+
+    The rows may come in any order. A record that lacks a chunk fails the job.
+    """
+    record = ["archive", "record_no"]
+    ordered = chunks.select(*record, "chunk_no", "fields", "http_head", "data").repartition(*record)
+    return _write(ordered.sortWithinPartitions(*record, "chunk_no"), folder, _stored_header)
 
 
 def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The ``.warc`` and ``.warc.gz`` files of a folder as rows of ``CHUNK_SCHEMA``.
 
-    Every record has a chunk 0, even if its payload is empty; only that chunk has the ``url`` and ``http_head``. The
-    running figures of the last chunk are those of the whole payload, and are checked against the record's
-    SHA-1. A damaged archive fails the job with its name. A folder without archives gives no rows.
+    Every record has a chunk 0, even if its payload is empty; only that chunk has the ``http_head`` and the WARC
+    ``fields``, named in lower case. The running figures of the last chunk are those of the whole payload, and are
+    checked against the record's SHA-1. A damaged archive fails the job with its name. A folder without
+    archives gives no rows.
     """
     paths = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder).select("path")
     schema = to_arrow_schema(StructType.fromDDL(CHUNK_SCHEMA))
@@ -127,7 +134,8 @@ def _page_chunks(pages: DataFrame, chunk_bytes: int, min_revisit_bytes: int) ->
     largest = F.max("page_id").alias("original"), F.count("*").alias("copies")
     originals = measured.where(F.col("size") >= min_revisit_bytes).groupBy("content").agg(*largest).where("copies > 1")
     records = lookup(measured, originals.drop("copies"), "content", "left").selectExpr(
-        "monotonically_increasing_id() AS record",
+        "'' AS archive",
+        "monotonically_increasing_id() AS record_no",
         "page_id",
         "make_valid_utf8(url) AS url",
         "size",
@@ -135,11 +143,27 @@ def _page_chunks(pages: DataFrame, chunk_bytes: int, min_revisit_bytes: int) ->
         "IF(page_id < original, original, NULL) AS refers_to",
         "IF(page_id < original, X'', payload) AS body",
     )
-    starts = records.selectExpr("*", f"explode(sequence(1, greatest(length(body), 1), {chunk_bytes})) AS start")
-    return starts.selectExpr("* EXCEPT (body, start)", f"substring(body, start, {chunk_bytes}) AS data")
+    last_chunk = f"greatest(length(body) - 1, 0) DIV {chunk_bytes}"
+    data = f"substring(body, int(chunk_no * {chunk_bytes} + 1), {chunk_bytes}) AS data"
+    numbered = records.selectExpr("*", f"explode(sequence(0, {last_chunk})) AS chunk_no")
+    return numbered.selectExpr("* EXCEPT (body)", data)
 
 
-def _write_archive(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write(chunks: DataFrame, folder: str, header_of: Callable[[dict], _Header]) -> int:
+    """Stream each task's chunks, those of a record adjacent and in order, into one archive."""
+    files = FileSystem(chunks.sparkSession, folder)
+    files.make_folder(folder)
+    if files.entries(folder):
+        raise FileExistsError(f"{folder} is not empty")
+    written = chunks.mapInArrow(partial(_write_archive, files.qualified(folder), header_of), "records bigint")
+    records = written.agg(F.sum("records")).first()[0] or 0
+    files.publish_text(f"{folder}/_SUCCESS", "")
+    return records
+
+
+def _write_archive(
+    folder: str, header_of: Callable[[dict], _Header], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     parts = (batch[rows] for batch in batches for rows in slice_bounds(batch["data"]))
     rows = (row for part in parts for row in part.to_pylist())
     if (first := next(rows, None)) is None:
@@ -147,15 +171,15 @@ def _write_archive(folder: str, date: str, batches: Iterator[pa.RecordBatch]) ->
     system, base = _locate(folder)
     draft, records = f"{base}/.{uuid4().hex}.draft", 0
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        for _, chunks in groupby(chain([first], rows), itemgetter("record")):
-            _write_page(stream, date, chunks)
+        for _, chunks in groupby(chain([first], rows), itemgetter("archive", "record_no")):
+            fields, head, block_bytes = header_of(opening := next(chunks))
+            write_record(stream, fields, chain([head, opening["data"]], map(itemgetter("data"), chunks)), block_bytes)
             records += 1
-    system.move(draft, f"{base}/pages-{TaskContext.get().partitionId():06d}.warc.gz")
+    system.move(draft, f"{base}/records-{TaskContext.get().partitionId():06d}.warc.gz")
     yield pa.record_batch({"records": [records]})
 
 
-def _write_page(stream: pa.NativeFile, date: str, chunks: Iterator[dict]) -> None:
-    page = next(chunks)
+def _page_header(date: str, page: dict) -> _Header:
     is_revisit = page["refers_to"] is not None
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
@@ -169,8 +193,15 @@ def _write_page(stream: pa.NativeFile, date: str, chunks: Iterator[dict]) -> Non
         "Content-Type": "application/http; msgtype=response",
     }
     head = _HTTP_HEAD % page["size"]
-    block = chain([head, page["data"]], map(itemgetter("data"), chunks))
-    write_record(stream, fields, block, len(head) + (0 if is_revisit else page["size"]))
+    return fields, head, len(head) + (0 if is_revisit else page["size"])
+
+
+def _stored_header(chunk: dict) -> _Header:
+    if chunk["chunk_no"]:
+        raise ValueError(f"record {chunk['record_no']} of {chunk['archive']} lacks its first chunk")
+    fields = dict(chunk["fields"])
+    block_bytes = int(fields.pop("content-length"))
+    return fields, chunk["http_head"], block_bytes
 
 
 def _record_id(page_id: int | None, sha1: str) -> str:
@@ -183,22 +214,16 @@ def _chunk_rows(path: str, chunk_bytes: int) -> Iterator[dict]:
         try:
             for chunk in read_chunks(gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw, chunk_bytes):
                 fields = chunk.fields
-                yield {
+                yield chunk._asdict() | {
                     "archive": path,
                     "record_id": fields.get("warc-record-id"),
-                    "chunk_no": chunk.number,
-                    "is_last": chunk.is_last,
-                    "data": chunk.data,
-                    "running_bytes": chunk.running_bytes,
-                    "running_sha1": chunk.running_sha1,
                     "record_type": fields.get("warc-type"),
                     "page_id": int(fields["page-id"]) if "page-id" in fields else None,
                     "refers_to_record": fields.get("warc-refers-to"),
-                    "url": None if chunk.number else fields.get("warc-target-uri"),
-                    "date": fields.get("warc-date"),
-                    "http_head": None if chunk.number else chunk.http_head,
+                    "fields": None if chunk.chunk_no else fields,
+                    "http_head": None if chunk.chunk_no else chunk.http_head,
                 }
-        except (DamagedArchive, EOFError, gzip.BadGzipFile) as error:
+        except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as error:
             raise DamagedArchive(f"{path}: {error}") from error
 
 

@@ -22,9 +22,10 @@ class DamagedArchive(ValueError):
 class Chunk(NamedTuple):
     """A part of one record's payload. ``running_bytes`` and ``running_sha1`` cover the payload up to its end."""
 
+    record_no: int
+    chunk_no: int
     fields: Mapping[str, str]
     http_head: bytes
-    number: int
     data: bytes
     running_bytes: int
     running_sha1: str
@@ -48,20 +49,20 @@ def write_record(stream: BinaryIO, fields: Mapping[str, object], block: Iterable
         block_bytes -= len(part)
         stream.write(compressor.compress(part))
     if block_bytes:
-        raise ValueError(f"the parts of record {fields['WARC-Record-ID']} do not add up to its length")
+        raise ValueError(f"the parts of a record do not add up to its length: {fields}")
     stream.write(compressor.compress(_END_OF_RECORD) + compressor.flush())
 
 
 def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
     """Every record of an uncompressed stream as one or more chunks. Field names come in lower case."""
-    while line := stream.readline(MAX_HEADER_BYTES):
-        if line.startswith(b"WARC/"):
-            yield from _record_chunks(stream, chunk_bytes)
-        elif line.strip():
+    openings = filter(bytes.strip, iter(lambda: stream.readline(MAX_HEADER_BYTES), b""))
+    for record_no, line in enumerate(openings):
+        if not line.startswith(b"WARC/"):
             raise DamagedArchive(f"expected a WARC record, found {line[:40]!r}")
+        yield from _record_chunks(stream, record_no, chunk_bytes)
 
 
-def _record_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
+def _record_chunks(stream: BinaryIO, record_no: int, chunk_bytes: int) -> Iterator[Chunk]:
     header = _read_head(stream, MAX_HEADER_BYTES).decode(errors="replace")
     lines = header.replace("\r\n ", " ").replace("\r\n\t", " ").split("\n")
     pairs = (line.split(":", 1) for line in lines if ":" in line)
@@ -73,14 +74,14 @@ def _record_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
     http_head = _read_head(stream, min(block_bytes, MAX_HEADER_BYTES)) if is_http else b""
 
     payload_bytes, sha1 = block_bytes - len(http_head), hashlib.sha1()
-    for number, start in enumerate(range(0, max(payload_bytes, 1), chunk_bytes)):
+    for chunk_no, start in enumerate(range(0, max(payload_bytes, 1), chunk_bytes)):
         end = min(start + chunk_bytes, payload_bytes)
         if len(data := stream.read(end - start)) < end - start:
             raise DamagedArchive(f"record {fields.get('warc-record-id')} is cut off")
         sha1.update(data)
         if end == payload_bytes:
             _verify(fields, sha1.hexdigest())
-        yield Chunk(fields, http_head, number, data, end, sha1.hexdigest(), end == payload_bytes)
+        yield Chunk(record_no, chunk_no, fields, http_head, data, end, sha1.hexdigest(), end == payload_bytes)
 
 
 def _read_head(stream: BinaryIO, limit: int) -> bytes:

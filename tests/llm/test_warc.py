@@ -13,7 +13,7 @@ from pyspark.errors import PythonException
 
 from tellerhouse.llm import queries
 from tellerhouse.llm.definitions import ARCHIVED_PAGES_SQL
-from tellerhouse.llm.warc import archived_pages, read_archives, write_archives
+from tellerhouse.llm.warc import archived_pages, read_archives, write_archives, write_chunks
 from tellerhouse.llm.warc_format import DamagedArchive, digest_field, read_chunks, write_record
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
 from tests.support.frames import bag, frame
@@ -48,7 +48,8 @@ def test_chunks_restore_every_payload_and_carry_running_digests(spark, tmp_path)
         assert chunk.is_last == (restored[chunk.page_id] == (texts[chunk.page_id] or "").encode())
     assert [payload.decode() for payload in restored.values()] == [text or "" for text in texts]
     assert len({chunk.record_id for chunk in chunks}) == len(texts)
-    assert [chunk.url for chunk in chunks[:3]] == [None, "", "http://a.example/é%20x%0D%0AWARC-Type:%20forged"]
+    targets = [chunk.fields.get("warc-target-uri") for chunk in chunks[:3]]
+    assert targets == [None, "", "http://a.example/é%20x%0D%0AWARC-Type:%20forged"]
 
 
 def test_large_equal_payloads_become_revisits_of_the_largest_id(spark, tmp_path):
@@ -64,6 +65,16 @@ def test_large_equal_payloads_become_revisits_of_the_largest_id(spark, tmp_path)
     assert stored.count(large.encode()) == 3
 
 
+def test_selected_records_are_copied_chunk_by_chunk_and_only_whole(spark, tmp_path):
+    pages = frame(spark, SCHEMA, [(page, "http://a.example/", prose(page, 300)) for page in range(6)])
+    write_archives(pages, f"{tmp_path}/all")
+    chosen = read_archives(spark, f"{tmp_path}/all", chunk_bytes=100).where("page_id % 2 = 0")
+    assert write_chunks(chosen.orderBy("running_sha1"), f"{tmp_path}/even") == 3
+    assert bag(archived_pages(read_archives(spark, f"{tmp_path}/even"))) == bag(archived_pages(chosen))
+    with pytest.raises(PythonException, match="do not add up"):
+        write_chunks(chosen.where("chunk_no != 1"), f"{tmp_path}/broken")
+
+
 def test_a_huge_record_is_written_and_read_in_little_memory(tmp_path):
     part, parts = b"0123456789abcdef" * 4096, 1024
     tracemalloc.start()
