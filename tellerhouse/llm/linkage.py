@@ -61,6 +61,7 @@ def find_links(members: DataFrame, nodes: DataFrame, similarity: Similarity, blo
     should be stored, and may have more columns for ``similarity``. The result has rows of a ``node``, a
     number of rows that it ``links`` to, and a ``root`` that it shares with some nodes connected to it.
     """
+    members = members.withColumn("weight", F.least("weight", F.lit(block_weight)))
     cliques = materialize(_cliques(members, nodes, similarity, block_weight), "cliques")
     marked = members.join(cliques.select("serial", "clique"), "serial", "left")
     paired = _dealt(marked, block_weight).join(nodes, "serial")
@@ -101,10 +102,10 @@ def _cliques(members: DataFrame, nodes: DataFrame, similarity: Similarity, block
         return near.select(["serial", "node", "copies", "load", "group"])
 
     # The sample goes to every block, so that all of them find the same centre.
-    sampled = f"pmod(hash(serial), ceil(count / {CENTRE_SAMPLE})) = 0 AS sampled"
-    blocks = f"ceil(load / {block_weight})"
+    samples = f"ceil(count / {CENTRE_SAMPLE})"
+    sampled, blocks = f"pmod(hash(serial), {samples}) = 0 AS sampled", f"least(ceil(load / {block_weight}), {samples})"
     block = f"explode(IF(sampled, sequence(0, {blocks} - 1), array(pmod(xxhash64(serial), {blocks})))) AS block"
-    crowded = lookup(members, crowds, "group").selectExpr("group", "serial", "load", sampled)
+    crowded = lookup(members, crowds, "group").selectExpr("group", "serial", "load", "count", sampled)
     schema = f"serial bigint, node {_NODE}, copies bigint, load bigint, group bigint"
     near = _map_groups(crowded.join(nodes, "serial").selectExpr("*", block), ["group", "block"], test, schema)
     return near.groupBy("serial", "node", "copies").agg(F.expr("max(struct(load, group)).group AS clique"))

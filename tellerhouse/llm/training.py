@@ -39,6 +39,7 @@ def sample_texts(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Table
     ``examples`` has ``id``, ``label`` and a non-null ``text``; the result has ``label`` and ``text``. Rows are
     drawn by a hash of the id, so neither the sample nor its order depends on the partitioning. Rows
     without an id or label are left out, and so is a text that alone exceeds its label's share of the bytes.
+    More than ``MAX_CLASSES`` labels are refused.
     """
     sample = _sample(examples.dropna(), max_rows, max_bytes).select("label", "draw", "text").toArrow()
     return sample.sort_by([(name, "ascending") for name in sample.column_names]).drop_columns("draw")
