@@ -18,6 +18,8 @@ from tellerhouse.schemas import TRANSACTION_FIELDS
 from tellerhouse.sources.drop_folder import BINARY_FILE_SCHEMA, NEVER_TOO_OLD, DropFolder
 from tellerhouse.storage.scratch import materialize
 
+MAX_HEADERS_IN_FILTER = 2000
+
 # A field and the semicolon after it: either wrapped in quotes, with inner ones doubled, or bare.
 _FIELD = '("(?:[^"]++|"")*+"|[^;]*+);'
 # The endings by which Hadoop and Spark choose a decompressor.
@@ -76,8 +78,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     stored = materialize(parsed, "lines")
     first_lines = stored.where("block = 0").groupBy("run_ts", "file_name").agg(F.expr("min(position) AS position"))
-    headers = materialize(first_lines.select("position"), "headers")
-    return missing_keys(stored.where("well_formed OR line != ''"), headers, "position").drop("position", "block")
+    data = stored.where("well_formed OR line != ''")
+    return _without(data, first_lines.select("position")).drop("position", "block")
 
 
 def as_feed(lines: DataFrame) -> DataFrame:
@@ -91,6 +93,14 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return quarantined(malformed, "drop_files", "file_name", F.lit("malformed_line"))
 
 
+def _without(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """A few positions become a filter, which spares each reader of the lines a join."""
+    positions = [str(row.position) for row in headers.limit(MAX_HEADERS_IN_FILTER + 1).collect()]
+    if len(positions) > MAX_HEADERS_IN_FILTER:
+        return missing_keys(lines, materialize(headers, "headers"), "position")
+    return lines.where(f"position NOT IN ({', '.join(positions)})") if positions else lines
+
+
 def _field_text(at: int) -> str:
     field = f"fields[{at}]"
     inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""

@@ -58,18 +58,20 @@ def test_a_large_file_is_read_in_blocks_and_loses_only_its_header(spark, tmp_pat
     assert ids == bag((number,) for number in range(1, 3000))
 
 
-def test_finding_the_headers_shuffles_no_line(spark, tmp_path, monkeypatch):
-    plans = []
+@pytest.mark.parametrize("headers_in_filter", [0, 2])
+def test_finding_the_headers_shuffles_no_line(spark, tmp_path, monkeypatch, headers_in_filter):
+    plans = {}
 
     def store(rows, label):
-        plans.append(executed_plan(rows))
+        plans[label] = executed_plan(rows)
         return materialize(rows, label)
 
     monkeypatch.setattr(transaction_files, "materialize", store)
-    lines = read_transaction_files(drop(spark, tmp_path, {"transact": "header\n1;2;3;4;5;6;7"}))
-    of_lines, of_headers = plans
-    assert "Exchange" not in of_lines
-    assert of_headers.index("Exchange") < of_headers.index("partial_min(position")
+    monkeypatch.setattr(transaction_files, "MAX_HEADERS_IN_FILTER", headers_in_filter)
+    files = {f"transact_{number}": f"header\n{number};;;;;;" for number in "12"}
+    lines = read_transaction_files(drop(spark, tmp_path, files))
+    assert bag(lines.select("transaction_id")) == bag(["1", "2"])
+    assert "Exchange" not in plans["lines"]
     assert "Exchange hashpartitioning" not in executed_plan(lines)
 
 

@@ -7,7 +7,8 @@ from urllib.parse import urlsplit
 import pytest
 
 from tellerhouse.session import run_together
-from tellerhouse.storage.scratch import materialize, scratch_folder, scratch_scope
+from tellerhouse.storage.files import FileSystem
+from tellerhouse.storage.scratch import materialize, materialize_result, scratch_folder, scratch_scope
 from tellerhouse.storage.warehouse import HistoryTable, KeyedTable, Table
 from tests.support.frames import at, bag, frame
 
@@ -113,6 +114,26 @@ def test_a_scope_frees_only_its_own_scratch_space(spark):
     assert {Path(urlsplit(file).path).exists() for file in outside} == {True}
 
 
+def test_a_stored_result_outlives_the_tables_that_made_it(spark):
+    working = []
+
+    def job():
+        working.append(materialize(spark.range(3)))
+        return working[0]
+
+    assert materialize_result(spark, job, "result").count() == 3
+    assert not any(Path(urlsplit(file).path).exists() for file in working[0].inputFiles())
+
+
+def test_a_listing_has_every_name_size_and_kind(spark, tmp_path):
+    (tmp_path / "sub folder").mkdir()
+    for name, content in {"_hidden": "", "ж%20;a=b,\n}": "abc"}.items():
+        (tmp_path / name).write_text(content)
+    hidden, folder, odd = FileSystem(spark, str(tmp_path)).entries(str(tmp_path))
+    assert (hidden, odd) == (("_hidden", 0, True), ("ж%20;a=b,\n}", 3, True))
+    assert (folder.name, folder.is_file) == ("sub folder", False)
+
+
 def test_a_failing_step_is_raised_after_the_others_have_ended(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):
