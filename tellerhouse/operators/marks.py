@@ -20,7 +20,7 @@ def lookup_watermarks(control: DataFrame) -> defaultdict[MarkKey, datetime]:
     Marks are used as literals, because only those reach a Parquet or database scan as filters.
     """
     marks = defaultdict(lambda: NO_MARK)
-    for row in control.where("max_update_dt IS NOT NULL").orderBy("max_update_dt").collect():
+    for row in sorted(control.where("max_update_dt IS NOT NULL").collect(), key=lambda row: row.max_update_dt):
         marks[MarkKey(row.schema_name, row.table_name)] = row.max_update_dt
     return marks
 

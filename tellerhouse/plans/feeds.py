@@ -108,9 +108,8 @@ def archive_consumed(folder: DropFolder, warehouse: Warehouse, archive: str | No
     stay, and so do those that came after the load; the next run takes these.
     """
     logged = rows_of_runs(warehouse.read(FILE_LOG), list(folder.folders)).where("status != 'ignored'")
-    staying = folder.listing().join(logged, ["run_ts", "file_name", "size"], "left_anti")
-    names = {(file.run_ts, file.file_name) for file in staying.collect()}
-    consumed = [file for file in folder.files if (file.run_ts, file.file_name) not in names]
+    loaded = set(logged.select("run_ts", "file_name", "size").collect())
+    consumed = [file for file in folder.files if (file.run_ts, file.file_name, file.size) in loaded]
     folder.move(consumed, archive or f"{warehouse.root}/archive")
 
 

@@ -48,10 +48,10 @@ def bag(rows):
 
 
 def sql(folder, statement):
-    """Run DuckDB SQL over the landed inputs in the folder."""
+    """Run DuckDB SQL over the tables in the folder."""
     connection = duckdb.connect()
-    for name in LANDED_SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+    for table in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
     return connection.execute(statement)
 
 
