@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import re
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tellerhouse.llm.arrays import offsets_of, pack, unpack
 from tellerhouse.llm.batches import derive, whole_text
 from tellerhouse.llm.merges import MergeTable
-from tellerhouse.llm.tokens import ID_TYPE, TokenizerFile, WordCache
+from tellerhouse.llm.tokens import ID_TYPE, Splitter, WordCache
 
 # Byte-level vocabularies write these bytes as the Latin-1 character, and the others in order from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -35,7 +36,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     tokenizer drops white space, blank text has no ids. Nothing is truncated. Each row is encoded on its
     own; other columns stay unless the result replaces them, and an empty table stays empty.
     """
-    cache = WordCache(Encoder(TokenizerFile(tokenizer_file)).encode_words)
+    cache = WordCache(Encoder(tokenizer_file).encode_words)
 
     def kernel(texts: pa.Array) -> dict:
         ids, offsets = cache.encode(texts)
@@ -46,7 +47,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add the text that ``ids`` stand for as ``decoded``. Special tokens stay, unknown ids go, null is empty."""
-    decoder = Decoder(TokenizerFile(tokenizer_file))
+    decoder = Decoder(tokenizer_file)
 
     def kernel(ids: pa.Array) -> dict:
         return {"decoded": decoder.decode(*unpack(ids, ID_TYPE))}
@@ -56,8 +57,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """The result of :func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
-    file = TokenizerFile(tokenizer_file)
-    cache, decoder = WordCache(Encoder(file).encode_words), Decoder(file)
+    cache, decoder = WordCache(Encoder(tokenizer_file).encode_words), Decoder(tokenizer_file)
 
     def kernel(texts: pa.Array) -> dict:
         ids, offsets = cache.encode(texts)
@@ -69,12 +69,12 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 class Encoder:
     """Turns words into ids."""
 
-    def __init__(self, file: TokenizerFile) -> None:
-        settings = _supported_settings(file)
+    def __init__(self, tokenizer_file: str) -> None:
+        settings = _supported_settings(tokenizer_file)
         vocabulary, suffix = settings["model"]["vocab"], settings["model"].get("end_of_word_suffix") or ""
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in settings["model"]["merges"]]
         merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-        self._file = file
+        self._splitter = splitter = Splitter(settings)
         self.merges = MergeTable(merges, max(vocabulary.values()) + 1)
 
         self._inner_symbols, self._last_symbols = np.zeros((2, 256 + len(_OTHER_BYTES)), np.int32)
@@ -87,10 +87,11 @@ class Encoder:
         self._around_added = re.compile(f"({longest_first or '(?!)'})")
 
         # A run of plain letters, with or without a space before it, is one piece that can be spelled letter by letter.
-        letters = {letter: "".join(file.pieces(letter)) for letter in _PLAIN_LETTERS}
-        self._plain_spelling = str.maketrans(letters | {" ": "".join(file.pieces(" a")).removesuffix(letters["a"])})
+        letters = {letter: "".join(splitter.pieces(letter)) for letter in _PLAIN_LETTERS}
+        letters[" "] = "".join(splitter.pieces(" a")).removesuffix(letters["a"])
+        self._plain_spelling = str.maketrans(letters)
         for probe in (_PLAIN_LETTERS, f" {_PLAIN_LETTERS[::-1]}"):
-            if file.pieces(probe) != [probe.translate(self._plain_spelling)]:
+            if splitter.pieces(probe) != [probe.translate(self._plain_spelling)]:
                 raise ValueError("tokenizers that split a run of letters are not supported")
 
     def encode_words(self, words: pa.Array) -> pa.Array:
@@ -122,16 +123,18 @@ class Encoder:
         """The pieces of a word, and the finished ids of special tokens among them."""
         parts: list[str | bytes] = []
         for run in self._around_added.split(word):
-            parts += [self._added[run]] if run in self._added else self._file.pieces(run)
+            parts += [self._added[run]] if run in self._added else self._splitter.pieces(run)
         return parts
 
 
 class Decoder:
     """Turns ids into text: the bytes they stand for, or, if the file names no decoder, their tokens and spaces."""
 
-    def __init__(self, file: TokenizerFile) -> None:
-        self._restores_bytes = _supported_settings(file)["decoder"] is not None
-        tokens = {number: self._spell(token) for token, number in file.tokenizer.get_vocab().items()}
+    def __init__(self, tokenizer_file: str) -> None:
+        settings = _supported_settings(tokenizer_file)
+        vocabulary = settings["model"]["vocab"] | {token["content"]: token["id"] for token in settings["added_tokens"]}
+        self._restores_bytes = settings["decoder"] is not None
+        tokens = {number: self._spell(token) for token, number in vocabulary.items()}
         self._spellings = pa.array([tokens.get(number) for number in range(max(tokens) + 2)], pa.binary())
         self._is_known = self._spellings.is_valid().to_numpy(zero_copy_only=False)
 
@@ -151,9 +154,12 @@ class Decoder:
         return token.encode()
 
 
-def _supported_settings(file: TokenizerFile) -> dict:
-    """The file's content, unless it asks for something that would silently give other results here."""
-    settings = json.loads(file.json)
+def _supported_settings(tokenizer_file: str) -> dict:
+    """The file's content, unless it asks for something that would silently give other results here.
+
+    It is read where the job is planned, so executors need no copy. Its truncation and padding are not used.
+    """
+    settings = json.loads(Path(tokenizer_file).read_text("utf-8"))
     model, decoder = settings["model"], settings["decoder"]
     if model["type"] != "BPE" or "ByteLevel" not in json.dumps(settings["pre_tokenizer"]):
         raise ValueError("only byte-level BPE tokenizers are supported")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tellerhouse.llm.arrays import offsets_of, owners, unpack
 from tellerhouse.llm.batches import derive, spare_name, whole_text
-from tellerhouse.llm.training import Adam, sample_texts, softmax
+from tellerhouse.llm.training import Adam, returning_memory, sample_texts, softmax
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.4
@@ -113,6 +113,7 @@ class ByteNetwork:
         return hidden, softmax(hidden @ self.output + self.output_bias)
 
 
+@returning_memory()
 def fit_language_model(
     docs: DataFrame,
     max_docs: int = MAX_TRAINING_DOCS,

@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from tellerhouse.llm.arrays import offsets_of, owners, pack
 from tellerhouse.llm.batches import slice_bounds, whole_text
 from tellerhouse.llm.bpe import Encoder
-from tellerhouse.llm.tokens import TokenizerFile, WordCache
+from tellerhouse.llm.tokens import WordCache
 from tellerhouse.storage.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 
+# Many small shards spread evenly over the partitions, even though they are placed by hash.
+_SHARDS_PER_PARTITION = 64
+
 
 class Slots(NamedTuple):
     """Places for ``pieces`` pieces of one length, ``per_sequence`` of them in each of consecutive sequences."""
@@ -49,7 +52,7 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("a sequence must have room for a token")
-    cache = WordCache(Encoder(TokenizerFile(tokenizer_file)).encode_words)
+    cache = WordCache(Encoder(tokenizer_file).encode_words)
 
     def cut(rows: pa.RecordBatch) -> pa.RecordBatch:
         ids, offsets = cache.encode(rows["text"])
@@ -109,12 +112,12 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     """
     spark = pieces.sparkSession
     stored = materialize(pieces.drop("sequence_id", "offset").where("length IS NOT NULL"), "pieces")
-    plan = plan_slots(dict(stored.groupBy("length").count().limit(capacity + 1).collect()), capacity)
-    columns = np.array(plan, np.int64).reshape(-1, len(Slots._fields)).T
+    histogram = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
+    columns = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slots._fields)).T
     slots = spark.createDataFrame(pa.table(dict(zip(Slots._fields, columns)))).withColumnRenamed("length", "planned")
 
     takes_slot = F.expr("length = planned AND rank >= first_rank AND rank < first_rank + pieces")
-    placed = _ranked_within_length(stored).join(F.broadcast(slots), takes_slot)
+    placed = _ranked_within_length(stored, histogram).join(F.broadcast(slots), takes_slot)
     return placed.selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
@@ -130,9 +133,12 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     return sequences.selectExpr("sequence_id", joined, "pieces.doc_id AS doc_ids", "pieces.length AS lengths")
 
 
-def _ranked_within_length(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0. A length is ranked in shards, since most pieces may be full."""
-    shards = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _ranked_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0. Most pieces may be full, so a length gets shards by its share."""
+    partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard_size = sum(histogram.values()) // (_SHARDS_PER_PARTITION * partitions) + 1
+    split = [f"{length}, {count // shard_size + 1}" for length, count in histogram.items() if count > shard_size]
+    shards = f"coalesce(try_element_at(map({', '.join(split)}), int(length)), 1)" if split else "1"
     rows = pieces.selectExpr("struct(*) AS row", "length", f"pmod(xxhash64(doc_id, piece), {shards}) AS shard")
     before = "sum(count) OVER (PARTITION BY length ORDER BY shard) - count AS before"
     starts = rows.groupBy("length", "shard").count().selectExpr("length", "shard", before)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from tellerhouse.llm.arrays import byte_set, offsets_of, owners, row_sums, scramble, unpack
 from tellerhouse.llm.batches import derive, slices, spare_name, whole_text
 from tellerhouse.llm.crf import ChainCrf
-from tellerhouse.llm.training import labelled_texts, sample_texts
+from tellerhouse.llm.training import labelled_texts, returning_memory, sample_texts
 from tellerhouse.llm.words import Words, split_words, window_hashes
 
 MIN_WORDS = 10
@@ -62,6 +62,7 @@ _SENTENCE_ENDS = byte_set(b'.?"')
 _ALPHANUMERIC = byte_set((string.ascii_letters + string.digits).encode() + bytes({*range(0xC3, 0x100)} - {0xE2}))
 
 
+@returning_memory()
 def fit_line_model(
     docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS, max_bytes: int = MAX_TRAINING_BYTES
 ) -> ChainCrf:

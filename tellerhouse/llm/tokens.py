@@ -5,10 +5,9 @@ Ids are held as binaries of little-endian unsigned 32-bit integers, the form tha
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable
-from functools import cached_property
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -46,38 +45,26 @@ def split_at_word_ends(texts: pa.Array) -> Words:
     return Words.numbered(pack(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets))
 
 
-class TokenizerFile:
-    """A file of the ``tokenizers`` library. It is read once, here, so executors need no copy of it.
+class Splitter:
+    """The normaliser and pre-tokenizer of a ``tokenizers`` file, loaded without its large vocabulary.
 
-    Its truncation and padding are not used. Its tokens must not reach across the end of a word.
+    Neither its pieces nor its special tokens may reach across the end of a word.
     """
 
-    def __init__(self, path: str) -> None:
-        self.json = Path(path).read_text("utf-8")
-        probe = _PROBE + " ".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
-        words = split_at_word_ends(pa.array([probe]))
-        one_by_one = [self._ids(word) for word in words.vocabulary.take(words.ids).to_pylist()]
-        if [number for ids in one_by_one for number in ids] != self._ids(probe):
-            raise ValueError(f"{path} does not encode a text word by word")
-
-    def __getstate__(self) -> dict:
-        return {"json": self.json}
-
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def __init__(self, settings: dict) -> None:
+        steps = {name: settings[name] for name in ("normalizer", "pre_tokenizer")}
+        self._tokenizer = Tokenizer.from_str(json.dumps(steps | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
+        words = split_at_word_ends(pa.array([_PROBE]))
+        one_by_one = [piece for word in words.vocabulary.take(words.ids).to_pylist() for piece in self.pieces(word)]
+        special = split_at_word_ends(pa.array([token["content"] for token in settings["added_tokens"]], pa.string()))
+        if one_by_one != self.pieces(_PROBE) or (special.counts > 1).any():
+            raise ValueError("tokenizers that do not encode a text word by word are not supported")
 
     def pieces(self, text: str) -> list[str]:
         """Normalise a text without special tokens, and split it into the pieces that are merged separately."""
-        normalizer = self.tokenizer.normalizer
+        normalizer = self._tokenizer.normalizer
         normal = text if normalizer is None else normalizer.normalize_str(text)
-        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
 
 class WordCache:

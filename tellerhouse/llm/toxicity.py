@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tellerhouse.llm.arrays import owners, pack, unpack
 from tellerhouse.llm.batches import derive, slices, whole_text
 from tellerhouse.llm.shingles import hash_shingles
-from tellerhouse.llm.training import Adam, labelled_texts, sample_texts, sigmoid
+from tellerhouse.llm.training import Adam, labelled_texts, returning_memory, sample_texts, sigmoid
 from tellerhouse.llm.words import Words, split_words
 
 MAX_TOXIC_DOCS = 4000
@@ -64,6 +64,7 @@ class ToxicityModel:
         return {"score": sigmoid(self.bias + np.bincount(text, self.weights[cue], len(texts)))}
 
 
+@returning_memory()
 def fit_toxicity_model(
     docs: DataFrame,
     confirmed: DataFrame,

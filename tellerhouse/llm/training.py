@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,13 @@ _HASH_RANGE = 1 << 40
 _SURPLUS = 1.2
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Give back what Arrow keeps of a sample once training is over, since the job that follows may run for hours."""
+    yield
+    pa.default_memory_pool().release_unused()
+
+
 def fold_of(column: str, folds: int) -> Column:
     """Assign a row to a fold by the CRC-32 of its id as text, which any other tool can reproduce."""
     return F.crc32(F.col(column).cast("string")) % folds

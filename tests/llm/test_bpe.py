@@ -11,11 +11,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tellerhouse.llm import bpe, queries
 from tellerhouse.llm.arrays import offsets_of
 from tellerhouse.llm.merges import MergeTable
-from tellerhouse.llm.tokens import TokenizerFile, WordCache, tokenizer_path
+from tellerhouse.llm.tokens import WordCache, tokenizer_path
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table_rows, with_clashing_columns
 from tests.support.frames import bag, frame
 
@@ -24,8 +25,7 @@ TOKENIZERS = [queries.WORD_TOKENIZER, queries.PACKING_TOKENIZER]
 
 @cache
 def loaded(name):
-    file = TokenizerFile(tokenizer_path(name))
-    return file.tokenizer, bpe.Encoder(file)
+    return Tokenizer.from_file(tokenizer_path(name)), bpe.Encoder(tokenizer_path(name))
 
 
 def by_library(name, text):
@@ -115,7 +115,7 @@ def test_a_tokenizer_that_would_give_other_results_is_refused(tmp_path):
     content["added_tokens"][0]["single_word"] = True
     (tmp_path / "tokenizer.json").write_text(json.dumps(content))
     with pytest.raises(ValueError, match="single_word"):
-        bpe.Encoder(TokenizerFile(tmp_path / "tokenizer.json"))
+        bpe.Encoder(f"{tmp_path}/tokenizer.json")
 
 
 def test_the_query_equals_the_library(spark, small_sample):
