@@ -5,8 +5,9 @@ as the loss on the mixture minus the prior times the loss on the toxic examples.
 examples drives that estimate below zero, and training pushes it back (Kiryo et al., "Positive-Unlabeled
 Learning with Non-Negative Risk Estimator", 2017).
 
-The features say whether a word or word beginning is present, and none has a negative weight. Abuse can
-therefore not be diluted by harmless text around it.
+The features, or *cues*, say whether a word or word beginning is present, and whether it recurs within a passage:
+a stem that is harmless once can be telling when a text keeps coming back to it. No cue has a negative weight, so
+abuse cannot be diluted by harmless text around it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -35,17 +35,21 @@ MAX_TOXIC_DOCS = 4000
 MAX_UNLABELLED_DOCS = 12_000
 MAX_TRAINING_BYTES = 48 << 20
 MAX_CUES = 20_000
-# A cue must be this significantly more common in toxic texts, as a G statistic.
-MIN_EVIDENCE = 9.0
+# A cue must be in so many toxic texts, and this significantly more common there, as a G statistic.
+MIN_TOXIC_TEXTS, MIN_EVIDENCE = 3, 9.0
 TRAINING_STEPS = 300
 # Moving a weight one unit from its start costs as much as missing this many confirmed texts.
 INERTIA = 0.01
 # A floor for texts without a cue keeps a single cue able to decide.
 LOWEST_LOGIT = -4.0
 
-# A cue is the first so many characters of a word and a space, so the longest are whole words.
-CUE_LENGTHS = (4, 5, 6, 7, 40)
+# A stem is the first so many characters of a word and a space, so the longest are whole words.
+STEM_LENGTHS = (4, 5, 6, 7, 40)
+# A cue asks for one or more uses of its stem, up to so many, within a passage of so many words.
+MAX_USES, PASSAGE_WORDS = 3, 200
 
+# A cue is spelled as its stem and this mark for each further use. It is punctuation, so no word contains it.
+_AGAIN = "+"
 _COPY_SHINGLE_WORDS = 5
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _TYPOGRAPHIC_MARKS = "«»‘’‚“”„–—…¡¿"
@@ -183,47 +187,86 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.binary_join_element_wise(bare, " ", ""), words.ids, words.offsets)
 
 
-def _beginnings(vocabulary: pa.Array) -> Iterator[pa.Array]:
-    return (pc.utf8_slice_codeunits(vocabulary, 0, length) for length in CUE_LENGTHS)
+def _stems(vocabulary: pa.Array) -> Iterator[pa.Array]:
+    return (pc.utf8_slice_codeunits(vocabulary, 0, length) for length in STEM_LENGTHS)
 
 
 def _find_cues(words: Words, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text and a cue in it, sorted, so that sums do not depend on the other texts."""
-    numbers = np.stack([pc.index_in(part, cues).fill_null(-1).to_numpy() for part in _beginnings(words.vocabulary)])
+    known = pc.utf8_rtrim(cues, _AGAIN).dictionary_encode()
+    cue_of = np.full((len(known.dictionary), MAX_USES), -1)
+    cue_of[known.indices.to_numpy(), pc.count_substring(cues, _AGAIN).to_numpy()] = np.arange(len(cues))
+
+    numbers = np.stack([pc.index_in(part, known.dictionary).fill_null(-1) for part in _stems(words.vocabulary)])
     hits = np.flatnonzero((numbers >= 0).any(axis=0)[words.ids])
-    found = numbers[:, words.ids[hits]]
-    pairs = np.sort(pd.unique((owners(words.offsets)[hits] << 32 | found)[found >= 0]))
+    stem, place = _distinct_pairs(numbers[:, words.ids[hits]], hits)
+    text = owners(words.offsets)[place]
+
+    found = cue_of[stem]
+    for again in range(1, MAX_USES):
+        earlier, later = slice(None, -again), slice(again, None)
+        recurs = np.zeros(len(stem), bool)
+        recurs[later] = (stem[earlier] == stem[later]) & (text[earlier] == text[later])
+        recurs[later] &= place[later] - place[earlier] < PASSAGE_WORDS
+        found[~recurs, again] = -1
+    return _distinct_pairs(text[:, None], found)
+
+
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In sorted order, and without those that have a negative member."""
+    pairs = first.astype(np.int64) << 32 | second
+    pairs = np.sort(pairs[pairs >= 0])
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def _count_texts(texts: pa.Array, cues: pa.Array) -> np.ndarray:
+    """How many of the texts contain each cue."""
+    return sum(np.bincount(_find_cues(_words(part), cues)[1], minlength=len(cues)) for part in slices(texts))
+
+
 def _choose_cues(positives: pa.Array, unlabelled: pa.Array, prior: float) -> tuple[pa.Array, np.ndarray]:
-    """The word beginnings with the best evidence that most texts containing them are toxic, and starting weights.
+    """The cues with the best evidence that most texts containing them are toxic, and starting weights.
 
     A cue starts out able to decide a text alone if chance would give no candidate as much evidence.
     """
     if not (len(positives) and len(unlabelled)):
         return positives[:0], np.zeros(0)
-    beginnings = [part.unique() for texts in slices(positives) for part in _beginnings(_words(texts).vocabulary)]
-    candidates = pa.concat_arrays(beginnings).unique()
-    in_toxic = np.bincount(_Examples.of(positives, candidates).cue, minlength=len(candidates))
-    candidates, in_toxic = candidates.filter(in_toxic > 2), in_toxic[in_toxic > 2]
-    found = (_find_cues(_words(texts), candidates)[1] for texts in slices(unlabelled))
-    in_mixed = sum(np.bincount(cue, minlength=len(candidates)) for cue in found)
+    stems = positives[:0]
+    for texts in slices(positives):
+        stems = pa.chunked_array([stems, *_stems(_words(texts).vocabulary)]).unique()
+    stems = stems.filter(_count_texts(positives, stems) >= MIN_TOXIC_TEXTS)
+    candidates = pa.concat_arrays([pc.binary_join_element_wise(stems, _AGAIN * again, "") for again in range(MAX_USES)])
+    in_toxic = _count_texts(positives, candidates)
+    candidates, in_toxic = candidates.filter(in_toxic >= MIN_TOXIC_TEXTS), in_toxic[in_toxic >= MIN_TOXIC_TEXTS]
+    in_mixed = _count_texts(unlabelled, candidates)
 
     toxic_rate, mixed_rate = in_toxic / len(positives), in_mixed / len(unlabelled)
-    pooled_rate = (in_toxic + in_mixed) / (len(positives) + len(unlabelled))
+    # If toxic texts tend to be longer, every word is more common in them, and that much is no evidence.
+    chance_rate = 1 - (1 - mixed_rate) ** max(_usual_length(positives) / _usual_length(unlabelled), 1)
+    chance_rate = np.minimum(chance_rate, toxic_rate)
+    pooled_rate = np.average([toxic_rate, chance_rate], axis=0, weights=[len(positives), len(unlabelled)])
     evidence = 2 * len(positives) * _divergence(toxic_rate, pooled_rate)
-    evidence += 2 * len(unlabelled) * _divergence(mixed_rate, pooled_rate)
+    evidence += 2 * len(unlabelled) * _divergence(chance_rate, pooled_rate)
     telling = np.flatnonzero((evidence >= MIN_EVIDENCE) & (prior * toxic_rate > (1 + prior) / 2 * mixed_rate))
-    # A beginning that is only ever seen within a longer cue would count the same word twice.
+    # A stem that is only ever seen within a longer one would count the same word twice.
     found = list(zip(candidates.take(telling).to_pylist(), evidence[telling]))
-    shadowed = {(cue[:length], strength) for cue, strength in found for length in CUE_LENGTHS if length < len(cue)}
+    shadowed = {(shorter, strength) for cue, strength in found for shorter in _with_shorter_stems(cue)}
     telling = telling[np.array([cue not in shadowed for cue in found], bool)]
     best = telling[np.argsort(-evidence[telling], kind="stable")[:MAX_CUES]]
     surplus = evidence[best] / 2 - math.log1p(len(candidates))
     return candidates.take(best), np.clip(surplus - LOWEST_LOGIT, 0, -2 * LOWEST_LOGIT)
 
 
+def _usual_length(texts: pa.Array) -> float:
+    return max(np.median(pc.binary_length(texts)), 1)
+
+
+def _with_shorter_stems(cue: str) -> list[str]:
+    end = len(cue.rstrip(_AGAIN))
+    return [cue[:length] + cue[end:] for length in STEM_LENGTHS if length < end]
+
+
 def _divergence(rate: np.ndarray, expected: np.ndarray) -> np.ndarray:
     """The Kullback-Leibler divergence between two coins."""
     rate, expected = rate.clip(1e-12, 1 - 1e-12), expected.clip(1e-12, 1 - 1e-12)

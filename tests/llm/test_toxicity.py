@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tellerhouse.llm import queries, toxicity
@@ -38,6 +39,17 @@ def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
     assert clean.score < 0.1 and toxic.score > 0.7
 
 
+def test_a_stem_that_is_harmless_once_tells_when_it_recurs_within_a_passage():
+    def text(doc, uses):
+        return " ".join(f"{prose(f'{doc}-{use}', 15)} grobnak{doc}x{use}" for use in range(uses))
+
+    texts = [text(doc, 3 if doc < 120 else 1) for doc in range(600)]
+    model = toxicity.train(pa.array(texts[:40]), pa.array(texts), prior=0.2)
+    far_apart = f" {prose('gap', toxicity.PASSAGE_WORDS)} ".join(["grobnaks"] * 3)
+    recurring, *others = model.score(pa.array([text(600, 3), far_apart, *["grobnaks"] * 3]))["score"]
+    assert recurring > 0.7 and max(others) < 0.1
+
+
 def test_a_score_depends_on_the_text_alone(spark, model):
     docs = frame(spark, "doc_id bigint, text string", [(1, "a zuffle"), (1, "a zuffle"), (None, "a zuffle")])
     scored = toxicity.score_toxicity(with_clashing_columns(docs), model)
