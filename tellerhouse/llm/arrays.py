@@ -53,3 +53,14 @@ def byte_set(members: bytes) -> np.ndarray:
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit integers in which every input bit reaches the high bits."""
     return (values ^ (values >> np.uint64(29))) * _ODD_MULTIPLIER
+
+
+def least_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The least row connected to each row: union-find that hooks all links at once, then flattens the trees."""
+    roots = np.arange(size)
+    while (apart := roots[first] != roots[second]).any():
+        first, second = roots[first[apart]], roots[second[apart]]
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import Any
 from uuid import uuid4
 
@@ -21,6 +22,7 @@ SLICE_BYTES = 2 << 20
 ROW_BYTES = 256
 
 Kernel = Callable[[pa.Array], Mapping[str, Any]]
+GroupKernel = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 
 def whole_text(column: str) -> Column:
@@ -68,3 +70,20 @@ def derive(rows: DataFrame, source: Column, columns: str, kernel: Kernel) -> Dat
     result = spare_name("derived")
     computed = rows.withColumn(result, function(source))
     return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
+
+
+def map_groups(rows: DataFrame, keys: list[str], kernel: GroupKernel, schema: str, order: Sequence[str]) -> DataFrame:
+    """Like ``applyInArrow`` by integer keys, but rows come in ``order``, and many small groups share a batch."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = np.column_stack([batch[key].to_numpy() for key in keys])
+            changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+            for start, stop in pairwise([0, *changes.tolist(), len(batch)]):
+                yield values[start].tolist(), batch[start:stop]
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = (pa.concat_batches([run for _, run in parts]) for _, parts in groupby(runs(batches), itemgetter(0)))
+        return filter(len, map(kernel, groups))
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)

@@ -6,6 +6,10 @@ go down both sides (Liu et al., "An Investigation of Practical Approximate Neare
 task can route any vector, and the chance of parting two vectors depends only on their angle. A plane
 through the median would instead cut a large crowd of near copies at every level.
 
+A vector reaches many leaves, so it travels there only as a *sketch* of a few bytes, whose bits differ in proportion
+to the angle (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002). Whole vectors are
+fetched, and their cosines verified, only where a leaf holds similar sketches.
+
 Branches are numbered as in a heap: the children of ``b`` are ``2b`` and ``2b + 1``.
 """
 
@@ -14,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from statistics import NormalDist
 
 import numpy as np
@@ -23,11 +28,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerhouse.llm.arrays import offsets_of, scramble
-from tellerhouse.llm.batches import derive
-from tellerhouse.llm.linkage import collapse_copies, find_links, with_components
+from tellerhouse.llm.arrays import least_connected, offsets_of, pack, scramble, unpack
+from tellerhouse.llm.batches import derive, map_groups
+from tellerhouse.llm.linkage import collapse_copies, find_links, with_components, with_contents
 from tellerhouse.operators.joins import lookup
-from tellerhouse.storage.scratch import materialize
+from tellerhouse.storage.scratch import materialize, materialize_result
 
 MIN_COSINE = 0.95
 LEAF_SIZE = 512
@@ -37,6 +42,9 @@ MIN_TREES = 8
 SPILL = 0.25
 # A branch that is still too full at the planned depth is split this many levels further, up to so many times.
 EXTRA_LEVELS, EXTRA_ROUNDS = 4, 2
+SKETCH_BITS = 128
+# Of the misses that the recall allows, this share is left to the sketches and the rest to the trees.
+SKETCH_MISSES = 0.0001
 
 _PLANE_BITS = 10
 _ROUNDING = 1e-9
@@ -46,11 +54,15 @@ _FIRST_ROOT = 1 << 12
 
 @dataclass(frozen=True)
 class Forest:
-    """``depth`` levels bring evenly spread vectors down to leaves; ``margin`` is half the width of the spill."""
+    """``depth`` levels bring evenly spread vectors down to leaves; ``margin`` is half the width of the spill.
+
+    Sketches count as similar if they differ in at most ``reach`` bits.
+    """
 
     trees: int
     depth: int
     margin: float
+    reach: int
     seed: int
 
     @classmethod
@@ -63,14 +75,26 @@ class Forest:
         # A plane parts a pair if their projections differ by more than both margins and it falls in between.
         excess = distance * (normal.pdf(2 * SPILL) - 2 * SPILL * normal.cdf(-2 * SPILL))
         together = (1 - 2 * normal.pdf(0) * excess) ** (depth + EXTRA_LEVELS * EXTRA_ROUNDS)
-        trees = max(MIN_TREES, math.ceil(math.log1p(-recall) / math.log1p(-together)))
+        trees = max(MIN_TREES, math.ceil(math.log((1 - SKETCH_MISSES) * (1 - recall)) / math.log1p(-together)))
         if trees > _FIRST_ROOT:
             raise ValueError(f"a recall of {recall} at a cosine of {threshold} would take {trees} trees")
-        return cls(trees, depth, margin, seed)
+        return cls(trees, depth, margin, _sketch_reach(threshold, SKETCH_MISSES * (1 - recall)), seed)
+
+    def describe(self, vectors: pa.Array) -> dict:
+        """All that the search needs of a vector until it has a likely partner."""
+        return _digests(vectors) | self.sketch(vectors) | self.route(vectors)
+
+    def sketch(self, vectors: pa.Array) -> dict:
+        """For each vector, the ``sketch``: on which side it lies of some planes that no tree uses."""
+        signs = np.zeros((len(vectors), SKETCH_BITS), bool)
+        for rows, units in _unit_vectors(vectors):
+            planes = np.random.default_rng([self.seed, 1]).standard_normal((units.shape[1], SKETCH_BITS))
+            signs[rows] = units @ planes > 0
+        return {"sketch": pack(np.packbits(signs), np.arange(len(vectors) + 1) * SKETCH_BITS // 8)}
 
     def route(self, vectors: pa.Array) -> dict:
         """For each vector, the ``paths``: every branch of the deepest level that it reaches in any tree."""
-        found_rows, found_branches = [], []
+        found_rows, found_branches = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for rows, units in _unit_vectors(vectors):
             planes = np.random.default_rng(self.seed).standard_normal((units.shape[1], 1 << _PLANE_BITS))
             heights = units @ planes
@@ -87,6 +111,21 @@ class Forest:
         offsets = offsets_of(np.bincount(rows, minlength=len(vectors)))
         return {"paths": pa.ListArray.from_arrays(offsets, branches[np.argsort(rows, kind="stable")])}
 
+    def cells(self, leaf: pa.RecordBatch) -> pa.RecordBatch:
+        """Split a leaf into the cells that similar sketches connect, and drop the members that stay alone.
+
+        A cell's ``group`` is a hash of its members, so a cell that many trees find is verified only once.
+        """
+        distances = np.zeros((len(leaf), len(leaf)), np.uint16)
+        for word in unpack(leaf["sketch"], np.uint64)[0].reshape(len(leaf), -1).T.copy():
+            distances += np.bitwise_count(word[:, None] ^ word)
+        roots = least_connected(len(leaf), *np.divmod(np.flatnonzero(distances <= self.reach), len(leaf)))
+        serials, sizes, names = leaf["serial"].to_numpy(), np.bincount(roots), np.zeros(len(leaf), np.int64)
+        for root in np.flatnonzero(sizes > 1):
+            names[root] = xxhash.xxh3_64_intdigest(serials[roots == root]) >> 1
+        partnered = sizes[roots] > 1
+        return pa.record_batch({"group": names[roots[partnered]], "serial": serials[partnered]})
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -109,46 +148,71 @@ def near_duplicate_vectors(
     if not (0 < threshold < 1 and 0 < recall < 1 and leaf_size > 0):
         raise ValueError("the threshold and the recall must lie between 0 and 1, and the leaf size be positive")
     given = embeddings.selectExpr("CAST(vec_id AS bigint) AS id", "embedding AS vector").where("id IS NOT NULL")
-    named = derive(given, F.col("vector"), "digest binary", _digests)
-    rows = materialize(named.withColumn("serial", F.monotonically_increasing_id()), "vectors")
+    forest = Forest.planned(given.count(), threshold, leaf_size, recall, seed)
+    routed = derive(given, F.col("vector"), "digest binary, sketch binary, paths array<bigint>", forest.describe)
+    rows = materialize(routed.drop("vector").withColumn("serial", F.monotonically_increasing_id()), "paths")
+    nodes = collapse_copies(rows)
 
-    forest = Forest.planned(rows.count(), threshold, leaf_size, recall, seed)
-    routed = derive(collapse_copies(rows, "vector"), F.col("vector"), "paths array<bigint>", forest.route)
-    nodes = materialize(routed, "paths")
-    members = materialize(_leaf_members(nodes, forest, leaf_size), "leaves")
-    leaves = members.groupBy("serial").agg(F.collect_list("group").alias("leaves"))
-    findings = find_links(members, nodes.drop("paths").join(leaves, "serial"), _Cosine(threshold), leaf_size)
+    members = materialize_result(rows.sparkSession, lambda: _candidate_groups(rows, forest, leaf_size), "groups")
+    groups = members.groupBy("serial").agg(F.collect_list("group").alias("groups"))
+    named = partial(derive, source=F.col("vector"), columns="digest binary", kernel=_digests)
+    candidates = materialize(with_contents(nodes.join(groups, "serial"), given, named), "vectors")
+    findings = find_links(members, candidates, _Cosine(threshold), leaf_size)
 
     result = with_components(rows.select("id", "digest"), nodes, findings)
     return result.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
 
 
-def _unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the row numbers of the usable vectors and a matrix of them scaled to unit length."""
+def _scaled_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the row numbers of the usable vectors and a matrix of them, each divided by its largest part.
+
+    That keeps the squares of very large or small components in range, and rounds alike on every machine.
+    """
     lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
     for length in np.unique(lengths[lengths > 0]):
         rows = np.flatnonzero(lengths == length)
         values = vectors.take(rows).flatten().cast(pa.float64()).to_numpy(zero_copy_only=False).reshape(-1, length)
         largest = np.abs(values).max(axis=1)
         usable = np.isfinite(largest) & (largest > 0)
-        # Scaling first keeps the squares of very large or small components in range.
-        scaled = values[usable] / largest[usable, None]
-        yield rows[usable], scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+        yield rows[usable], values[usable] / largest[usable, None]
+
+
+def _unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for rows, scaled in _scaled_vectors(vectors):
+        yield rows, scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def _digests(vectors: pa.Array) -> dict:
     digests: list[bytes | None] = [None] * len(vectors)
-    for rows, units in _unit_vectors(vectors):
-        for row, unit in zip(rows.tolist(), units):
-            digests[row] = xxhash.xxh3_128_digest(unit)
+    for rows, scaled in _scaled_vectors(vectors):
+        for row, vector in zip(rows.tolist(), scaled):
+            digests[row] = xxhash.xxh3_128_digest(vector)
     return {"digest": digests}
 
 
+def _sketch_reach(threshold: float, miss: float) -> int:
+    """The number of differing signs that a pair at the threshold exceeds with a chance of at most ``miss``."""
+    flip, counts = math.acos(threshold) / math.pi, range(SKETCH_BITS + 1)
+    chances = [math.comb(SKETCH_BITS, count) * flip**count * (1 - flip) ** (SKETCH_BITS - count) for count in counts]
+    return next(count for count in counts if sum(chances[count + 1 :]) <= miss)
+
+
+def _candidate_groups(rows: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
+    """The members of each ``group`` whose cosines must be verified: a cell of a leaf, or a whole oversized leaf."""
+    leaves = _leaf_members(materialize(collapse_copies(rows, "sketch", "paths"), "nodes"), forest, leaf_size)
+    small = leaves.where("NOT crowded").drop("crowded")
+    cells = map_groups(small, ["branch"], forest.cells, "group bigint, serial bigint", order=["serial"])
+    return cells.union(leaves.where("crowded").select("branch", "serial")).distinct().withColumn("weight", F.lit(1))
+
+
 def _leaf_members(nodes: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
-    """Each node's leaves, as ``group``: the first branches on its paths that are small enough, unless it is alone."""
+    """Each node's leaves: the first branches on its paths that are small enough, unless it is alone there.
+
+    A ``branch`` of the deepest level is a leaf even if it is still ``crowded``.
+    """
     stops = ", ".join(f"shiftright(path, {EXTRA_LEVELS * step})" for step in range(EXTRA_ROUNDS + 1))
     passed = f"array_distinct(flatten(transform(paths, path -> array({stops}))))"
-    visits = nodes.selectExpr("serial", f"explode({passed}) AS branch")
+    visits = nodes.selectExpr("serial", "sketch", f"explode({passed}) AS branch")
     is_highest = F.col("branch") < 2 * _FIRST_ROOT << forest.depth
     is_deepest = F.col("branch") >= _FIRST_ROOT << (forest.depth + EXTRA_LEVELS * EXTRA_ROUNDS)
 
@@ -158,7 +222,7 @@ def _leaf_members(nodes: DataFrame, forest: Forest, leaf_size: int) -> DataFrame
     children = f"explode(sequence({first_child}, {first_child} + {2**EXTRA_LEVELS - 1})) AS branch"
     deeper = branches.join(branches.where("splits").selectExpr(children), "branch", "left_semi")
     leaves = branches.where(is_highest).unionByName(deeper).where("NOT splits")
-    return lookup(visits, leaves, "branch", "left_semi").selectExpr("branch AS group", "serial", "1 AS weight")
+    return lookup(visits, leaves.selectExpr("branch", f"count > {leaf_size} AS crowded"), "branch")
 
 
 @dataclass(frozen=True)
@@ -166,7 +230,7 @@ class _Cosine:
     threshold: float
 
     def links(self, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Verify the cosines within a leaf. A pair that shares a leaf with a lower number counts there."""
+        """Verify the cosines within a group. A pair that shares a group with a lower number counts there."""
         linked = np.zeros((len(left), len(right)), bool)
         right_sides = {units.shape[1]: (rows, units) for rows, units in _unit_vectors(tile["vector"].take(right))}
         for rows, units in _unit_vectors(tile["vector"].take(left)):
@@ -176,11 +240,11 @@ class _Cosine:
         linked &= left[:, None] != right
 
         rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-        lists = tile["leaves"].take(np.concatenate([left[rows], right[columns]]))
-        leaves, places = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        visited = np.zeros((len(lists), len(leaves)), np.float32)
+        lists = tile["groups"].take(np.concatenate([left[rows], right[columns]]))
+        groups, places = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        visited = np.zeros((len(lists), len(groups)), np.float32)
         visited[lists.value_parent_indices().to_numpy(), places] = 1
-        earlier = visited[:, leaves < tile["group"][0].as_py()]
+        earlier = visited[:, groups < tile["group"][0].as_py()]
         linked[np.ix_(rows, columns)] &= earlier[: len(rows)] @ earlier[len(rows) :].T == 0
         return linked
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tellerhouse.llm.arrays import offsets_of, owners, pack, ranges, row_sums, unpack
 from tellerhouse.llm.batches import derive, spare_name, whole_text
-from tellerhouse.llm.linkage import collapse_copies, find_links, with_components
+from tellerhouse.llm.linkage import collapse_copies, find_links, with_components, with_contents
 from tellerhouse.llm.prefix_tree import BitSets, PrefixTree, bit_rows, is_similar
 from tellerhouse.llm.shingles import ShingleOrder
 from tellerhouse.operators.joins import lookup
@@ -30,8 +30,6 @@ from tellerhouse.storage.scratch import materialize, materialize_result
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BLOCK_SHINGLES = 1 << 18
-# Up to this many candidates are picked out of the corpus by a broadcast of their ids, and more by a shuffle.
-MAX_IDS_TO_BROADCAST = 4_000_000
 
 # A set counts as at least this many shingles, which bounds the number of sets in a block as well.
 _LEAST_WEIGHT = 256
@@ -153,17 +151,16 @@ def _neighbourhoods(meetings: DataFrame) -> DataFrame:
 
 
 def _with_sets(nodes: DataFrame, texts: DataFrame, order: ShingleOrder) -> DataFrame:
-    """Add the whole set of each node. Making these few again is cheaper than storing the sets of all texts."""
+    """Add the whole set of each node, as ``shingles``."""
 
     def whole_sets(values: pa.Array) -> dict:
         keys, offsets = order.sets(values)
         return {"digest": _digests(keys, offsets), "shingles": pack(keys, offsets)}
 
-    nodes = materialize(nodes, "candidates")
-    ids = nodes.select("node.id")
-    wanted = texts.join(F.broadcast(ids) if nodes.count() <= MAX_IDS_TO_BROADCAST else ids, "id", "left_semi")
-    sets = derive(wanted, F.col("text"), "digest binary, shingles binary", whole_sets)
-    return sets.select(F.struct("id", "digest").alias("node"), "shingles").dropDuplicates(["node"]).join(nodes, "node")
+    def describe(rows: DataFrame) -> DataFrame:
+        return derive(rows, F.col("text"), "digest binary, shingles binary", whole_sets).drop("text")
+
+    return with_contents(nodes, texts, describe)
 
 
 @dataclass(frozen=True)

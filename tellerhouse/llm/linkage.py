@@ -11,10 +11,8 @@ compared, and only its links to other nodes are left for the tiles.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from functools import partial
-from itertools import groupby, pairwise
-from operator import itemgetter
 from typing import Protocol
 
 import numpy as np
@@ -22,14 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerhouse.llm.arrays import least_connected
+from tellerhouse.llm.batches import map_groups
 from tellerhouse.operators.graph import connected_components
 from tellerhouse.operators.joins import lookup
 from tellerhouse.storage.scratch import materialize
 
 # The centre of a crowd is found from about this many members. It decides how much is saved, never the result.
 CENTRE_SAMPLE = 16
+# Up to this many candidates are picked out of their table by a broadcast of their ids, and more by a shuffle.
+MAX_IDS_TO_BROADCAST = 4_000_000
 
 _NODE = "struct<id: bigint, digest: binary>"
+_NODE_ORDER = ("node.id", "serial")
 
 
 class Similarity(Protocol):
@@ -54,6 +57,18 @@ def collapse_copies(rows: DataFrame, *shared: str) -> DataFrame:
     return grouped.select(F.struct("id", "digest").alias("node"), "serial", "copies", *shared)
 
 
+def with_contents(nodes: DataFrame, source: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Fetch what the nodes stand for. Reading these few rows again is cheaper than carrying all contents along.
+
+    ``describe`` turns rows of ``source`` into ``id``, ``digest`` and the columns to add.
+    """
+    nodes = materialize(nodes, "candidates")
+    ids = nodes.select("node.id")
+    wanted = source.join(F.broadcast(ids) if nodes.count() <= MAX_IDS_TO_BROADCAST else ids, "id", "left_semi")
+    contents = describe(wanted).withColumn("node", F.struct("id", "digest")).drop("id", "digest")
+    return contents.dropDuplicates(["node"]).join(nodes, "node")
+
+
 def find_links(members: DataFrame, nodes: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
     """Find all links within each group. A task holds about two blocks of ``block_weight`` at a time.
 
@@ -68,7 +83,7 @@ def find_links(members: DataFrame, nodes: DataFrame, similarity: Similarity, blo
     paired = paired.selectExpr("*", "explode(sequence(0, partners - 1)) AS other")
     tiles = paired.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
     schema = f"node {_NODE}, links bigint, root {_NODE}"
-    compared = _map_groups(tiles, ["group", "low", "high"], partial(_compare, similarity), schema)
+    compared = map_groups(tiles, ["group", "low", "high"], partial(_compare, similarity), schema, _NODE_ORDER)
 
     totals = cliques.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
     counted = lookup(cliques, totals, "clique").selectExpr("node", "total - copies AS links", "root")
@@ -107,7 +122,8 @@ def _cliques(members: DataFrame, nodes: DataFrame, similarity: Similarity, block
     block = f"explode(IF(sampled, sequence(0, {blocks} - 1), array(pmod(xxhash64(serial), {blocks})))) AS block"
     crowded = lookup(members, crowds, "group").selectExpr("group", "serial", "load", "count", sampled)
     schema = f"serial bigint, node {_NODE}, copies bigint, load bigint, group bigint"
-    near = _map_groups(crowded.join(nodes, "serial").selectExpr("*", block), ["group", "block"], test, schema)
+    dealt = crowded.join(nodes, "serial").selectExpr("*", block)
+    near = map_groups(dealt, ["group", "block"], test, schema, _NODE_ORDER)
     return near.groupBy("serial", "node", "copies").agg(F.expr("max(struct(load, group)).group AS clique"))
 
 
@@ -132,25 +148,6 @@ def _dealt(members: DataFrame, block_weight: int) -> DataFrame:
     )
 
 
-def _map_groups(
-    rows: DataFrame, keys: Sequence[str], kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Like ``applyInArrow`` by integer keys, but many small groups cross into Python in one batch."""
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
-        for batch in filter(len, batches):
-            values = np.column_stack([batch[key].to_numpy() for key in keys])
-            changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
-            for start, stop in pairwise([0, *changes.tolist(), len(batch)]):
-                yield values[start].tolist(), batch[start:stop]
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = (pa.concat_batches([run for _, run in parts]) for _, parts in groupby(runs(batches), itemgetter(0)))
-        return filter(len, map(kernel, groups))
-
-    return rows.repartition(*keys).sortWithinPartitions(*keys, "node.id", "serial").mapInArrow(apply, schema)
-
-
 def _compare(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch:
     """Sum up the links between the tile's two blocks, or within its only one, that no clique accounts for."""
     block, low, high, copies = (tile[name].to_numpy() for name in ("block", "low", "high", "copies"))
@@ -164,16 +161,5 @@ def _compare(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch:
     links = np.zeros(len(tile), np.int64)
     np.add.at(links, first, copies[second])
     np.add.at(links, second, copies[first])
-    linked, nodes, roots = np.flatnonzero(links), tile["node"], _union(len(tile), first, second)
+    linked, nodes, roots = np.flatnonzero(links), tile["node"], least_connected(len(tile), first, second)
     return pa.record_batch({"node": nodes.take(linked), "links": links[linked], "root": nodes.take(roots[linked])})
-
-
-def _union(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The least row connected to each row: union-find that hooks all links at once, then flattens the trees."""
-    roots = np.arange(size)
-    while (apart := roots[first] != roots[second]).any():
-        first, second = roots[first[apart]], roots[second[apart]]
-        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
