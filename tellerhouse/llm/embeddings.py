@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -199,30 +199,26 @@ def _sketch_reach(threshold: float, miss: float) -> int:
 
 def _candidate_groups(rows: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
     """The members of each ``group`` whose cosines must be verified: a cell of a leaf, or a whole oversized leaf."""
-    leaves = _leaf_members(materialize(collapse_copies(rows, "sketch", "paths"), "nodes"), forest, leaf_size)
-    small = leaves.where("NOT crowded").drop("crowded")
+    nodes = materialize(collapse_copies(rows, "sketch", "paths").select("serial", "sketch", "paths"), "nodes")
+    small, oversized = _leaf_members(nodes, leaf_size)
     cells = map_groups(small, ["branch"], forest.cells, "group bigint, serial bigint", order=["serial"])
-    return cells.union(leaves.where("crowded").select("branch", "serial")).distinct().withColumn("weight", F.lit(1))
+    return cells.union(oversized.select("branch", "serial")).distinct().withColumn("weight", F.lit(1))
 
 
-def _leaf_members(nodes: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
-    """Each node's leaves: the first branches on its paths that are small enough, unless it is alone there.
+def _leaf_members(nodes: DataFrame, leaf_size: int) -> tuple[DataFrame, DataFrame]:
+    """The nodes with the first ``branch`` on each path that is small enough, and with the last where none is.
 
-    A ``branch`` of the deepest level is a leaf even if it is still ``crowded``.
+    Only the members of a full branch go on to the next round, and most branches are not full.
     """
-    stops = ", ".join(f"shiftright(path, {EXTRA_LEVELS * step})" for step in range(EXTRA_ROUNDS + 1))
-    passed = f"array_distinct(flatten(transform(paths, path -> array({stops}))))"
-    visits = nodes.selectExpr("serial", "sketch", f"explode({passed}) AS branch")
-    is_highest = F.col("branch") < 2 * _FIRST_ROOT << forest.depth
-    is_deepest = F.col("branch") >= _FIRST_ROOT << (forest.depth + EXTRA_LEVELS * EXTRA_ROUNDS)
-
-    sizes = visits.groupBy("branch").count().where("count > 1")
-    branches = materialize(sizes.withColumn("splits", (F.col("count") > leaf_size) & ~is_deepest), "branches")
-    first_child = f"shiftleft(branch, {EXTRA_LEVELS})"
-    children = f"explode(sequence({first_child}, {first_child} + {2**EXTRA_LEVELS - 1})) AS branch"
-    deeper = branches.join(branches.where("splits").selectExpr(children), "branch", "left_semi")
-    leaves = branches.where(is_highest).unionByName(deeper).where("NOT splits")
-    return lookup(visits, leaves.selectExpr("branch", f"count > {leaf_size} AS crowded"), "branch")
+    waiting, settled = nodes, []
+    for levels_below in range(EXTRA_LEVELS * EXTRA_ROUNDS, -1, -EXTRA_LEVELS):
+        ancestor = f"path -> shiftright(path, {levels_below})"
+        visits = waiting.withColumn("branch", F.expr(f"explode(array_distinct(transform(paths, {ancestor})))"))
+        full = materialize(visits.groupBy("branch").count().where(F.col("count") > leaf_size), "full-branches")
+        settled.append(lookup(visits.drop("paths"), full, "branch", "left_anti"))
+        onward = F.expr(f"filter(paths, {ancestor} = branch)")
+        waiting = lookup(visits.withColumn("paths", onward), full, "branch", "left_semi")
+    return reduce(DataFrame.union, settled), waiting
 
 
 @dataclass(frozen=True)

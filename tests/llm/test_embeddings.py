@@ -6,10 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tellerhouse.llm import queries
+from tellerhouse.llm import linkage, queries
 from tellerhouse.llm.embeddings import Forest, near_duplicate_vectors
 from tests.llm.support import by_id, components, table_rows, with_clashing_columns
-from tests.support.frames import bag, frame
+from tests.support.frames import bag, frame, settings
 
 
 def table(spark, vectors):
@@ -84,6 +84,28 @@ def test_a_forest_for_a_billion_vectors_keeps_its_recall():
     assert np.mean([not set(first).isdisjoint(second) for first, second in zip(*paths)]) > 0.93
 
 
+def test_a_leaf_passes_on_only_likely_partners_and_names_them_alike_in_every_tree():
+    random = np.random.default_rng(3)
+    strangers = unit(random.standard_normal((400, 256)))
+    vectors = pa.array(np.concatenate([strangers, partners(strangers[:100], 0.95, random)]).tolist())
+    forest = Forest.planned(10**9, 0.95, 512, 0.95)
+    leaf = pa.record_batch(forest.sketch(vectors) | {"serial": np.arange(500)})
+
+    def cells(members):
+        return forest.cells(members).to_pandas().groupby("group")["serial"].agg(tuple).to_dict()
+
+    assert sorted(cells(leaf).values()) == [(serial, 400 + serial) for serial in range(100)]
+    assert cells(leaf[50:]) == {group: pair for group, pair in cells(leaf).items() if pair[0] >= 50}
+
+
+def test_candidates_too_many_to_broadcast_are_fetched_by_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "MAX_IDS_TO_BROADCAST", 0)
+    vectors = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.1]), (3, [1.0, 0.1]), (4, [-1.0, 0.0])]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = bag(near_duplicate_vectors(frame(spark, "vec_id bigint, embedding array<double>", vectors)))
+    assert found == bag([(1, 2, 1, True), (1, 0, 1, True), (2, 2, 1, False), (3, 2, 1, False), (4, 0, 4, True)])
+
+
 def test_the_query_equals_brute_force(spark, small_sample):
     rows = sorted(table_rows(small_sample, "embeddings"), key=lambda row: row["vec_id"])
     found = by_id(queries.embedding_components(spark, small_sample), "vec_id")
