@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +20,47 @@ from tellerhouse.storage.scratch import materialize
 HOT_KEY_ROWS_SETTING = "spark.tellerhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 KEY_BUCKETS = 1024
+# Hot keys are set apart by buckets so fine that few other keys go with them.
+FINE_KEY_BUCKETS = 16_384
+ROWS_PER_SCAN_TASK = 500_000
 
 
-def key_bucket_sql(key: str) -> str:
+def key_bucket_sql(key: str, buckets: int = KEY_BUCKETS) -> str:
     """Hash a key to one of a fixed number of buckets, whose sizes reveal a hot key."""
-    return f"pmod(xxhash64({key}), {KEY_BUCKETS})"
+    return f"pmod(xxhash64({key}), {buckets})"
 
 
 def holds_hot_key(spark: SparkSession, bucket_sizes: Sequence[int]) -> bool:
     """Whether one bucket stands out from the average by more than chance and the hot-key setting allow."""
-    average = sum(bucket_sizes) / KEY_BUCKETS
-    allowed = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    return max(bucket_sizes, default=0) - average > max(allowed, average / 10)
+    return max(bucket_sizes, default=0) > _ordinary_size(spark, sum(bucket_sizes) / KEY_BUCKETS)
+
+
+def _ordinary_size(spark: SparkSession, average: float) -> float:
+    return average + max(int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))), average / 10)
+
+
+def scan_neighbours(
+    rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], offsets: Mapping[str, int], keep: str
+) -> DataFrame:
+    """:meth:`KeyOrder.with_neighbours`, split for the hot keys only. ``rows`` is counted first, so it should be stored.
+
+    All other keys take one shuffle. Their tasks grow in number with the rows, and not in size.
+    """
+    spark, bucket = rows.sparkSession, key_bucket_sql(key, FINE_KEY_BUCKETS)
+    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
+    total = sum(sizes.values())
+    ordinary_size, tasks = _ordinary_size(spark, total / FINE_KEY_BUCKETS), ceil(total / ROWS_PER_SCAN_TASK)
+    hot = ", ".join(str(number) for number, size in sizes.items() if size > ordinary_size)
+
+    ordinary = rows.where(f"{bucket} NOT IN ({hot})") if hot else rows
+    is_large = tasks > spark.sparkContext.defaultParallelism
+    dealt = ordinary.repartition(tasks, key) if is_large else ordinary.repartition(key)
+    # Keys that begin alike, as card numbers do, sort faster behind their hash.
+    scanned = KeyOrder(f"xxhash64({key}), {key}", order, split=False).with_neighbours(dealt, columns, offsets, keep)
+    if not hot:
+        return scanned
+    crowded = rows.where(f"{bucket} IN ({hot})")
+    return scanned.union(KeyOrder(key, order, split=True).with_neighbours(crowded, columns, offsets, keep))
 
 
 def ranked(rows: DataFrame, key: str, order: Sequence[Column], name: str) -> DataFrame:

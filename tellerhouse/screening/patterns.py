@@ -1,7 +1,11 @@
-"""Rules on the sequence of a card's transactions. None of them gives a whole card to one task."""
+"""Rules on the sequence of a card's transactions. None of them gives a very busy card to one task.
+
+City hops and amount guessing read their input more than once, so it should be stored.
+"""
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -11,7 +15,7 @@ from tellerhouse.functions.amounts import TOTAL_TYPE
 from tellerhouse.functions.text import folded
 from tellerhouse.functions.times import clock_seconds
 from tellerhouse.operators.joins import lookup
-from tellerhouse.operators.sequences import KeyOrder
+from tellerhouse.operators.sequences import scan_neighbours
 from tellerhouse.screening.rules import AMOUNT_GUESSING, CITY_HOP
 
 HOP_SECONDS = 3600
@@ -19,23 +23,25 @@ GUESSING_SECONDS = 1200
 GUESSING_DECLINES = 3
 VELOCITY_SECONDS = 3600
 
+# The columns that each rule reads.
+HOP_INPUT = ("trans_id", "card_num", "trans_date", "terminal_city")
+GUESSING_INPUT = ("trans_id", "card_num", "trans_date", "amt", "oper_result")
+
 _DAY_SECONDS = 86_400
-_CARD_SEQUENCE = KeyOrder("card_num", ("trans_date", "trans_id"), split=True)
+_scan_cards = partial(scan_neighbours, key="card_num", order=("trans_date", "trans_id"))
 
 
 def city_hops(located: DataFrame, within_seconds: int = HOP_SECONDS) -> DataFrame:
     """Transactions that follow the card's previous one in another city too soon to have travelled."""
-    visits = located.where("terminal_city IS NOT NULL").select(
-        "trans_id", "card_num", "trans_date", "terminal_city", folded("terminal_city").alias("city")
-    )
+    visits = located.where("terminal_city IS NOT NULL").select(*HOP_INPUT)
     gap = "bigint(trans_date - previous.trans_date)"
-    hops = _CARD_SEQUENCE.with_neighbours(
+    hops = _scan_cards(
         visits,
-        ["trans_id", "trans_date", "terminal_city", "city"],
-        {"previous": -1},
-        keep=f"city != previous.city AND {gap} <= {within_seconds}",
+        columns=["trans_id", "trans_date", "terminal_city"],
+        offsets={"previous": -1},
+        keep=f"terminal_city != previous.terminal_city AND {gap} <= {within_seconds}",
     )
-    return hops.selectExpr(
+    return hops.where(folded("terminal_city") != folded("previous.terminal_city")).selectExpr(
         "trans_id",
         "card_num",
         "trans_date",
@@ -63,8 +69,8 @@ def amount_guessing(
     columns = ["trans_id", "card_num", "trans_date", "amt"]
     outcome = "oper_result = 'SUCCESS' AS succeeded", "oper_result = 'REJECT' AS declined"
     attempts = transactions.selectExpr(*columns, *outcome)
-    hits = _CARD_SEQUENCE.with_neighbours(
-        attempts, ["trans_id", "trans_date", "amt", "declined"], tries, keep=" AND ".join(conditions)
+    hits = _scan_cards(
+        attempts, columns=["trans_id", "trans_date", "amt", "declined"], offsets=tries, keep=" AND ".join(conditions)
     )
     return hits.selectExpr(
         *columns, f"{first}.trans_id AS first_trans_id", f"{first}.amt AS first_amt", f"{AMOUNT_GUESSING} AS event_type"

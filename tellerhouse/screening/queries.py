@@ -134,12 +134,14 @@ def blacklist_prefilter(spark: SparkSession, folder: str, warehouse: Warehouse |
 
 def fraud_city_hop(spark: SparkSession, folder: str) -> DataFrame:
     """Cards used in two cities within an hour (event type 3)."""
-    return patterns.city_hops(Tables(spark, folder).located_transactions())
+    tables = Tables(spark, folder)
+    return patterns.city_hops(tables.reusable(tables.located_transactions().select(*patterns.HOP_INPUT)))
 
 
 def fraud_amount_guessing(spark: SparkSession, folder: str) -> DataFrame:
     """Successes after three quick declines with falling amounts (event type 4)."""
-    return patterns.amount_guessing(Tables(spark, folder).transactions())
+    tables = Tables(spark, folder)
+    return patterns.amount_guessing(tables.reusable(tables.transactions().select(*patterns.GUESSING_INPUT)))
 
 
 def card_velocity(spark: SparkSession, folder: str) -> DataFrame:

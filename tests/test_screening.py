@@ -4,12 +4,13 @@ from datetime import timedelta
 from decimal import Decimal
 
 from tellerhouse.functions.times import MISSING_DATE, OPEN_END
+from tellerhouse.operators import sequences
 from tellerhouse.schemas import ACCOUNTS, CARDS, CLIENTS, FACT_BLACKLIST, FACT_TRANSACTIONS
 from tellerhouse.screening.owners import Chain
 from tellerhouse.screening.patterns import amount_guessing, card_velocity, city_hops
 from tellerhouse.screening.report import fraud_report, fraud_report_at_event_time
 from tellerhouse.screening.rules import REPORT_RULES
-from tests.support.frames import at, bag, frame
+from tests.support.frames import at, bag, executed_plan, frame, settings
 
 NOW = at("2024-01-31 15:33")
 PAID_AT = at("2024-01-18 12:00")
@@ -107,3 +108,30 @@ def test_the_trailing_hour_crosses_midnight_and_includes_the_same_second(spark):
     rows = [payment(str(number), after(time), 10**number) for number, time in enumerate([0, 3599, 3599, 3600])]
     figures = card_velocity(payments(spark, rows)).select("trans_id", "hour_count", "hour_amt")
     assert bag(figures) == bag([("0", 1, 1), ("1", 3, 111), ("2", 3, 111), ("3", 3, 1110)])
+
+
+def travels(spark, visits_by_card):
+    """Each card alternates between two cities, once a second."""
+    rows = [
+        payment(f"{card} {step}", after(step), card=card, terminal="AB"[step % 2])
+        for card, visits in visits_by_card.items()
+        for step in range(visits)
+    ]
+    return payments(spark, rows).withColumnRenamed("terminal", "terminal_city")
+
+
+def test_ordinary_cards_take_one_shuffle_whose_tasks_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "ROWS_PER_SCAN_TASK", 2)
+    cards = spark.sparkContext.defaultParallelism + 5
+    plan = executed_plan(city_hops(travels(spark, dict.fromkeys(map(str, range(cards)), 2))))
+    assert plan.count("Exchange") == 1
+    assert f", {cards}), REPARTITION_BY_NUM" in plan
+
+
+def test_a_busy_card_is_split_and_no_card_loses_a_hop(spark, many_small_tasks):
+    visits = {"busy": 60, "quiet": 3, "single": 1}
+    with settings(spark, {sequences.HOT_KEY_ROWS_SETTING: "10"}):
+        hops = city_hops(travels(spark, visits)).select("trans_id", "prev_trans_id")
+    assert "rangepartitioning" in executed_plan(hops)
+    steps = [(f"{card} {step}", f"{card} {step - 1}") for card, count in visits.items() for step in range(1, count)]
+    assert bag(hops) == bag(steps)
