@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerhouse.functions.times import clock_seconds
 from tellerhouse.operators.joins import lookup
 from tellerhouse.plans.loader import Loader
 from tellerhouse.schemas import FACT_BLACKLIST, FACT_TRANSACTIONS
 from tellerhouse.screening.owners import with_listing
-from tellerhouse.screening.patterns import GUESSING_SECONDS, amount_guessing
+from tellerhouse.screening.patterns import GUESSING_INPUT, GUESSING_SECONDS, amount_guessing
 from tellerhouse.session import run_together
 from tellerhouse.storage.scratch import materialize
 from tellerhouse.storage.warehouse import Folders, KeyedTable, Load, Table, Warehouse
@@ -69,25 +70,19 @@ def start_blacklist_hits(
 def start_guessing_alerts(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep :data:`GUESSING_ALERTS` up to date. A late transaction can complete a sequence, or break one.
 
-    Time is cut into periods as long as a sequence may last. A new transaction can only affect its
-    card's alerts in its own period and the next, and those depend on no more than the period before.
+    A new transaction can only affect its card's alerts for as long as a sequence may last. The alerts of the
+    days so touched are worked out again, from those days' transactions and the minutes before them.
     """
     return start_deriving(GUESSING_ALERTS, feed, warehouse, _update_guessing_alerts, every)
 
 
 def _update_guessing_alerts(tables: Load, transactions: DataFrame) -> None:
-    touched = Touched(transactions, "card_num", 2 * GUESSING_SECONDS)
-
-    def near_new_rows(rows: DataFrame, periods_back: int = 0) -> DataFrame:
-        around = f"explode(sequence(period - {periods_back}, period + 1)) AS period"
-        periods = _in_periods(transactions).selectExpr("card_num", around).distinct()
-        near = _in_periods(touched.narrow(rows, "trans_date"))
-        return lookup(near, periods, ["card_num", "period"], "left_semi").drop("period")
-
-    context = near_new_rows(tables.read(FACT_TRANSACTIONS), periods_back=1)
-    outdated = tables.folders(GUESSING_ALERTS).read(near_new_rows)
-    tables.upsert(GUESSING_ALERTS, near_new_rows(amount_guessing(context)), removing=outdated)
-
-
-def _in_periods(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("period", (clock_seconds("trans_date") / GUESSING_SECONDS).cast("bigint"))
+    fact, standing = tables.read(FACT_TRANSACTIONS), tables.folders(GUESSING_ALERTS)
+    if not standing:
+        tables.upsert(GUESSING_ALERTS, amount_guessing(fact))
+        return
+    touched = Touched(transactions, "card_num", GUESSING_SECONDS)
+    on_touched_days = partial(touched.narrow, start="trans_date")
+    reaching = fact.selectExpr(*GUESSING_INPUT, f"trans_date + INTERVAL {GUESSING_SECONDS} SECONDS AS reach")
+    context = materialize(touched.narrow(reaching, "trans_date", "reach").drop("reach"), "context")
+    tables.upsert(GUESSING_ALERTS, on_touched_days(amount_guessing(context)), removing=standing.read(on_touched_days))
