@@ -1,5 +1,7 @@
 """The shape of physical plans: what would not survive a large cluster must not appear."""
 
+import re
+
 import pytest
 
 from tellerhouse.catalog import all_queries
@@ -50,3 +52,9 @@ def test_a_report_reads_only_the_columns_it_needs(spark, awkward_warehouse):
 def test_one_run_of_the_fact_is_a_partition(awkward_warehouse):
     plan = executed_plan(rows_of_runs(awkward_warehouse.read(FACT_TRANSACTIONS), RUNS[-1:]))
     assert "PartitionFilters: [isnotnull(run_ts" in plan
+
+
+def test_pattern_hits_reach_the_report_without_shuffling_the_fact_by_id(spark, awkward_warehouse):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(QUERIES["fraud_report_all_types"](spark, awkward_warehouse.root))
+    assert not re.search(r"hashpartitioning\(trans_id#\d+, \d+\)", plan)
