@@ -39,18 +39,17 @@ def score_transactions(located: DataFrame) -> DataFrame:
     )
     events = materialize(described, "events")
     excess = f"pow(greatest(log_amt - usual, 0), 2) / spread / {TAIL_DEGREES}"
-    # A time is odd if the card favours it less than an even spread would, a city if it does so less than all cards.
     surprises = lookup(events, _expectations(events), _OCCASION).selectExpr(
         *_SHOWN,
-        "try_cast(expm1(usual) AS decimal(18,2)) AS usual_amt",
-        f"round(({TAIL_DEGREES} + 1) / 2 * log1p({excess}), 4) AS amount_surprise",
-        f"round(greatest(-ln(time_chance * {DAY_PARTS}), 0), 4) AS time_surprise",
-        "round(IF(city = '', 0, greatest(ln(city_share / city_chance), 0)), 4) AS place_surprise",
+        "usual_amt",
+        f"{_rounded(f'({TAIL_DEGREES} + 1) / 2 * log1p({excess})')} AS amount_surprise",
+        "time_surprise",
+        "place_surprise",
     )
     reasons = ", ".join(f"({name}_surprise AS size, '{name}' AS name)" for name in ("amount", "time", "place"))
     return surprises.selectExpr(
         "*",
-        "round(amount_surprise + time_surprise + place_surprise, 4) AS score",
+        f"{_rounded('amount_surprise + time_surprise + place_surprise')} AS score",
         f"greatest({reasons}).name AS reason",
     )
 
@@ -61,8 +60,17 @@ def worklist(scored: DataFrame) -> DataFrame:
     return placed.selectExpr("run_ts", "place", "* EXCEPT (run_ts, place)")
 
 
+def _rounded(surprise: str) -> str:
+    """``round(surprise, 4)``. Spark rounds a double by way of its text, which only a value near a half needs."""
+    scaled = f"({surprise}) * 10000"
+    return f"IF(abs({scaled} - rint({scaled})) < 0.499, abs(rint({scaled})) / 10000, round({surprise}, 4))"
+
+
 def _expectations(events: DataFrame) -> DataFrame:
-    """Per occasion, what the card's other occasions lead one to expect."""
+    """Per occasion, the amounts that the card's other occasions lead one to expect, and how odd its time and city are.
+
+    A card's habits are summed from its occasions, which the calendar and the cities bound however busy it is.
+    """
     sums = {"seen": "1", "log_sum": "log_amt", "log_squares": "pow(log_amt, 2)"}
     by_day_part = ", ".join(f"count_if(day_part = {part})" for part in range(DAY_PARTS))
     habits = [F.expr(f"coalesce(sum({value}), 0) AS {name}") for name, value in sums.items()]
@@ -74,24 +82,24 @@ def _expectations(events: DataFrame) -> DataFrame:
     variance = everyone.log_squares / size - mean**2
     day_part_share = f"array({', '.join(f'{count / size!r}D' for count in everyone.by_day_part)})[day_part]"
 
-    cards = events.groupBy("card_num").agg(*habits)
-    cities = events.groupBy("city").agg(F.expr(f"count(*) / {size} AS city_share"))
-    haunts = events.groupBy("card_num", "city").agg(F.expr("count(*) AS seen_in_city"))
+    cities = materialize(events.groupBy("city").agg(F.expr(f"count(*) / {size} AS city_share")), "cities")
     occasions = events.groupBy(*_OCCASION).agg(*[F.expr(f"sum({value}) AS own_{name}") for name, value in sums.items()])
-    profiles = lookup(lookup(haunts, cities, "city"), cards, "card_num")
-    others = lookup(occasions, profiles, ["card_num", "city"]).selectExpr(
+    card = "PARTITION BY xxhash64(card_num), card_num"
+    at_times = " ".join(
+        f"WHEN {part} THEN sum(IF(day_part = {part}, own_seen, 0)) OVER ({card})" for part in range(DAY_PARTS)
+    )
+    others = occasions.repartition("card_num").selectExpr(
         *_OCCASION,
-        "city_share",
-        *[f"{name} - own_{name} AS {name}" for name in sums],
-        "by_day_part[day_part] - own_seen AS seen_at_time",
-        "seen_in_city - own_seen AS seen_in_city",
+        *[f"sum(own_{name}) OVER ({card}) - own_{name} AS {name}" for name in sums],
+        f"CASE day_part {at_times} END - own_seen AS seen_at_time",
+        f"sum(own_seen) OVER ({card}, city) - own_seen AS seen_in_city",
     )
 
     def blended(own: str, of_everyone: str) -> str:
         return f"({own} + {PRIOR_TRANSACTIONS} * {of_everyone}) / (seen + {PRIOR_TRANSACTIONS})"
 
     scatter = "log_squares - coalesce(try_divide(pow(log_sum, 2), seen), 0)"
-    return others.selectExpr(
+    expected = lookup(others, cities, "city").selectExpr(
         *_OCCASION,
         "city_share",
         f"{blended('log_sum', f'{mean!r}D')} AS usual",
@@ -99,3 +107,14 @@ def _expectations(events: DataFrame) -> DataFrame:
         f"{blended('seen_at_time', day_part_share)} AS time_chance",
         f"{blended('seen_in_city', 'city_share')} AS city_chance",
     )
+    # A time is odd if the card favours it less than an even spread would, a city if it does so less than all cards.
+    odd_time = _rounded(f"greatest(-ln(time_chance * {DAY_PARTS}), 0)")
+    odd_place = _rounded("IF(city = '', 0, greatest(ln(city_share / city_chance), 0))")
+    return expected.selectExpr(
+        *_OCCASION,
+        "usual",
+        "spread",
+        "try_cast(expm1(usual) AS decimal(18,2)) AS usual_amt",
+        f"{odd_time} AS time_surprise",
+        f"{odd_place} AS place_surprise",
+    )

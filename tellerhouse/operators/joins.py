@@ -22,6 +22,7 @@ def lookup(
     oversized partition over several tasks, but only when both sides come straight from a shuffle
     and the next step does not rely on their partitioning. A table that was just grouped by the key
     would rule that out. Joining on the keys' hash as well gives the join shuffles of its own.
+    The hash comes first: card and account numbers all begin alike, which makes them slow to sort by.
 
     ``where`` is a further join condition. Null keys match nothing.
     """
@@ -30,8 +31,8 @@ def lookup(
     if any(row_types[key] != table_types[key] for key in keys):
         raise TypeError(f"the keys {keys} must have the same types on both sides, or their hashes differ")
     partners = [f"_partner_{key}" for key in keys]
-    conditions = [f"{key} = {partner}" for key, partner in zip(keys, partners)]
-    conditions += [f"hash({', '.join(keys)}) = hash({', '.join(partners)})", f"({where})"]
+    conditions = [f"hash({', '.join(keys)}) = hash({', '.join(partners)})"]
+    conditions += [*(f"{key} = {partner}" for key, partner in zip(keys, partners)), f"({where})"]
     renamed = table.withColumnsRenamed(dict(zip(keys, partners)))
     return rows.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*partners)
 

@@ -10,7 +10,7 @@ import pytest
 
 from tellerhouse.functions.times import OPEN_END
 from tellerhouse.models import queries
-from tellerhouse.models.anomalies import score_transactions, worklist
+from tellerhouse.models.anomalies import _rounded, score_transactions, worklist
 from tellerhouse.models.cash_forecast import cash_days, forecast_cash
 from tellerhouse.models.fraud_score import MODEL_QUALITY, score_newest_run
 from tellerhouse.models.segments import SEGMENT_MODEL, segment_cards
@@ -18,7 +18,7 @@ from tellerhouse.operators.facts import transaction_fact
 from tellerhouse.plans.tables import Tables
 from tellerhouse.schemas import FACT_TRANSACTIONS, TERMINALS
 from tellerhouse.sources.landed import read_landed, runs_of
-from tests.support.frames import at, bag, defined, frame, landed, sql
+from tests.support.frames import at, bag, defined, executed_plan, frame, landed, sql
 
 RUN = at("2024-01-31 15:33")
 
@@ -178,3 +178,13 @@ def test_the_forecasts_cope_with_awkward_rows(spark, awkward, query):
     forecasts = query(spark, awkward).collect()
     assert forecasts
     assert all(0 <= row.forecast_amt <= row.stock_amt for row in forecasts)
+
+
+def test_all_habits_of_a_card_come_from_one_scan_of_its_transactions(spark, awkward_warehouse):
+    plan = executed_plan(score_transactions(Tables(spark, awkward_warehouse.root).located_transactions()))
+    assert sum("FileScan" in line and "card_num" in line for line in plan.splitlines()) == 2
+
+
+def test_surprises_are_rounded_exactly_as_spark_rounds(spark):
+    values = spark.range(100_000).selectExpr("explode(array(id / 20000, ln(id + 1))) AS surprise")
+    assert values.where(f"{_rounded('surprise')} != round(surprise, 4)").isEmpty()
