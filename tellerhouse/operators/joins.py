@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.storage.scratch import materialize
 
 ID_DIGITS_PER_BLOCK = 4
 MAX_BLOCKS_TO_BROADCAST = 2_000_000
+MAX_NUMBERS_TO_BROADCAST = 2_000_000
 
 
 def lookup(
@@ -42,6 +43,26 @@ def missing_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     return rows.join(known.select(key), key, "left_anti")
 
 
+class NumberSet:
+    """The stored values of one column of ids or hashes, by which other tables are divided.
+
+    Those tables are not shuffled unless the numbers are too many to broadcast.
+    """
+
+    def __init__(self, numbers: DataFrame) -> None:
+        stored = materialize(numbers.toDF("_member"), "numbers")
+        self.size = stored.count()
+        self._numbers = F.broadcast(stored) if self.size <= MAX_NUMBERS_TO_BROADCAST else stored
+
+    def inside(self, rows: DataFrame, number: Column) -> DataFrame:
+        """The rows whose ``number`` is in the set."""
+        return rows.join(self._numbers, number == self._numbers["_member"], "left_semi")
+
+    def outside(self, rows: DataFrame, number: Column) -> DataFrame:
+        """All other rows."""
+        return rows.join(self._numbers, number == self._numbers["_member"], "left_anti")
+
+
 def near_ids(stored: DataFrame, new: DataFrame, key: str, max_blocks: int = MAX_BLOCKS_TO_BROADCAST) -> DataFrame:
     """Those ``stored`` rows whose text ``key`` could be among the ``new`` rows, found without shuffling them.
 

@@ -23,10 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.functions.times import OPEN_END, instant, second_before, timestamp_text, timestamps_sql
+from tellerhouse.operators.joins import NumberSet
 from tellerhouse.operators.sequences import KeyOrder
-from tellerhouse.operators.staging import ExtractProfile, profile_extracts, sightings
+from tellerhouse.operators.staging import ExtractProfile, cleaned, each_sighting, profile_extracts, sightings
 from tellerhouse.schemas import Dimension
 
+# Smaller extracts are merged whole, which is quicker than first finding the keys that need it.
+MIN_ROWS_TO_SIFT = 50_000
+# Sifting gives each run one bit of a number.
+_MAX_RUNS_TO_SIFT = 62
+
 # Replays a key's runs in order and lists those that delete it. ``since`` is when the latest version
 # began. Times are ticks, which say only where a time lies among the runs; see ``_tick``.
 _DELETING_RUNS = """
@@ -57,17 +63,27 @@ def scd2_apply(
     """Apply raw extracts to the open versions that earlier runs left.
 
     Returns those versions, closed where they now have a successor, and all new ones. Versions that
-    were closed before never change and are not needed. Without a hot key, this is one shuffle by key.
+    were closed before never change and are not needed. Without a hot key, the merge is one shuffle by key.
+
+    Most keys of a large source neither change nor go missing. They keep their one version and stay out of the merge.
     """
-    timeline = KeyOrder(dimension.key, ("run_ts", "change_ts"), split=profile.has_hot_key)
-    common = [dimension.key, *dimension.attributes, "run_ts"]
-    rows = sightings(extracts, dimension, profile).selectExpr(*common, "change_ts", "update_dt", "'N' AS deleted_flg")
-    if open_versions is not None:
-        stored = ["effective_from AS change_ts", "effective_from AS update_dt", "deleted_flg"]
-        rows = rows.union(open_versions.selectExpr(*common, *stored))
-    candidates = _candidates(rows, dimension, timeline)
-    versions = _accepted(_with_deletions(candidates, profile.runs, timeline))
-    return _with_ends_and_tombstones(versions, dimension, timeline)
+    key, common = dimension.key, [dimension.key, *dimension.attributes, "run_ts"]
+    times = "effective_from AS change_ts", "effective_from AS update_dt"
+    stored = None if open_versions is None else open_versions.selectExpr(*common, *times, "deleted_flg")
+    if not dimension.dated or profile.keyed_rows < MIN_ROWS_TO_SIFT or len(profile.runs) > _MAX_RUNS_TO_SIFT:
+        return _merged(stored, extracts, dimension, profile)
+
+    seen = each_sighting(extracts, dimension, profile).selectExpr("*", "content.*", "'N' AS deleted_flg")
+    eventful = NumberSet(_eventful_keys(stored, seen, key, profile.runs).select(F.xxhash64(key)))
+    merged = _merged(
+        None if stored is None else eventful.inside(stored, F.xxhash64(key)),
+        eventful.inside(extracts, F.xxhash64(cleaned(dimension.key_field))),
+        dimension,
+        profile,
+    )
+    steady = eventful.outside(seen.where("change_ts IS NOT NULL") if stored is None else stored, F.xxhash64(key))
+    still_open = {"effective_from": F.col("update_dt"), "effective_to": instant(OPEN_END), "closed_run_ts": F.lit(None)}
+    return merged.union(steady.withColumns(still_open).select(*dimension.table.columns))
 
 
 def differs_sql(columns: Sequence[str], other: str) -> str:
@@ -85,6 +101,33 @@ def for_export(history: DataFrame) -> DataFrame:
     return history.drop("run_ts", "closed_run_ts").withColumn("effective_to", timestamp_text("effective_to"))
 
 
+def _eventful_keys(stored: DataFrame | None, seen: DataFrame, key: str, runs: Sequence[datetime]) -> DataFrame:
+    """The keys with a staged row beyond their opening version, or whose live version a later run's extract lacks.
+
+    Beside stored versions, a key that is new counts too; that spares the extracts a scan.
+    """
+    rows = seen.selectExpr(key, "run_ts", "change_ts", "deleted_flg", f"{stored is not None} AS is_news")
+    if stored is not None:
+        rows = rows.union(stored.selectExpr(key, "run_ts", "change_ts", "deleted_flg", "false"))
+    run_bit = f"shiftleft(1L, int(array_position({timestamps_sql(runs)}, run_ts)))"
+    from_this_run_on = f"{2 ** (len(runs) + 1) - 1}L & -{run_bit}"
+    keys = rows.groupBy(key).agg(
+        F.expr("count(change_ts) > 1 OR any(is_news AND change_ts IS NOT NULL) AS changes"),
+        F.expr(f"bit_or(IF(change_ts IS NOT NULL AND deleted_flg = 'N', {from_this_run_on}, 0L)) AS due"),
+        F.expr(f"bit_or({run_bit}) AS found"),
+    )
+    return keys.where("changes OR (due & found) != due").select(key)
+
+
+def _merged(stored: DataFrame | None, extracts: DataFrame, dimension: Dimension, profile: ExtractProfile) -> DataFrame:
+    timeline = KeyOrder(dimension.key, ("run_ts", "change_ts"), split=profile.has_hot_key)
+    common = [dimension.key, *dimension.attributes, "run_ts"]
+    rows = sightings(extracts, dimension, profile).selectExpr(*common, "change_ts", "update_dt", "'N' AS deleted_flg")
+    candidates = _candidates(rows if stored is None else rows.union(stored), dimension, timeline)
+    versions = _accepted(_with_deletions(candidates, profile.runs, timeline))
+    return _with_ends_and_tombstones(versions, dimension, timeline)
+
+
 def _candidates(rows: DataFrame, dimension: Dimension, timeline: KeyOrder) -> DataFrame:
     """Each key's opening version and the changes dated after it, compared with the row before.
 

@@ -27,6 +27,7 @@ class ExtractProfile:
     marks: dict[datetime, datetime]
     newest_change: datetime | None
     has_hot_key: bool
+    keyed_rows: int = 0
 
     @property
     def runs(self) -> list[datetime]:
@@ -87,6 +88,7 @@ def profile_extracts(extracts: DataFrame, dimension: Dimension, mark: datetime =
         marks=marks,
         newest_change=max((newest for _, newest in runs if newest and newest > NO_MARK), default=None),
         has_hot_key=holds_hot_key(extracts.sparkSession, [row.size for row in summary if row.bucket is not None]),
+        keyed_rows=sum(row.size for row in per_run),
     )
 
 
@@ -97,21 +99,26 @@ def sightings(extracts: DataFrame, dimension: Dimension, profile: ExtractProfile
     and time the greatest wins. Any other row only shows that its key still exists, and shrinks to
     key and run before the shuffle.
     """
+    rows = each_sighting(extracts, dimension, profile)
+    if not profile.has_hot_key:
+        # The merge that follows scans by key and can then reuse this shuffle.
+        rows = rows.repartition(dimension.key)
+    winners = rows.groupBy(dimension.key, "run_ts", "change_ts").agg(F.expr("max(content) AS content"))
+    return winners.selectExpr("run_ts", "change_ts", dimension.key, "content.*")
+
+
+def each_sighting(extracts: DataFrame, dimension: Dimension, profile: ExtractProfile) -> DataFrame:
+    """The key and run of every raw row that has a key, and for a staged one its ``change_ts`` and clean ``content``."""
     limits = timestamps_sql(map(end_of_second, profile.marks.values()))
     limit = f"try_element_at(map_from_arrays({timestamps_sql(profile.runs)}, {limits}), run_ts)"
     is_recent = F.expr(f"{_raw_change_time(dimension)} > {limit}")
     staged = is_recent if dimension.dated else F.lit(True)
-    rows = extracts.select(
+    return extracts.select(
         cleaned(dimension.key_field).alias(dimension.key),
         "run_ts",
         F.when(staged, change_time(dimension)).alias("change_ts"),
         F.when(staged, F.struct(*_content(dimension))).alias("content"),
     ).where(f"{dimension.key} IS NOT NULL")
-    if not profile.has_hot_key:
-        # The merge that follows scans by key and can then reuse this shuffle.
-        rows = rows.repartition(dimension.key)
-    winners = rows.groupBy(dimension.key, "run_ts", "change_ts").agg(F.expr("max(content) AS content"))
-    return winners.selectExpr("run_ts", "change_ts", dimension.key, "content.*")
 
 
 def stage(extracts: DataFrame, dimension: Dimension, profile: ExtractProfile) -> DataFrame:

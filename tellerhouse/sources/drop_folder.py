@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import cached_property
+from math import ceil
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -25,6 +26,7 @@ NO_FEED = "other"
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 NEVER_TOO_OLD = "36500d"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+BYTES_PER_TASK = 64 << 20
 
 _RUN_FOLDER_PREFIX = "run_ts="
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
@@ -139,12 +141,13 @@ class DropFolder:
         run = "run_ts" if from_path else timestamp_sql(self.run_ts or datetime.min)
         name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
         name = f"url_decode({name})" if self.encoded_names else name
-        return (
+        rows = (
             reader.schema(f"{schema}, run_ts timestamp_ntz" if from_path else schema)
             .option("pathGlobFilter", "{" + ",".join(FEED_PREFIXES[feed] for feed in feeds) + "}*")
             .load(self._locations(feeds))
             .selectExpr(f"{run} AS run_ts", f"{name} AS file_name", *columns)
         )
+        return rows if rows.isStreaming else rows.coalesce(self._most_tasks(feeds))
 
     def move(self, files: Sequence[DroppedFile], to: str, rename: Callable[[str], str] = str) -> None:
         """Move files to their run's sub-folder of ``to``, which must be on the same file system."""
@@ -163,6 +166,12 @@ class DropFolder:
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
             list(pool.map(move, files))
 
+    def _most_tasks(self, feeds: Sequence[str]) -> int:
+        """Spark counts a file as 4 MB at least. Thousands of small ones would leave as many tiny tasks and outputs."""
+        sizes = [file.size for file in self.files_of(*feeds)]
+        needed = ceil(len(sizes) * max(sizes, default=0) / BYTES_PER_TASK)
+        return max(needed, self.spark.sparkContext.defaultParallelism)
+
     def _locations(self, feeds: Sequence[str]) -> str | list[str]:
         """The folder, or its files one by one if Spark could take a sub-folder, such as an archive, for data."""
         if self.run_ts is None or all(entry.is_file for entry in self._entries[self.run_ts]):

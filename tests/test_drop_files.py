@@ -177,3 +177,14 @@ def test_loading_feeds_accounts_for_every_file(spark, awkward, warehouse, tmp_pa
     assert (reasons["unreadable_file"], reasons["malformed_line"]) == (3, malformed)
     bad_sheet_rows = [row for row in defined(feeds, "source_rejects") if row[0].endswith("_feed")]
     assert bag(warehouse.read(QUARANTINE).where("source != 'drop_files'").drop("record")) == bag(bad_sheet_rows)
+
+
+def test_many_small_files_share_few_tasks_and_each_loses_only_its_header(spark, tmp_path):
+    names = [str(number) for number in range(3 * spark.sparkContext.defaultParallelism)]
+    for name in names:
+        # A made-up transaction.
+        (tmp_path / f"transactions_{name}.txt").write_text(f"header\n{name};2024-01-01 10:00:00;5;card;;;")
+    folder = DropFolder(spark, str(tmp_path), at("2024-01-02"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        assert scan_lines(folder).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert bag(read_transaction_files(folder).select("transaction_id")) == bag(zip(names))

@@ -2,12 +2,14 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from random import Random
 
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from tellerhouse.functions.times import MISSING_DATE, NO_MARK, OPEN_END
+from tellerhouse.operators import joins, scd2
 from tellerhouse.operators.scd2 import build_history, scd2_apply
 from tellerhouse.operators.staging import profile_extracts
 from tellerhouse.plans.loader import Loader, OutOfOrderExtract
@@ -162,3 +164,23 @@ def test_an_extract_older_than_the_history_is_refused(warehouse):
     load(warehouse, [client(RUNS[1], "a", RUNS[1])])
     with pytest.raises(OutOfOrderExtract):
         load(warehouse, [client(RUNS[0], "b", RUNS[0])])
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_steady_keys_stay_out_of_the_merge_and_the_history_equals_a_replay(warehouse, monkeypatch, broadcast_limit):
+    merged_keys, merge = set(), scd2._merged
+
+    def watched(stored, extracts, *rest):
+        merged_keys.update(row.client_id for row in extracts.collect())
+        return merge(stored, extracts, *rest)
+
+    monkeypatch.setattr(scd2, "MIN_ROWS_TO_SIFT", 0)
+    monkeypatch.setattr(scd2, "_merged", watched)
+    monkeypatch.setattr(joins, "MAX_NUMBERS_TO_BROADCAST", broadcast_limit)
+    lives = {"steady": RUNS, "leaves": RUNS[:1], "returns": [RUNS[0], RUNS[-1]], "misses one": RUNS[:2] + RUNS[3:]}
+    rows = [client(run, "a", at("2020-01-01"), None, key, RUNS[0]) for key, runs in lives.items() for run in runs]
+    rows += random_extracts(Random(broadcast_limit))
+    for last_run in (RUNS[1], RUNS[-2], RUNS[-1]):
+        load(warehouse, [row for row in rows if row[-1] <= last_run])
+    assert bag(warehouse.read(CLIENTS.table).select(*SHOWN)) == bag(replayed(rows))
+    assert lives.keys() - merged_keys == {"steady"}
