@@ -20,7 +20,7 @@ ANY_RULE = "any_rule"
 def flag_transactions(located: DataFrame, flagged_cards: DataFrame, now: datetime) -> DataFrame:
     """Every transaction's run and id, with one flag per rule and one for any. No rule hides another.
 
-    ``located`` is read three times, so it should be stored.
+    ``located`` is read several times, so it should be stored.
     """
     verdicts = flagged_cards.select("card_num", *[rule.applies(instant(now)).alias(rule.name) for rule in REPORT_RULES])
     flags = lookup(located.select("run_ts", "trans_id", "card_num"), verdicts, "card_num", "left")

@@ -50,7 +50,7 @@ def fraud_report_null_expiry_valid(spark: SparkSession, folder: str, now: dateti
 def fraud_report_all_types(spark: SparkSession, folder: str, now: datetime = DEFAULT_REPORT_TIME) -> DataFrame:
     """The fraud report with city hops (type 3) and amount guessing (type 4) added."""
     tables = Tables(spark, folder)
-    located, chain = run_together(spark, lambda: tables.reusable(tables.located_transactions()), tables.chain)
+    located, chain = run_together(spark, lambda: _pattern_input(tables), tables.chain)
     return report.fraud_report_with_patterns(located, chain, tables.blacklist(), now)
 
 
@@ -69,7 +69,7 @@ def fraud_report_corrections(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_rule_backtest(spark: SparkSession, folder: str, now: datetime = DEFAULT_REPORT_TIME) -> DataFrame:
     """Per run and rule, how many alerts analysts confirmed or cleared, and how much confirmed fraud it missed."""
     tables = Tables(spark, folder)
-    located, chain = run_together(spark, lambda: tables.reusable(tables.located_transactions()), tables.chain)
+    located, chain = run_together(spark, lambda: _pattern_input(tables, "run_ts"), tables.chain)
     flags = backtest.flag_transactions(located, report.flagged_cards(chain, tables.blacklist(), now), now)
     return backtest.backtest(flags, latest_labels(read_landed(spark, folder, "review_labels")))
 
@@ -148,3 +148,9 @@ def card_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction with its card's figures for the trailing hour."""
     velocity = patterns.card_velocity(Tables(spark, folder).transactions())
     return velocity.selectExpr("trans_id", "card_num", "trans_date", "hour_count", "hour_rejects", "hour_amt")
+
+
+def _pattern_input(tables: Tables, *extra: str) -> DataFrame:
+    """The located transactions, with only the columns that the pattern rules read and the ``extra`` ones."""
+    columns = dict.fromkeys((*patterns.HOP_INPUT, *patterns.GUESSING_INPUT, *extra))
+    return tables.reusable(tables.located_transactions().select(*columns))

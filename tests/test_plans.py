@@ -58,3 +58,10 @@ def test_pattern_hits_reach_the_report_without_shuffling_the_fact_by_id(spark, a
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = executed_plan(QUERIES["fraud_report_all_types"](spark, awkward_warehouse.root))
     assert not re.search(r"hashpartitioning\(trans_id#\d+, \d+\)", plan)
+
+
+def test_the_backtest_stores_only_the_columns_that_its_rules_read(spark, awkward):
+    files = QUERIES["fraud_rule_backtest"](spark, awkward).inputFiles()
+    stored = spark.read.parquet(*[file for file in files if "tellerhouse-table-" in file])
+    needed = {"run_ts", "trans_id", "card_num", "trans_date", "amt", "oper_result", "terminal_city"}
+    assert set(stored.columns) == needed
