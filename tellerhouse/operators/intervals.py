@@ -14,6 +14,10 @@ from tellerhouse.operators.sequences import KeyOrder
 # A join tests each event against every version of its key, which is fine up to about this many.
 MAX_VERSIONS_TO_JOIN = 256
 
+# Runs see a version once it has both arrived and begun, and until the same is true of its successor.
+_KNOWN_FROM = "greatest(run_ts, effective_from)"
+_KNOWN_TO = "greatest(effective_to, closed_run_ts - INTERVAL 1 MICROSECOND)"
+
 
 def live(versions: DataFrame) -> DataFrame:
     """The versions that are not tombstones."""
@@ -42,7 +46,12 @@ def as_of(history: DataFrame, moment: datetime) -> DataFrame:
 
 def as_of_each(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """The state of the dimension at each moment, named in ``as_of_ts``, by today's knowledge."""
-    return _at_each(history, moments).where("as_of_ts BETWEEN effective_from AND effective_to")
+    return at_each(live(history), moments)
+
+
+def at_each(periods: DataFrame, moments: Sequence[datetime]) -> DataFrame:
+    """Each period once for every moment that it contains, named in ``as_of_ts``."""
+    return _with_each(periods, moments).where("as_of_ts BETWEEN effective_from AND effective_to")
 
 
 def as_known_at_each(history: DataFrame, runs: Sequence[datetime]) -> DataFrame:
@@ -51,9 +60,15 @@ def as_known_at_each(history: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     What later runs brought does not count, even if it is dated earlier: a version stays in force
     until its successor has both arrived and begun.
     """
-    arrived_and_begun = "as_of_ts >= greatest(run_ts, effective_from)"
-    not_superseded = "as_of_ts <= effective_to OR as_of_ts < closed_run_ts"
-    return _at_each(history, runs).where(f"{arrived_and_begun} AND ({not_superseded})")
+    return _with_each(live(history), runs).where(f"as_of_ts BETWEEN {_KNOWN_FROM} AND {_KNOWN_TO}")
+
+
+def known_periods(history: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    """The versions that :func:`as_known_at_each` gives, each once, with the time in which runs see it as its period."""
+    periods = live(history).selectExpr(
+        "* EXCEPT (effective_from, effective_to)", f"{_KNOWN_FROM} AS effective_from", f"{_KNOWN_TO} AS effective_to"
+    )
+    return periods.where(f"exists({timestamps_sql(runs)}, run -> run >= effective_from AND run <= effective_to)")
 
 
 def merge_adjacent(periods: DataFrame, key: str, *same: str) -> DataFrame:
@@ -120,5 +135,5 @@ def merge_at(events: DataFrame, history: DataFrame, key: str, time: str) -> Data
     return located.selectExpr(*events.columns, *found)
 
 
-def _at_each(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
-    return live(history).selectExpr(f"explode({timestamps_sql(moments)}) AS as_of_ts", "*")
+def _with_each(rows: DataFrame, moments: Sequence[datetime]) -> DataFrame:
+    return rows.selectExpr(f"explode({timestamps_sql(moments)}) AS as_of_ts", "*")

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tellerhouse.functions.text import full_name
 from tellerhouse.operators.intervals import (
-    as_known_at_each,
     as_of,
+    at_each,
     has_few_versions,
     join_at,
     join_overlapping,
+    known_periods,
     live,
     lookup_at,
     versions_at,
@@ -59,9 +60,17 @@ def card_owners(chain: Chain, now: datetime) -> DataFrame:
     return _joined(chain.links(lambda history: as_of(history, now)))
 
 
-def card_owners_by_run(chain: Chain, runs: Sequence[datetime]) -> DataFrame:
-    """The card owners as each run saw them, with the run in ``run_ts``."""
-    return _joined(chain.links(lambda history: as_known_at_each(history, runs), "as_of_ts AS run_ts"), "run_ts")
+def card_owners_by_run(chain: Chain, runs: Sequence[datetime], blacklist: DataFrame | None = None) -> DataFrame:
+    """The card owners as each run saw them, with the run in ``run_ts``; given a blacklist, also their listing.
+
+    Versions are joined once, however many runs saw them, and are repeated for each run only afterwards.
+    """
+    period = "effective_from", "effective_to"
+    cards, accounts, clients = chain.links(lambda history: known_periods(history, runs), *period)
+    listed = clients if blacklist is None else with_listing(clients, blacklist)
+    owners = join_overlapping(cards, join_overlapping(accounts, listed, "client_id"), "account_num")
+    listing = [column for column in listed.columns if column not in clients.columns]
+    return at_each(owners, runs).selectExpr(*OWNER_COLUMNS, "as_of_ts AS run_ts", *listing)
 
 
 def with_owner_at(events: DataFrame, chain: Chain, blacklist: DataFrame, time: str) -> DataFrame:

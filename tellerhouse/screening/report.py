@@ -57,7 +57,7 @@ def fraud_report_by_run(
     rules: Sequence[Rule] = REPORT_RULES,
 ) -> DataFrame:
     """Screen each transaction of ``runs`` as its own run would have: at that time, by what was known then."""
-    owners = with_listing(card_owners_by_run(chain, runs), blacklist).selectExpr("*", "listed_ts <= run_ts AS listed")
+    owners = card_owners_by_run(chain, runs, blacklist).selectExpr("*", "listed_ts <= run_ts AS listed")
     flagged = _classified(owners, F.col("run_ts"), rules).selectExpr("*", "run_ts AS report_dt")
     return lookup(transactions, flagged, ["card_num", "run_ts"]).selectExpr(*_REPORT_COLUMNS)
 
