@@ -13,14 +13,8 @@ from tellerhouse.operators.quarantine import quarantined
 # What a transaction says, in the order that decides between rows of one id and run.
 TRANSACTION_CONTENT = ("trans_date", "amt", "card_num", "oper_type", "oper_result", "terminal")
 
-_REJECT_REASON = """
-    CASE
-        WHEN clean.trans_id IS NULL THEN 'no_id'
-        WHEN clean.trans_date IS NULL THEN 'bad_date'
-        WHEN clean.amt IS NULL THEN 'bad_amount'
-        WHEN clean.card_num IS NULL THEN 'no_card'
-    END
-"""
+# The fields that a valid row must have, in the order in which their lack is reported.
+_REJECT_REASONS = {"trans_id": "no_id", "trans_date": "bad_date", "amt": "bad_amount", "card_num": "no_card"}
 
 
 def transaction_key() -> Column:
@@ -30,17 +24,10 @@ def transaction_key() -> Column:
 
 def check_transactions(feed: DataFrame) -> DataFrame:
     """Add ``clean``, the typed fields of a landed row, and ``reason``, which is null for a valid row."""
-    clean = F.struct(
-        transaction_key(),
-        parse_timestamp("transaction_date").alias("trans_date"),
-        parse_amount("amount").alias("amt"),
-        bounded_string(strip_card_spaces("card_num"), 50).alias("card_num"),
-        bounded_string("oper_type", 50).alias("oper_type"),
-        bounded_string("oper_result", 30).alias("oper_result"),
-        bounded_string("terminal", 50).alias("terminal"),
-    )
+    clean = F.struct(*[value.alias(name) for name, value in _clean_fields().items()])
+    reason = _reject_reason({name: F.col(f"clean.{name}") for name in _REJECT_REASONS})
     # Spark would copy a plain projection into every filter on it and parse each field twice.
-    return feed.select("*", F.explode(F.array(clean)).alias("clean")).selectExpr("*", f"{_REJECT_REASON} AS reason")
+    return feed.select("*", F.explode(F.array(clean)).alias("clean")).select("*", reason.alias("reason"))
 
 
 def valid_transactions(feed: DataFrame) -> DataFrame:
@@ -49,8 +36,9 @@ def valid_transactions(feed: DataFrame) -> DataFrame:
 
 
 def rejected_transactions(feed: DataFrame) -> DataFrame:
-    """The invalid rows as delivered, each with the first reason that applies."""
-    return check_transactions(feed).where("reason IS NOT NULL").drop("clean")
+    """The invalid rows as delivered, each with the first reason that applies. No clean row is built."""
+    reason = _reject_reason(_clean_fields())
+    return feed.where(reason.isNotNull()).select("*", reason.alias("reason"))
 
 
 def transaction_fact(feed: DataFrame) -> DataFrame:
@@ -87,3 +75,19 @@ def blacklist_fact(feed: DataFrame) -> DataFrame:
     """One row per passport: the first run that listed it, with that run's earliest date."""
     first = valid_listings(feed).groupBy("passport_num").agg(F.expr("min(struct(run_ts, entry_dt)) AS first"))
     return first.selectExpr("passport_num", "first.entry_dt", "first.run_ts")
+
+
+def _clean_fields() -> dict[str, Column]:
+    return {
+        "trans_id": transaction_key(),
+        "trans_date": parse_timestamp("transaction_date"),
+        "amt": parse_amount("amount"),
+        "card_num": bounded_string(strip_card_spaces("card_num"), 50),
+        "oper_type": bounded_string("oper_type", 50),
+        "oper_result": bounded_string("oper_result", 30),
+        "terminal": bounded_string("terminal", 50),
+    }
+
+
+def _reject_reason(fields: dict[str, Column]) -> Column:
+    return F.coalesce(*[F.when(fields[name].isNull(), reason) for name, reason in _REJECT_REASONS.items()])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellerhouse.operators.bloom import build_digest, possibly_in
+from tellerhouse.operators.facts import rejected_transactions
 from tellerhouse.operators.intervals import join_at, merge_at
 from tellerhouse.operators.joins import lookup, missing_keys, near_ids
 from tellerhouse.operators.marks import (
@@ -171,3 +172,13 @@ def test_the_mark_is_strict_and_compares_whole_seconds(spark):
     ]
     extract = frame(spark, "name string, create_dt timestamp_ntz, update_dt timestamp_ntz", rows)
     assert {row.name for row in changed_since(extract, mark).collect()} == {"updated", "created"}
+
+
+def test_rejects_get_their_first_reason_without_a_clean_row_being_built(spark):
+    # Made-up transactions, each named in its operation type by the reason that it should get.
+    time = "2024-01-01 10:00:00"
+    rows = [("", "x", "x", " ", "no_id"), ("1", "x", "x", " ", "bad_date"), ("2", time, "x", " ", "bad_amount")]
+    rows += [("3", time, "5", " ", "no_card"), ("4", time, "5", "card", "valid")]
+    rejects = rejected_transactions(landed(spark, "transaction_feed", [(*row, None, None, at(time)) for row in rows]))
+    assert "Generate" not in executed_plan(rejects)
+    assert bag(rejects.select("oper_type", "reason")) == bag((row[-1], row[-1]) for row in rows[:-1])
