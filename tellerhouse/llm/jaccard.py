@@ -24,7 +24,7 @@ from tellerhouse.llm.batches import derive, spare_name, whole_text
 from tellerhouse.llm.linkage import collapse_copies, find_links, with_components, with_contents
 from tellerhouse.llm.prefix_tree import BitSets, PrefixTree, bit_rows, is_similar
 from tellerhouse.llm.shingles import ShingleOrder
-from tellerhouse.operators.joins import lookup
+from tellerhouse.operators.joins import NumberSet, lookup
 from tellerhouse.storage.scratch import materialize, materialize_result
 
 SHINGLE_WORDS = 5
@@ -78,13 +78,19 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold:
     """Keep the document with the least id of each component of :func:`jaccard_join`, with all its columns.
 
     Of rows that share a kept id, the one with the greatest text stays. Rows without an id go.
+    Only the texts of such repeated ids are brought together; the others are filtered where they lie.
     """
-    leader, place = spare_name("leader"), spare_name("place")
+    doc_id, place = F.col("doc_id"), spare_name("place")
     joined = materialize_result(docs.sparkSession, lambda: jaccard_join(docs, width, threshold), "components")
-    leaders = joined.where("doc_id = component_id").select("doc_id").toDF(leader)
-    kept = docs.join(leaders, F.col("doc_id") == F.col(leader), "left_semi")
-    ranked = kept.withColumn(place, F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY text DESC)"))
-    return ranked.where(F.col(place) == 1).drop(place)
+    ids = joined.groupBy("doc_id").agg(F.expr("any(doc_id = component_id) AS leads"), F.count("*").alias("rows"))
+    doubtful = materialize(ids.where("NOT leads OR rows > 1"), "doubtful")
+    kept = NumberSet(doubtful.select(doc_id)).outside(docs.where(doc_id.isNotNull()), doc_id)
+    repeated = NumberSet(doubtful.where("leads").select(doc_id))
+    if not repeated.size:
+        return kept
+    greatest_first = F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY text DESC)")
+    ranked = repeated.inside(docs, doc_id).withColumn(place, greatest_first)
+    return kept.union(ranked.where(F.col(place) == 1).drop(place))
 
 
 def _digests(keys: np.ndarray, offsets: np.ndarray) -> list[bytes | None]:

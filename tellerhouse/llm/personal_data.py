@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tellerhouse.llm.batches import slice_bounds, spare_name, whole_text
 from tellerhouse.llm.bootstrap import Bootstrap, closing_patterns
 from tellerhouse.llm.identifiers import BASE_KINDS, KEY, base_spans, candidate_spans, looks_random
-from tellerhouse.operators.joins import lookup
+from tellerhouse.operators.joins import NumberSet, lookup
 from tellerhouse.storage.scratch import materialize
 
 # The patterns of a mention are read from this many characters before it.
@@ -71,8 +71,11 @@ def _with_spans(docs: DataFrame, name: str, seeds: DataFrame | None, method: Boo
     span = f"struct(start, {place} AS place, end, coalesce(kind, learned) AS kind)"
     spans = f"transform(sort_array(collect_set({span})), s -> struct(s.start, s.end, s.kind, s.place > 0 AS is_base))"
     marked = lookup(mentions, learned, "instance", "left").where("coalesce(kind, learned) IS NOT NULL")
-    per_text = marked.groupBy("doc", "variant").agg(F.expr(spans)).toDF(*keys, name)
-    joined = lookup(docs.drop(name).withColumns(keys), per_text, list(keys), "left").drop(*keys)
+    per_text = materialize(marked.groupBy("doc", "variant").agg(F.expr(spans)).toDF(*keys, name), "spans")
+    # Most texts have no span, and need not be shuffled to learn that.
+    affected, doc, rows = NumberSet(per_text.select(per_text[0])), F.xxhash64("doc_id"), docs.drop(name)
+    joined = lookup(affected.inside(rows, doc).withColumns(keys), per_text, list(keys), "left").drop(*keys)
+    joined = joined.union(affected.outside(rows, doc).withColumn(name, F.lit(None)))
     return joined.withColumn(name, F.coalesce(name, F.array()))
 
 

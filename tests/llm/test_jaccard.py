@@ -16,7 +16,8 @@ from tellerhouse.llm.definitions import JACCARD_COMPONENTS_SQL
 from tellerhouse.llm.jaccard import drop_near_duplicates, jaccard_join
 from tellerhouse.llm.prefix_tree import BitSets, PrefixTree, bit_rows
 from tests.llm.support import ODD_TEXTS, by_id, components, documents, prose, with_clashing_columns
-from tests.support.frames import bag, frame
+from tests.support.frames import bag, executed_plan, frame
+from tests.support.frames import settings as spark_settings
 
 
 def shingles(text, width):
@@ -134,3 +135,11 @@ def test_the_tree_finds_exactly_the_similar_sets(sets, threshold):
     found = {(row, probe) for row, probes in PrefixTree(stored).search(stored, threshold) for probe in probes}
     pairs = [(row, probe, a, b) for row, a in enumerate(sets) for probe, b in enumerate(sets)]
     assert found == {(row, probe) for row, probe, a, b in pairs if Fraction(len(a & b), len(a | b)) >= threshold}
+
+
+def test_dropping_shuffles_no_text_when_ids_do_not_repeat(spark):
+    docs = documents(spark, [prose(1, 80), prose(1, 80), prose(2, 80)])
+    kept = drop_near_duplicates(docs)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange hashpartitioning" not in executed_plan(kept)
+    assert by_id(kept) == by_id(docs)[::2]
