Open only a run's own files when loading its extracts

Symptom: daily_run read the extracts of every kept day four times for each day it loaded.
Evidence: Spark does not hand a timestamp_ntz filter to Parquet. Over five runs and 1.87M extract rows, the passes that sift, merge and quarantine read 29.9M of them.
Fix: The profiling pass notes the files that hold the pending runs, and the later passes open only those. Databases and other sources are read as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1732 -> 1854 s, shuffle 2.24 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 12.04 -> 6.84 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 5460 -> 5639 s, shuffle 14.08 -> 14.09 GB, spill 0.00 -> 0.00 GB, read 71.75 -> 40.35 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 396 -> 270 MB; with hot keys, at 1 GB of input CPU 2048 -> 2057 s, shuffle 2.61 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 12.39 -> 7.18 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tellerhouse.functions.text import bounded_string, strip_card_spaces
 from tellerhouse.functions.times import MISSING_DATE, NO_MARK, end_of_second, instant, timestamps_sql, to_seconds
+from tellerhouse.operators.pruning import source_file
 from tellerhouse.operators.quarantine import quarantined
 from tellerhouse.operators.sequences import holds_hot_key, key_bucket_sql
 from tellerhouse.schemas import Dimension, Text, Time
@@ -21,6 +22,7 @@ class ExtractProfile:
 
     ``marks`` gives each run to apply, oldest first, with the mark in force before it.
     ``newest_change`` is the greatest change time of a valid row, and so the candidate for the next mark.
+    ``files`` names the files in which the extracts lie; see :mod:`tellerhouse.operators.pruning`.
     """
 
     delivered_runs: list[datetime]
@@ -28,6 +30,7 @@ class ExtractProfile:
     newest_change: datetime | None
     has_hot_key: bool
     keyed_rows: int = 0
+    files: frozenset[str | None] = frozenset()
 
     @property
     def runs(self) -> list[datetime]:
@@ -64,19 +67,23 @@ def extract_rejects(extracts: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def profile_extracts(extracts: DataFrame, dimension: Dimension, mark: datetime = NO_MARK) -> ExtractProfile:
-    """Find the runs, their marks and any hot key in one narrow scan.
+    """Find the runs, their marks, their files and any hot key in one narrow scan.
 
-    ``mark`` is the mark before the first run. The scan's result has one row per run and per key bucket.
+    ``mark`` is the mark before the first run. The scan's result has one row per file of a run and per key bucket.
     """
     summary = (
-        extracts.withColumn("key", cleaned(dimension.key_field))
-        .selectExpr("run_ts", "key", f"{key_bucket_sql('key')} AS bucket", f"{_raw_change_time(dimension)} AS changed")
-        .groupingSets([["run_ts"], ["bucket"]], "run_ts", "bucket")
+        extracts.withColumns({"key": cleaned(dimension.key_field), "file": source_file(extracts)})
+        .withColumns({"bucket": F.expr(key_bucket_sql("key")), "changed": F.expr(_raw_change_time(dimension))})
+        .groupingSets([["run_ts", "file"], ["bucket"]], "run_ts", "file", "bucket")
         .agg(F.expr("count(key) AS size"), F.expr("max(IF(key IS NULL, NULL, changed)) AS newest"))
         .collect()
     )
-    per_run = [row for row in summary if row.bucket is None]
-    runs = sorted((row.run_ts, row.newest and row.newest.replace(microsecond=0)) for row in per_run)
+    per_file = [row for row in summary if row.bucket is None]
+    changes = {row.run_ts: [] for row in per_file}
+    for row in per_file:
+        if row.newest is not None:
+            changes[row.run_ts].append(row.newest.replace(microsecond=0))
+    runs = sorted((run, max(times, default=None)) for run, times in changes.items())
     marks = {}
     for run, newest in runs:
         # An undated list with no valid row is a failed delivery, not the removal of every key.
@@ -88,7 +95,8 @@ def profile_extracts(extracts: DataFrame, dimension: Dimension, mark: datetime =
         marks=marks,
         newest_change=max((newest for _, newest in runs if newest and newest > NO_MARK), default=None),
         has_hot_key=holds_hot_key(extracts.sparkSession, [row.size for row in summary if row.bucket is not None]),
-        keyed_rows=sum(row.size for row in per_run),
+        keyed_rows=sum(row.size for row in per_file),
+        files=frozenset(row.file for row in per_file),
     )
 
 

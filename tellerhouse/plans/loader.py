@@ -13,6 +13,7 @@ from tellerhouse.functions.times import NO_MARK, OPEN_END, timestamp_sql
 from tellerhouse.operators import facts
 from tellerhouse.operators.joins import missing_keys, near_ids
 from tellerhouse.operators.marks import advance_watermarks, high_water_mark, known_mark, lookup_watermarks
+from tellerhouse.operators.pruning import in_files
 from tellerhouse.operators.scd2 import scd2_apply
 from tellerhouse.operators.staging import ExtractProfile, extract_rejects, profile_extracts, stage
 from tellerhouse.schemas import (
@@ -135,6 +136,7 @@ class Loader:
         profile = self._take_in(table, extracts, dimension, dimension.mark)
         if not profile.delivered_runs:
             return
+        extracts = in_files(extracts, profile.files)
         newest = self.tables.folders(table)[-1:]
         stored = newest.read(lambda versions: versions.where("is_open")) if newest else None
         writes = [

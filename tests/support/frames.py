@@ -72,6 +72,16 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_per_scan(result):
+    """How many rows each file scan of the DataFrame reads when it runs."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = result.select("*")
+        fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return [scan.metrics().apply("numOutputRows").value() for scan in scans]
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}
