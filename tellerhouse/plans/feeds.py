Write a load's quarantine once

Symptom: daily_run started a job, a shuffle and a folder for the few rejected rows of each input.
Evidence: Five runs made 29 quarantine writes, with 58 stages and 238 tasks, for 0.8 MB of rows.
Fix: Steps hand their rejects to the loader, which stores them in one write before the marks.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1732 -> 1854 s, shuffle 2.24 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 12.04 -> 6.84 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 5460 -> 5639 s, shuffle 14.08 -> 14.09 GB, spill 0.00 -> 0.00 GB, read 71.75 -> 40.35 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 396 -> 270 MB; with hot keys, at 1 GB of input CPU 2048 -> 2057 s, shuffle 2.61 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 12.39 -> 7.18 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tellerhouse.operators.facts import check_transactions, listing_reject_reason
 from tellerhouse.operators.staging import cleaned
 from tellerhouse.plans.loader import Loader
-from tellerhouse.schemas import FILE_LOG, LANDING_BLACKLIST, QUARANTINE, TERMINALS
+from tellerhouse.schemas import FILE_LOG, LANDING_BLACKLIST, TERMINALS
 from tellerhouse.session import run_together
 from tellerhouse.sources.drop_folder import NO_FEED, DropFolder, feed_of
 from tellerhouse.sources.landed import rows_of_runs
@@ -115,10 +115,10 @@ def archive_consumed(folder: DropFolder, warehouse: Warehouse, archive: str | No
 
 def _record(loader: Loader, delivery: Delivery) -> None:
     """Log the files, land the blacklist rows, and quarantine malformed lines and unreadable files."""
+    loader.quarantine(malformed_lines(delivery.lines).union(unreadable_workbooks(delivery.workbooks)))
     loader.append_together(
         {
             FILE_LOG: delivery.file_log(),
             LANDING_BLACKLIST: sheet_rows(delivery.workbooks, BLACKLIST_SHEET),
-            QUARANTINE: malformed_lines(delivery.lines).union(unreadable_workbooks(delivery.workbooks)),
         }
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -72,6 +72,7 @@ class Loader:
             raise ValueError(f"{warehouse.root} already stores missing expiries as past dates")
         self.marks = lookup_watermarks(self.tables.read(LOAD_MARKS))
         self._proposed_marks: list[DataFrame] = []
+        self._quarantined: list[DataFrame] = []
 
     def load_inputs(self, inputs: Mapping[str, DataFrame]) -> None:
         """Load landed feeds and extracts, by their names, side by side. An absent input changes nothing."""
@@ -107,8 +108,8 @@ class Loader:
     def add_listings(self, feed: DataFrame, again: Sequence[datetime] = ()) -> None:
         """Quarantine the feed's bad rows and append its unseen passports. It holds the runs ``again`` anew."""
         unseen = missing_keys(facts.blacklist_fact(feed), self.tables.read(FACT_BLACKLIST), "passport_num")
-        rejects = self._new_rejects(QUARANTINE, facts.rejected_listings(feed), again)
-        self.append_together({FACT_BLACKLIST: unseen, QUARANTINE: rejects})
+        self.tables.append(FACT_BLACKLIST, unseen)
+        self.quarantine(self._new_rejects(QUARANTINE, facts.rejected_listings(feed), again))
         self.propose_marks(high_water_mark(facts.valid_listings(feed), "entry_dt", BLACKLIST_MARK))
 
     def adopt_history(self, dimension: Dimension, history: DataFrame, mark: datetime) -> None:
@@ -139,10 +140,8 @@ class Loader:
         extracts = in_files(extracts, profile.files)
         newest = self.tables.folders(table)[-1:]
         stored = newest.read(lambda versions: versions.where("is_open")) if newest else None
-        writes = [
-            lambda: self.tables.append(table, scd2_apply(stored, extracts, dimension, profile)),
-            lambda: self.tables.append(QUARANTINE, extract_rejects(extracts, dimension)),
-        ]
+        self.quarantine(extract_rejects(extracts, dimension))
+        writes = [lambda: self.tables.append(table, scd2_apply(stored, extracts, dimension, profile))]
         if dimension == TERMINALS and profile.runs:
             writes.append(lambda: self.tables.replace(LANDING_TERMINALS, rows_of_runs(extracts, profile.runs[-1:])))
         run_together(self.spark, *writes)
@@ -156,8 +155,8 @@ class Loader:
         extracts = self._unseen_runs(table, extracts)
         profile = self._take_in(table, extracts, dimension, MarkKey("STAGE", dimension.mark.table_name))
         if profile.delivered_runs:
-            staged = stage(extracts, dimension, profile)
-            self.append_together({table: staged, QUARANTINE: extract_rejects(extracts, dimension)})
+            self.tables.append(table, stage(extracts, dimension, profile))
+            self.quarantine(extract_rejects(extracts, dimension))
 
     def load_report(self, now: datetime | None = None, *, last_run: datetime = datetime.max) -> None:
         """Screen the stored transactions that have not been screened yet.
@@ -188,6 +187,10 @@ class Loader:
         """Append to several tables side by side."""
         run_together(self.spark, *[partial(self.tables.append, table, rows) for table, rows in additions.items()])
 
+    def quarantine(self, rejects: DataFrame) -> None:
+        """Set rows aside for the quarantine. They are few, so :meth:`finish` stores those of all steps in one write."""
+        self._quarantined.append(rejects)
+
     def propose_marks(self, marks: DataFrame) -> None:
         """Offer rows for the control table. They are stored last, and only ever raise a mark."""
         self._proposed_marks.append(marks)
@@ -210,7 +213,10 @@ class Loader:
         return pending, sorted(set(pending) - set(self.claim(table, pending)))
 
     def finish(self) -> None:
-        """Store the marks and make the whole load visible. Does nothing if no step had work."""
+        """Store the quarantine, then the marks, and make the whole load visible. Does nothing if no step had work."""
+        if self._quarantined:
+            self.tables.append(QUARANTINE, reduce(DataFrame.unionByName, self._quarantined))
+            self._quarantined.clear()
         if self._proposed_marks:
             self.tables.replace(LOAD_MARKS, advance_watermarks(self.tables.read(LOAD_MARKS), self._proposed_marks))
         if self.tables.has_writes:

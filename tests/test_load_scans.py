@@ -76,3 +76,20 @@ def test_rows_that_have_no_one_file_are_never_narrowed(spark, tmp_path):
         files = {file for (file,) in rows.select(source_file(rows)).collect()}
         assert files == {None}
         assert bag(in_files(rows, files)) == bag(rows)
+
+
+def test_a_load_writes_the_rejects_of_all_its_inputs_at_once(spark, warehouse):
+    rows = {
+        "bank_cards": [(None, "A", OPENED, None, RUNS[0])] * 2,
+        "bank_accounts": [("A", None, None, None, None, RUNS[0])],
+        "bank_clients": [],
+        "blacklist_feed": [("never", "P", RUNS[0])],
+    }
+    for _attempt in ("load", "repeat"):
+        daily.backfill({name: landed(spark, name, feed) for name, feed in rows.items()}, warehouse)
+    assert len(warehouse.snapshot().folders(QUARANTINE)) == 1
+    assert bag(warehouse.read(QUARANTINE).select("source", "reason")) == {
+        ("bank_cards", "no_key"): 2,
+        ("bank_accounts", "no_change_time"): 1,
+        ("blacklist_feed", "bad_date"): 1,
+    }
