Read the decoded workbooks once for the file log

Symptom: The file log of daily_run scanned the workbooks three times: for terminals, for listings and for unreadable files.
Evidence: Over five runs, 13 such scans read 104,324 rows where the workbooks hold 46,695.
Fix: One scan judges each row by its feed.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1732 -> 1854 s, shuffle 2.24 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 12.04 -> 6.84 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 5460 -> 5639 s, shuffle 14.08 -> 14.09 GB, spill 0.00 -> 0.00 GB, read 71.75 -> 40.35 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 396 -> 270 MB; with hot keys, at 1 GB of input CPU 2048 -> 2057 s, shuffle 2.61 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 12.39 -> 7.18 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.operators.facts import check_transactions, listing_reject_reason
@@ -23,6 +23,7 @@ from tellerhouse.sources.workbooks import (
     SHEETS,
     TERMINAL_SHEET,
     decode_workbooks,
+    sheet_fields_sql,
     sheet_rows,
     unreadable_workbooks,
 )
@@ -59,16 +60,16 @@ class Delivery:
 
     def file_log(self) -> DataFrame:
         """One row per file: its feed, whether it was loaded, and how many rows it gave and lost."""
-
-        def counted(rows: DataFrame, rejected: Column) -> DataFrame:
-            return rows.select("run_ts", "file_name", rejected.alias("rejected"))
-
+        sheets = self.workbooks.selectExpr("*", *sheet_fields_sql(TERMINAL_SHEET), *sheet_fields_sql(BLACKLIST_SHEET))
+        rejected = (
+            F.when(F.col("problem").isNotNull(), None)
+            .when(F.col("feed") == TERMINAL_SHEET.feed, cleaned(TERMINALS.key_field).isNull())
+            .when(F.col("feed") == BLACKLIST_SHEET.feed, listing_reject_reason().isNotNull())
+        )
         parts = [
             self.listing,
-            counted(check_transactions(self.lines), F.expr("reason IS NOT NULL")),
-            counted(sheet_rows(self.workbooks, TERMINAL_SHEET), cleaned(TERMINALS.key_field).isNull()),
-            counted(sheet_rows(self.workbooks, BLACKLIST_SHEET), listing_reject_reason().isNotNull()),
-            self.workbooks.where("problem IS NOT NULL").selectExpr("run_ts", "file_name", "problem"),
+            check_transactions(self.lines).selectExpr("run_ts", "file_name", "reason IS NOT NULL AS rejected"),
+            sheets.select("run_ts", "file_name", rejected.alias("rejected"), "problem"),
         ]
         figures = ("max(size) AS size", "count(rejected) AS rows_read", "count_if(rejected) AS rows_rejected")
         status = f"CASE WHEN feed = '{NO_FEED}' THEN 'ignored' WHEN problems > 0 THEN 'unreadable' ELSE 'loaded' END"

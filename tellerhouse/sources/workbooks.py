@@ -59,12 +59,17 @@ def decode_workbooks(folder: DropFolder, *sheets: Sheet) -> DataFrame:
     return decoded.unionByName(empty, allowMissingColumns=True)
 
 
-def sheet_rows(decoded: DataFrame, sheet: Sheet) -> DataFrame:
-    """One feed's rows: ``run_ts``, ``file_name`` and its fields as text."""
-    fields = [
+def sheet_fields_sql(sheet: Sheet) -> list[str]:
+    """The sheet's fields as text, from the ``cells`` of a decoded row."""
+    return [
         f"{_cell_text(f'get(cells, {at})', is_day=name in sheet.days)} AS {name}"
         for at, name in enumerate(sheet.fields)
     ]
+
+
+def sheet_rows(decoded: DataFrame, sheet: Sheet) -> DataFrame:
+    """One feed's rows: ``run_ts``, ``file_name`` and its fields as text."""
+    fields = sheet_fields_sql(sheet)
     return decoded.where(f"feed = '{sheet.feed}' AND problem IS NULL").selectExpr("run_ts", "file_name", *fields)
 
 

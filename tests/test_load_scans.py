@@ -6,11 +6,13 @@ import pytest
 
 from tellerhouse.operators.pruning import in_files, source_file
 from tellerhouse.plans import daily
+from tellerhouse.plans.feeds import Delivery
 from tellerhouse.schemas import CARDS, LOAD_MARKS, QUARANTINE
 from tellerhouse.sources.landed import landed_by, read_landed
+from tellerhouse.storage.scratch import materialize
 from tellerhouse.storage.warehouse import Load, Warehouse
 from tests.support.awkward_bank import RUNS
-from tests.support.frames import at, bag, landed, rows_per_scan
+from tests.support.frames import at, bag, frame, landed, rows_per_scan
 
 OPENED = at("2020-01-01")
 
@@ -93,3 +95,30 @@ def test_a_load_writes_the_rejects_of_all_its_inputs_at_once(spark, warehouse):
         ("bank_accounts", "no_change_time"): 1,
         ("blacklist_feed", "bad_date"): 1,
     }
+
+
+def test_the_file_log_reads_the_workbooks_once(spark):
+    def row(file, feed, *texts):
+        return RUNS[0], file, feed, [(text, None) for text in texts], None
+
+    decoded = [
+        *(row("terminals", "terminals", key) for key in ("T", "T", "", None)),
+        *(row("passports", "blacklist", *cells) for cells in (("2024-01-01", "P"), ("never", "P"), ())),
+        (RUNS[0], "passports 2", "blacklist", None, "no workbook"),
+    ]
+    origin, cells = "run_ts timestamp_ntz, file_name string", "cells array<struct<text: string, number: string>>"
+    names = "terminals", "terminals 2", "passports", "passports 2"
+    log = Delivery(
+        listing=frame(spark, f"{origin}, size bigint", [(RUNS[0], name, 1) for name in names]),
+        lines=landed(spark, "transaction_feed", []).selectExpr("*", "'transactions' AS file_name"),
+        workbooks=materialize(frame(spark, f"{origin}, feed string, {cells}, problem string", decoded)),
+    ).file_log()
+    assert bag(log.select("file_name", "status", "rows_read", "rows_rejected")) == bag(
+        [
+            ("terminals", "loaded", 4, 2),
+            ("terminals 2", "loaded", 0, 0),
+            ("passports", "loaded", 3, 2),
+            ("passports 2", "unreadable", 0, 0),
+        ]
+    )
+    assert rows_per_scan(log) == [len(decoded)]
