Open only the files of new or grown runs when loading a feed

Symptom: daily_run_restart read the whole transaction feed for the fact and again for the rejects, also when only the last run was due.
Evidence: In its three loads those two writes read 18.2M rows of a feed that has 3.0M.
Fix: The pass that counts each run also notes its files, and both writes open only those. Late rows of a known run are still found, as that pass sees every file.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1578 -> 1524 s, shuffle 4.04 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 9.67 -> 6.15 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5799 -> 5776 s, shuffle 24.42 -> 24.41 GB, spill 0.00 -> 0.00 GB, read 58.57 -> 37.45 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2018 -> 2074 s, shuffle 5.07 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 9.93 -> 6.51 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +15,7 @@ from tellerhouse.functions.times import NO_MARK, OPEN_END, timestamp_sql
 from tellerhouse.operators import facts
 from tellerhouse.operators.joins import missing_keys, near_ids
 from tellerhouse.operators.marks import advance_watermarks, high_water_mark, known_mark, lookup_watermarks
-from tellerhouse.operators.pruning import in_files
+from tellerhouse.operators.pruning import in_files, source_file
 from tellerhouse.operators.scd2 import scd2_apply
 from tellerhouse.operators.staging import ExtractProfile, extract_rejects, profile_extracts, stage
 from tellerhouse.schemas import (
@@ -53,6 +55,14 @@ class OutOfOrderExtract(ValueError):
     """An extract is older than one that the history holds, or than transactions that it would have to judge."""
 
 
+class Claim(NamedTuple):
+    """The ``runs`` that are new or have another size, the latter ``again``, and the ``rows`` of them all."""
+
+    runs: list[datetime]
+    again: list[datetime]
+    rows: DataFrame
+
+
 class Loader:
     """One load: any number of steps, shown to readers together by :meth:`finish`.
 
@@ -85,9 +95,9 @@ class Loader:
 
     def load_transactions(self, feed: DataFrame) -> None:
         """Add those runs of the feed that the fact has not taken in yet, or that have grown since."""
-        pending, again = self.claim_rows(FACT_TRANSACTIONS, feed)
-        if pending:
-            self.add_transactions(rows_of_runs(feed, pending), again)
+        claim = self.claim_rows(FACT_TRANSACTIONS, feed)
+        if claim.runs:
+            self.add_transactions(claim.rows, claim.again)
 
     def add_transactions(self, feed: DataFrame, again: Sequence[datetime] = ()) -> None:
         """Quarantine the feed's bad rows and append its unseen transactions. It holds the runs ``again`` anew."""
@@ -101,9 +111,9 @@ class Loader:
 
     def load_blacklist(self, feed: DataFrame) -> None:
         """Add those runs of the feed that the blacklist has not taken in yet, or that have grown since."""
-        pending, again = self.claim_rows(FACT_BLACKLIST, feed)
-        if pending:
-            self.add_listings(rows_of_runs(feed, pending), again)
+        claim = self.claim_rows(FACT_BLACKLIST, feed)
+        if claim.runs:
+            self.add_listings(claim.rows, claim.again)
 
     def add_listings(self, feed: DataFrame, again: Sequence[datetime] = ()) -> None:
         """Quarantine the feed's bad rows and append its unseen passports. It holds the runs ``again`` anew."""
@@ -201,16 +211,21 @@ class Loader:
         self.tables.note_runs(table, pending)
         return pending
 
-    def claim_rows(self, table: Table, rows: DataFrame) -> tuple[list[datetime], list[datetime]]:
-        """Note the rows as taken in by the table. Gives the runs that are new or have another size, and the latter.
+    def claim_rows(self, table: Table, rows: DataFrame) -> Claim:
+        """Note the rows as taken in by the table, and return what it has to load, read from those runs' files only.
 
         A load that starts while a run is still landing sees only part of it. The next one takes the rest.
         """
         sizes = self.tables.manifest.sizes.setdefault(table.name, {})
-        delivered = dict(rows.groupBy("run_ts").count().collect())
+        delivered, files = Counter(), defaultdict(set)
+        for run, file, size in rows.groupBy("run_ts", source_file(rows)).count().collect():
+            delivered[run] += size
+            files[run].add(file)
         pending = sorted(run for run, size in delivered.items() if size != sizes.get(run.isoformat()))
         sizes.update({run.isoformat(): delivered[run] for run in pending})
-        return pending, sorted(set(pending) - set(self.claim(table, pending)))
+        again = sorted(set(pending) - set(self.claim(table, pending)))
+        narrowed = in_files(rows, {file for run in pending for file in files[run]})
+        return Claim(pending, again, rows_of_runs(narrowed, pending))
 
     def finish(self) -> None:
         """Store the quarantine, then the marks, and make the whole load visible. Does nothing if no step had work."""

@@ -26,7 +26,7 @@ _MERGE_GROUP = "pmod(spark_partition_id(), 256) AS merge_group"
 def store_terminal_summaries(transactions: DataFrame, delivered: DataFrame, warehouse: Warehouse) -> None:
     """Keep a count and a sketch of cards per terminal and run, for each run of ``delivered`` that is new or grew."""
     loader = Loader(warehouse)
-    pending, again = loader.claim_rows(TERMINAL_SUMMARIES, delivered)
+    pending, again, _ = loader.claim_rows(TERMINAL_SUMMARIES, delivered)
     # Rows that an old run gains may take the place of their repeats in later runs.
     outdated = [run for run in loader.tables.runs(TERMINAL_SUMMARIES) if again and run >= again[0]]
     summaries = (

@@ -7,7 +7,7 @@ import pytest
 from tellerhouse.operators.pruning import in_files, source_file
 from tellerhouse.plans import daily
 from tellerhouse.plans.feeds import Delivery
-from tellerhouse.schemas import CARDS, LOAD_MARKS, QUARANTINE
+from tellerhouse.schemas import CARDS, FACT_TRANSACTIONS, LOAD_MARKS, QUARANTINE, TRANSACTION_REJECTS
 from tellerhouse.sources.landed import landed_by, read_landed
 from tellerhouse.storage.scratch import materialize
 from tellerhouse.storage.warehouse import Load, Warehouse
@@ -36,6 +36,10 @@ def landed_in_files(spark, folder, name, files):
     return read_landed(spark, str(folder), name)
 
 
+def payment(trans_id, run):
+    return trans_id, "2024-01-26 10:00:00", "5", "1", None, None, "T", run
+
+
 def test_a_history_load_reads_only_the_files_of_its_run(spark, warehouse, tmp_path, writes):
     def card(number, run, account="A", updated=None):
         return number, account, OPENED, updated, RUNS[run]
@@ -122,3 +126,19 @@ def test_the_file_log_reads_the_workbooks_once(spark):
         ]
     )
     assert rows_per_scan(log) == [len(decoded)]
+
+
+def test_a_feed_is_read_only_from_the_files_of_new_and_grown_runs(spark, warehouse, tmp_path, writes):
+    def deliver(*files):
+        daily.backfill({"transaction_feed": landed_in_files(spark, tmp_path, "transaction_feed", files)}, warehouse)
+
+    settled = [payment(str(number), RUNS[0]) for number in range(20)]
+    deliver(settled, [payment("early", RUNS[1]), payment(None, RUNS[1])])
+    deliver([payment("late", RUNS[1]), payment(None, RUNS[1])], [payment("1", RUNS[2]), payment("new", RUNS[2])] * 2)
+    deliver([])
+
+    assert sorted(rows_per_scan(writes[FACT_TRANSACTIONS][-1])) == [8, 21]
+    expected = [*((row[0], RUNS[0]) for row in settled), ("early", RUNS[1]), ("late", RUNS[1]), ("new", RUNS[2])]
+    assert bag(warehouse.read(FACT_TRANSACTIONS).select("trans_id", "run_ts")) == bag(expected)
+    assert bag(warehouse.read(TRANSACTION_REJECTS).select("reason")) == {("no_id",): 2}
+    assert warehouse.snapshot().manifest.sequence == 2
