Count each history's rows and open versions in one scan

Symptom: The row counts of daily_run_restart read every history twice, for written and for closed versions.
Evidence: Eight history scans read 1,016,684 rows where the four tables hold 508,342.
Fix: One scan gives both effects of a version.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1578 -> 1524 s, shuffle 4.04 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 9.67 -> 6.15 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5799 -> 5776 s, shuffle 24.42 -> 24.41 GB, spill 0.00 -> 0.00 GB, read 58.57 -> 37.45 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2018 -> 2074 s, shuffle 5.07 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 9.93 -> 6.51 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -40,19 +40,23 @@ def row_counts_by_run(tables: Snapshot, runs: list[datetime]) -> DataFrame:
     logs = {FACT_TRANSACTIONS: "run_ts", FACT_BLACKLIST: "run_ts", FRAUD_REPORT: "report_dt"}
     histories = [dimension.table for dimension in DIMENSIONS]
 
-    def effect(table: Table, run: str, rows: int, open_rows: int) -> DataFrame:
+    def effect(table: Table, run: str) -> DataFrame:
         """What each stored row adds to the two counts, and in which run."""
-        counts = f"{rows} AS row_count", f"{open_rows} AS open_rows"
+        counts = "1 AS row_count", "0 AS open_rows"
         return tables.read(table).selectExpr(f"{run} AS run_ts", f"'{table.name}' AS table_name", *counts)
 
+    def history_effects(table: Table) -> DataFrame:
+        """A version adds to both counts in its own run, and stops being open in the run that closes it."""
+        written, closed = f"run_ts, '{table.name}', 1, 1", f"closed_run_ts, '{table.name}', 0, -1"
+        return tables.read(table).selectExpr(f"stack(2, {written}, {closed})")
+
     def names(of: Iterable[Table]) -> str:
         return ", ".join(f"'{table.name}'" for table in of)
 
     idle = f"SELECT explode({timestamps_sql(runs)}), col, 0, 0 FROM explode(array({names([*logs, *histories])}))"
     effects = [
-        *(effect(table, run, 1, 0) for table, run in logs.items()),
-        *(effect(table, "run_ts", 1, 1) for table in histories),
-        *(effect(table, "closed_run_ts", 0, -1) for table in histories),
+        *(effect(table, run) for table, run in logs.items()),
+        *map(history_effects, histories),
         tables.warehouse.spark.sql(idle),
     ]
     so_far = "OVER (PARTITION BY table_name ORDER BY run_ts)"

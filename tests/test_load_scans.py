@@ -7,6 +7,7 @@ import pytest
 from tellerhouse.operators.pruning import in_files, source_file
 from tellerhouse.plans import daily
 from tellerhouse.plans.feeds import Delivery
+from tellerhouse.plans.recovery import row_counts_by_run
 from tellerhouse.schemas import CARDS, FACT_TRANSACTIONS, LOAD_MARKS, QUARANTINE, TRANSACTION_REJECTS
 from tellerhouse.sources.landed import landed_by, read_landed
 from tellerhouse.storage.scratch import materialize
@@ -142,3 +143,12 @@ def test_a_feed_is_read_only_from_the_files_of_new_and_grown_runs(spark, warehou
     assert bag(warehouse.read(FACT_TRANSACTIONS).select("trans_id", "run_ts")) == bag(expected)
     assert bag(warehouse.read(TRANSACTION_REJECTS).select("reason")) == {("no_id",): 2}
     assert warehouse.snapshot().manifest.sequence == 2
+
+
+def test_row_counts_read_a_history_once(spark, warehouse):
+    cards = [("1", "A", OPENED, None, RUNS[0]), ("2", None, OPENED, None, RUNS[0]), ("1", "B", None, RUNS[1], RUNS[1])]
+    daily.backfill({"bank_cards": landed(spark, "bank_cards", cards)}, warehouse)
+    counts = row_counts_by_run(warehouse.snapshot(), RUNS[:3])
+    assert rows_per_scan(counts) == [4]
+    of_cards = counts.where("table_name = 'dim_cards'").drop("table_name")
+    assert bag(of_cards) == bag([(RUNS[0], 2, 2), (RUNS[1], 4, 2), (RUNS[2], 4, 2)])
