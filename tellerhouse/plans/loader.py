@@ -182,7 +182,7 @@ class Loader:
         if now is not None:
             self.add_to_report(fraud_report(transactions, chain, blacklist, now))
             return
-        runs = runs_of(transactions)
+        runs = runs_of(unscreened.partitions())
         if runs and runs[-1] > last_run:
             raise OutOfOrderExtract(f"transactions up to {runs[-1]} wait to be screened; backfill their extracts")
         self.add_to_report(fraud_report_by_run(transactions, chain, blacklist, runs))

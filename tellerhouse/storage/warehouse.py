@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import cached_property
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from tellerhouse.storage.files import FileSystem
 from tellerhouse.storage.scratch import scratch_folder
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -133,14 +136,33 @@ class Folders:
         """
         spark, schema = self.warehouse.spark, f"{self.table.stored_schema}, load string"
         if self.loads:
-            root = f"{self.warehouse.root}/{self.table.name}"
-            paths = [f"{root}/load={load}" for load in self.loads]
-            stored = spark.read.schema(schema).option("basePath", root).parquet(*paths)
+            stored = spark.read.schema(schema).option("basePath", self._root).parquet(*self._paths)
             rows = self.table.visible(narrow(stored), self.loads)
         else:
             rows = spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
         return rows.selectExpr(*self.table.columns)
 
+    def partitions(self) -> DataFrame:
+        """The table's one partition column, with a row per partition of each folder. No data file is opened.
+
+        Spark makes a partition only for a value that some row has, so these are the values that :meth:`read` gives.
+        """
+        spark, (column,) = self.warehouse.spark, self.table.partition_by
+        files, prefix = FileSystem(spark, self._root), f"{column}="
+        names = [entry.name for path in self._paths for entry in files.entries(path)]
+        values = [unquote(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        kind = StructType.fromDDL(self.table.stored_schema)[column].dataType
+        listed = spark.range(1, numPartitions=1).select(F.explode(F.lit(values)).alias(column))
+        return listed.select(F.nullif(column, F.lit(_NULL_PARTITION)).cast(kind).alias(column))
+
+    @property
+    def _root(self) -> str:
+        return f"{self.warehouse.root}/{self.table.name}"
+
+    @property
+    def _paths(self) -> list[str]:
+        return [f"{self._root}/load={load}" for load in self.loads]
+
 
 class Snapshot:
     """The tables as one complete load left them."""

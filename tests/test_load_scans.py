@@ -5,13 +5,16 @@ from collections import defaultdict
 import pytest
 
 from tellerhouse.operators.pruning import in_files, source_file
-from tellerhouse.plans import daily
+from tellerhouse.plans import daily, loader
 from tellerhouse.plans.feeds import Delivery
 from tellerhouse.plans.recovery import row_counts_by_run
-from tellerhouse.schemas import CARDS, FACT_TRANSACTIONS, LOAD_MARKS, QUARANTINE, TRANSACTION_REJECTS
-from tellerhouse.sources.landed import landed_by, read_landed
+from tellerhouse.schemas import CARDS, FACT_TRANSACTIONS, FRAUD_REPORT, LOAD_MARKS, QUARANTINE, TRANSACTION_REJECTS
+from tellerhouse.sources.landed import landed_by, read_landed, runs_of
+from tellerhouse.sources.replay import Backlog, deliveries
 from tellerhouse.storage.scratch import materialize
 from tellerhouse.storage.warehouse import Load, Warehouse
+from tellerhouse.streaming.loads import start_fraud_report
+from tellerhouse.streaming.runner import read_inbox
 from tests.support.awkward_bank import RUNS
 from tests.support.frames import at, bag, frame, landed, rows_per_scan
 
@@ -152,3 +155,27 @@ def test_row_counts_read_a_history_once(spark, warehouse):
     assert rows_per_scan(counts) == [4]
     of_cards = counts.where("table_name = 'dim_cards'").drop("table_name")
     assert bag(of_cards) == bag([(RUNS[0], 2, 2), (RUNS[1], 4, 2), (RUNS[2], 4, 2)])
+
+
+def test_the_report_stream_finds_the_runs_to_screen_without_reading_the_fact(spark, warehouse, monkeypatch):
+    lookups = []
+
+    def watched(rows):
+        lookups.append((runs_of(rows), rows.inputFiles()))
+        return runs_of(rows)
+
+    monkeypatch.setattr(loader, "runs_of", watched)
+    lines = [payment("1", RUNS[0]), payment("2", RUNS[1]), payment("1", RUNS[2]), payment(None, RUNS[2])]
+    backlog = Backlog.of_rows(landed(spark, "transaction_feed", lines))
+    for _ in deliveries([backlog]):
+        start_fraud_report(read_inbox(spark, backlog.inbox, "transaction_feed"), warehouse, dict).awaitTermination()
+    assert lookups == [([RUNS[0], RUNS[1]], []), ([], [])]
+    assert warehouse.read(FRAUD_REPORT).isEmpty()
+
+
+def test_partitions_have_the_values_of_the_stored_rows(spark, warehouse):
+    runs = [None, at("0001-01-01"), at("2024-03-10 02:30"), at("2024-01-01 10:00:00.00025")]
+    load = loader.Loader(warehouse)
+    load.add_transactions(landed(spark, "transaction_feed", [payment(str(run), run) for run in runs]))
+    folders = load.tables.folders(FACT_TRANSACTIONS)
+    assert bag(folders.partitions()) == bag(folders.read().select("run_ts")) == bag(zip(runs))
